@@ -6,7 +6,7 @@ session's time zone or its daylight-saving gaps.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def calendar_day(value: date) -> Column:
+    """A date literal; ``F.lit`` fails on years before 1000, which a broken device clock can send."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def event_day(column: str = "time") -> Column:
     """The calendar day of a timestamp."""
     return F.col(column).cast("date")

@@ -41,12 +41,11 @@ def mann_whitney_test(
     """
     n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     size, pairs = n_a + n_b, n_a * n_b
-    weight = user_weight(samples)
+    weight = F.when(F.col(value).isNotNull() & ~F.isnan(value), user_weight(samples))
     per_value = (
-        samples.dropna(subset=[value])
-        .groupBy(*by, value)
+        samples.groupBy(*by, value)
         .agg(*[total(on_side(side, weight)).alias(f"n_{side}") for side in SIDES])
-        .withColumns({"u": pairs / 2, "tied": size**3 - size, "values": F.lit(1)})
+        .withColumns({"u": pairs / 2, "tied": size**3 - size, "values": (size > 0).cast("int")})
         .withColumn("range", value_range(value))
     )
     per_test = _join_runs(_join_runs(per_value, [*by, "range"], value), by, "range")

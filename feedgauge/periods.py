@@ -9,7 +9,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import event_day, moment
+from feedgauge.functions.clock import calendar_day, event_day, moment
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,15 @@ class Period:
             moment(datetime.combine(self.end, time.max)),
         )
 
+    def holds_day(self, column: str = "event_date") -> Column:
+        """Whether a date lies in the period."""
+        return F.col(column).between(calendar_day(self.start), calendar_day(self.end))
+
 
 def during(events: DataFrame, period: Period) -> DataFrame:
     """The events of a period. A table stored by day is read only for those days."""
     if "event_date" in events.columns:
-        events = events.where(F.col("event_date").between(period.start, period.end))
+        events = events.where(period.holds_day())
     return events.where(period.holds())
 
 
@@ -57,7 +61,8 @@ def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
     if not days:
         return events.where(F.lit(False))
     day = F.col("event_date") if "event_date" in events.columns else event_day()
-    return during(events, Period(min(days), max(days))).where(day.isin(sorted(days)))
+    wanted = [calendar_day(each) for each in sorted(days)]
+    return during(events, Period(min(days), max(days))).where(day.isin(wanted))
 
 
 def dated(events: DataFrame) -> DataFrame:

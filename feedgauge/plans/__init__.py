@@ -7,3 +7,25 @@ call the job in ``feedgauge.jobs`` or ``feedgauge.streaming`` to choose the targ
 A ``*_SQL`` constant beside a query states its result in plain DuckDB SQL, independently of the
 Spark code. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, member in vars(importlib.import_module(found.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == found.name
+            if is_own and name[0] != "_" and "data_dir" in inspect.signature(member).parameters:
+                queries[name] = member
+    return queries

@@ -20,7 +20,7 @@ from feedgauge.sources.deliveries import DeliveryTarget, supersede
 from feedgauge.sources.schemas import BASELINES, Schema, conform
 from feedgauge.sources.tables import Table, parameter_table
 from feedgauge.streaming.buckets import BUCKET_KEY, GRACE
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_batches, wait_for
+from feedgauge.streaming.runner import CATCH_UP, Pace, merge_updates, wait_for
 
 ALERTS: Schema = {
     "check_id": "bigint",
@@ -67,18 +67,21 @@ def raise_alerts(
     streams = (data.feed_stream(pace.files_per_batch), data.message_stream(pace.files_per_batch))
     counts = _running_counts(*[_punctual(events, checker.open_for) for events in streams])
     target = DeliveryTarget(checker.counts, supersede(list(_COUNT_KEY)), checker.advance)
-    wait_for(pace.start(merge_batches(counts, target), f"{folder}/checkpoint"))
+    wait_for(pace.start(merge_updates(counts, target), f"{folder}/checkpoint"))
     if input_ended:
         checker.close_all()
     return checker.outbox.read().drop("event_date")
 
 
 def _punctual(events: DataFrame, open_for: timedelta) -> DataFrame:
-    """The rows loaded while their half hour was open, with a watermark on the load time."""
+    """The rows loaded while their half hour was open, with a watermark on the load time.
+
+    A watermark needs a zoned timestamp, and would drop one from before 1970.
+    """
     return (
         with_bucket(events)
         .where(F.col("loaded_at") <= F.col("bucket") + F.lit(open_for))
-        .withColumn("arrived", F.timestamp_seconds(epoch_seconds("loaded_at")))
+        .withColumn("arrived", F.timestamp_seconds(F.greatest(epoch_seconds("loaded_at"), F.lit(0))))
         .withWatermark("arrived", f"{int(open_for.total_seconds())} seconds")
     )
 

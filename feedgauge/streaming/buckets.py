@@ -13,7 +13,7 @@ from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, supersede
 from feedgauge.sources.schemas import Schema
 from feedgauge.sources.tables import Table
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_batches, wait_for
+from feedgauge.streaming.runner import CATCH_UP, Pace, merge_updates, wait_for
 
 # A half hour closes this long after its end.
 GRACE = timedelta(hours=1)
@@ -95,4 +95,4 @@ def keep_message_buckets(
 def _upsert(buckets: DataFrame, table: Table):
     """Write only the half hours that a micro-batch changed over their stored rows."""
     target = DeliveryTarget(table, supersede(list(BUCKET_KEY)))
-    return merge_batches(buckets.withColumn("event_date", event_day("bucket")), target)
+    return merge_updates(buckets.withColumn("event_date", event_day("bucket")), target)

@@ -15,7 +15,7 @@ from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, accumulate
 from feedgauge.sources.schemas import Schema
 from feedgauge.sources.tables import Table
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_batches, wait_for
+from feedgauge.streaming.runner import CATCH_UP, Pace, merge_events, wait_for
 
 DAILY_KPIS: Schema = {
     "day": "date",
@@ -52,7 +52,7 @@ def keep_daily_kpis(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFr
         publish,
     )
     feed = data.feed_stream(pace.files_per_batch).select("user_id", "time", "action")
-    wait_for(pace.start(merge_batches(feed, target, reduce), f"{folder}/checkpoint"))
+    wait_for(pace.start(merge_events(feed, reduce, target), f"{folder}/checkpoint"))
     return kpis.read()
 
 
@@ -83,5 +83,5 @@ def keep_daily_summary(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> Dat
         data.feed_stream(pace.files_per_batch).drop("exp_group", "loaded_at"),
         data.message_stream(pace.files_per_batch).drop("os", "loaded_at"),
     )
-    wait_for(pace.start(merge_batches(events, target, reduce), f"{folder}/checkpoint"))
+    wait_for(pace.start(merge_events(events, reduce, target), f"{folder}/checkpoint"))
     return summary.read()

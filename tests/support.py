@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from feedgauge.sources import schemas
@@ -118,6 +121,28 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def data_files(folder: Path | str) -> set[str]:
+    """The names of a table's Parquet files. Every write makes new names."""
+    return {str(file.relative_to(folder)) for file in Path(folder).glob("*=*/*.parquet")}
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the enclosed job fail just before, or after, its n-th call of a method."""
+    original, calls = getattr(owner, method), []
+
+    def failing(*arguments, **keywords):
+        calls.append(arguments)
+        result = original(*arguments, **keywords) if after or len(calls) != call else None
+        if len(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return result
+
+    with mock.patch.object(owner, method, failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _row_order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
