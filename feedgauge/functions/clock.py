@@ -15,7 +15,7 @@ BUCKET = timedelta(minutes=30)
 BUCKETS_PER_DAY = timedelta(days=1) // BUCKET
 
 _BUCKET_SECONDS = int(BUCKET.total_seconds())
-_EPOCH = datetime(1970, 1, 1)
+_DAY_SECONDS = _BUCKET_SECONDS * BUCKETS_PER_DAY
 
 
 def moment(value: datetime) -> Column:
@@ -24,13 +24,19 @@ def moment(value: datetime) -> Column:
 
 
 def calendar_day(value: date) -> Column:
-    """A date literal; ``F.lit`` fails on years before 1000, which a broken device clock can send."""
+    """A date literal; ``F.lit`` fails on years before 1000, which a broken clock can send."""
     return F.lit(value.isoformat()).cast("date")
 
 
 def event_day(column: str = "time") -> Column:
-    """The calendar day of a timestamp."""
-    return F.col(column).cast("date")
+    """The calendar day of a timestamp.
+
+    Dividing is more than twice as fast as the cast, which builds calendar objects for every row.
+    Both steps of the division round toward zero, so times before 1970 are left to the cast.
+    """
+    seconds = epoch_seconds(column)
+    days = F.call_function("div", seconds, F.lit(_DAY_SECONDS)).cast("int")
+    return F.when(seconds > 0, F.date_from_unix_date(days)).otherwise(F.col(column).cast("date"))
 
 
 def bucket_window(column: str = "time") -> Column:
@@ -39,10 +45,10 @@ def bucket_window(column: str = "time") -> Column:
 
 
 def epoch_seconds(column: str) -> Column:
-    """Whole seconds since 1970."""
-    return (F.col(column) - moment(_EPOCH)).cast("long")
+    """Whole seconds since 1970. For a timestamp without a zone, no zone is applied."""
+    return F.unix_timestamp(column)
 
 
 def bucket_number(column: str = "bucket") -> Column:
-    """Number the starts of half hours so that neighbours on the clock differ by one."""
+    """The number of a timestamp's half hour; neighbours on the clock differ by one."""
     return F.floor(epoch_seconds(column) / _BUCKET_SECONDS)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
 
+# Up to this many trials it is cheapest to draw each one and count the successes.
+_TRIALS_TO_COUNT = 2000
+
 # Outcomes further from the mean than this many standard deviations, plus the margin, are together
 # less likely than 1e-17.
 _BINOMIAL_SDS = 9
@@ -28,26 +31,41 @@ def uniform(key: Column) -> Column:
 
 
 def binomial(trials: Column, chance: Column, key: Column) -> Column:
-    """A Binomial(trials, chance) draw whose cost grows only with the root of ``trials``.
+    """A Binomial(trials, chance) draw, for any number of trials.
+
+    The arguments are evaluated many times per row, so they should be plain columns.
+    """
+    successes = F.filter(
+        F.sequence(F.lit(1), trials), lambda trial: uniform(F.xxhash64(key, trial)) < chance
+    )
+    return (
+        F.when(trials.isNull() | chance.isNull(), None)
+        .when((trials == 0) | (chance == 0), 0)
+        .when(chance == 1, trials)
+        .when(trials <= _TRIALS_TO_COUNT, F.size(successes))
+        .when(chance <= 0.5, _walk_outcomes(trials, chance, key))
+        .otherwise(trials - _walk_outcomes(trials, 1 - chance, key))
+    )
+
+
+def _walk_outcomes(trials: Column, chance: Column, key: Column) -> Column:
+    """A draw for a chance up to 1/2, at a cost that grows only with the root of ``trials``.
 
     The plausible outcomes are visited in order, and each replaces the choice so far with its share
     of the probability seen so far (weighted reservoir sampling). That share follows from the ratio
     of neighbouring probabilities, so no factorial is formed and nothing overflows.
     """
-    rare = F.least(chance, 1 - chance)
-    mean = trials * rare
+    mean = trials * chance
     reach = _BINOMIAL_SDS * F.sqrt(mean) + _BINOMIAL_MARGIN
     first = F.greatest(F.floor(mean - reach), F.lit(0))
     last = F.least(F.ceil(mean + reach), trials)
 
     def visit(state: Column, outcome: Column) -> Column:
-        odds = state["share"] * (trials - outcome + 1) / outcome * rare / (1 - rare)
+        odds = state["share"] * (trials - outcome + 1) / outcome * chance / (1 - chance)
         share = odds / (1 + odds)
         taken = uniform(F.xxhash64(key, outcome)) < share
         choice = F.when(taken, outcome).otherwise(state["choice"])
         return F.struct(choice.alias("choice"), share.alias("share"))
 
     start = F.struct(first.alias("choice"), F.lit(1.0).alias("share"))
-    walk = F.aggregate(F.sequence(first + 1, last), start, visit)
-    rare_count = F.when(mean > 0, walk["choice"]).when(mean == 0, 0)
-    return F.when(chance > 0.5, trials - rare_count).otherwise(rare_count)
+    return F.aggregate(F.sequence(first + 1, last), start, visit)["choice"]

@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import click_through_rate
 from feedgauge.operators.audience import users_per_arm
 from feedgauge.operators.experiments import bootstrap, readouts
-from feedgauge.operators.experiments.comparisons import PAIR, Pair, for_each, pair_table
+from feedgauge.operators.experiments.comparisons import Pair, with_sides
 from feedgauge.operators.experiments.distributions import histograms
-from feedgauge.operators.experiments.ranks import compare_ranks
-from feedgauge.operators.experiments.units import RATE_METRICS, rate_values, to_cells, unit_metrics
-from feedgauge.operators.experiments.welch import compare_means
+from feedgauge.operators.experiments.ranks import mann_whitney_test
+from feedgauge.operators.experiments.units import rate_values, to_cells, unit_metrics
+from feedgauge.operators.experiments.welch import welch_test
 from feedgauge.operators.power.estimate import POWER_REPLICATES, estimate_power
 from feedgauge.operators.power.history import history_pools
 from feedgauge.operators.power.members import PLANNED_UPLIFT, Uplift
+from feedgauge.operators.shapes import side_by_side
 from feedgauge.periods import Period, during
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset
@@ -50,29 +50,26 @@ def ctr_readout(
     ``smoothed_ctr`` of the users, ``replicate_ctr`` of the bootstrap, and its ``replicate_diff``,
     which has no group.
     """
-    comparison = pair_table(data.spark, [pair])
-    units = materialize(unit_metrics(data.feed(), period, pair).select("exp_group", "likes", "views"))
-    cells = materialize(to_cells(units))
-    rates = rate_values(cells)
+    cells = materialize(to_cells(unit_metrics(data.feed(), period, pair)))
+    rates = materialize(rate_values(cells))
     resampled = materialize(bootstrap.poisson_bootstrap(cells, seed, replicates=replicates))
+    differences = materialize(bootstrap.replicate_differences(with_sides(resampled, pair)))
 
     name = f"{period.start}_{period.end}_{pair[0]}_vs_{pair[1]}"
-    shapes = _all_histograms(rates, resampled, comparison).withColumn("experiment", F.lit(name))
+    shapes = _all_histograms(rates, resampled, differences).withColumn("experiment", F.lit(name))
     Table(data.spark, histogram_path, HISTOGRAMS, "experiment").create().replace(shapes)
 
-    means = compare_means(comparison, units.select("*", click_through_rate()), value="ctr")
-    ranks = compare_ranks(for_each(comparison, "metric", RATE_METRICS), rates, on=["metric"])
-    rank_columns = [
-        F.max(F.when(F.col("metric") == metric, F.col(column))).alias(f"{prefix}_{suffix}")
-        for metric, prefix in zip(RATE_METRICS, ("rank", "smoothed"))
-        for column, suffix in (("u", "u"), ("p_value", "p"))
+    samples, is_raw = with_sides(rates, pair), F.col("metric") == "ctr"
+    rank_results = [
+        F.max(F.when(of_metric, F.col(column))).alias(f"{test}_{figure}")
+        for test, of_metric in (("rank", is_raw), ("smoothed", ~is_raw))
+        for figure, column in (("u", "u"), ("p", "p_value"))
     ]
-    intervals = bootstrap.difference_intervals(comparison, cells, resampled)
-    return (
-        means.select(*PAIR, F.col("t").alias("welch_t"), F.col("p_value").alias("welch_p"))
-        .join(ranks.groupBy(*PAIR).agg(*rank_columns), PAIR)
-        .join(intervals, PAIR)
-        .drop(*PAIR, "ctr_a", "ctr_b")
+    return side_by_side(
+        welch_test(samples.where(is_raw)).select("t", "p_value").toDF("welch_t", "welch_p"),
+        mann_whitney_test(samples, ["metric"]).agg(*rank_results),
+        bootstrap.observed_difference(with_sides(cells, pair)).select("ctr_diff"),
+        differences.agg(*bootstrap.interval_ends()),
     )
 
 
@@ -110,7 +107,8 @@ def power_estimate(
     feed = data.feed()
     if arm_size is None:
         arm_size = int(users_per_arm(during(feed, audience)).first().per_arm)
-    return estimate_power(history_pools(feed, history), [arm_size], [uplift], seed, replicates).select(
+    pools = history_pools(feed, history)
+    return estimate_power(pools, [arm_size], [uplift], seed, replicates).select(
         "scenario",
         "arm_size",
         F.lit(replicates).alias("replicates"),
@@ -120,15 +118,12 @@ def power_estimate(
     )
 
 
-def _all_histograms(rates: DataFrame, resampled: DataFrame, comparison: DataFrame) -> DataFrame:
-    def once_each(rows: DataFrame, metric: str, value: str) -> DataFrame:
-        return rows.withColumns({"metric": F.lit(metric), "value": F.col(value), "users": F.lit(1)})
-
-    differences = bootstrap.replicate_differences(comparison, resampled)
+def _all_histograms(rates: DataFrame, resampled: DataFrame, differences: DataFrame) -> DataFrame:
     values = rates
-    for rows in (
-        once_each(resampled, "replicate_ctr", "ctr"),
-        once_each(differences, "replicate_diff", "ctr_diff"),
+    for metric, rows, column in (
+        ("replicate_ctr", resampled, "ctr"),
+        ("replicate_diff", differences, "ctr_diff"),
     ):
-        values = values.unionByName(rows, allowMissingColumns=True)
-    return histograms(values).withColumnRenamed("users", "count")
+        once_each = {"metric": F.lit(metric), "value": F.col(column), "users": F.lit(1)}
+        values = values.unionByName(rows.withColumns(once_each), allowMissingColumns=True)
+    return histograms(values.select(*rates.columns)).withColumnRenamed("users", "count")

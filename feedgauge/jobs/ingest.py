@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import event_day
 from feedgauge.operators import dumps
+from feedgauge.operators.joins import lookup
 from feedgauge.operators.quality import day_inventory
 from feedgauge.operators.shapes import by_source
 from feedgauge.session import materialize
 from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
 from feedgauge.sources.schemas import Schema
-from feedgauge.sources.tables import Table
+from feedgauge.sources.tables import Table, scratch_table
 
 LINE_KEY: Schema = {"line_id": "bigint", "file_name": "string"}
 LOADED_EVENTS: Schema = {**LINE_KEY, **schemas.FEED_FIELDS, "event_date": "date"}
@@ -25,7 +26,7 @@ class ReconciliationError(RuntimeError):
 
 
 def store_by_day(data: Dataset, folder: str) -> DataFrame:
-    """Copy both event tables into day folders, check the copies and return their inventory.
+    """Copy both event tables into day folders, check those days and return their inventory.
 
     ``folder`` then serves as a ``Dataset`` from which jobs read only the days they need. Rows
     without a time go under a null day. Days are replaced whole, so a rerun doubles nothing.
@@ -40,46 +41,47 @@ def store_by_day(data: Dataset, folder: str) -> DataFrame:
         events = events.withColumn("event_date", event_day())
         table = Table(data.spark, copy.path(name), {**schema, "event_date": "date"}).create()
         table.replace(events)
-        stored = table.read()
-        _reconcile(events, stored, ["event_date"], table.path)
-        inventories.append(day_inventory(stored))
+        expected = _row_counts(events, "event_date")
+        inventory = materialize(day_inventory(table.read(table.partitions_of(expected))))
+        _reconcile(expected, inventory, table.path)
+        inventories.append(inventory)
     return by_source(*inventories)
 
 
 def load_dumps(lines: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
     """Store the good dump lines as typed events and the bad ones, with a reason, in quarantine.
 
-    A line is known by its file and number, so loading it again adds nothing while repeated lines
-    all stay. Returns every line of these files with its ``status``, as read back from the tables.
+    ``lines`` holds whole files. A line is known by its file and number, so loading a file again
+    adds nothing while its repeated lines all stay. Returns every line of the files with its
+    ``status``, as read back from the tables.
     """
-    spark = lines.sparkSession
-    status = F.col("status")
-    parsed = dumps.parse_lines(lines)
-    parsed = materialize(parsed.withColumn("line", F.when(status != dumps.OK, F.col("line"))))
-    good = parsed.where(status == dumps.OK).withColumn("event_date", event_day())
-    bad = parsed.where(status.isin(dumps.BAD_SHAPE, dumps.BAD_VALUE))
-
+    spark, status, key = lines.sparkSession, F.col("status"), list(LINE_KEY)
     events = Table(spark, events_path, LOADED_EVENTS).create()
     quarantine = Table(spark, quarantine_path, QUARANTINE, "status").create()
-    stored_good = events.append_missing(good, list(LINE_KEY))
-    stored_bad = quarantine.append_missing(bad, list(LINE_KEY))
+    parsed = dumps.parse_lines(lines).withColumns(
+        {"event_date": event_day(), "line": F.when(status != dumps.OK, F.col("line"))}
+    )
+    with scratch_table(parsed) as typed:
+        good = events.append_missing(typed.where(status == dumps.OK), key)
+        bad = quarantine.append_missing(typed.where(F.col("reason").isNotNull()), key)
 
+    files = _row_counts(lines, "file_name")
+    headers = lines.where(dumps.is_header()).withColumn("status", F.lit(dumps.HEADER))
+    stored = good.withColumn("status", F.lit(dumps.OK)).unionByName(bad, allowMissingColumns=True)
     loaded = (
-        stored_good.withColumn("status", F.lit(dumps.OK))
-        .unionByName(stored_bad, allowMissingColumns=True)
-        .join(parsed.select(*LINE_KEY), list(LINE_KEY), "left_semi")
-        .unionByName(parsed.where(status == dumps.HEADER), allowMissingColumns=True)
-        .select(*LINE_KEY, "status", *schemas.FEED_FIELDS)
+        lookup(stored, files, ["file_name"])
+        .unionByName(headers, allowMissingColumns=True)
+        .select(*key, "status", *schemas.FEED_FIELDS)
     )
-    _reconcile(lines, loaded, ["file_name"], events_path)
+    _reconcile(files, _row_counts(loaded, "file_name"), events_path)
     return loaded
 
 
-def _reconcile(source: DataFrame, stored: DataFrame, keys: list[str], target: str) -> None:
-    """Fail unless both have the same number of rows for every key."""
-    balance = source.select(*keys, F.lit(1).alias("missing")).unionByName(
-        stored.select(*keys, F.lit(-1).alias("missing"))
-    )
-    differences = balance.groupBy(*keys).agg(F.sum("missing").alias("missing"))
-    if example := differences.where(F.col("missing") != 0).first():
-        raise ReconciliationError(f"Row counts in {target} differ from the source: {example}")
+def _row_counts(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.groupBy(key).agg(F.count("*").alias("row_count")))
+
+
+def _reconcile(expected: DataFrame, stored: DataFrame, target: str) -> None:
+    """Fail unless every expected ``row_count`` is among the stored ones."""
+    if unmet := expected.subtract(stored.select(*expected.columns)).first():
+        raise ReconciliationError(f"{target} does not hold what was read: {unmet.asDict()}")

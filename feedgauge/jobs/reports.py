@@ -33,7 +33,8 @@ def post_daily_report(
     The chart is stored first, so it is there when the message is picked up. A day without events
     gets no report, and a retry posts no second one.
     """
-    week = materialize(kpis.daily_kpis(during(data.feed(), Period.before(as_of, audience.WEEK_DAYS))))
+    feed = during(data.feed(), Period.before(as_of, audience.WEEK_DAYS))
+    week = materialize(kpis.daily_kpis(feed))
     chart = Table(data.spark, chart_path, KPI_CHART, "as_of", small_partitions=True).create()
     chart.replace(kpis.chart_series(week).withColumn("as_of", F.lit(as_of)))
 

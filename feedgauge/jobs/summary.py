@@ -67,7 +67,8 @@ def repair(summary: DataFrame, target: str, removed_target: str) -> DataFrame:
     spark = summary.sparkSession
     versions = materialize(activity.summary_versions(summary))
     kept = activity.latest_summary_rows(versions)
-    summary_table(spark, removed_target, REMOVED_ROWS).replace(activity.surplus_summary_rows(versions))
+    removed = activity.surplus_summary_rows(versions)
+    summary_table(spark, removed_target, REMOVED_ROWS).replace(removed)
     summary_table(spark, target).replace(kept)
     return kept
 
@@ -119,8 +120,10 @@ def refresh_arrivals(data: Dataset, target: str, through: datetime | None = None
 
 
 def _summarize(data: Dataset, days: Period | None) -> DataFrame:
-    tables = (data.feed(), data.messages())
-    return activity.segment_summary(*[during(events, days) if days else events for events in tables])
+    feed, messages = data.feed(), data.messages()
+    if days:
+        feed, messages = during(feed, days), during(messages, days)
+    return activity.segment_summary(feed, messages)
 
 
 def _loaded_by(instant: datetime) -> Column:

@@ -163,6 +163,6 @@ def latest_summary_rows(versions: DataFrame) -> DataFrame:
 
 
 def surplus_summary_rows(versions: DataFrame) -> DataFrame:
-    """The stored rows that :func:`latest_summary_rows` leaves out, as rows with their ``copies``."""
+    """The stored rows that :func:`latest_summary_rows` leaves out, each with its ``copies``."""
     surplus = F.col("copies") - F.col("is_latest").cast("long")
     return versions.select(*SUMMARY, surplus.alias("copies")).where(F.col("copies") > 0)

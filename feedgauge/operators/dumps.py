@@ -19,13 +19,18 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-
 _FORMS = {"int": _INTEGER, "bigint": _INTEGER, "timestamp_ntz": _TIME}
 
 
+def is_header() -> Column:
+    """Whether a ``line`` consists of exactly the field names."""
+    return F.col("line") == "\t".join(FEED_FIELDS)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status``, the ``reason`` if it is bad, and its fields if it is good."""
     fields = F.col("_fields")
     texts = {name: F.get(fields, position) for position, name in enumerate(FEED_FIELDS)}
     misfits = [F.when(F.isnull(name) & (texts[name] != NULL_FIELD), name) for name in FEED_FIELDS]
     status = (
-        F.when(F.col("line") == "\t".join(FEED_FIELDS), HEADER)
+        F.when(is_header(), HEADER)
         .when(F.size(fields) != len(FEED_FIELDS), BAD_SHAPE)
         .when(F.col("_misfits") != "", BAD_VALUE)
         .otherwise(OK)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.experiments.comparisons import arms, on_side
+from feedgauge.operators.experiments.comparisons import SIDES, on_side
+from feedgauge.operators.experiments.units import pooled_rate
 from feedgauge.operators.replicates import CELLS_PER_BLOCK, Arrays, Blocks, Chunk
 
 BOOTSTRAP_REPLICATES = 2000
@@ -36,43 +37,26 @@ def poisson_bootstrap(
     )
 
 
-def replicate_differences(
-    comparisons: DataFrame, replicates: DataFrame, on: Sequence[str] = ()
-) -> DataFrame:
-    """``ctr_diff``, b minus a, per comparison and replicate; null where a side drew no views."""
-    return (
-        replicates.join(arms(comparisons), [*on, "exp_group"])
-        .groupBy(*comparisons.columns, "replicate")
-        .agg((F.max(on_side("b", "ctr")) - F.max(on_side("a", "ctr"))).alias("ctr_diff"))
-    )
+def observed_difference(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both pooled rates and ``ctr_diff``, b minus a, from cells that carry their ``side``."""
+    rates = [pooled_rate(on_side(side, "users")).alias(f"ctr_{side}") for side in SIDES]
+    return _with_difference(cells.groupBy(*by).agg(*rates))
 
 
-def difference_intervals(
-    comparisons: DataFrame,
-    cells: DataFrame,
-    replicates: DataFrame,
-    on: Sequence[str] = (),
-    confidence: float = 0.95,
-) -> DataFrame:
-    """Add to each comparison both pooled rates, their difference and its percentile interval."""
-    keys = comparisons.columns
-    likes, views = (F.sum(F.col("users") * F.col(count)) for count in ("likes", "views"))
-    rates = cells.groupBy(*on, "exp_group").agg(F.try_divide(likes, views).alias("ctr"))
-    tail = (1 - confidence) / 2
-    intervals = (
-        replicate_differences(comparisons, replicates, on)
-        .groupBy(*keys)
-        .agg(F.percentile("ctr_diff", [tail, 1 - tail]).alias("ends"))
-        .select(*keys, F.col("ends")[0].alias("diff_low"), F.col("ends")[1].alias("diff_high"))
-    )
-    return (
-        arms(comparisons)
-        .join(rates, [*on, "exp_group"], "left")
-        .groupBy(*keys)
-        .agg(F.max(on_side("a", "ctr")).alias("ctr_a"), F.max(on_side("b", "ctr")).alias("ctr_b"))
-        .withColumn("ctr_diff", F.col("ctr_b") - F.col("ctr_a"))
-        .join(intervals, keys, "left")
-    )
+def replicate_differences(replicates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same for each replicate of :func:`poisson_bootstrap`; null if a side drew no views."""
+    rates = [F.max(on_side(side, "ctr")).alias(f"ctr_{side}") for side in SIDES]
+    return _with_difference(replicates.groupBy(*by, "replicate").agg(*rates))
+
+
+def interval_ends(confidence: float = 0.95) -> list[Column]:
+    """Aggregates :func:`replicate_differences` into the percentile interval of ``ctr_diff``."""
+    ends = F.percentile("ctr_diff", [(1 - confidence) / 2, (1 + confidence) / 2])
+    return [ends[0].alias("diff_low"), ends[1].alias("diff_high")]
+
+
+def _with_difference(rates: DataFrame) -> DataFrame:
+    return rates.withColumn("ctr_diff", F.col("ctr_b") - F.col("ctr_a"))
 
 
 def _weighted_sums(cells: Arrays) -> Callable[[Chunk], Iterator[Arrays]]:

@@ -44,11 +44,33 @@ def arms(comparisons: DataFrame) -> DataFrame:
     return comparisons.select("*", F.inline(F.array(*sides)))
 
 
+def with_sides(rows: DataFrame, pair: Pair) -> DataFrame:
+    """The rows of one pair's groups, marked with their ``side``."""
+    sides = [F.when(F.col("exp_group") == group, side) for side, group in zip(SIDES, pair)]
+    return rows.withColumn("side", F.explode(F.array(*sides))).where(F.col("side").isNotNull())
+
+
 def on_side(side: str, value: Column | str) -> Column:
     """The value on rows of one side and null on the others, for conditional aggregates."""
     return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)
 
 
+def with_both_sides(comparisons: DataFrame, groups: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Add the figures of each comparison's two groups, as ``<name>_a`` and ``<name>_b``.
+
+    ``groups`` has one row per ``on`` key and ``exp_group``. It is joined once, not once per side,
+    so whatever it is computed from is also read once.
+    """
+    key = [*on, "exp_group"]
+    figures = [
+        F.max(on_side(side, name)).alias(f"{name}_{side}")
+        for side in SIDES
+        for name in groups.columns
+        if name not in key
+    ]
+    return arms(comparisons).join(groups, key, "left").groupBy(*comparisons.columns).agg(*figures)
+
+
 def in_plan_period() -> Column:
     """Whether ``event_date`` lies in the period of the plan that the row was joined to."""
     return F.col("event_date").between(F.col("start_date"), F.col("end_date"))
@@ -71,7 +93,8 @@ def add_up_plan_periods(
 ) -> DataFrame:
     """Unit metrics from ``unit_days``, for each period and group that a plan names.
 
-    Plans that share a period and a group share its units, so asking twice costs nothing.
+    Plans that share a period and a group share its units, so asking twice costs nothing. Spark
+    broadcasts the plans if they are under its size threshold, and splits skewed groups otherwise.
     """
     wanted = plans.select(*PLAN_PERIOD, F.explode(F.array(*group_columns)).alias("exp_group"))
     return (

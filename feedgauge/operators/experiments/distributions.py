@@ -11,6 +11,7 @@ from feedgauge.functions.metrics import finite
 from feedgauge.operators.experiments.units import user_weight
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.shapes import by_metric
+from feedgauge.session import materialize
 
 DEFAULT_BINS = 50
 DEFAULT_PERCENTS = (5, 25, 50, 75, 95, 99)
@@ -22,12 +23,12 @@ _EDGE_TOLERANCE = 1e-9
 def histograms(
     values: DataFrame, by: Sequence[str] = ("exp_group",), bins: int = DEFAULT_BINS
 ) -> DataFrame:
-    """All ``bins`` bins, empty ones too, for each ``metric`` and ``by`` key with a finite ``value``.
+    """All bins, empty ones too, for each ``metric`` and ``by`` key with a finite ``value``.
 
     Histograms of the same metric share their edges, so they can be drawn over each other. The rows
-    are units or cells; they are read twice, so they should be materialized.
+    are units or cells.
     """
-    values = values.where(finite(F.col("value")).isNotNull())
+    values = materialize(values).where(finite(F.col("value")).isNotNull())
     edges = values.groupBy("metric").agg(
         F.min("value").alias("low"), ((F.max("value") - F.min("value")) / bins).alias("width")
     )

@@ -9,8 +9,10 @@ from feedgauge.functions.metrics import total
 from feedgauge.operators.activity import USER_DAY
 from feedgauge.operators.experiments.bootstrap import (
     BOOTSTRAP_REPLICATES,
-    difference_intervals,
+    interval_ends,
+    observed_difference,
     poisson_bootstrap,
+    replicate_differences,
 )
 from feedgauge.operators.experiments.comparisons import (
     PAIR,
@@ -22,6 +24,7 @@ from feedgauge.operators.experiments.comparisons import (
     in_plan_period,
     planned_units,
 )
+from feedgauge.operators.experiments.delta import DELTA_RESULT, compare_pooled_rates
 from feedgauge.operators.experiments.ranks import RANK_RESULT, compare_ranks
 from feedgauge.operators.experiments.units import (
     RATE_METRICS,
@@ -76,10 +79,21 @@ def bootstrap_intervals(
     feed: DataFrame, plans: DataFrame, seed: int, replicates: int = BOOTSTRAP_REPLICATES
 ) -> DataFrame:
     """The difference in pooled click-through rate, b minus a, with its 95% bootstrap interval."""
-    cells = _planned_cells(feed, plans)
+    cells, sides = _planned_cells(feed, plans), arms(plans)
     resampled = poisson_bootstrap(cells, seed, _SAMPLE, replicates)
-    intervals = difference_intervals(plans.select(*_COMPARISON), cells, resampled, on=PLAN_PERIOD)
-    return intervals.drop(*PLAN_PERIOD, *PAIR)
+    differences = replicate_differences(resampled.join(sides, _SAMPLE), ["plan_id"])
+    return (
+        plans.select("plan_id")
+        .join(observed_difference(cells.join(sides, _SAMPLE), ["plan_id"]), "plan_id", "left")
+        .join(differences.groupBy("plan_id").agg(*interval_ends()), "plan_id", "left")
+    )
+
+
+def pooled_rate_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:
+    """The same difference with a standard error and a p-value from the delta method."""
+    units = planned_units(feed, plans)
+    tests = compare_pooled_rates(plans.select(*_COMPARISON), units, on=PLAN_PERIOD)
+    return tests.select("plan_id", *DELTA_RESULT)
 
 
 def message_guardrails(feed: DataFrame, messages: DataFrame, plans: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from feedgauge.operators.experiments.comparisons import (
     for_each,
     groups_of,
     pair_table,
+    with_sides,
 )
 from feedgauge.operators.experiments.units import (
     ACTIVE_VIEWS,
@@ -102,7 +103,7 @@ def cumulative_tests(feed: DataFrame, period: Period, pairs: Sequence[Pair]) ->
 def segment_tests(feed: DataFrame, period: Period, pair: Pair) -> DataFrame:
     """Test click-through rate within each gender, system and age band, from its own rows alone."""
     segment = ["dimension", "dimension_value"]
-    samples = (
+    rates = (
         enrolled(during(feed, period), pair)
         .groupBy(*UNIT, *profile())
         .agg(*action_counts())
@@ -112,9 +113,8 @@ def segment_tests(feed: DataFrame, period: Period, pair: Pair) -> DataFrame:
         .groupBy(*UNIT, *segment)
         .agg(*totals("likes", "views"))
         .select("*", click_through_rate())
-        .join(arms(pair_table(feed.sparkSession, [pair])), "exp_group")
     )
-    return welch_test(samples, segment, "ctr")
+    return welch_test(with_sides(rates, pair), segment, "ctr")
 
 
 def preperiod_adjusted_tests(

@@ -11,6 +11,7 @@ from feedgauge.functions.metrics import action_counts, click_through_rate, shrun
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.shapes import by_metric, counts_by_period
 from feedgauge.periods import Period, dated, during
+from feedgauge.session import materialize
 
 UNIT = ["user_id", "exp_group"]
 RATE_METRICS = ("ctr", "smoothed_ctr")
@@ -23,7 +24,8 @@ SMOOTHING_VIEWS = 5.0
 
 def enrolled(feed: DataFrame, groups: Sequence[int] | None = None) -> DataFrame:
     """The feed rows that belong to a unit, of any group or of the given ones."""
-    in_group = F.col("exp_group").isNotNull() if groups is None else F.col("exp_group").isin(*groups)
+    group = F.col("exp_group")
+    in_group = group.isNotNull() if groups is None else group.isin(*groups)
     return feed.where(F.col("user_id").isNotNull() & in_group)
 
 
@@ -79,14 +81,16 @@ def user_weight(rows: DataFrame) -> Column:
     return F.col("users") if "users" in rows.columns else F.lit(1)
 
 
-def with_group_rate(rows: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """Add ``group_ctr``, the total likes over the total views of the row's group.
+def pooled_rate(weight: Column | int = 1) -> Column:
+    """Aggregates total likes over total views, counting each row ``weight`` times."""
+    return F.try_divide(F.sum(weight * F.col("likes")), F.sum(weight * F.col("views")))
 
-    ``rows`` are units or cells. They are read twice, so they should be materialized.
-    """
-    weight = user_weight(rows)
-    pooled = F.try_divide(F.sum(weight * F.col("likes")), F.sum(weight * F.col("views")))
-    return lookup(rows, rows.groupBy(*by).agg(pooled.alias("group_ctr")), by)
+
+def with_group_rate(rows: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
+    """Add ``group_ctr``, the total likes over the total views of a unit's or cell's group."""
+    rows = materialize(rows)
+    rates = rows.groupBy(*by).agg(pooled_rate(user_weight(rows)).alias("group_ctr"))
+    return lookup(rows, rates, by)
 
 
 def with_smoothed_rate(
@@ -100,13 +104,13 @@ def with_smoothed_rate(
 
 
 def rate_values(cells: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
-    """The raw and the smoothed rate of each cell, as ``metric`` and ``value`` with its ``users``."""
+    """Each cell's raw and smoothed rate, as ``metric`` and ``value`` with its ``users``."""
     return by_metric(with_smoothed_rate(cells, by), [*by, "users"], RATE_METRICS)
 
 
 def control_rate(units: DataFrame, control: int, pooled: bool = False) -> Column:
     """The control group's rate as a scalar: the mean of its users' rates, or its pooled rate."""
-    rate = F.try_divide(F.sum("likes"), F.sum("views")) if pooled else F.avg("ctr")
+    rate = pooled_rate() if pooled else F.avg("ctr")
     return units.where(F.col("exp_group") == control).agg(rate).scalar()
 
 
@@ -116,10 +120,8 @@ def linearized_likes(rate: Column) -> Column:
 
 
 def with_linearized_likes(units: DataFrame, control: int) -> DataFrame:
-    """Add likes linearized at the control group's mean rate, and at its pooled rate.
-
-    ``units`` are read for the rates and again for the result, so they should be materialized.
-    """
+    """Add likes linearized at the control group's mean rate, and at its pooled rate."""
+    units = materialize(units)
     return units.withColumns(
         {
             "linearized": linearized_likes(control_rate(units, control)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -66,7 +66,8 @@ def random_split_tests(
         .groupBy(F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("users"))
     )
-    partial = Blocks.pack(cells, (), cells_per_block).draw(_split_sums, _SPLIT_SUMS, replicates, seed)
+    blocks = Blocks.pack(cells, cells_per_block=cells_per_block)
+    partial = blocks.draw(_split_sums, _SPLIT_SUMS, replicates, seed)
     every_replicate = units.sparkSession.range(1, replicates + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("replicate")
     )
@@ -96,6 +97,23 @@ def random_split_tests(
     return tests.withColumn("rejected_pct", tests.agg(rejected_percent(significance)).scalar())
 
 
+def with_adjusted_p_values(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Allow for the number of tests in each ``family``; undefined tests do not count.
+
+    ``holm_p`` bounds the chance of any false alarm (Holm 1979), and ``fdr_p`` the expected share of
+    false alarms among the findings (Benjamini and Hochberg 1995). A window holds one row per test.
+    """
+    p, of_family = F.col("p_value"), Window.partitionBy(*family)
+    rising, falling = of_family.orderBy(p.asc_nulls_last()), of_family.orderBy(p.desc_nulls_last())
+    scaled = {
+        "holm_p": p * F.count(p).over(falling),
+        "fdr_p": F.try_divide(p * F.count(p).over(of_family), F.count(p).over(rising)),
+    }
+    monotone = {"holm_p": F.max("holm_p").over(rising), "fdr_p": F.min("fdr_p").over(falling)}
+    capped = {name: F.when(p.isNotNull(), F.least(name, F.lit(1.0))) for name in scaled}
+    return tests.withColumns(scaled).withColumns(monotone).withColumns(capped)
+
+
 def users_in_several_groups(feed: DataFrame) -> DataFrame:
     """One row per group of each user who was seen in more than one, marking the first."""
     of_user = Window.partitionBy("user_id")

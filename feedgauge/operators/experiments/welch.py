@@ -10,31 +10,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import total
 from feedgauge.functions.special import student_two_sided
-from feedgauge.operators.experiments.comparisons import SIDES, arms, on_side
+from feedgauge.operators.experiments.comparisons import SIDES, on_side, with_both_sides
 
 SIGNIFICANCE = 0.05
 WELCH_RESULT = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
 
 
-def moments(value: Column, suffix: str = "") -> list[Column]:
-    """Aggregates ``n``, ``mean`` and ``var`` over the non-null values.
+def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
+    """Aggregates ``n``, ``mean`` and ``var`` over the non-null values of units, or of cells.
 
     Equal values get a variance of exactly 0; rounding noise there would look like a huge effect.
     """
-    variance = F.when(F.min(value) < F.max(value), F.var_samp(value)).otherwise(0.0)
-    return [
-        F.count(value).alias(f"n{suffix}"),
-        F.avg(value).alias(f"mean{suffix}"),
-        variance.alias(f"var{suffix}"),
-    ]
+    if "users" in rows.columns:
+        users = F.when(value.isNotNull(), F.col("users"))
+        n = total(users)
+        mean, variance = mean_and_variance(n, F.sum(users * value), F.sum(users * value**2))
+    else:
+        n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
+    variance = F.when(F.min(value) < F.max(value), variance).otherwise(0.0)
+    return [n.alias(f"n{suffix}"), mean.alias(f"mean{suffix}"), variance.alias(f"var{suffix}")]
+
+
+def mean_and_variance(n: Column, summed: Column, squares: Column) -> tuple[Column, Column]:
+    """The mean and sample variance of ``n`` values, from their sum and their sum of squares."""
+    mean = F.try_divide(summed, n)
+    return mean, F.greatest(F.try_divide(squares - summed * mean, n - 1), F.lit(0.0))
 
 
 def moments_from_sums(side: str) -> dict[str, Column]:
     """A side's mean and variance from its columns ``n``, ``sum`` and ``squares``."""
-    n, total, squares = (F.col(f"{name}_{side}") for name in ("n", "sum", "squares"))
-    mean = F.try_divide(total, n)
-    variance = F.greatest(F.try_divide(squares - total * mean, n - 1), F.lit(0.0))
+    sums = [F.col(f"{name}_{side}") for name in ("n", "sum", "squares")]
+    mean, variance = mean_and_variance(*sums)
     return {f"mean_{side}": mean, f"var_{side}": variance}
 
 
@@ -55,30 +63,19 @@ def with_welch_statistics(sides: DataFrame) -> DataFrame:
 
 
 def welch_test(samples: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
-    """One test per ``by`` key, on rows that carry their ``side``."""
-    sides = [column for side in SIDES for column in moments(on_side(side, value), f"_{side}")]
-    return with_welch_statistics(samples.groupBy(*by).agg(*sides)).select(*by, *WELCH_RESULT)
+    """One test per ``by`` key, on units or cells that carry their ``side``."""
+    a, b = (moments(samples, on_side(side, value), f"_{side}") for side in SIDES)
+    return with_welch_statistics(samples.groupBy(*by).agg(*a, *b)).select(*by, *WELCH_RESULT)
 
 
 def group_moments(values: DataFrame, on: Sequence[str] = (), value: str = "value") -> DataFrame:
     """The :func:`moments` of each ``exp_group`` within each ``on`` key."""
-    return values.groupBy(*on, "exp_group").agg(*moments(F.col(value)))
+    return values.groupBy(*on, "exp_group").agg(*moments(values, F.col(value)))
 
 
 def compare_moments(comparisons: DataFrame, groups: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Add a test to each comparison, from the :func:`group_moments` that match it in ``on``."""
-    sides = [
-        F.max(on_side(side, name)).alias(f"{name}_{side}")
-        for side in SIDES
-        for name in ("n", "mean", "var")
-    ]
-    paired = (
-        arms(comparisons)
-        .join(groups, [*on, "exp_group"], "left")
-        .groupBy(*comparisons.columns)
-        .agg(*sides)
-        .fillna(0, ["n_a", "n_b"])
-    )
+    paired = with_both_sides(comparisons, groups, on).fillna(0, ["n_a", "n_b"])
     return with_welch_statistics(paired).select(*comparisons.columns, *WELCH_RESULT)
 
 
@@ -93,5 +90,5 @@ def compare_means(
 
 
 def rejected_percent(significance: float = SIGNIFICANCE) -> Column:
-    """Aggregates the percentage of tests with ``p_value`` below the level; undefined ones are not."""
+    """Aggregates the percentage of all tests, undefined ones too, with a lower ``p_value``."""
     return 100.0 * F.count_if(F.col("p_value") < significance) / F.count("*")

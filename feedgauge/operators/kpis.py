@@ -72,7 +72,7 @@ def chart_series(kpis: DataFrame) -> DataFrame:
 
 
 def period_change(series: DataFrame) -> DataFrame:
-    """Set each value of a :func:`chart_series` against those one and seven calendar days earlier."""
+    """Set each value of a :func:`chart_series` against those one and seven calendar days before."""
     by_day = Window.partitionBy("metric").orderBy(F.unix_date("day"))
     lags = {"day": 1, "week": 7}
     earlier = {

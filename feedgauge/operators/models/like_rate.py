@@ -66,7 +66,9 @@ def predict_rates(feed: DataFrame, history: Period, training: Period, holdout: P
     )
 
 
-def _unit_features(feed: DataFrame, history: Period, training: Period, holdout: Period) -> DataFrame:
+def _unit_features(
+    feed: DataFrame, history: Period, training: Period, holdout: Period
+) -> DataFrame:
     """Per unit: its counts in the three periods, likes capped at views, and the user's main system.
 
     Past counts are the user's in any group or none.
@@ -104,7 +106,8 @@ def _usual_rate(prefix: str) -> Column:
 
 
 def _segment_rates(units: DataFrame, usual: float) -> DataFrame:
-    likes, views = (F.sum(name).over(Window.partitionBy("exp_group")) for name in ("likes", "views"))
+    of_group = Window.partitionBy("exp_group")
+    likes, views = F.sum("likes").over(of_group), F.sum("views").over(of_group)
     group_rate = (likes + _PRIOR_USERS * usual) / (views + _PRIOR_USERS)
     return (
         units.groupBy(*_SEGMENT)

@@ -43,8 +43,8 @@ def discover_subgroups(
 
     Group b is the treated one. A subgroup is split where the effects of its two parts lie at least
     ``min_z`` standard errors apart and each part has ``min_users`` on both sides. Each leaf comes
-    with its rule, its ``effect`` (b minus a) on the held-out half, and a ``verdict`` of helped, hurt
-    or unclear that allows for the number of leaves.
+    with its rule, its ``effect`` (b minus a) on the held-out half, and a ``verdict`` of helped,
+    hurt or unclear that allows for the number of leaves.
     """
     profiles = materialize(_profile_sums(feed, period, pair, seed))
     profiles = profiles.withColumn("rules", F.array().cast("array<string>"))
@@ -121,7 +121,8 @@ def _best_splits(profiles: DataFrame, min_users: int, min_z: float) -> DataFrame
 
     inside = {name: F.col(name) for name in _SUMS}
     outside = {name: F.col(f"leaf.{name}") - F.col(name) for name in _SUMS}
-    (effect_in, variance_in), (effect_out, variance_out) = map(effect_and_variance, (inside, outside))
+    effect_in, variance_in = effect_and_variance(inside)
+    effect_out, variance_out = effect_and_variance(outside)
     z = F.try_divide(F.abs(effect_in - effect_out), F.sqrt(variance_in + variance_out))
     smallest_part = F.least(*[part[f"n_{side}"] for part in (inside, outside) for side in SIDES])
     leaves = profiles.groupBy("rules").agg(F.struct(*totals(*_SUMS)).alias("leaf"))

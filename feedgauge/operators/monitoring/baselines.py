@@ -53,7 +53,7 @@ def fit_clipped_baselines(series: DataFrame, sds: float = OUTER_SDS) -> DataFram
     task that iterates on it, instead of one Spark job per iteration over all of them.
     """
 
-    def clip(key: tuple, rows: pa.Table) -> pa.Table:
+    def clip(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         values = np.sort(rows["value"].to_numpy())
         rounds = 0
         while len(values) > 1:
@@ -74,7 +74,7 @@ def fit_clipped_baselines(series: DataFrame, sds: float = OUTER_SDS) -> DataFram
         )
 
     values = _finite_values(series).select(*SERIES, "value")
-    return values.groupBy(*SERIES).applyInArrow(lambda key, rows: clip(key, rows), _CLIPPED)
+    return values.groupBy(*SERIES).applyInArrow(clip, _CLIPPED)
 
 
 def seasonal_outliers(series: DataFrame, days: int = 7, min_history: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From single outliers to incidents: how long they lasted, what fell silent, and who caused them."""
+"""From outliers to incidents: how long they lasted, what fell silent, and who caused them."""
 
 from __future__ import annotations
 

@@ -50,21 +50,16 @@ def message_buckets(messages: DataFrame) -> DataFrame:
     return per_bucket(messages).agg(*message_counts())
 
 
-def stack_series(feed_rows: DataFrame, message_rows: DataFrame) -> DataFrame:
-    """Half-hourly rows of both sources as ``os``, ``bucket``, ``metric`` and ``value``."""
+def metric_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """All five metrics of every named system, as ``os``, ``bucket``, ``metric`` and ``value``."""
     keys = ["os", "bucket"]
     return (
-        by_metric(feed_rows, keys, FEED_METRICS)
-        .unionByName(by_metric(message_rows, keys, MESSAGE_METRICS))
+        by_metric(feed_buckets(feed), keys, FEED_METRICS)
+        .unionByName(by_metric(message_buckets(messages), keys, MESSAGE_METRICS))
         .where(F.col("os").isNotNull())
     )
 
 
-def metric_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """All five metrics of every named system, from one scan of each table."""
-    return stack_series(feed_buckets(feed), message_buckets(messages))
-
-
 def in_monitor_window(events: DataFrame, as_of: date, end: datetime | None = None) -> DataFrame:
     """Events from midnight a week before ``as_of`` through the half hour that holds ``end``.
 

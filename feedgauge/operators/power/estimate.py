@@ -74,7 +74,10 @@ def estimate_power(
         .agg(*[F.sum(name).alias(name) for name in _ARM_SUMS])
         .withColumns({**moments_from_sums("a"), **moments_from_sums("b")})
     )
-    mean_likes = [F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")).alias(f"likes_{s}") for s in SIDES]
+    mean_likes = [
+        F.try_divide(F.sum(f"sum_{side}"), F.sum(f"n_{side}")).alias(f"likes_{side}")
+        for side in SIDES
+    ]
     power = (
         with_welch_statistics(arms)
         .groupBy(*_DESIGN)
@@ -144,7 +147,8 @@ def required_arm_size(
     rows = []
     for scenario, known in estimates.items():
         short, enough = _bracket(known, target)
-        rows.append((scenario, target, enough, known.get(enough), short, known.get(short), len(known)))
+        found = (enough, known.get(enough), short, known.get(short))
+        rows.append((scenario, target, *found, len(known)))
     return parameter_table(pools.views.sparkSession, rows, _SEARCH_RESULT)
 
 

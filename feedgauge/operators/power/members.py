@@ -54,7 +54,9 @@ class Uplift:
 PLANNED_UPLIFT = Uplift()
 
 
-def resample_members(pools: Pools, replicates: int, seed: int, size: int | None = None) -> DataFrame:
+def resample_members(
+    pools: Pools, replicates: int, seed: int, size: int | None = None
+) -> DataFrame:
     """``size`` members per replicate, by default as many as the views pool has users.
 
     Each has ``views`` and ``ctr`` drawn independently and with replacement. An empty pool gives no
@@ -89,8 +91,9 @@ def with_extra_views(
 def with_drawn_likes(members: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add ``drawn_likes``: each view, extra ones included, is liked with probability ``ctr``."""
     views = F.col("views") + (F.col("extra_views") if "extra_views" in members.columns else 0)
-    likes = binomial(views, F.col("ctr"), draw_key(seed, "likes", *keys))
-    return members.withColumn("drawn_likes", likes)
+    arguments = {"_trials": views, "_chance": F.col("ctr"), "_key": draw_key(seed, "likes", *keys)}
+    likes = binomial(*map(F.col, arguments))
+    return members.withColumns(arguments).withColumn("drawn_likes", likes).drop(*arguments)
 
 
 def treat_users(users: DataFrame, seed: int, uplift: Uplift = PLANNED_UPLIFT) -> DataFrame:

@@ -8,12 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import event_day
+from feedgauge.functions.clock import epoch_seconds, event_day
 from feedgauge.functions.metrics import COUNTED_ACTIONS, total, totals
 from feedgauge.operators.shapes import by_source
 
 KNOWN_SYSTEMS = ("Android", "iOS")
 LATE_AFTER = timedelta(hours=1)
+WAIT_MINUTES = (1, 5, 30, 60, 3 * 60, 12 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
 
 
 def arrival_quality(
@@ -38,6 +39,28 @@ def arrival_quality(
     )
 
 
+def arrival_delays(
+    feed: DataFrame, messages: DataFrame, waits: Sequence[int] = WAIT_MINUTES
+) -> DataFrame:
+    """Per source, the share of events that were loaded within so many minutes of happening.
+
+    It shows what a report misses by running early, and what a longer grace period would gain.
+    """
+    delay = epoch_seconds("loaded_at") - epoch_seconds("time")
+    arrived = [
+        F.struct(F.lit(wait).alias("wait_minutes"), F.count_if(delay <= 60 * wait).alias("arrived"))
+        for wait in waits
+    ]
+    return (
+        by_source(feed, messages)
+        .where(F.col("time").isNotNull())
+        .groupBy("source")
+        .agg(F.array(*arrived).alias("waits"), F.count("*").alias("row_count"))
+        .select("source", F.inline("waits"), "row_count")
+        .withColumn("share", F.col("arrived") / F.col("row_count"))
+    )
+
+
 def day_inventory(events: DataFrame) -> DataFrame:
     """Rows, users and the first and last time for each ``event_date`` of a table stored by day."""
     return events.groupBy("event_date").agg(

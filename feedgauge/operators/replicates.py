@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.session import materialize
 from feedgauge.sources.schemas import Schema, ddl
 
 # A task holds one block by one chunk of draws at a time, about 16 MB.
@@ -71,7 +72,8 @@ class Blocks:
     def pack(
         cls, cells: DataFrame, by: Sequence[str] = (), cells_per_block: int = CELLS_PER_BLOCK
     ) -> Blocks:
-        """Hash ``cells``, which should be materialized, into as many blocks as their number needs."""
+        """Hash ``cells`` into as many blocks as the largest sample needs."""
+        cells = materialize(cells)
         sizes = cells.groupBy(*by).count().agg(F.count("*"), F.max("count")).first()
         per_sample = max(1, math.ceil((sizes[1] or 0) / cells_per_block))
         fields = [name for name in cells.columns if name not in by]

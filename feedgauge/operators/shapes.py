@@ -1,4 +1,4 @@
-"""Turning columns into rows, so that one pass serves several metrics or periods."""
+"""Reshaping results, so that one pass serves several metrics, sources or periods."""
 
 from __future__ import annotations
 
@@ -27,6 +27,12 @@ def by_source(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """One row with the columns of several results that have one row each."""
+    rows = {f"_{n}": other.select(F.struct("*")).scalar() for n, other in enumerate(others)}
+    return first.withColumns(rows).select(*first.columns, *[f"{name}.*" for name in rows])
+
+
 def counts_by_period(
     feed: DataFrame, keys: Sequence[str], periods: Mapping[str, Period]
 ) -> DataFrame:

@@ -70,7 +70,8 @@ WITH ranked AS (
             AS metrics(metric, value)
     WHERE side <> 'control' AND value IS NOT NULL
 ), tests AS (
-    SELECT plan_id, metric, count(*) FILTER (side = 'a') AS n_a, count(*) FILTER (side = 'b') AS n_b,
+    SELECT plan_id, metric,
+        count(*) FILTER (side = 'a') AS n_a, count(*) FILTER (side = 'b') AS n_b,
         if(n_b > 0, sum(midrank) FILTER (side = 'a') - n_a * (n_a + 1) / 2, NULL) AS u,
         (abs(u - n_a * n_b / 2) - 0.5)
             / nullif(sqrt(n_a * n_b / (n_a + n_b) * var_samp(midrank)), 0) AS z
@@ -102,3 +103,46 @@ def plan_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bootstrap interval for the difference in pooled click-through rate, for every plan."""
     data = Dataset(spark, data_dir)
     return planned.bootstrap_intervals(data.feed(), data.plans(), SEED)
+
+
+def plan_delta_method_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A closed-form test of the difference in pooled click-through rate, for every plan."""
+    data = Dataset(spark, data_dir)
+    return planned.pooled_rate_tests(data.feed(), data.plans())
+
+
+PLAN_DELTA_METHOD_TESTS_SQL = f"""
+WITH sides AS (
+    SELECT plan_id, side, rate,
+        var_samp(likes - rate * views) / count(*) / pow(avg(views), 2) AS variance
+    FROM (SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS rate
+          FROM ({PLAN_UNITS_SQL}) WINDOW own AS (PARTITION BY plan_id, side))
+    GROUP BY ALL
+), tests AS (
+    SELECT plan_id, a.rate AS ctr_a, b.rate AS ctr_b, ctr_b - ctr_a AS ctr_diff,
+        sqrt(a.variance + b.variance) AS standard_error, ctr_diff / nullif(standard_error, 0) AS z
+    FROM experiment_plans
+    LEFT JOIN (FROM sides WHERE side = 'a') a USING (plan_id)
+    LEFT JOIN (FROM sides WHERE side = 'b') b USING (plan_id)
+)
+SELECT *, {sql.normal_two_sided("abs(z)")} AS p_value FROM tests
+"""
+
+
+def plan_adjusted_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans' Welch tests, corrected for running many of them on the same metric."""
+    tests = plan_welch_tests(spark, data_dir).select("plan_id", "metric", "p_value")
+    return validity.with_adjusted_p_values(tests, family=["metric"])
+
+
+PLAN_ADJUSTED_P_VALUES_SQL = f"""
+WITH tests AS MATERIALIZED (
+    SELECT plan_id, metric, p_value, count(p_value) OVER (PARTITION BY metric) AS m,
+        row_number() OVER (PARTITION BY metric ORDER BY p_value NULLS LAST) AS i
+    FROM ({PLAN_WELCH_TESTS_SQL})
+)
+SELECT t.plan_id, t.metric, t.p_value,
+    max(least(1, (o.m - o.i + 1) * o.p_value)) FILTER (o.i <= t.i AND t.i <= t.m) AS holm_p,
+    min(least(1, o.m / o.i * o.p_value)) FILTER (o.i BETWEEN t.i AND t.m) AS fdr_p
+FROM tests t JOIN tests o USING (metric) GROUP BY ALL
+"""

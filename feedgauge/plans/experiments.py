@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import experiments as jobs
 from feedgauge.operators.experiments import readouts, units, validity
-from feedgauge.operators.experiments.bootstrap import poisson_bootstrap
+from feedgauge.operators.experiments.bootstrap import poisson_bootstrap, replicate_differences
+from feedgauge.operators.experiments.comparisons import with_sides
 from feedgauge.operators.experiments.distributions import histograms, quantiles
 from feedgauge.operators.experiments.ranks import with_midranks
 from feedgauge.operators.experiments.units import UNIT
@@ -21,7 +22,7 @@ from feedgauge.plans.settings import (
     SEED,
     UNTREATED_GROUPS,
 )
-from feedgauge.session import fresh_folder, materialize
+from feedgauge.session import fresh_folder
 from feedgauge.sources.dataset import Dataset
 
 _UNITS = sql.units(EXPERIMENT_WEEK)
@@ -57,7 +58,7 @@ GROUP BY ALL
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rate shrunk toward their group's pooled rate, to calm users with few views."""
-    smoothed = units.with_smoothed_rate(materialize(experiment_user_metrics(spark, data_dir)))
+    smoothed = units.with_smoothed_rate(experiment_user_metrics(spark, data_dir))
     return smoothed.select(*UNIT, "ctr", "group_ctr", "smoothed_ctr")
 
 
@@ -71,7 +72,7 @@ FROM {_UNITS} WINDOW own_group AS (PARTITION BY exp_group)
 
 def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's likes minus those expected at the control group's mean, and pooled, rate."""
-    everyone = materialize(experiment_user_metrics(spark, data_dir))
+    everyone = experiment_user_metrics(spark, data_dir)
     return units.with_linearized_likes(everyone, CONTROL_GROUP).drop("ctr")
 
 
@@ -99,7 +100,7 @@ FROM {_UNITS} WHERE exp_group IN {RANKING_PAIR} AND ctr IS NOT NULL
 def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of raw and smoothed click-through rate for two groups, on shared bins."""
     pair = units.unit_metrics(Dataset(spark, data_dir).feed(), EXPERIMENT_WEEK, RANKING_PAIR)
-    return histograms(units.rate_values(materialize(units.to_cells(pair))))
+    return histograms(units.rate_values(units.to_cells(pair)))
 
 
 CTR_HISTOGRAM_SQL = f"""
@@ -162,7 +163,8 @@ WHERE {sql.within(EXPERIMENT_WEEK)} GROUP BY sender.exp_group, receiver.exp_grou
 
 def aa_pair_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of groups compared in the week before the experiment: were they alike?"""
-    return validity.all_pair_tests(units.unit_metrics(Dataset(spark, data_dir).feed(), HISTORY_WEEK))
+    untreated = units.unit_metrics(Dataset(spark, data_dir).feed(), HISTORY_WEEK)
+    return validity.all_pair_tests(untreated)
 
 
 _HISTORY_GROUPS = f"(SELECT DISTINCT exp_group FROM {sql.units(HISTORY_WEEK)})"
@@ -190,7 +192,7 @@ def ctr_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linearized_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both changes tested on rate and on linearized likes, beside the mean rate of the week before."""
+    """Both changes tested on rate and linearized likes, beside the mean rate of the week before."""
     return jobs.linearized_readout(
         Dataset(spark, data_dir),
         EXPERIMENT_WEEK,
@@ -295,5 +297,11 @@ LEFT JOIN (SELECT group_a, group_b, max(theta) AS theta FROM ({_ADJUSTED_LIKES})
 
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """2,000 Poisson-weighted replicates of each group's pooled click-through rate."""
-    cells = materialize(units.to_cells(experiment_user_metrics(spark, data_dir)))
-    return poisson_bootstrap(cells, SEED)
+    return poisson_bootstrap(units.to_cells(experiment_user_metrics(spark, data_dir)), SEED)
+
+
+def bootstrap_ctr_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bootstrap replicate of the ranking test: both pooled rates and their difference."""
+    pair = units.unit_metrics(Dataset(spark, data_dir).feed(), EXPERIMENT_WEEK, RANKING_PAIR)
+    resampled = poisson_bootstrap(units.to_cells(pair), SEED)
+    return replicate_differences(with_sides(resampled, RANKING_PAIR))

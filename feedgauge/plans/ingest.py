@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import ingest
-from feedgauge.operators.quality import arrival_quality
+from feedgauge.operators.quality import arrival_delays, arrival_quality
 from feedgauge.plans import sql
 from feedgauge.plans.settings import HISTORY_WEEK, UNTREATED_GROUPS
 from feedgauge.session import fresh_folder
@@ -116,3 +116,20 @@ FROM (SELECT 'feed' AS source, * FROM feed_actions
       UNION ALL BY NAME SELECT 'messages' AS source, * FROM message_actions)
 GROUP BY source, load_date
 """
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each event table is after waiting from a minute to a week."""
+    data = Dataset(spark, data_dir)
+    return arrival_delays(data.feed(), data.messages())
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+SELECT source, wait_minutes,
+    count(*) FILTER (loaded_at <= time + to_minutes(wait_minutes)) AS arrived,
+    count(*) AS row_count, arrived / row_count AS share
+FROM (SELECT 'feed' AS source, time, loaded_at FROM feed_actions
+      UNION ALL SELECT 'messages', time, loaded_at FROM message_actions),
+    unnest([1, 5, 30, 60, 180, 720, 1440, 4320, 10080]) AS waits(wait_minutes)
+WHERE time IS NOT NULL GROUP BY source, wait_minutes
+"""

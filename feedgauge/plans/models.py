@@ -22,7 +22,8 @@ HELD_OUT_DAYS = Period(date(2024, 10, 1), EXPERIMENT_WEEK.end)
 
 def ctr_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group of the ranking test as two kinds of users, with their shares and rates."""
-    return fit_two_rates(unit_metrics(Dataset(spark, data_dir).feed(), EXPERIMENT_WEEK), RANKING_PAIR)
+    units = unit_metrics(Dataset(spark, data_dir).feed(), EXPERIMENT_WEEK)
+    return fit_two_rates(units, RANKING_PAIR)
 
 
 def smoothing_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ LAST_WEEK = Period.before(RUN_DATE, audience.WEEK_DAYS)
 MISSED_RUN_DATES = Period(date(2024, 9, 16), date(2024, 10, 8))
 TEAM_CHANNEL = "product-team"
 
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users, views, likes and click-through rate for every day of the history."""
+    return kpis.daily_kpis(Dataset(spark, data_dir).feed())
+
+
 DAILY_KPIS_SQL = f"""
 SELECT time::DATE AS day, count(DISTINCT user_id) AS dau, {sql.COUNTS_AND_CTR}
 FROM feed_actions WHERE time IS NOT NULL GROUP BY ALL

@@ -70,7 +70,8 @@ def welch_tests(comparisons: str, samples: str, keys: str) -> str:
         f"""count(value) FILTER (side = '{side}') AS n_{side},
             avg(value) FILTER (side = '{side}') AS mean_{side},
             CASE WHEN count(DISTINCT value) FILTER (side = '{side}') > 1
-                THEN var_samp(value) FILTER (side = '{side}') / n_{side} ELSE 0 END AS error_{side}"""
+                THEN var_samp(value) FILTER (side = '{side}') / n_{side}
+                ELSE 0 END AS error_{side}"""
         for side in "ab"
     )
     return f"""

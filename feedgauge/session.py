@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MATERIALIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,10 +57,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder.
+    """Checkpoint ``frame`` in the shared folder, unless it is such a checkpoint already.
 
     Use it for a reduced table that several steps read: none of them scans the events again, even
     after an executor is lost.
     """
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _MATERIALIZED:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _MATERIALIZED.add(frame)
+    return frame

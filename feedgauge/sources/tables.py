@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from feedgauge.session import shared_folder
 from feedgauge.sources.schemas import Schema, SchemaError, conform, ddl
 from feedgauge.sources.storage import StoragePath
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_FORMS = {"date": r"\d{4}-\d\d-\d\d", "int": r"-?\d+", "bigint": r"-?\d+", "string": ".+"}
 
 
 def parameter_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:
@@ -23,6 +27,20 @@ def parameter_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema)
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a Parquet table in the shared folder that lasts as long as the ``with`` block.
+
+    Unlike a checkpoint it can be read by column and is gone at a known moment, which suits large
+    intermediate results and those of a stream that runs for months.
+    """
+    spark = rows.sparkSession
+    shared = StoragePath(spark, shared_folder(spark))
+    with shared.staging_folder() as name:
+        rows.write.parquet(str(shared / name), mode="append")
+        yield spark.read.schema(rows.schema).parquet(str(shared / name))
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with one subfolder per value of ``partition``, usually a day.
@@ -45,9 +63,11 @@ class Table:
             raise SchemaError(f"{self.path} is not divided into folders by {self.partition}")
         folder.make_folder()
         if newest := folder.last_match("*=*"):
-            if not newest.startswith(f"{self.partition}="):
+            name, _, value = newest.partition("=")
+            form = _PARTITION_FORMS[self.schema[self.partition]]
+            if name != self.partition or not re.fullmatch(f"{form}|{_NULL_PARTITION}", value):
                 raise SchemaError(f"{self.path} holds {newest}, not folders by {self.partition}")
-            in_files = {name: kind for name, kind in self.schema.items() if name != self.partition}
+            in_files = {column: kind for column, kind in self.schema.items() if column != name}
             conform(self.spark.read.parquet(str(folder / newest)), in_files, self.path)
         return self
 
@@ -85,7 +105,7 @@ class Table:
         """Add the rows whose ``key`` is not stored yet, and return the partitions they belong to.
 
         A retry therefore completes the write. Key columns must not be null and must determine the
-        partition. ``rows`` are read twice, so they should be materialized.
+        partition. ``rows`` are read twice, so pass a checkpoint or a :func:`scratch_table`.
         """
         partitions = self.partitions_of(rows)
         if partitions:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import BUCKET, epoch_seconds, event_day, moment
 from feedgauge.functions.metrics import action_counts, monitored_rate, totals
 from feedgauge.operators.monitoring.limits import alert_channel, breaches
-from feedgauge.operators.monitoring.series import stack_series, with_bucket
-from feedgauge.operators.shapes import by_source
+from feedgauge.operators.monitoring.series import FEED_METRICS, MESSAGE_METRICS, with_bucket
+from feedgauge.operators.shapes import by_metric, by_source
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, supersede
 from feedgauge.sources.schemas import BASELINES, Schema, conform
 from feedgauge.sources.tables import Table, parameter_table
-from feedgauge.streaming.buckets import BUCKET_KEY, GRACE
+from feedgauge.streaming.buckets import BUCKET_KEY, GRACE, is_late
 from feedgauge.streaming.runner import CATCH_UP, Pace, merge_updates, wait_for
 
 ALERTS: Schema = {
@@ -65,7 +65,7 @@ def raise_alerts(
         open_for=BUCKET + grace,
     )
     streams = (data.feed_stream(pace.files_per_batch), data.message_stream(pace.files_per_batch))
-    counts = _running_counts(*[_punctual(events, checker.open_for) for events in streams])
+    counts = _running_counts(*[_arrivals(events, grace) for events in streams])
     target = DeliveryTarget(checker.counts, supersede(list(_COUNT_KEY)), checker.advance)
     wait_for(pace.start(merge_updates(counts, target), f"{folder}/checkpoint"))
     if input_ended:
@@ -73,17 +73,21 @@ def raise_alerts(
     return checker.outbox.read().drop("event_date")
 
 
-def _punctual(events: DataFrame, open_for: timedelta) -> DataFrame:
-    """The rows loaded while their half hour was open, with a watermark on the load time.
+def _arrivals(events: DataFrame, grace: timedelta) -> DataFrame:
+    """Events with their half hour, and a watermark on their load time.
 
-    A watermark needs a zoned timestamp, and would drop one from before 1970.
+    Late and undated rows must not count but do move the clock, so they are filed under their load
+    time and no system. A watermark needs a zoned timestamp, and would drop one from before 1970.
     """
-    return (
-        with_bucket(events)
-        .where(F.col("loaded_at") <= F.col("bucket") + F.lit(open_for))
-        .withColumn("arrived", F.timestamp_seconds(F.greatest(epoch_seconds("loaded_at"), F.lit(0))))
-        .withWatermark("arrived", f"{int(open_for.total_seconds())} seconds")
-    )
+    punctual = ~is_late(grace)
+    filed = {
+        "time": F.when(punctual, F.col("time")).otherwise(F.col("loaded_at")),
+        "os": F.when(punctual, F.col("os")),
+        "arrived": F.timestamp_seconds(F.greatest(epoch_seconds("loaded_at"), F.lit(0))),
+    }
+    needed = events.drop("exp_group", "gender", "age", "receiver_id")
+    delay = f"{int((BUCKET + grace).total_seconds())} seconds"
+    return with_bucket(needed.withColumns(filed)).withWatermark("arrived", delay)
 
 
 def _running_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def _running_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Checker:
-    """Checks half hours as they close. ``progress`` holds, per source, where the open ones begin."""
+    """Checks half hours as they close. ``progress`` holds where each source's open ones begin."""
 
     baselines: DataFrame
     counts: Table
@@ -120,13 +124,14 @@ class _Checker:
         }
         if after:
             self._post(before, _starts_before(after))
-            self.progress.replace(parameter_table(changed.sparkSession, [*after.items()], _PROGRESS))
+            marks = parameter_table(changed.sparkSession, list(after.items()), _PROGRESS)
+            self.progress.replace(marks)
 
     def close_all(self) -> None:
         self._post(dict(self.progress.read().collect()), F.lit(True))
 
     def _post(self, checked: Mapping[str, datetime], is_closed: Column) -> None:
-        """The outbox takes each check and half hour once, so repeating this after a stop is safe."""
+        """The outbox takes each check and half hour once, so this is safe to repeat."""
         unchecked = self.counts.read().where(~_starts_before(checked))
         for source, open_from in checked.items():
             is_recent = F.col("event_date") >= open_from.date()
@@ -135,13 +140,11 @@ class _Checker:
             unchecked.where(is_closed)
             .groupBy("source", *BUCKET_KEY)
             .agg(*totals("user_rows", "views", "likes"))
+            .withColumns({name: F.col("user_rows") for name in ("active_users", "messages")})
+            .select("*", monitored_rate())
         )
-        feed = closed.where(F.col("source") == "feed").select("*", monitored_rate())
-        messages = closed.where(F.col("source") == "messages")
-        series = stack_series(
-            feed.withColumnRenamed("user_rows", "active_users"),
-            messages.withColumnRenamed("user_rows", "messages"),
-        )
+        values = by_metric(closed, ["source", *BUCKET_KEY], [*FEED_METRICS, *MESSAGE_METRICS])
+        series = values.where((F.col("source") == "feed") == F.col("metric").isin(*FEED_METRICS))
         alerts = breaches(series, self.baselines).withColumns(
             {"channel": alert_channel(), "event_date": event_day("bucket")}
         )

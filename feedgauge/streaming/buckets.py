@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedgauge.functions.clock import BUCKET, bucket_number, epoch_seconds, event_day
 from feedgauge.operators.monitoring.series import feed_buckets, per_bucket
@@ -41,7 +42,8 @@ def is_late(grace: timedelta = GRACE) -> Column:
     own two timestamps, so the verdict is the same however the stream is cut.
     """
     closes = (bucket_number("time") + 1) * int(BUCKET.total_seconds()) + int(grace.total_seconds())
-    return epoch_seconds("loaded_at") > closes
+    overdue = epoch_seconds("loaded_at") - closes
+    return (overdue > 0) | ((overdue == 0) & (F.extract(F.lit("SECOND"), "loaded_at") % 1 > 0))
 
 
 def keep_feed_buckets(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -92,7 +94,7 @@ def keep_message_buckets(
     return stored.drop("last_loaded_at", "event_date")
 
 
-def _upsert(buckets: DataFrame, table: Table):
+def _upsert(buckets: DataFrame, table: Table) -> DataStreamWriter:
     """Write only the half hours that a micro-batch changed over their stored rows."""
     target = DeliveryTarget(table, supersede(list(BUCKET_KEY)))
     return merge_updates(buckets.withColumn("event_date", event_day("bucket")), target)

@@ -22,7 +22,10 @@ DAILY_KPIS: Schema = {
     **dict.fromkeys(["dau", "views", "likes"], "bigint"),
     "ctr": "double",
 }
-_USER_DAYS: Schema = {"event_date": "date", **dict.fromkeys(["user_id", "views", "likes"], "bigint")}
+_USER_DAYS: Schema = {
+    "event_date": "date",
+    **dict.fromkeys(["user_id", "views", "likes"], "bigint"),
+}
 _ACTIVITY_KEY: Schema = {
     "source": "string",
     "event_date": "date",

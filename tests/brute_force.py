@@ -53,7 +53,11 @@ def bootstrap_differences(a: np.ndarray, b: np.ndarray, replicates: int) -> np.n
 
 
 def binomial_chance(trials: int, chance: float, successes: int) -> float:
-    return math.comb(trials, successes) * chance**successes * (1 - chance) ** (trials - successes)
+    if chance in (0, 1):
+        return float(successes == trials * chance)
+    log_ways = math.log(math.comb(trials, successes))
+    failures = trials - successes
+    return math.exp(log_ways + successes * math.log(chance) + failures * math.log1p(-chance))
 
 
 def log_beta(a: float, b: float) -> float:

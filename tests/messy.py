@@ -83,13 +83,14 @@ def _messages(stream: random.Random) -> list[tuple]:
         rows.append((sender, receiver, time, _system(stream), loaded_at))
     rows += stream.sample(rows, 100)
     rows += [message(100 + n, 100 + n, time) for n, time in enumerate(EDGES)]
-    return [*rows, message(400, 100, "2024-09-29 12:00:00"), message(None, None, "2024-10-09 12:00")]
+    rows += [message(400, 100, "2024-09-29 12:00:00"), message(None, None, "2024-10-09 12:00:00")]
+    return rows
 
 
 def _dump_lines() -> list[str]:
     good = ["1", "2024-09-16 10:00:00", "view", "2", "0", "33", "iOS"]
     changes = {
-        0: ["\\N", "-0", "007", "9223372036854775807", "9223372036854775808", "+1", " 1", "١", "1\n"],
+        0: ["\\N", "-0", "007", str(2**63 - 1), str(2**63), "+1", " 1", "١", "1\n"],
         1: [
             *["\\N", "0001-01-01 00:00:00", "0000-01-01 00:00:00", "9999-12-31 23:59:59"],
             *["2024-02-29 00:00:00", "2023-02-29 00:00:00", "2024-09-16 24:00:00", "2024-09-16"],
@@ -145,7 +146,7 @@ def _plans() -> list[tuple]:
 
 def _summary(stream: random.Random) -> list[tuple]:
     days = [date(2024, 1, 5), date(2024, 9, 29), date(2024, 10, 2), date(2024, 10, 3)]
-    segments = [("gender", "female"), ("age", "до 18"), ("os", "iOS"), ("os", ""), ("os", "Retired")]
+    segments = [("gender", "female"), ("age", "до 18"), ("os", "iOS"), ("os", ""), ("os", "Old")]
     return [
         (stream.choice(days), *stream.choice(segments), *stream.choices([0, 1], [4, 1], k=6))
         for _ in range(60)

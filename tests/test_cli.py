@@ -11,7 +11,8 @@ WEEK, WEEK_BEFORE = "2024-09-27..2024-10-03", "2024-09-20..2024-09-26"
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def run_command(command: str) -> str:
-        main([*command.replace("@", f"{tmp_path}/").split(), "--data", sample_data("sf0.001")], spark)
+        arguments = command.replace("@", f"{tmp_path}/").split()
+        main([*arguments, "--data", sample_data("sf0.001")], spark)
         return capsys.readouterr().out
 
     return run_command

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 import random
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -145,10 +147,13 @@ def test_approximate_quantiles_are_actual_values_near_their_rank(spark, messy_da
     series = found.groupBy("exp_group", "metric", "users").agg(
         F.sort_array(F.collect_list(F.array("pct", "value")))
     )
-    present = {(u["exp_group"], m) for u in exact for m in ("views", "likes", "ctr") if u[m] is not None}
-    assert {row[:2] for row in rows_of(series)} == present
+    samples = defaultdict(list)
+    for unit, metric in itertools.product(exact, ("views", "likes", "ctr")):
+        if unit[metric] is not None:
+            samples[unit["exp_group"], metric].append(unit[metric])
+    assert {row[:2] for row in rows_of(series)} == samples.keys()
     for group, metric, count, points in rows_of(series):
-        values = sorted(u[metric] for u in exact if u["exp_group"] == group and u[metric] is not None)
+        values = sorted(samples[group, metric])
         assert count == len(values)
         assert [pct for pct, _ in points] == [5, 25, 50, 75, 95, 99]
         assert [value for _, value in points] == sorted(value for _, value in points)

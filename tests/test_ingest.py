@@ -130,5 +130,8 @@ def test_quality_counts_each_defect_of_each_copy(dataset):
     day = date(2024, 9, 16)
     assert_same_rows(
         arrival_quality(data.feed(), data.messages()),
-        [("feed", day, 4, 1, 2, 1, 3, 3, 2, 0, 1, 1), ("messages", day, 1, 0, 0, 0, 0, 0, 0, 1, 0, 0)],
+        [
+            ("feed", day, 4, 1, 2, 1, 3, 3, 2, 0, 1, 1),
+            ("messages", day, 1, 0, 0, 0, 0, 0, 0, 1, 0, 0),
+        ],
     )

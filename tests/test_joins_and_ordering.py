@@ -24,7 +24,8 @@ def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
     setting(BROADCAST_ROWS_SETTING, limit)
     keys = [(1, "a")] * 40 + [(None, "a")] * 20 + [(1, None), (2, "a"), (3, "b")]
     rows = frame([(*key, n // 2) for n, key in enumerate(keys)], "k int, os string, n int")
-    table = frame([(1, "a", 1), (1, "a", 2), (None, "a", 3), (3, "b", 4)], "k int, os string, v int")
+    entries = [(1, "a", 1), (1, "a", 2), (None, "a", 3), (3, "b", 4)]
+    table = frame(entries, "k int, os string, v int")
     assert_same_rows(lookup(rows, table, ["k", "os"], how), rows.join(table, ["k", "os"], how))
 
 
@@ -32,7 +33,8 @@ def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
 def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, no_broadcasts, setting, hot_key):
     setting("spark.sql.adaptive.enabled", "false")
     key = F.when(F.col("id") < 30_000, hot_key).otherwise(F.col("id"))
-    joined = lookup(spark.range(90_000).withColumn("k", key), spark.range(500).toDF("k"), ["k"], "left")
+    rows = spark.range(90_000).withColumn("k", key)
+    joined = lookup(rows, spark.range(500).toDF("k"), ["k"], "left")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000
     assert max(sizes) < 1.2 * 90_000 / 8
@@ -40,7 +42,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, no_broadcasts, s
 
 @pytest.mark.parametrize(
     "name",
-    ["smoothed_ctr", "ctr_midranks", "cross_group_messages", "outlier_top_users", "plan_welch_tests"],
+    [
+        "smoothed_ctr",
+        "ctr_midranks",
+        "cross_group_messages",
+        "outlier_top_users",
+        "plan_welch_tests",
+    ],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, messy_data, no_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, messy_data), STATEMENTS[name], messy_data)

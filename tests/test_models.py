@@ -94,7 +94,7 @@ class TestSmoothingStrength:
 
             def mean_fit(alpha, own=own, rate=rate):
                 a, b = alpha * rate, alpha * (1 - rate)
-                each = [brute_force.log_beta(a + k, b + n - k) for k, n in zip(own.likes, own.views)]
+                each = map(brute_force.log_beta, a + own.likes, b + own.views - own.likes)
                 return statistics.fmean(each) - brute_force.log_beta(a, b)
 
             assert (fit.users, fit.group_ctr) == (len(own), rate)
@@ -112,10 +112,12 @@ class TestLikeRate:
     def test_it_holds_up_against_plain_smoothing_on_held_out_days(self, spark, folder):
         unit = ["user_id", "exp_group"]
         found = models.like_rate_model(spark, folder).toPandas()
-        held_out, training = trials(folder, models.HELD_OUT_DAYS), trials(folder, models.TRAINING_DAYS)
+        held_out = trials(folder, models.HELD_OUT_DAYS)
+        training = trials(folder, models.TRAINING_DAYS)
         assert_same_rows(*[t[held_out.columns].itertuples(index=False) for t in (found, held_out)])
         known = found[unit].merge(training, on=unit, how="left").fillna(0)
-        smoothed = (known.likes + 5 * training.likes.sum() / training.views.sum()) / (known.views + 5)
+        overall = training.likes.sum() / training.views.sum()
+        smoothed = (known.likes + 5 * overall) / (known.views + 5)
 
         def loss(p):
             return -(found.likes * np.log(p) + (found.views - found.likes) * np.log1p(-p)).sum()
@@ -139,10 +141,12 @@ class TestSubgroups:
         stream, feed = random.Random(6), []
         for user in range(2400):
             group, gender = stream.choice([1, 2]), stream.choice([0, 1])
-            age, os = stream.choice([15, 25, 40, 60]), stream.choice(["iOS", "Android", "Android", None])
+            age = stream.choice([15, 25, 40, 60])
+            os = stream.choice(["iOS", "Android", "Android", None])
             rate = 0.3 + (effect(age, os) if group == 2 else 0)
             likes = sum(stream.random() < rate for _ in range(20))
-            feed += actions(user, str(self.DAY), likes, 20, group=group, gender=gender, age=age, os=os)
+            profile = {"group": group, "gender": gender, "age": age, "os": os}
+            feed += actions(user, str(self.DAY), likes, 20, **profile)
         events = dataset(feed_actions=feed).feed()
         leaves = discover_subgroups(events, Period(self.DAY, self.DAY), (1, 2), seed=1, min_z=3.5)
         return {leaf.subgroup: leaf.verdict for leaf in leaves.collect()}

@@ -115,7 +115,8 @@ def test_the_monitor_reads_the_newest_fitted_baselines(spark, dataset, tmp_path)
     for last_day in (21, 20):
         monitor.refit_baselines(data, Period(date(2024, 9, 20), date(2024, 9, last_day)), fitted)
     checks = monitor.latest_baselines(spark, fitted)
-    assert_same_rows(checks.where("metric = 'views'").select("os", "mean", "sd"), [("iOS", 2.0, 1.0)])
+    of_views = checks.where("metric = 'views'")
+    assert_same_rows(of_views.select("os", "mean", "sd"), [("iOS", 2.0, 1.0)])
     digests = monitor.run_monitor(data, RUN_DATE, checks, outbox, chart)
     outliers = [("active_users", 1), ("views", 1), ("likes", 0), ("ctr", 0)]
     assert_same_rows(digests.select("metric", "outliers"), outliers)
@@ -124,7 +125,8 @@ def test_the_monitor_reads_the_newest_fitted_baselines(spark, dataset, tmp_path)
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_clipped_baselines_equal_a_plain_loop(spark, messy_data, tables):
     folder = messy_data if tables == "messy" else sample_data("sf0.01")
-    statement = f"SELECT os, metric, list(value) FROM {sql.series()} WHERE isfinite(value) GROUP BY ALL"
+    statement = f"""
+        SELECT os, metric, list(value) FROM {sql.series()} WHERE isfinite(value) GROUP BY ALL"""
     expected = []
     for os, metric, values in rows_of(run_sql(statement, folder)):
         kept, rounds = values, 0
@@ -145,7 +147,8 @@ class TestForecast:
         folder = sample_data(scale)
         counts = {row[:3]: row[3] for row in rows_of(run_sql(f"FROM {sql.series()}", folder))}
         errors = defaultdict(list)
-        for os, metric, bucket, actual, forecast in rows_of(monitoring.traffic_forecast(spark, folder)):
+        forecasts = monitoring.traffic_forecast(spark, folder)
+        for os, metric, bucket, actual, forecast in rows_of(forecasts):
             assert actual == counts.get((os, bucket, metric), 0)
             last_week = counts.get((os, bucket - timedelta(days=7), metric), 0)
             errors[os, metric].append((abs(forecast - actual), abs(last_week - actual)))
@@ -157,7 +160,8 @@ class TestForecast:
     def test_it_does_not_look_at_the_day_itself(self, spark, messy_data):
         tables = Dataset(spark, messy_data).feed(), Dataset(spark, messy_data).messages()
         earlier = [during(events, Period.before(RUN_DATE, days=100)) for events in tables]
-        full, blind = (forecast_day(*events, RUN_DATE).drop("actual") for events in (tables, earlier))
+        full = forecast_day(*tables, RUN_DATE).drop("actual")
+        blind = forecast_day(*earlier, RUN_DATE).drop("actual")
         assert rows_of(full) == rows_of(blind)
 
     def test_it_follows_growth_and_weekdays_but_not_incidents(self, spark, dataset):
@@ -168,7 +172,10 @@ class TestForecast:
         midnight = at(str(RUN_DATE))
         incident = {(7, 20): 8, (7, 21): 8, (14, 30): 0, (3, 5): 10}
         counts = [
-            (str(midnight - timedelta(days) + slot * BUCKET), usual(days, slot) * incident.get((days, slot), 1))
+            (
+                str(midnight - timedelta(days) + slot * BUCKET),
+                usual(days, slot) * incident.get((days, slot), 1),
+            )
             for days in range(1, 22)
             for slot in range(48)
         ]
@@ -179,5 +186,6 @@ class TestForecast:
             F.lit("iOS").alias("os"),
         )
         forecast = forecast_day(feed, dataset().messages(), RUN_DATE, systems=["iOS"])
-        views = [row.forecast for row in forecast.where("metric = 'views'").orderBy("bucket").collect()]
+        in_order = forecast.where("metric = 'views'").orderBy("bucket")
+        views = [row.forecast for row in in_order.collect()]
         assert views == pytest.approx([usual(0, slot) for slot in range(48)], rel=0.02)

@@ -59,7 +59,8 @@ def assert_agrees(rows, literal: dict, replicates: int) -> None:
     assert sorted(row.scenario for row in rows) == ["active", "all"]
     for row in rows:
         rejected, *arms = literal[row.scenario]
-        assert abs(row.power_pct / 100 - rejected) < 4.5 * math.sqrt(rejected * (1 - rejected) / replicates)
+        error = math.sqrt(rejected * (1 - rejected) / replicates)
+        assert abs(row.power_pct / 100 - rejected) < 4.5 * error
         for mean, likes in zip((row.likes_a, row.likes_b), arms):
             assert abs(mean - likes.mean()) < 4.5 * likes.std() / math.sqrt(len(likes))
 
@@ -134,7 +135,8 @@ class TestMembers:
     rates=st.dictionaries(st.floats(0, 1), st.floats(0.01, 1), min_size=1, max_size=5),
 )
 def test_the_likes_distribution_is_the_mixture_of_all_binomials(views, rates):
-    found = likes_distribution(*(np.array(list(x)) for d in (views, rates) for x in (d, d.values())))
+    columns = (views, views.values(), rates, rates.values())
+    found = likes_distribution(*[np.array(list(column)) for column in columns])
     expected = [
         sum(
             share * weight * brute_force.binomial_chance(count, rate, likes)
@@ -168,16 +170,19 @@ class TestPower:
         both = arm("a", 1, Uplift(20)).union(arm("b", 2, Uplift(0)))
         by_rows = welch_test(both, ["replicate"], "drawn_likes").agg(rejected_percent()).first()[0]
         by_totals = estimate.estimate_power(pools_of(), [100], [Uplift(20)], seed=1)
-        assert by_totals.where("scenario = 'all'").first().power_pct == pytest.approx(by_rows, abs=6)
+        on_all = by_totals.where("scenario = 'all'").first()
+        assert on_all.power_pct == pytest.approx(by_rows, abs=6)
 
     def test_the_job_on_messy_tables(self, spark, messy_data):
         data = Dataset(spark, messy_data)
         runs = [power_estimate(data, HISTORY_WEEK, BOTH_WEEKS, 7, Uplift(500)) for _ in range(2)]
         assert rows_of(runs[0]) == rows_of(runs[1])
-        users = f"SELECT count(DISTINCT user_id) // 2 FROM feed_actions WHERE {sql.within(BOTH_WEEKS)}"
+        users = f"""
+            SELECT count(DISTINCT user_id) // 2 FROM feed_actions WHERE {sql.within(BOTH_WEEKS)}"""
         ((size,),) = rows_of(run_sql(users, messy_data))
         pools = history.history_pools(data.feed(), HISTORY_WEEK)
-        literal = literal_power(dict(rows_of(pools.views)), dict(rows_of(pools.rates)), size, 500, 8000)
+        views, rates = dict(rows_of(pools.views)), dict(rows_of(pools.rates))
+        literal = literal_power(views, rates, size, gain=500, replicates=8000)
         rows = runs[0].collect()
         assert {(row.arm_size, row.replicates) for row in rows} == {(size, 20_000)}
         assert_agrees(rows, literal, 8000)
@@ -193,10 +198,12 @@ class TestPower:
             pools_of({30: 4}, {1.0: 4}), [0, 1, 50], [Uplift(3, chance=1, double_chance=0)], 1, 100
         )
         expected = [(0, 0.0, None, None), (1, 0.0, 33.0, 30.0), (50, 0.0, 33.0, 30.0)]
-        assert_same_rows(constant.select("arm_size", "power_pct", "likes_a", "likes_b"), expected * 2)
+        found = constant.select("arm_size", "power_pct", "likes_a", "likes_b")
+        assert_same_rows(found, expected * 2)
 
     def test_the_curve_rises_with_size_and_effect(self, spark):
-        curve = {row[:2]: row[2:] for row in power.power_curve(spark, sample_data("sf0.01")).collect()}
+        points = power.power_curve(spark, sample_data("sf0.01")).collect()
+        curve = {point[:2]: point[2:] for point in points}
         assert curve[50, 0][0] == curve[100, 0][0] // 2
         assert curve[25, 30][1] < curve[50, 30][1] < curve[100, 30][1]
         assert curve[100, 0][1] < 6.5 < curve[100, 10][1] < curve[100, 30][1]
@@ -207,7 +214,11 @@ class TestArmSizeSearch:
         found = estimate.required_arm_size(pools_of({10: 3, 100: 1}, {0.5: 1}), seed=1)
         z = NormalDist().inv_cdf(0.975) + NormalDist().inv_cdf(0.8)
         effect = 1.35 * 0.5
-        expected = {"all": 2 * 393 * (z / (effect / 4)) ** 2, "active": 4 * 2 * 25.2 * (z / effect) ** 2}
+        # A quarter of the users are active. Likes have a variance of 393 in all and 25.2 in those.
+        expected = {
+            "all": 2 * 393 * (z / (effect / 4)) ** 2,
+            "active": 4 * 2 * 25.2 * (z / effect) ** 2,
+        }
         rows = found.collect()
         assert {row.scenario: row.arm_size for row in rows} == pytest.approx(expected, rel=0.1)
         for row in rows:

@@ -90,7 +90,8 @@ class TestEstimates:
         """Rows that end in a count: the same keys, and counts within 5% or 2."""
         estimated, exact = ({row[:-1]: row[-1] for row in rows_of(r)} for r in (estimated, exact))
         assert estimated.keys() == exact.keys()
-        assert all(abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
+        for key, count in exact.items():
+            assert abs(estimated[key] - count) <= max(2, 0.05 * count)
 
     def test_daily_users(self, spark, folder):
         columns = ["day", "views", "likes", "ctr", "dau"]

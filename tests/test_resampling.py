@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from feedgauge import Dataset
 from feedgauge.jobs.experiments import ctr_readout
 from feedgauge.operators.experiments.bootstrap import poisson_bootstrap
+from feedgauge.operators.experiments.comparisons import pair_table
+from feedgauge.operators.experiments.delta import compare_pooled_rates
 from feedgauge.operators.experiments.units import to_cells, unit_metrics
 from feedgauge.operators.experiments.validity import random_split_tests
 from feedgauge.operators.replicates import CELLS_PER_BLOCK, Blocks
@@ -35,7 +37,7 @@ def assert_near_percentile(value: float, sample: np.ndarray, percent: float) ->
 
 
 def test_blocks_stay_small_when_one_group_holds_most_cells(spark):
-    cells = spark.range(5000).select((F.col("id") < 10).alias("rare"), "id", F.lit(1).alias("users"))
+    cells = spark.range(5000).withColumns({"rare": F.col("id") < 10, "users": F.lit(1)})
     blocks = Blocks.pack(cells, ["rare"], cells_per_block=500)
     sizes = [row[0] for row in blocks.rows.select(F.size("cells")).collect()]
     assert sum(sizes) == 5000 and max(sizes) < 600
@@ -58,7 +60,7 @@ def test_weighted_sums_vary_as_if_each_user_had_a_poisson_weight(feed, block_siz
 def test_replicates_depend_on_the_seed_but_not_on_the_partitioning(feed):
     def replicates(events, seed):
         cells = to_cells(unit_metrics(events, EXPERIMENT_WEEK))
-        return rows_of(poisson_bootstrap(materialize(cells), seed, replicates=301, cells_per_block=30))
+        return rows_of(poisson_bootstrap(cells, seed, replicates=301, cells_per_block=30))
 
     assert replicates(feed, 1) == replicates(feed.orderBy(F.desc("time")).repartition(7), 1)
     assert replicates(feed, 1) != replicates(feed, -2)
@@ -74,7 +76,8 @@ def test_identical_users_give_one_rate_or_none(frame):
 def test_plan_intervals_agree_with_a_weight_per_user(spark, messy_data, tables):
     folder = messy_data if tables == "messy" else sample_data("sf0.01")
     members = run_sql(comparisons.PLAN_UNITS_SQL, folder).to_pandas()
-    same_groups = dict(rows_of(run_sql("SELECT plan_id, group_a = group_b FROM experiment_plans", folder)))
+    plans = run_sql("SELECT plan_id, group_a = group_b FROM experiment_plans", folder)
+    same_groups = dict(rows_of(plans))
     found = rows_of(comparisons.plan_bootstrap_intervals(spark, folder))
     assert sorted(row[0] for row in found) == sorted(same_groups)
     for plan_id, *rates, difference, low, high in found:
@@ -93,6 +96,16 @@ def test_plan_intervals_agree_with_a_weight_per_user(spark, messy_data, tables):
             assert_near_percentile(high, literal, 97.5)
 
 
+def test_replicate_differences_spread_as_the_delta_method_predicts(spark):
+    folder = sample_data("sf0.1")
+    differences = experiments.bootstrap_ctr_difference(spark, folder).toPandas()
+    assert sorted(differences.replicate) == list(range(1, 2001))
+    users = unit_metrics(Dataset(spark, folder).feed(), EXPERIMENT_WEEK)
+    predicted = compare_pooled_rates(pair_table(spark, [(1, 2)]), users).first()
+    assert differences.ctr_diff.mean() == pytest.approx(predicted.ctr_diff, abs=0.001)
+    assert differences.ctr_diff.std() == pytest.approx(predicted.standard_error, rel=0.07)
+
+
 def test_the_full_readout_and_its_histograms(spark, messy_data, tmp_path):
     target = str(tmp_path / "histograms")
     runs = [
@@ -103,7 +116,8 @@ def test_the_full_readout_and_its_histograms(spark, messy_data, tmp_path):
     (found,) = runs[0]
 
     statement = f"""FROM ({experiments.EXPERIMENT_USER_METRICS_SQL})
-        JOIN (SELECT * EXCLUDE ctr FROM ({experiments.SMOOTHED_CTR_SQL})) USING (user_id, exp_group)"""
+        JOIN (SELECT * EXCLUDE ctr FROM ({experiments.SMOOTHED_CTR_SQL}))
+        USING (user_id, exp_group)"""
     members = run_sql(statement, messy_data).to_pandas()
     a, b = (members[members.exp_group == group] for group in (1, 2))
     raw, smoothed = ([list(side[c].dropna()) for side in (a, b)] for c in ("ctr", "smoothed_ctr"))
@@ -115,9 +129,14 @@ def test_the_full_readout_and_its_histograms(spark, messy_data, tmp_path):
     assert_near_percentile(found.diff_low, literal, 2.5)
     assert_near_percentile(found.diff_high, literal, 97.5)
 
-    stored = spark.read.parquet(target).groupBy("metric", "exp_group").agg(F.count("*"), F.sum("count"))
-    sizes = {"ctr": map(len, raw), "smoothed_ctr": map(len, smoothed), "replicate_ctr": (2000, 2000)}
-    expected = [(m, group, 50, n) for m, counts in sizes.items() for group, n in zip((1, 2), counts)]
+    histograms = spark.read.parquet(target).groupBy("metric", "exp_group")
+    stored = histograms.agg(F.count("*"), F.sum("count"))
+    samples = {"ctr": raw, "smoothed_ctr": smoothed, "replicate_ctr": [range(2000)] * 2}
+    expected = [
+        (metric, group, 50, len(values))
+        for metric, sides in samples.items()
+        for group, values in zip((1, 2), sides)
+    ]
     assert_same_rows(stored, [*expected, ("replicate_diff", None, 50, 2000)])
 
 
@@ -146,6 +165,7 @@ def test_random_splits_are_among_all_possible_splits(frame):
     possible = set()
     for sides in itertools.product("ab", repeat=len(rates)):
         a, b = ([rate for rate, s in zip(rates, sides) if s == side] for side in "ab")
-        possible.add(summary(len(a), statistics.fmean(a) if a else None, brute_force.welch(a, b)[2]))
+        mean_a = statistics.fmean(a) if a else None
+        possible.add(summary(len(a), mean_a, brute_force.welch(a, b)[2]))
     splits = random_split_tests(frame([(rate,) for rate in [*rates, None]], "ctr double"), seed=1)
-    assert {summary(*row) for row in splits.select("n_a", "mean_a", "p_value").collect()} == possible
+    assert {summary(row.n_a, row.mean_a, row.p_value) for row in splits.collect()} == possible

@@ -85,6 +85,7 @@ def test_append_missing_completes_a_partial_write(table, frame):
     [
         ("event_date date, os string, views int", ["event_date"], "views is int"),
         ("event_date date, os string, seen bigint", ["event_date"], "views is missing"),
+        ("day date, event_date string, views bigint", ["event_date"], "holds event_date=a"),
         (COLUMNS, [], "not divided"),
         (COLUMNS, ["os"], "not folders by event_date"),
     ],

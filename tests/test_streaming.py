@@ -95,7 +95,8 @@ def test_the_result_survives_any_cut_and_two_crashes(dataset, folder, name):
 
 
 def test_a_late_row_rewrites_only_its_own_day(dataset, folder):
-    keep_daily_kpis(dataset(feed_actions=[action(1, "2024-09-16"), action(1, "2024-09-17")]), folder)
+    punctual = [action(1, "2024-09-16"), action(1, "2024-09-17")]
+    keep_daily_kpis(dataset(feed_actions=punctual), folder)
     before = data_files(f"{folder}/kpis")
     late = [action(1, "2024-09-16", "like", loaded_at="2024-12-01"), action(None, "2024-09-16")]
     days = keep_daily_kpis(dataset(feed_actions=late), folder)
@@ -104,7 +105,8 @@ def test_a_late_row_rewrites_only_its_own_day(dataset, folder):
 
 
 def test_messages_are_final_once_their_half_hour_has_closed(spark, dataset, folder):
-    punctual = [message(1, 2, NOON), message(None, 2, NOON), message(1, 2, NOON, loaded_at="2024-10-01 13:30")]
+    just_in_time = message(1, 2, NOON, loaded_at="2024-10-01 13:30")
+    punctual = [message(1, 2, NOON), message(None, 2, NOON), just_in_time]
     assert keep_message_buckets(dataset(message_actions=punctual), folder).isEmpty()
     late, undated = message(None, 2, NOON, loaded_at="2024-10-01 13:31"), message(1, 2, None)
     closed = keep_message_buckets(dataset(message_actions=[late, undated]), folder)
@@ -125,7 +127,7 @@ def test_a_half_hour_alerts_only_after_it_has_closed(dataset, folder):
     assert alerts_after(feed_actions=[fast_clock], message_actions=[other_source]).isEmpty()
     assert alerts_after(feed_actions=[action(1, NOON, loaded_at="2024-10-01 13:30")]).isEmpty()
     with stopped_at(Table, "append", after=True):
-        alerts_after(feed_actions=[action(1, NOON, loaded_at="2024-10-01 13:31"), action(1, "2024-10-01 13:31")])
+        alerts_after(feed_actions=[action(1, NOON, loaded_at="2024-10-01 13:30:00.5")])
     assert_same_rows(alerts_after(), [(1, NOON, "iOS", "views", "default", 3.0)])
 
 

@@ -87,7 +87,9 @@ def test_message_loss_explains_the_summary(spark, messy_data):
     by_gender = activity.segment_summary(feed, messages).where("dimension = 'gender'")
     stored = by_gender.groupBy("event_date").sum("messages_sent", "messages_received")
     explained = activity.message_loss(feed, messages).selectExpr(
-        "event_date", "messages - sent_lost + sent_extra", "messages - received_lost + received_extra"
+        "event_date",
+        "messages - sent_lost + sent_extra",
+        "messages - received_lost + received_extra",
     )
     assert_same_rows(*[totals.where(totals[1] > 0) for totals in (explained, stored)])
 
@@ -159,7 +161,8 @@ def test_deliveries_add_up_to_a_single_load(spark, messy_data, target):
     feed, messages = Dataset(spark, messy_data).feed(), Dataset(spark, messy_data).messages()
     for part in (2, 0, 2, 1):
         in_part = F.dayofmonth("loaded_at") % 3 == part
-        stored = merge_delivery(f"part {part}", feed.where(in_part), messages.where(in_part), target)
+        events = feed.where(in_part), messages.where(in_part)
+        stored = merge_delivery(f"part {part}", *events, target)
     assert_same_rows(stored, activity.user_day_totals(feed, messages))
 
 
@@ -189,7 +192,8 @@ class TestDatabaseSync:
     def test_rows_staged_twice_never_reach_the_table(self, databases):
         stored, target = sync_summary(*databases, RUN_DATE), databases[1]
         with pytest.raises(RuntimeError, match="staged twice"):
-            target.replace_days("daily_summary", stored.union(stored), Period(DAY, DAY), list(SUMMARY))
+            doubled = stored.union(stored)
+            target.replace_days("daily_summary", doubled, Period(DAY, DAY), list(SUMMARY))
         assert_same_rows(stored, TOTALS)
         own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
         assert_same_rows(target.read(own_tables, {"TABLENAME": "string"}), [("DAILY_SUMMARY",)])
