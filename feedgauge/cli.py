@@ -24,6 +24,7 @@ from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
 from feedgauge.sources.jdbc import Database
 from feedgauge.sources.outbox import DEFAULT_CHANNEL
 from feedgauge.sources.templates import expose_table, run_template
+from feedgauge.sources.text_files import read_lines
 from feedgauge.streaming.alerts import raise_alerts
 from feedgauge.streaming.buckets import keep_feed_buckets, keep_message_buckets
 from feedgauge.streaming.daily import keep_daily_kpis, keep_daily_summary
@@ -73,9 +74,7 @@ DATA = _option("--data", "folder that holds the input tables")
 TARGET = _option("--target", "folder of the table to write")
 OUTBOX = _option("--outbox", "folder of the outbox table")
 CHARTS = _option("--charts", "folder of the chart data table")
-AS_OF = _option(
-    "--as-of", "run date (default: today, UTC)", type=date.fromisoformat, default=None
-)
+AS_OF = _option("--as-of", "run date (default: today, UTC)", type=date.fromisoformat, default=None)
 CHANNEL = _option("--channel", "where messages go", default=DEFAULT_CHANNEL)
 LANGUAGE = _option("--language", "language of the report", choices=LABELS, default="ru")
 SEED = _option("--seed", "seed of the random draws", type=int, default=0)
@@ -91,10 +90,17 @@ def _store_by_day(data: Dataset, args: Namespace) -> DataFrame:
     return ingest.store_by_day(data, args.target)
 
 
-@_command("load-dumps", DATA, TARGET, _option("--quarantine", "folder for the bad lines"))
+@_command(
+    "load-dumps",
+    DATA,
+    TARGET,
+    _option("--quarantine", "folder for the bad lines"),
+    _option("--text", "--data holds the dump files themselves", action="store_true"),
+)
 def _load_dumps(data: Dataset, args: Namespace) -> DataFrame:
     """Load tab-separated feed dumps into a typed table."""
-    return ingest.load_dumps(data.dump_lines(), args.target, args.quarantine)
+    lines = read_lines(data.spark, data.folder) if args.text else data.dump_lines()
+    return ingest.load_dumps(lines, args.target, args.quarantine)
 
 
 @_command(

@@ -8,31 +8,40 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import total
 from feedgauge.session import materialize
 
-BROADCAST_ROWS_SETTING = "spark.feedgauge.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_SETTING = "spark.feedgauge.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot if it holds more than one part in this many of all rows.
 _PARTS = 10_000
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a narrow ``table`` with few rows per key.
+    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    The table is computed and counted first. If it has at most ``spark.feedgauge.broadcastRows``
-    rows it is broadcast and ``rows`` are not shuffled at all. Otherwise hot keys are salted.
-    Adaptive execution would not do that here: it splits no partitions below an aggregate.
+    The table is computed and measured first. If it fits in ``spark.feedgauge.broadcastBytes`` it
+    is broadcast and ``rows`` are not shuffled at all. Otherwise hot keys are salted. Adaptive
+    execution is no substitute here: it does not split a join that directly follows an aggregate.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     table = materialize(table)
-    if table.count() <= limit:
+    if _size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(materialize(rows), table, on, how)
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    """Eight bytes for each row and each field, plus the text of the fields that vary in length."""
+    texts = [F.col(name).cast("string") for name, kind in table.dtypes if kind not in _FIXED_WIDTH]
+    row_bytes = 8 * (1 + len(table.columns)) + F.octet_length(F.concat_ws("", *texts))
+    return table.agg(total(row_bytes)).first()[0]
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Cut each hot key into slices of equal size, and repeat its table rows for every slice.
 

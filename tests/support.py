@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,8 +17,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from feedgauge.plans import all_queries
 from feedgauge.sources import schemas
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 TABLES = {
     "feed_actions": schemas.FEED,
     "message_actions": schemas.MESSAGES,
@@ -121,6 +129,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The names of a table's Parquet files. Every write makes new names."""
     return {str(file.relative_to(folder)) for file in Path(folder).glob("*=*/*.parquet")}

@@ -11,7 +11,10 @@ from feedgauge.jobs import ingest
 from feedgauge.operators.quality import arrival_quality
 from feedgauge.periods import during
 from feedgauge.sources.tables import Table
+from feedgauge.sources.text_files import read_lines
 from tests.support import (
+    QUERIES,
+    STATEMENTS,
     action,
     assert_matches_sql,
     assert_same_rows,
@@ -20,7 +23,6 @@ from tests.support import (
     message,
     stopped_at,
 )
-from tests.test_queries import QUERIES, STATEMENTS
 
 # Dump lines made up for the test, some of them deliberately broken.
 LINES = [
@@ -69,6 +71,18 @@ def test_loading_files_again_adds_only_what_is_missing(spark, dataset, folders):
     assert [spark.read.parquet(folder).count() for folder in folders] == [3, 2]
 
 
+@pytest.mark.parametrize("split_bytes", ["100", "1000000"])
+def test_line_numbers_do_not_depend_on_how_files_are_split(spark, setting, tmp_path, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = [line for _, _, line in LINES] * 5 + ["", "carriage\rreturn"]
+    files = [tmp_path / "one.tsv", tmp_path / "collector" / "two.tsv"]
+    files[1].parent.mkdir()
+    for file in files:
+        file.write_text("\n".join(lines))
+    expected = [(n, f"file:{file}", line) for file in files for n, line in enumerate(lines, 1)]
+    assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+
+
 def test_a_load_that_does_not_add_up_fails(dataset, folders, monkeypatch):
     monkeypatch.setattr(Table, "append", lambda table, rows: None)
     with pytest.raises(ingest.ReconciliationError):

@@ -6,22 +6,21 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import BROADCAST_ROWS_SETTING, lookup
+from feedgauge.operators.joins import BROADCAST_SETTING, lookup
 from feedgauge.operators.ordering import with_running_count
-from tests.support import assert_matches_sql, assert_same_rows
-from tests.test_queries import QUERIES, STATEMENTS
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, physical_plan
 
 
 @pytest.fixture
 def no_broadcasts(setting):
-    setting(BROADCAST_ROWS_SETTING, "0")
+    setting(BROADCAST_SETTING, "0")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", ["0", "100"])
+@pytest.mark.parametrize("limit", ["0", "1000"])
 def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
-    setting(BROADCAST_ROWS_SETTING, limit)
+    setting(BROADCAST_SETTING, limit)
     keys = [(1, "a")] * 40 + [(None, "a")] * 20 + [(1, None), (2, "a"), (3, "b")]
     rows = frame([(*key, n // 2) for n, key in enumerate(keys)], "k int, os string, n int")
     entries = [(1, "a", 1), (1, "a", 2), (None, "a", 3), (3, "b", 4)]
@@ -29,6 +28,13 @@ def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
     assert_same_rows(lookup(rows, table, ["k", "os"], how), rows.join(table, ["k", "os"], how))
 
 
+@pytest.mark.parametrize(("length", "is_salted"), [(10, False), (2000, True)])
+def test_long_texts_count_against_the_broadcast_limit(frame, setting, length, is_salted):
+    setting(BROADCAST_SETTING, "1000")
+    joined = lookup(frame([(1,)], "k int"), frame([(1, "x" * length)], "k int, os string"), ["k"])
+    assert ("_salt" in physical_plan(joined)) == is_salted
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, no_broadcasts, setting, hot_key):
     setting("spark.sql.adaptive.enabled", "false")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge import Dataset, Period
 from feedgauge.jobs.experiments import power_estimate
 from feedgauge.operators.experiments.welch import rejected_percent, welch_test
+from feedgauge.operators.joins import BROADCAST_SETTING
 from feedgauge.operators.power import estimate, history, members
 from feedgauge.operators.power.arm_totals import likes_distribution
 from feedgauge.operators.power.history import Pools
@@ -95,7 +96,7 @@ class TestMembers:
     def test_draws_do_not_depend_on_partitioning_or_join_strategy(self, pools_of, setting):
         pools = pools_of()
         first = rows_of(members.resample_members(pools, replicates=3, seed=1))
-        setting("spark.feedgauge.broadcastRows", "0")
+        setting(BROADCAST_SETTING, "0")
         shuffled = Pools(pools.views.repartition(3), pools.rates.orderBy(F.desc("ctr")))
         assert rows_of(members.resample_members(shuffled, replicates=3, seed=1)) == first
 

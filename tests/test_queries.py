@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 
-from feedgauge.plans import all_queries
-from tests.support import assert_matches_sql, sample_data
-
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, physical_plan, sample_data
 
 
 def assert_no_slow_operators(result) -> None:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    slow = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    assert not re.findall(slow, physical_plan(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -13,7 +13,7 @@ from feedgauge.jobs.user_days import merge_delivery
 from feedgauge.operators import activity
 from feedgauge.sources.jdbc import Database
 from feedgauge.sources.schemas import SUMMARY, SchemaError
-from feedgauge.sources.tables import Table
+from feedgauge.sources.tables import Table, parameter_table
 from tests.support import action, assert_same_rows, at, data_files, message, stopped_at
 
 DAY, RUN_DATE = date(2024, 1, 10), date(2024, 1, 11)
@@ -189,11 +189,17 @@ class TestDatabaseSync:
         sync_summary(*databases, RUN_DATE)
         assert_same_rows(sync_summary(*databases, RUN_DATE, slices=7), [*TOTALS, *next_day])
 
-    def test_rows_staged_twice_never_reach_the_table(self, databases):
+    def test_rows_staged_twice_reach_the_table_once(self, spark, databases):
+        target, lookalike = databases[1], (DAY, "os", "Retired ", *STALE[3:])
+        rows = parameter_table(spark, [STALE, lookalike] * 2, SUMMARY)
+        target.replace_days("daily_summary", rows, Period(DAY, DAY))
+        assert_same_rows(target.read("daily_summary", SUMMARY), [STALE, lookalike])
+
+    def test_a_failed_load_leaves_the_old_day_and_no_staging_table(self, databases):
         stored, target = sync_summary(*databases, RUN_DATE), databases[1]
-        with pytest.raises(RuntimeError, match="staged twice"):
-            doubled = stored.union(stored)
-            target.replace_days("daily_summary", doubled, Period(DAY, DAY), list(SUMMARY))
+        with pytest.raises(Exception, match="surplus"):
+            wider = stored.withColumn("surplus", F.lit(1))
+            target.replace_days("daily_summary", wider, Period(DAY, DAY))
         assert_same_rows(stored, TOTALS)
         own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
         assert_same_rows(target.read(own_tables, {"TABLENAME": "string"}), [("DAILY_SUMMARY",)])
