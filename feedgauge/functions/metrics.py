@@ -31,6 +31,14 @@ def totals(*columns: str) -> list[Column]:
     return [total(column).alias(column) for column in columns]
 
 
+def stable_total(value: Column) -> Column:
+    """A :func:`total` of doubles that is the same to the last digit in whatever order rows come.
+
+    The terms are added as decimals with 18 places, so it suits rates and their squares.
+    """
+    return total(value.cast("decimal(38,18)")).cast("double")
+
+
 def click_through_rate() -> Column:
     """``ctr``: likes per view, null without views. Lost view events can push it above 1."""
     return F.try_divide("likes", "views").alias("ctr")

@@ -120,10 +120,7 @@ def refresh_arrivals(data: Dataset, target: str, through: datetime | None = None
 
 
 def _summarize(data: Dataset, days: Period | None) -> DataFrame:
-    feed, messages = data.feed(), data.messages()
-    if days:
-        feed, messages = during(feed, days), during(messages, days)
-    return activity.segment_summary(feed, messages)
+    return activity.segment_summary(during(data.feed(), days), during(data.messages(), days))
 
 
 def _loaded_by(instant: datetime) -> Column:

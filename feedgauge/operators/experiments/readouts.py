@@ -32,7 +32,7 @@ from feedgauge.operators.experiments.units import (
 from feedgauge.operators.experiments.welch import WELCH_RESULT, compare_means, welch_test
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.shapes import by_metric
-from feedgauge.periods import Period, during
+from feedgauge.periods import Period, dated, during
 from feedgauge.session import materialize
 
 
@@ -127,13 +127,13 @@ def preperiod_adjusted_tests(
     """
     likes, earlier = F.col("likes"), F.col("earlier")
     units = materialize(
-        during(feed, Period.covering(pre_period, period))
+        dated(during(feed, Period.covering(pre_period, period)))
         .where(F.col("user_id").isNotNull())
         .groupBy(*UNIT)
         .agg(
-            F.bool_or(period.holds()).alias("took_part"),
-            F.count_if(period.holds() & is_action("likes")).alias("likes"),
-            F.count_if(pre_period.holds() & is_action("likes")).alias("earlier"),
+            F.bool_or(period.holds_day()).alias("took_part"),
+            F.count_if(period.holds_day() & is_action("likes")).alias("likes"),
+            F.count_if(pre_period.holds_day() & is_action("likes")).alias("earlier"),
         )
         .withColumn("earlier", F.sum(earlier).over(Window.partitionBy("user_id")))
         .where(F.col("took_part") & F.col("exp_group").isin(groups_of(pairs)))

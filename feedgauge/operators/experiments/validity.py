@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import totals
+from feedgauge.functions.metrics import stable_total, total, totals
 from feedgauge.functions.special import normal_two_sided
 from feedgauge.operators.experiments.comparisons import (
     PAIR,
@@ -71,18 +71,12 @@ def random_split_tests(
     every_replicate = units.sparkSession.range(1, replicates + 1, numPartitions=1).select(
         F.col("id").cast("int").alias("replicate")
     )
-    sides = (
-        partial.unionByName(every_replicate, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("replicate")
-        # Decimals add up alike in any order, which keeps reruns identical to the last digit.
-        .agg(
-            *[
-                F.sum(F.col(name).cast("decimal(38,18)")).cast(kind).alias(name)
-                for name, kind in _SPLIT_SUMS.items()
-            ]
-        )
-    )
+    sums = [
+        (stable_total if kind == "double" else total)(F.col(name)).alias(name)
+        for name, kind in _SPLIT_SUMS.items()
+    ]
+    padded = partial.unionByName(every_replicate, allowMissingColumns=True)
+    sides = padded.groupBy("replicate").agg(*sums)
     for side in SIDES:
         varies = F.col(f"values_{side}") > 1
         sides = sides.withColumns(moments_from_sums(side)).withColumn(

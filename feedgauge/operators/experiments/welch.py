@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import total
+from feedgauge.functions.metrics import stable_total, total
 from feedgauge.functions.special import student_two_sided
 from feedgauge.operators.experiments.comparisons import SIDES, on_side, with_both_sides
 
@@ -25,8 +25,8 @@ def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
     """
     if "users" in rows.columns:
         users = F.when(value.isNotNull(), F.col("users"))
-        n = total(users)
-        mean, variance = mean_and_variance(n, F.sum(users * value), F.sum(users * value**2))
+        n, summed = total(users), stable_total(users * value)
+        mean, variance = mean_and_variance(n, summed, stable_total(users * value**2))
     else:
         n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
     variance = F.when(F.min(value) < F.max(value), variance).otherwise(0.0)

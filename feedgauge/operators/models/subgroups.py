@@ -6,27 +6,28 @@ the other half. Testing the users that chose the splits would find effects in pu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.draws import draw_key, uniform
-from feedgauge.functions.metrics import action_counts, click_through_rate, total, totals
+from feedgauge.functions.metrics import action_counts, click_through_rate, stable_total, totals
 from feedgauge.functions.segments import AGE_BANDS, DIMENSIONS, FEMALE, MALE, profile
 from feedgauge.operators.experiments.comparisons import SIDES, Pair
 from feedgauge.operators.experiments.units import UNIT, enrolled
 from feedgauge.operators.experiments.welch import (
     SIGNIFICANCE,
     WELCH_RESULT,
+    mean_and_variance,
     moments_from_sums,
     with_welch_statistics,
 )
-from feedgauge.operators.models.trials import FITTED_DIGITS
 from feedgauge.periods import Period, during
 from feedgauge.session import materialize
 
 EVERYONE = "everyone"
 
-_SUMS = [f"{name}_{side}" for side in SIDES for name in ("n", "sum", "squares")]
+_SIDE_SUMS = {"n": "bigint", "sum": "double", "squares": "double"}
+_SUMS = {f"{name}_{side}": kind for side in SIDES for name, kind in _SIDE_SUMS.items()}
 
 
 def discover_subgroups(
@@ -49,14 +50,14 @@ def discover_subgroups(
     profiles = materialize(_profile_sums(feed, period, pair, seed))
     profiles = profiles.withColumn("rules", F.array().cast("array<string>"))
     for _ in range(max_depth):
-        splits = _best_splits(profiles.where(~F.col("held_out")), min_users, min_z).collect()
+        splits = _best_splits(profiles, min_users, min_z).collect()
         if not splits:
             break
         profiles = profiles.withColumn("rules", _refined(splits))
 
     leaves = (
         profiles.groupBy("rules")
-        .agg(*[total(F.when(F.col("held_out"), F.col(name))).alias(name) for name in _SUMS])
+        .agg(*_add_up(F.col("held_out")))
         .withColumns({**moments_from_sums("a"), **moments_from_sums("b")})
     )
     leaf_count = profiles.agg(F.count_distinct("rules")).scalar()
@@ -74,7 +75,7 @@ def _profile_sums(feed: DataFrame, period: Period, pair: Pair, seed: int) -> Dat
     sums = []
     for side, group in zip(SIDES, pair):
         rate = F.when(F.col("exp_group") == group, F.col("ctr"))
-        sums += [F.count(rate), total(rate), total(rate * rate)]
+        sums += [F.count(rate), stable_total(rate), stable_total(rate * rate)]
     held_out = uniform(draw_key(seed, "holdout", "user_id")) < 0.5
     return (
         enrolled(during(feed, period), pair)
@@ -88,6 +89,12 @@ def _profile_sums(feed: DataFrame, period: Period, pair: Pair, seed: int) -> Dat
     )
 
 
+def _add_up(included: Column) -> list[Column]:
+    """Aggregates the sums of the included profiles."""
+    sums = {name: stable_total(F.when(included, F.col(name))) for name in _SUMS}
+    return [sums[name].cast(kind).alias(name) for name, kind in _SUMS.items()]
+
+
 def _conditions() -> Column:
     """The candidate splits that a profile satisfies, each as its rule and the opposite rule."""
 
@@ -114,9 +121,9 @@ def _best_splits(profiles: DataFrame, min_users: int, min_z: float) -> DataFrame
     def effect_and_variance(sums: dict[str, Column]) -> tuple[Column, Column]:
         means, variances = [], []
         for side in SIDES:
-            n, summed, squares = (sums[f"{name}_{side}"] for name in ("n", "sum", "squares"))
-            means.append(F.try_divide(summed, n))
-            variances.append(F.try_divide(squares - summed * means[-1], n * (n - 1.0)))
+            mean, variance = mean_and_variance(*[sums[f"{name}_{side}"] for name in _SIDE_SUMS])
+            means.append(mean)
+            variances.append(F.try_divide(variance, sums[f"n_{side}"]))
         return means[1] - means[0], variances[0] + variances[1]
 
     inside = {name: F.col(name) for name in _SUMS}
@@ -125,14 +132,15 @@ def _best_splits(profiles: DataFrame, min_users: int, min_z: float) -> DataFrame
     effect_out, variance_out = effect_and_variance(outside)
     z = F.try_divide(F.abs(effect_in - effect_out), F.sqrt(variance_in + variance_out))
     smallest_part = F.least(*[part[f"n_{side}"] for part in (inside, outside) for side in SIDES])
-    leaves = profiles.groupBy("rules").agg(F.struct(*totals(*_SUMS)).alias("leaf"))
+    in_search = ~F.col("held_out")
+    leaves = profiles.groupBy("rules").agg(F.struct(*_add_up(in_search)).alias("leaf"))
     best_first = Window.partitionBy("rules").orderBy(F.desc("z"), "rule")
     return (
         profiles.select("rules", *_SUMS, F.inline(_conditions()))
         .groupBy("rules", "rule", "opposite")
-        .agg(*totals(*_SUMS))
+        .agg(*_add_up(in_search))
         .join(leaves, "rules")
-        .withColumn("z", F.nanvl(F.round(z, FITTED_DIGITS // 2), F.lit(None)))
+        .withColumn("z", z)
         .where((smallest_part >= min_users) & (F.col("z") >= min_z))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") == 1)
@@ -140,7 +148,7 @@ def _best_splits(profiles: DataFrame, min_users: int, min_z: float) -> DataFrame
     )
 
 
-def _refined(splits: list) -> Column:
+def _refined(splits: list[Row]) -> Column:
     """Each profile's rules, extended by its side of its leaf's split if the leaf has one."""
     satisfied = _conditions()["rule"]
     additions = [

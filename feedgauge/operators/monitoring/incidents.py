@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, bucket_number
@@ -90,7 +90,9 @@ def spike_contributors(
         .select("check_id", "bucket", *SERIES, F.col("value").alias("spike_rows"))
     )
 
-    def counts_per_user(events: DataFrame, counts: list, metrics: Sequence[str]) -> DataFrame:
+    def counts_per_user(
+        events: DataFrame, counts: Sequence[Column], metrics: Sequence[str]
+    ) -> DataFrame:
         keys = ["bucket", "os"]
         spiking = spikes.where(F.col("metric").isin(*metrics)).select(*keys).distinct()
         inside = lookup(with_bucket(events).where(F.col("user_id").isNotNull()), spiking, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import COUNTED_ACTIONS, is_action
-from feedgauge.periods import Period, during
+from feedgauge.periods import Period, dated, during
 
 
 def by_metric(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -43,13 +43,13 @@ def counts_by_period(
     per_period = [
         F.struct(
             F.lit(name).alias("period"),
-            F.bool_or(period.holds()).alias("_present"),
-            *[F.count_if(period.holds() & is_action(c)).alias(c) for c in COUNTED_ACTIONS],
+            F.bool_or(period.holds_day()).alias("_present"),
+            *[F.count_if(period.holds_day() & is_action(c)).alias(c) for c in COUNTED_ACTIONS],
         )
         for name, period in periods.items()
     ]
     return (
-        during(feed, Period.covering(*periods.values()))
+        dated(during(feed, Period.covering(*periods.values())))
         .groupBy(*keys)
         .agg(F.array(*per_period).alias("_periods"))
         .select(*keys, F.inline("_periods"))

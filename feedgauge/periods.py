@@ -1,4 +1,8 @@
-"""Ranges of calendar days, and the filters that select their events."""
+"""Ranges of calendar days, and the filters that select their events.
+
+Events that are stored by day come with an ``event_date``. The filters then use that instead of
+``time``, so other days' folders are never opened and ``time``, the bulkiest column, is not read.
+"""
 
 from __future__ import annotations
 
@@ -49,22 +53,22 @@ class Period:
         return F.col(column).between(calendar_day(self.start), calendar_day(self.end))
 
 
-def during(events: DataFrame, period: Period) -> DataFrame:
-    """The events of a period. A table stored by day is read only for those days."""
-    if "event_date" in events.columns:
-        events = events.where(period.holds_day())
-    return events.where(period.holds())
-
-
-def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
-    """The events of some days, which need not be adjacent."""
-    if not days:
-        return events.where(F.lit(False))
-    day = F.col("event_date") if "event_date" in events.columns else event_day()
-    wanted = [calendar_day(each) for each in sorted(days)]
-    return during(events, Period(min(days), max(days))).where(day.isin(wanted))
+def during(events: DataFrame, period: Period | None) -> DataFrame:
+    """The events of a period, or all events if none is given."""
+    if period is None:
+        return events
+    return events.where(period.holds_day() if "event_date" in events.columns else period.holds())
 
 
 def dated(events: DataFrame) -> DataFrame:
     """The events that have a time, with its day as ``event_date``. The rest lie in no period."""
+    if "event_date" in events.columns:
+        return events.where(F.col("event_date").isNotNull())
     return events.where(F.col("time").isNotNull()).withColumn("event_date", event_day())
+
+
+def on_days(events: DataFrame, days: Collection[date]) -> DataFrame:
+    """The :func:`dated` events of some days, which need not be adjacent."""
+    span = Period(min(days), max(days)) if days else None
+    wanted = [calendar_day(day) for day in sorted(days)]
+    return dated(during(events, span)).where(F.col("event_date").isin(wanted))

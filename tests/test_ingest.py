@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 from datetime import date
 from pathlib import Path
 
@@ -112,7 +111,7 @@ class TestStoredByDay:
         one_day.collect()
         scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numPartitions").value() == 1
-        assert re.search(r"ReadSchema: struct<time:\w+,action:string>", scan.toString())
+        assert "ReadSchema: struct<action:string>" in scan.toString()
 
     @pytest.mark.parametrize(
         "name",
@@ -121,6 +120,7 @@ class TestStoredByDay:
             "summary_late_refresh",
             "report_outbox_catchup",
             "control_bands",
+            "group_ctr_summary",
             "message_guardrail_tests",
             "sql_template_extract",
             "stream_daily_summary",

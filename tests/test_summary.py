@@ -180,8 +180,10 @@ class TestDatabaseSync:
         source, target = (
             Database(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true") for _ in range(2)
         )
-        source.append("feed_actions", data.feed().withColumn("age", F.col("age").cast("smallint")))
-        source.append("message_actions", data.messages())
+        feed = data.feed().withColumn("age", F.col("age").cast("smallint"))
+        for table, events in (("feed_actions", feed), ("message_actions", data.messages())):
+            rows = events.withColumn("time", F.col("time").cast("string"))
+            source.append(table, rows, createTableColumnTypes="time TIMESTAMP")
         return source, target
 
     def test_it_creates_the_table_and_replaces_only_the_day(self, databases):
