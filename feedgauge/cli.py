@@ -23,7 +23,7 @@ from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
 from feedgauge.sources.jdbc import Database
 from feedgauge.sources.outbox import DEFAULT_CHANNEL
-from feedgauge.sources.templates import expose_table, run_template
+from feedgauge.sources.templates import expose_events, run_template
 from feedgauge.sources.text_files import read_lines
 from feedgauge.streaming.alerts import raise_alerts
 from feedgauge.streaming.buckets import keep_feed_buckets, keep_message_buckets
@@ -260,7 +260,7 @@ def _stream(data: Dataset, args: Namespace) -> DataFrame:
 def _sql(data: Dataset, args: Namespace) -> DataFrame:
     """Run an SQL template against the event tables."""
     for table, schema in ((FEED_TABLE, schemas.FEED), (MESSAGE_TABLE, schemas.MESSAGES)):
-        expose_table(data.spark, args.database, table, data.path(table), schema)
+        expose_events(data.spark, args.database, table, data.path(table), schema)
     return run_template(data.spark, args.file.read_text(), args.database, args.parameters)
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 BUCKET = timedelta(minutes=30)
 BUCKETS_PER_DAY = timedelta(days=1) // BUCKET
-
-_BUCKET_SECONDS = int(BUCKET.total_seconds())
-_DAY_SECONDS = _BUCKET_SECONDS * BUCKETS_PER_DAY
+BUCKET_SECONDS = int(BUCKET.total_seconds())
+DAY_SECONDS = BUCKET_SECONDS * BUCKETS_PER_DAY
 
 
 def moment(value: datetime) -> Column:
@@ -35,13 +34,13 @@ def event_day(column: str = "time") -> Column:
     Both steps of the division round toward zero, so times before 1970 are left to the cast.
     """
     seconds = epoch_seconds(column)
-    days = F.call_function("div", seconds, F.lit(_DAY_SECONDS)).cast("int")
+    days = F.call_function("div", seconds, F.lit(DAY_SECONDS)).cast("int")
     return F.when(seconds > 0, F.date_from_unix_date(days)).otherwise(F.col(column).cast("date"))
 
 
 def bucket_window(column: str = "time") -> Column:
     """The half hour around a timestamp, as a tumbling window. Selecting it drops null times."""
-    return F.window(column, f"{_BUCKET_SECONDS} seconds")
+    return F.window(column, f"{BUCKET_SECONDS} seconds")
 
 
 def epoch_seconds(column: str) -> Column:
@@ -51,4 +50,4 @@ def epoch_seconds(column: str) -> Column:
 
 def bucket_number(column: str = "bucket") -> Column:
     """The number of a timestamp's half hour; neighbours on the clock differ by one."""
-    return F.floor(epoch_seconds(column) / _BUCKET_SECONDS)
+    return F.floor(epoch_seconds(column) / BUCKET_SECONDS)

@@ -136,7 +136,7 @@ def _best_splits(profiles: DataFrame, min_users: int, min_z: float) -> DataFrame
     leaves = profiles.groupBy("rules").agg(F.struct(*_add_up(in_search)).alias("leaf"))
     best_first = Window.partitionBy("rules").orderBy(F.desc("z"), "rule")
     return (
-        profiles.select("rules", *_SUMS, F.inline(_conditions()))
+        profiles.select("*", F.inline(_conditions()))
         .groupBy("rules", "rule", "opposite")
         .agg(*_add_up(in_search))
         .join(leaves, "rules")

@@ -11,7 +11,7 @@ from feedgauge.plans.settings import HISTORY_WEEK, UNTREATED_GROUPS
 from feedgauge.session import fresh_folder
 from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, Dataset
-from feedgauge.sources.templates import expose_table, run_template
+from feedgauge.sources.templates import expose_events, run_template
 
 EVENT_DATABASE = "feedgauge_events"
 
@@ -20,9 +20,7 @@ SELECT user_id, exp_group,
     count_if(action = 'like') AS likes,
     count_if(action = 'view') AS views
 FROM {db}.feed_actions
-WHERE exp_group IN (:group_a, :group_b)
-    AND time >= CAST(:start AS TIMESTAMP_NTZ)
-    AND time < CAST(date_add(:end, 1) AS TIMESTAMP_NTZ)
+WHERE event_date BETWEEN :start AND :end AND exp_group IN (:group_a, :group_b)
 GROUP BY ALL
 """
 
@@ -30,7 +28,7 @@ GROUP BY ALL
 def sql_template_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and views per user of the untreated groups, through an analyst's SQL template."""
     feed_path = Dataset(spark, data_dir).path(FEED_TABLE)
-    expose_table(spark, EVENT_DATABASE, FEED_TABLE, feed_path, schemas.FEED)
+    expose_events(spark, EVENT_DATABASE, FEED_TABLE, feed_path, schemas.FEED)
     parameters = {
         "start": HISTORY_WEEK.start,
         "end": HISTORY_WEEK.end,

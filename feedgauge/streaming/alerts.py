@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, epoch_seconds, event_day, moment
+from feedgauge.functions.clock import BUCKET, DAY_SECONDS, epoch_seconds, event_day, moment
 from feedgauge.functions.metrics import action_counts, monitored_rate, totals
 from feedgauge.operators.monitoring.limits import alert_channel, breaches
 from feedgauge.operators.monitoring.series import FEED_METRICS, MESSAGE_METRICS, with_bucket
@@ -31,7 +31,7 @@ ALERTS: Schema = {
     "value": "double",
     "event_date": "date",
 }
-_COUNT_KEY: Schema = {"source": "string", **BUCKET_KEY, "arrival": "bigint"}
+_COUNT_KEY: Schema = {"source": "string", **BUCKET_KEY, "arrival": "timestamp"}
 _COUNTS: Schema = {
     **_COUNT_KEY,
     **dict.fromkeys(["user_rows", "views", "likes"], "bigint"),
@@ -39,6 +39,7 @@ _COUNTS: Schema = {
     "event_date": "date",
 }
 _PROGRESS: Schema = {"source": "string", "open_from": "timestamp_ntz"}
+_KEEP_STATE = "7 days"
 
 
 def raise_alerts(
@@ -74,33 +75,33 @@ def raise_alerts(
 
 
 def _arrivals(events: DataFrame, grace: timedelta) -> DataFrame:
-    """Events with their half hour, and a watermark on their load time.
+    """Events with their half hour, and a watermark on the day of their ``arrival``.
 
     Late and undated rows must not count but do move the clock, so they are filed under their load
-    time and no system. A watermark needs a zoned timestamp, and would drop one from before 1970.
+    time and no system. A watermark needs a zoned timestamp, and drops any that is not after 1970.
     """
     punctual = ~is_late(grace)
+    loaded = epoch_seconds("loaded_at")
     filed = {
         "time": F.when(punctual, F.col("time")).otherwise(F.col("loaded_at")),
         "os": F.when(punctual, F.col("os")),
-        "arrived": F.timestamp_seconds(F.greatest(epoch_seconds("loaded_at"), F.lit(0))),
+        "arrival": F.timestamp_seconds(F.greatest(loaded - loaded % DAY_SECONDS, F.lit(1))),
     }
     needed = events.drop("exp_group", "gender", "age", "receiver_id")
-    delay = f"{int((BUCKET + grace).total_seconds())} seconds"
-    return with_bucket(needed.withColumns(filed)).withWatermark("arrived", delay)
+    return with_bucket(needed.withColumns(filed)).withWatermark("arrival", _KEEP_STATE)
 
 
 def _running_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Counts per half hour, system and day of arrival. The last lets the watermark evict state."""
     return (
         by_source(feed, messages)
-        .groupBy("source", *BUCKET_KEY, F.window("arrived", "1 day"))
+        .groupBy(*_COUNT_KEY)
         .agg(
             F.count("user_id").alias("user_rows"),
             *action_counts(),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        .withColumns({"arrival": F.unix_seconds("window.start"), "event_date": event_day("bucket")})
+        .withColumn("event_date", event_day("bucket"))
     )
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedgauge.functions.clock import BUCKET, bucket_number, epoch_seconds, event_day
+from feedgauge.functions.clock import (
+    BUCKET,
+    BUCKET_SECONDS,
+    bucket_number,
+    epoch_seconds,
+    event_day,
+)
 from feedgauge.operators.monitoring.series import feed_buckets, per_bucket
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, supersede
@@ -41,7 +47,7 @@ def is_late(grace: timedelta = GRACE) -> Column:
     A watermark would judge a row by what else happened to arrive before it. This judges it by its
     own two timestamps, so the verdict is the same however the stream is cut.
     """
-    closes = (bucket_number("time") + 1) * int(BUCKET.total_seconds()) + int(grace.total_seconds())
+    closes = (bucket_number("time") + 1) * BUCKET_SECONDS + int(grace.total_seconds())
     overdue = epoch_seconds("loaded_at") - closes
     return (overdue > 0) | ((overdue == 0) & (F.extract(F.lit("SECOND"), "loaded_at") % 1 > 0))
 

@@ -15,7 +15,7 @@ from feedgauge.sources.deliveries import DeliveryTarget, accumulate, supersede
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table
-from feedgauge.sources.templates import TemplateError, expose_table, run_template
+from feedgauge.sources.templates import TemplateError, expose_events, run_template
 from tests.support import action, arrow_table, assert_same_rows, data_files, stopped_at
 
 MONDAY, TUESDAY = date(2024, 9, 16), date(2024, 9, 17)
@@ -139,7 +139,7 @@ class TestTemplates:
     @pytest.fixture(autouse=True)
     def exposed(self, spark, dataset):
         data = dataset(feed_actions=[action(1, "2024-09-16"), action(2, "2024-09-16", os="it's")])
-        expose_table(spark, "analysts", "feed_actions", data.path("feed_actions"), schemas.FEED)
+        expose_events(spark, "analysts", "feed_actions", data.path("feed_actions"), schemas.FEED)
 
     def test_parameters_are_data(self, spark):
         assert_same_rows(run_template(spark, self.QUERY, "analysts", {"os": "it's"}), [(2,)])
