@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import database, experiments, ingest, monitor, reports, summary, user_days
+from feedgauge.jobs.late_events import refresh_arrivals
 from feedgauge.operators.kpis import ENGLISH_LABELS, RUSSIAN_LABELS
 from feedgauge.operators.power.estimate import POWER_REPLICATES
 from feedgauge.operators.power.members import Uplift
@@ -125,7 +126,7 @@ def _backfill(data: Dataset, args: Namespace) -> DataFrame:
 @_command("refresh", DATA, TARGET)
 def _refresh(data: Dataset, args: Namespace) -> DataFrame:
     """Rewrite the summary's days that new or late events touch."""
-    return summary.refresh_arrivals(data, args.target)
+    return refresh_arrivals(data, args.target)
 
 
 @_command("repair", DATA, TARGET, _option("--removed", "folder for the removed rows"))

@@ -76,9 +76,7 @@ def refit_baselines(data: Dataset, history: Period, target: str) -> DataFrame:
 
 def latest_baselines(spark: SparkSession, path: str) -> DataFrame:
     """The newest fit that :func:`refit_baselines` stored, ready for :func:`run_monitor`."""
-    fits = _fitted_table(spark, path).read()
-    newest = fits.agg(F.max("fitted_through")).scalar()
-    return fits.where(F.col("fitted_through") == newest).select(*BASELINES)
+    return _fitted_table(spark, path).read_newest().select(*BASELINES)
 
 
 def _fitted_table(spark: SparkSession, path: str) -> Table:

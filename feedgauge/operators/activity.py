@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import action_counts, total, totals
 from feedgauge.functions.segments import DIMENSIONS, each_dimension, profile
-from feedgauge.operators.shapes import by_source
+from feedgauge.operators.shapes import by_source, is_feed
 from feedgauge.periods import dated
 from feedgauge.sources.schemas import SUMMARY, SUMMARY_KEY, SUMMARY_TOTALS
 
@@ -133,7 +133,7 @@ def user_day_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy(*USER_DAY)
         .agg(
             *action_counts(),
-            F.count_if(F.col("source") == "messages").alias("messages_sent"),
+            F.count_if(~is_feed()).alias("messages_sent"),
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
         )

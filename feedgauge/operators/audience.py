@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import total
 from feedgauge.functions.sketches import distinct_users, sketch_size, user_sketch
 from feedgauge.operators.activity import USER_DAY
-from feedgauge.operators.shapes import by_source
+from feedgauge.operators.shapes import by_source, is_feed
 from feedgauge.periods import dated
 
 WEEK_DAYS = 7
@@ -30,8 +30,8 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
         by_source(_visits(feed).select(*USER_DAY), _visits(messages).select(*USER_DAY))
         .groupBy(*USER_DAY)
         .agg(
-            F.bool_or(F.col("source") == "feed").alias("in_feed"),
-            F.bool_or(F.col("source") == "messages").alias("in_messenger"),
+            F.bool_or(is_feed()).alias("in_feed"),
+            F.bool_or(~is_feed()).alias("in_messenger"),
         )
         .groupBy(F.col("event_date").alias("day"))
         .agg(

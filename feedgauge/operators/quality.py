@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import epoch_seconds, event_day
-from feedgauge.functions.metrics import COUNTED_ACTIONS, total, totals
+from feedgauge.functions.metrics import COUNTED_ACTIONS
 from feedgauge.operators.shapes import by_source
 
 KNOWN_SYSTEMS = ("Android", "iOS")
@@ -28,6 +28,8 @@ def arrival_quality(
         "unknown_action": F.lit(False),
         "null_group": F.lit(False),
         "null_receiver": F.lit(False),
+        "late_rows": F.col("loaded_at") - F.col("time") > F.lit(LATE_AFTER),
+        "future_rows": F.col("time") > F.col("loaded_at"),
     }
     of_feed = {
         "unknown_action": _not_among("action", list(COUNTED_ACTIONS.values())),
@@ -76,21 +78,18 @@ def _not_among(column: str, known: Sequence[str]) -> Column:
 
 
 def _count_defects(events: DataFrame, defects: dict[str, Column]) -> DataFrame:
-    """Events have no id, so repeats are found by grouping on all that the device sent."""
-    content = [name for name in events.columns if name not in ("loaded_at", "event_date")]
-    delay = F.col("loaded_at") - F.col("time")
+    """Events have no id, so finding repeats takes a shuffle of all that the devices sent.
+
+    The defects are counted in a scan of their own, which costs less than carrying their counts
+    through that shuffle.
+    """
+    arrivals = events.withColumn("load_date", event_day("loaded_at"))
+    originals = arrivals.drop("loaded_at", "event_date").distinct().groupBy("load_date").count()
+    counts = [F.count_if(test).alias(name) for name, test in defects.items()]
+    repeats = (F.col("row_count") - F.col("count")).alias("repeated_rows")
     return (
-        events.groupBy(event_day("loaded_at").alias("load_date"), *content)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(delay > F.lit(LATE_AFTER)).alias("late_rows"),
-            F.count_if(F.col("time") > F.col("loaded_at")).alias("future_rows"),
-        )
-        .groupBy("load_date")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            *[total(F.when(test, F.col("copies"))).alias(name) for name, test in defects.items()],
-            *totals("late_rows", "future_rows"),
-        )
+        arrivals.groupBy("load_date")
+        .agg(F.count("*").alias("row_count"), *counts)
+        .join(originals, "load_date")
+        .select("load_date", "row_count", repeats, *defects)
     )

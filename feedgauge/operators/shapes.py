@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import COUNTED_ACTIONS, is_action
 from feedgauge.periods import Period, dated, during
 
+SOURCES = ("feed", "messages")
+
 
 def by_metric(wide: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per input row and metric: the keys, ``metric`` and a double ``value``, even null."""
@@ -22,9 +24,16 @@ def by_source(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     A column that only one of them has is null for the other.
     """
-    return feed.select(F.lit("feed").alias("source"), "*").unionByName(
-        messages.select(F.lit("messages").alias("source"), "*"), allowMissingColumns=True
+    first, second = (
+        rows.select(F.lit(source).alias("source"), "*")
+        for source, rows in zip(SOURCES, (feed, messages))
     )
+    return first.unionByName(second, allowMissingColumns=True)
+
+
+def is_feed() -> Column:
+    """Whether a row of :func:`by_source` came from the feed."""
+    return F.col("source") == SOURCES[0]
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import summary
+from feedgauge.jobs.late_events import refresh_arrivals
 from feedgauge.operators import activity
 from feedgauge.periods import Period
 from feedgauge.plans import sql
@@ -103,8 +104,8 @@ UNION ALL BY NAME ({SEGMENT_SUMMARY_SQL})
 def summary_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary as of an earlier run, then refreshed for what has arrived since."""
     data, target = Dataset(spark, data_dir), fresh_folder(spark, "summary")
-    summary.refresh_arrivals(data, target, through=EARLIER_RUN)
-    return summary.refresh_arrivals(data, target)
+    refresh_arrivals(data, target, through=EARLIER_RUN)
+    return refresh_arrivals(data, target)
 
 
 SUMMARY_LATE_REFRESH_SQL = f"""

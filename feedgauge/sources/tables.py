@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.session import shared_folder
 from feedgauge.sources.schemas import Schema, SchemaError, conform, ddl
@@ -85,6 +86,11 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*present).select(*self.schema)
 
+    def read_newest(self) -> DataFrame:
+        """The rows of the partition with the greatest value."""
+        rows = self.read()
+        return rows.where(F.col(self.partition) == rows.agg(F.max(self.partition)).scalar())
+
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partition values that occur in ``rows``: one per folder that they would touch."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]

@@ -9,11 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, DAY_SECONDS, epoch_seconds, event_day, moment
+from feedgauge.functions.clock import (
+    BUCKET,
+    DAY_SECONDS,
+    calendar_day,
+    epoch_seconds,
+    event_day,
+    moment,
+)
 from feedgauge.functions.metrics import action_counts, monitored_rate, totals
 from feedgauge.operators.monitoring.limits import alert_channel, breaches
 from feedgauge.operators.monitoring.series import FEED_METRICS, MESSAGE_METRICS, with_bucket
-from feedgauge.operators.shapes import by_metric, by_source
+from feedgauge.operators.shapes import SOURCES, by_metric, by_source, is_feed
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, supersede
@@ -123,10 +130,8 @@ class _Checker:
             source: max(clock - self.open_for, before.get(source, datetime.min))
             for source, clock in clocks
         }
-        if after:
-            self._post(before, _starts_before(after))
-            marks = parameter_table(changed.sparkSession, list(after.items()), _PROGRESS)
-            self.progress.replace(marks)
+        self._post(before, _starts_before(after))
+        self.progress.replace(parameter_table(changed.sparkSession, list(after.items()), _PROGRESS))
 
     def close_all(self) -> None:
         self._post(dict(self.progress.read().collect()), F.lit(True))
@@ -134,18 +139,16 @@ class _Checker:
     def _post(self, checked: Mapping[str, datetime], is_closed: Column) -> None:
         """The outbox takes each check and half hour once, so this is safe to repeat."""
         unchecked = self.counts.read().where(~_starts_before(checked))
-        for source, open_from in checked.items():
-            is_recent = F.col("event_date") >= open_from.date()
-            unchecked = unchecked.where((F.col("source") != source) | is_recent)
+        oldest_open = min(checked.get(source, datetime.min) for source in SOURCES)
         closed = (
-            unchecked.where(is_closed)
+            unchecked.where(is_closed & (F.col("event_date") >= calendar_day(oldest_open.date())))
             .groupBy("source", *BUCKET_KEY)
             .agg(*totals("user_rows", "views", "likes"))
             .withColumns({name: F.col("user_rows") for name in ("active_users", "messages")})
             .select("*", monitored_rate())
         )
         values = by_metric(closed, ["source", *BUCKET_KEY], [*FEED_METRICS, *MESSAGE_METRICS])
-        series = values.where((F.col("source") == "feed") == F.col("metric").isin(*FEED_METRICS))
+        series = values.where(is_feed() == F.col("metric").isin(*FEED_METRICS))
         alerts = breaches(series, self.baselines).withColumns(
             {"channel": alert_channel(), "event_date": event_day("bucket")}
         )

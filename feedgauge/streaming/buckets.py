@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -92,8 +92,14 @@ def keep_message_buckets(
         pace.start(_upsert(buckets, table), f"{folder}/checkpoint/buckets"),
         pace.start(set_aside, f"{folder}/checkpoint/set_aside"),
     )
+    return closed_message_buckets(data.spark, folder, grace, input_ended)
 
-    stored = table.read()
+
+def closed_message_buckets(
+    spark: SparkSession, folder: str, grace: timedelta = GRACE, input_ended: bool = False
+) -> DataFrame:
+    """The final counts so far of :func:`keep_message_buckets`, which may still be running."""
+    stored = Table(spark, f"{folder}/buckets", MESSAGE_BUCKETS).read()
     if not input_ended:
         now = stored.agg(F.max("last_loaded_at")).scalar()
         stored = stored.where(F.col("bucket") + F.lit(BUCKET + grace) < now)

@@ -9,7 +9,7 @@ from feedgauge.functions.metrics import action_counts, click_through_rate, total
 from feedgauge.functions.segments import DIMENSIONS, profile
 from feedgauge.jobs.summary import summary_table
 from feedgauge.operators.activity import USER_DAY, summarize_segments
-from feedgauge.operators.shapes import by_source
+from feedgauge.operators.shapes import by_source, is_feed
 from feedgauge.periods import dated
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, accumulate
@@ -67,15 +67,14 @@ def keep_daily_summary(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> Dat
     the summary of each touched day is formed from those.
     """
     summary = summary_table(data.spark, f"{folder}/summary")
-    is_message = F.col("source") == "messages"
 
     def reduce(batch: DataFrame) -> DataFrame:
         keys = ["source", *USER_DAY, "receiver_id", *profile()]
-        counts = [*action_counts(), F.count_if(is_message).alias("messages")]
+        counts = [*action_counts(), F.count_if(~is_feed()).alias("messages")]
         return dated(batch).groupBy(*keys).agg(*counts)
 
     def publish(days: DataFrame) -> None:
-        summary.replace(summarize_segments(days.where(~is_message), days.where(is_message)))
+        summary.replace(summarize_segments(days.where(is_feed()), days.where(~is_feed())))
 
     target = DeliveryTarget(
         Table(data.spark, f"{folder}/activity", {**_ACTIVITY_KEY, **_ACTIVITY_COUNTS}).create(),

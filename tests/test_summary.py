@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge import Dataset, Period
 from feedgauge.jobs import summary
 from feedgauge.jobs.database import sync_summary
+from feedgauge.jobs.late_events import refresh_arrivals
 from feedgauge.jobs.user_days import merge_delivery
 from feedgauge.operators import activity
 from feedgauge.sources.jdbc import Database
@@ -126,7 +127,7 @@ def test_repair_keeps_the_greatest_whole_row(dataset, target, tmp_path):
 class TestRefresh:
     @staticmethod
     def revisions(data: Dataset, target: str) -> dict[date, int]:
-        stored = summary.refresh_arrivals(data, target)
+        stored = refresh_arrivals(data, target)
         everything = activity.segment_summary(data.feed(), data.messages())
         assert_same_rows(stored.drop("revision"), everything)
         return dict(stored.select("event_date", "revision").collect())
@@ -137,24 +138,28 @@ class TestRefresh:
         assert self.revisions(data, target) == {DAY: 1, RUN_DATE: 1}
         assert data_files(target) == files
         dataset(message_actions=[message(3, 1, "2024-01-10 08:00", loaded_at="2024-01-14")])
-        assert self.revisions(data, target) == {DAY: 2, RUN_DATE: 1}
+        assert self.revisions(data, target) == {DAY: 3, RUN_DATE: 1}
         assert len(data_files(target) & files) == 1
 
     def test_rows_that_join_the_last_minute_later_are_found(self, data, dataset, target):
-        summary.refresh_arrivals(data, target)
+        refresh_arrivals(data, target)
         dataset(feed_actions=[action(9, "2024-01-10 20:00", loaded_at="2024-01-11 00:01")])
         assert self.revisions(data, target)[DAY] == 2
 
     def test_a_stop_before_the_mark_is_stored_loses_nothing(self, data, target):
-        summary.refresh_arrivals(data, target, through=at("2024-01-10 09:30"))
+        refresh_arrivals(data, target, through=at("2024-01-10 09:30"))
         with stopped_at(Table, "replace", call=2):
-            summary.refresh_arrivals(data, target)
+            refresh_arrivals(data, target)
+        assert self.revisions(data, target) == {DAY: 2, RUN_DATE: 2}
+
+    def test_a_run_that_finds_nothing_still_counts(self, data, target):
+        assert refresh_arrivals(data, target, through=at("2020-01-01")).isEmpty()
         assert self.revisions(data, target) == {DAY: 2, RUN_DATE: 2}
 
     def test_it_cannot_go_back_in_time(self, data, target):
-        summary.refresh_arrivals(data, target)
+        refresh_arrivals(data, target)
         with pytest.raises(ValueError, match="already holds"):
-            summary.refresh_arrivals(data, target, through=at("2024-01-10 09:30"))
+            refresh_arrivals(data, target, through=at("2024-01-10 09:30"))
 
 
 def test_deliveries_add_up_to_a_single_load(spark, messy_data, target):
