@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import event_day
 from feedgauge.operators import dumps
-from feedgauge.operators.joins import lookup
+from feedgauge.operators.joins import fits_broadcast
 from feedgauge.operators.quality import day_inventory
 from feedgauge.operators.shapes import by_source
 from feedgauge.session import materialize
@@ -69,7 +69,7 @@ def load_dumps(lines: DataFrame, events_path: str, quarantine_path: str) -> Data
     headers = lines.where(dumps.is_header()).withColumn("status", F.lit(dumps.HEADER))
     stored = good.withColumn("status", F.lit(dumps.OK)).unionByName(bad, allowMissingColumns=True)
     loaded = (
-        lookup(stored, files, ["file_name"])
+        stored.join(F.broadcast(files) if fits_broadcast(files) else files, "file_name", "semi")
         .unionByName(headers, allowMissingColumns=True)
         .select(*key, "status", *schemas.FEED_FIELDS)
     )

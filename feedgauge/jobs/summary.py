@@ -51,8 +51,8 @@ def backfill(data: Dataset, target: str, days: Period | None = None) -> DataFram
 def repair(summary: DataFrame, target: str, removed_target: str) -> DataFrame:
     """Write one row per key to ``target``, and what that leaves out to ``removed_target``.
 
-    Returns the kept rows with their key's ``copies`` and ``versions``. The removed rows are saved
-    first, so ``target`` may be the very table that is being repaired.
+    Returns the kept rows with their key's ``copies`` and ``versions``. Choose a ``target`` other
+    than the table being repaired, so that a retry still finds its input whole.
     """
     spark = summary.sparkSession
     versions = materialize(activity.summary_versions(summary))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import total
 from feedgauge.session import materialize
 
-BROADCAST_SETTING = "spark.feedgauge.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # A key is hot if it holds more than one part in this many of all rows.
 _PARTS = 10_000
@@ -24,22 +24,27 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    The table is computed and measured first. If it fits in ``spark.feedgauge.broadcastBytes`` it
-    is broadcast and ``rows`` are not shuffled at all. Otherwise hot keys are salted. Adaptive
-    execution is no substitute here: it does not split a join that directly follows an aggregate.
+    The table is computed and measured first. If it :func:`fits_broadcast`, ``rows`` are not
+    shuffled at all. Otherwise hot keys are salted. Adaptive execution is no substitute: it learns
+    sizes only by shuffling, and does not split a join that directly follows an aggregate.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     table = materialize(table)
-    if _size_in_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(materialize(rows), table, on, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Eight bytes for each row and each field, plus the text of the fields that vary in length."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table's measured size is within the session's broadcast threshold.
+
+    A row takes eight bytes plus eight per field, and the text of fields that vary in length.
+    """
+    threshold = table.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
     texts = [F.col(name).cast("string") for name, kind in table.dtypes if kind not in _FIXED_WIDTH]
     row_bytes = 8 * (1 + len(table.columns)) + F.octet_length(F.concat_ws("", *texts))
-    return table.agg(total(row_bytes)).first()[0]
+    return table.agg(total(row_bytes)).first()[0] <= limit
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

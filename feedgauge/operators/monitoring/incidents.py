@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, bucket_number
-from feedgauge.operators.joins import lookup
+from feedgauge.operators.joins import fits_broadcast
 from feedgauge.operators.monitoring.limits import HIGH, breaches
 from feedgauge.operators.monitoring.series import (
     FEED_COUNTS,
@@ -81,22 +81,24 @@ def spike_contributors(
 ) -> DataFrame:
     """For each half hour whose count is above a check's limit, the ``top`` accounts behind it.
 
-    A first pass finds the spikes from half-hourly totals. The second counts per user only inside
-    them, which spares a shuffle of every user's every half hour.
+    A first pass finds the spikes from half-hourly totals. If they are few enough to broadcast, the
+    second counts per user only inside them, which spares a shuffle of every user's every half hour.
     """
+    keys = ["bucket", "os"]
     spikes = materialize(
         breaches(metric_series(feed, messages), baselines)
         .where((F.col("direction") == HIGH) & (F.col("metric") != "ctr"))
         .select("check_id", "bucket", *SERIES, F.col("value").alias("spike_rows"))
     )
+    are_few = fits_broadcast(spikes)
 
     def counts_per_user(
         events: DataFrame, counts: Sequence[Column], metrics: Sequence[str]
     ) -> DataFrame:
-        keys = ["bucket", "os"]
-        spiking = spikes.where(F.col("metric").isin(*metrics)).select(*keys).distinct()
-        inside = lookup(with_bucket(events).where(F.col("user_id").isNotNull()), spiking, keys)
-        return by_metric(inside.groupBy(*keys, "user_id").agg(*counts), [*keys, "user_id"], metrics)
+        events = with_bucket(events).where(F.col("user_id").isNotNull())
+        if are_few:
+            events = events.join(F.broadcast(spikes), keys, "left_semi")
+        return by_metric(events.groupBy(*keys, "user_id").agg(*counts), [*keys, "user_id"], metrics)
 
     # Spark keeps only each task's best rows of a spike before it shuffles them to be ranked.
     busiest_first = Window.partitionBy("bucket", *SERIES).orderBy(F.desc("value"), "user_id")

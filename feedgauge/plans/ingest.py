@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import ingest
@@ -13,8 +15,6 @@ from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, Dataset
 from feedgauge.sources.templates import expose_events, run_template
 
-EVENT_DATABASE = "feedgauge_events"
-
 UNIT_COUNTS_TEMPLATE = """
 SELECT user_id, exp_group,
     count_if(action = 'like') AS likes,
@@ -28,14 +28,15 @@ GROUP BY ALL
 def sql_template_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and views per user of the untreated groups, through an analyst's SQL template."""
     feed_path = Dataset(spark, data_dir).path(FEED_TABLE)
-    expose_events(spark, EVENT_DATABASE, FEED_TABLE, feed_path, schemas.FEED)
+    database = f"events_{zlib.crc32(feed_path.encode())}"
+    expose_events(spark, database, FEED_TABLE, feed_path, schemas.FEED)
     parameters = {
         "start": HISTORY_WEEK.start,
         "end": HISTORY_WEEK.end,
         "group_a": UNTREATED_GROUPS[0],
         "group_b": UNTREATED_GROUPS[1],
     }
-    return run_template(spark, UNIT_COUNTS_TEMPLATE, EVENT_DATABASE, parameters)
+    return run_template(spark, UNIT_COUNTS_TEMPLATE, database, parameters)
 
 
 SQL_TEMPLATE_EXTRACT_SQL = f"""

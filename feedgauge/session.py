@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than the default 100, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

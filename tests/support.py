@@ -126,7 +126,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     columns = [(name, ARROW_TYPES[kind]) for name, kind in result.dtypes]
     wanted = [(field.name, field.type) for field in expected.schema]
     assert columns == wanted, f"found {columns}, expected {wanted}"
-    assert_same_rows(result, expected)
+    try:
+        assert_same_rows(result, expected)
+    except AssertionError as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def physical_plan(result: DataFrame) -> str:

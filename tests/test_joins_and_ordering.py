@@ -13,12 +13,11 @@ from tests.support import QUERIES, STATEMENTS, assert_matches_sql, assert_same_r
 
 @pytest.fixture
 def no_broadcasts(setting):
-    setting(BROADCAST_SETTING, "0")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting(BROADCAST_SETTING, "-1")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("limit", ["0", "1000"])
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
 def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
     setting(BROADCAST_SETTING, limit)
     keys = [(1, "a")] * 40 + [(None, "a")] * 20 + [(1, None), (2, "a"), (3, "b")]
@@ -30,7 +29,7 @@ def test_lookup_equals_a_plain_join_on_either_path(frame, setting, how, limit):
 
 @pytest.mark.parametrize(("length", "is_salted"), [(10, False), (2000, True)])
 def test_long_texts_count_against_the_broadcast_limit(frame, setting, length, is_salted):
-    setting(BROADCAST_SETTING, "1000")
+    setting(BROADCAST_SETTING, "1k")
     joined = lookup(frame([(1,)], "k int"), frame([(1, "x" * length)], "k int, os string"), ["k"])
     assert ("_salt" in physical_plan(joined)) == is_salted
 

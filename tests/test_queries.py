@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,21 +16,15 @@ def assert_no_slow_operators(result) -> None:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample_tables(spark, name):
-    folder = sample_data("sf0.01")
-    result = QUERIES[name](spark, folder)
-    assert_no_slow_operators(result)
-    assert_matches_sql(result, STATEMENTS[name], folder)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_messy_tables(spark, messy_data, name):
-    assert_matches_sql(QUERIES[name](spark, messy_data), STATEMENTS[name], messy_data)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), STATEMENTS[name], empty_data)
+def test_matches_sql_on_sample_messy_and_empty_tables(spark, messy_data, empty_data, name):
+    def check(folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert_no_slow_operators(result)
+        assert_matches_sql(result, STATEMENTS[name], folder)
+
+    # Tables this small leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(check, [sample_data("sf0.01"), messy_data, empty_data]))
 
 
 ROWS_WITHOUT_EVENTS = {
