@@ -65,7 +65,7 @@ def catch_up_reports(
 def store_audience_sketches(data: Dataset, target: str, days: Period | None = None) -> DataFrame:
     """Sketch the users of every day and system, or only of ``days``, and return all sketches."""
     feed = during(data.feed(), days)
-    table = Table(data.spark, target, SKETCHES).create()
+    table = Table(data.spark, target, SKETCHES, small_partitions=True).create()
     table.replace(audience.daily_sketches(feed))
     return table.read()
 

@@ -16,6 +16,9 @@ INNER_SDS = 1.96
 OUTLIER, NORMAL = "outlier", "ok"
 HIGH, LOW = "high", "low"
 
+# A digest's text, from the metric, the system, the latest value, the outliers and their times.
+DIGEST_TEXT = "Latest %1$s on %2$s: %3$s\nOutliers: %4$d [%5$s]"
+
 
 def limit(sds: float) -> Column:
     """The baseline's ``mean`` plus a multiple of its ``sd``."""
@@ -47,23 +50,28 @@ def breaches(series: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def control_bands(series: DataFrame, baselines: DataFrame) -> DataFrame:
+def control_bands(
+    series: DataFrame, baselines: DataFrame, outer: float = OUTER_SDS, inner: float = INNER_SDS
+) -> DataFrame:
     """Chart data for every check: each value with its four limits and its ``status``."""
     return series.join(baselines, SERIES).select(
         "check_id",
         "bucket",
         *SERIES,
         "value",
-        limit(-OUTER_SDS).alias("outer_low"),
-        limit(-INNER_SDS).alias("inner_low"),
-        limit(INNER_SDS).alias("inner_high"),
-        limit(OUTER_SDS).alias("outer_high"),
-        F.when(breach().isNull(), NORMAL).otherwise(OUTLIER).alias("status"),
+        limit(-outer).alias("outer_low"),
+        limit(-inner).alias("inner_low"),
+        limit(inner).alias("inner_high"),
+        limit(outer).alias("outer_high"),
+        F.when(breach(outer).isNull(), NORMAL).otherwise(OUTLIER).alias("status"),
     )
 
 
 def check_digests(
-    bands: DataFrame, baselines: DataFrame, default_channel: str = DEFAULT_CHANNEL
+    bands: DataFrame,
+    baselines: DataFrame,
+    default_channel: str = DEFAULT_CHANNEL,
+    wording: str = DIGEST_TEXT,
 ) -> DataFrame:
     """One row per check, even without data: its latest value, its outliers and a ``text``.
 
@@ -78,14 +86,7 @@ def check_digests(
     latest = F.when(F.isnull("latest_bucket"), "no data").otherwise(
         decimal_text(F.col("latest_value"), "0.####")
     )
-    text = F.format_string(
-        "Latest %s on %s: %s\nOutliers: %d [%s]",
-        "metric",
-        "os",
-        latest,
-        "outliers",
-        "outlier_times",
-    )
+    text = F.format_string(wording, "metric", "os", latest, "outliers", "outlier_times")
     return (
         baselines.join(findings, "check_id", "left")
         .select(

@@ -67,9 +67,9 @@ def raise_alerts(
     spark = data.spark
     checker = _Checker(
         baselines=conform(baselines, BASELINES, "Baselines"),
-        counts=Table(spark, f"{folder}/counts", _COUNTS).create(),
+        counts=Table(spark, f"{folder}/counts", _COUNTS, small_partitions=True).create(),
         progress=Table(spark, f"{folder}/progress", _PROGRESS, "source").create(),
-        outbox=Table(spark, f"{folder}/outbox", ALERTS).create(),
+        outbox=Table(spark, f"{folder}/outbox", ALERTS, small_partitions=True).create(),
         open_for=BUCKET + grace,
     )
     streams = (data.feed_stream(pace.files_per_batch), data.message_stream(pace.files_per_batch))

@@ -54,7 +54,7 @@ def is_late(grace: timedelta = GRACE) -> Column:
 
 def keep_feed_buckets(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``<folder>/buckets`` at one row of feed metrics per half hour and system."""
-    table = Table(data.spark, f"{folder}/buckets", FEED_BUCKETS).create()
+    table = _bucket_table(data.spark, folder, FEED_BUCKETS).create()
     buckets = feed_buckets(data.feed_stream(pace.files_per_batch))
     wait_for(pace.start(_upsert(buckets, table), f"{folder}/checkpoint"))
     return table.read().drop("event_date")
@@ -73,7 +73,7 @@ def keep_message_buckets(
     ``<folder>/set_aside``, so ``messages`` is final once its half hour has closed. With
     ``input_ended`` the last half hours count as closed too.
     """
-    table = Table(data.spark, f"{folder}/buckets", MESSAGE_BUCKETS).create()
+    table = _bucket_table(data.spark, folder, MESSAGE_BUCKETS).create()
     messages = data.message_stream(pace.files_per_batch).withColumn("late", is_late(grace))
     late = F.col("late")
     buckets = per_bucket(messages).agg(
@@ -99,13 +99,17 @@ def closed_message_buckets(
     spark: SparkSession, folder: str, grace: timedelta = GRACE, input_ended: bool = False
 ) -> DataFrame:
     """The final counts so far of :func:`keep_message_buckets`, which may still be running."""
-    stored = Table(spark, f"{folder}/buckets", MESSAGE_BUCKETS).read()
+    stored = _bucket_table(spark, folder, MESSAGE_BUCKETS).read()
     if not input_ended:
         now = stored.agg(F.max("last_loaded_at")).scalar()
         stored = stored.where(F.col("bucket") + F.lit(BUCKET + grace) < now)
     return stored.drop("last_loaded_at", "event_date")
 
 
+def _bucket_table(spark: SparkSession, folder: str, schema: Schema) -> Table:
+    return Table(spark, f"{folder}/buckets", schema, small_partitions=True)
+
+
 def _upsert(buckets: DataFrame, table: Table) -> DataStreamWriter:
     """Write only the half hours that a micro-batch changed over their stored rows."""
     target = DeliveryTarget(table, supersede(list(BUCKET_KEY)))
