@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.experiments.comparisons import SIDES, on_side
+from feedgauge.operators.experiments.comparisons import SIDES, on_side, rate_difference
 from feedgauge.operators.experiments.units import pooled_rate
 from feedgauge.operators.replicates import CELLS_PER_BLOCK, Arrays, Blocks, Chunk
 
@@ -40,13 +40,13 @@ def poisson_bootstrap(
 def observed_difference(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both pooled rates and ``ctr_diff``, b minus a, from cells that carry their ``side``."""
     rates = [pooled_rate(on_side(side, "users")).alias(f"ctr_{side}") for side in SIDES]
-    return _with_difference(cells.groupBy(*by).agg(*rates))
+    return cells.groupBy(*by).agg(*rates).select("*", rate_difference())
 
 
 def replicate_differences(replicates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same for each replicate of :func:`poisson_bootstrap`; null if a side drew no views."""
     rates = [F.max(on_side(side, "ctr")).alias(f"ctr_{side}") for side in SIDES]
-    return _with_difference(replicates.groupBy(*by, "replicate").agg(*rates))
+    return replicates.groupBy(*by, "replicate").agg(*rates).select("*", rate_difference())
 
 
 def interval_ends(confidence: float = 0.95) -> list[Column]:
@@ -55,10 +55,6 @@ def interval_ends(confidence: float = 0.95) -> list[Column]:
     return [ends[0].alias("diff_low"), ends[1].alias("diff_high")]
 
 
-def _with_difference(rates: DataFrame) -> DataFrame:
-    return rates.withColumn("ctr_diff", F.col("ctr_b") - F.col("ctr_a"))
-
-
 def _weighted_sums(cells: Arrays) -> Callable[[Chunk], Iterator[Arrays]]:
     def draw(chunk: Chunk) -> Iterator[Arrays]:
         weights = chunk.own_stream().poisson(cells["users"], (chunk.size, len(cells["users"])))

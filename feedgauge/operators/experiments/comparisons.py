@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import click_through_rate, totals
 from feedgauge.operators.experiments.units import UNIT, unit_days
+from feedgauge.operators.joins import lookup
 from feedgauge.periods import Period, during
 from feedgauge.sources.tables import parameter_table
 
@@ -71,6 +72,11 @@ def with_both_sides(comparisons: DataFrame, groups: DataFrame, on: Sequence[str]
     return arms(comparisons).join(groups, key, "left").groupBy(*comparisons.columns).agg(*figures)
 
 
+def rate_difference() -> Column:
+    """``ctr_diff``: side b's rate minus side a's."""
+    return (F.col("ctr_b") - F.col("ctr_a")).alias("ctr_diff")
+
+
 def in_plan_period() -> Column:
     """Whether ``event_date`` lies in the period of the plan that the row was joined to."""
     return F.col("event_date").between(F.col("start_date"), F.col("end_date"))
@@ -93,12 +99,11 @@ def add_up_plan_periods(
 ) -> DataFrame:
     """Unit metrics from ``unit_days``, for each period and group that a plan names.
 
-    Plans that share a period and a group share its units, so asking twice costs nothing. Spark
-    broadcasts the plans if they are under its size threshold, and splits skewed groups otherwise.
+    Plans that share a period and a group share its units, so asking twice costs nothing.
     """
     wanted = plans.select(*PLAN_PERIOD, F.explode(F.array(*group_columns)).alias("exp_group"))
     return (
-        days.join(wanted.distinct(), "exp_group")
+        lookup(days, wanted.distinct(), ["exp_group"])
         .where(in_plan_period())
         .groupBy(*PLAN_PERIOD, *UNIT)
         .agg(*totals("likes", "views"))

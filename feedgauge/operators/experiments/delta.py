@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import monitored_rate
 from feedgauge.functions.special import normal_two_sided
-from feedgauge.operators.experiments.comparisons import with_both_sides
+from feedgauge.operators.experiments.comparisons import rate_difference, with_both_sides
 from feedgauge.operators.experiments.units import pooled_rate
 
 DELTA_RESULT = ["ctr_a", "ctr_b", "ctr_diff", "standard_error", "z", "p_value"]
@@ -38,7 +38,7 @@ def compare_pooled_rates(
     groups = units.groupBy(*on, "exp_group").agg(rate.alias("ctr"), variance.alias("var"))
     return (
         with_both_sides(comparisons, groups, on)
-        .withColumn("ctr_diff", F.col("ctr_b") - F.col("ctr_a"))
+        .withColumn("ctr_diff", rate_difference())
         .withColumn("standard_error", F.sqrt(F.col("var_a") + F.col("var_b")))
         .withColumn("z", F.try_divide("ctr_diff", "standard_error"))
         .withColumn("p_value", normal_two_sided(F.abs("z")))

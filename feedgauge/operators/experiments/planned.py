@@ -10,7 +10,6 @@ from feedgauge.operators.activity import USER_DAY
 from feedgauge.operators.experiments.bootstrap import (
     BOOTSTRAP_REPLICATES,
     interval_ends,
-    observed_difference,
     poisson_bootstrap,
     replicate_differences,
 )
@@ -23,6 +22,8 @@ from feedgauge.operators.experiments.comparisons import (
     for_each,
     in_plan_period,
     planned_units,
+    rate_difference,
+    with_both_sides,
 )
 from feedgauge.operators.experiments.delta import DELTA_RESULT, compare_pooled_rates
 from feedgauge.operators.experiments.ranks import RANK_RESULT, compare_ranks
@@ -30,6 +31,7 @@ from feedgauge.operators.experiments.units import (
     RATE_METRICS,
     UNIT,
     linearized_likes,
+    pooled_rate,
     rate_values,
     to_cells,
 )
@@ -79,12 +81,13 @@ def bootstrap_intervals(
     feed: DataFrame, plans: DataFrame, seed: int, replicates: int = BOOTSTRAP_REPLICATES
 ) -> DataFrame:
     """The difference in pooled click-through rate, b minus a, with its 95% bootstrap interval."""
-    cells, sides = _planned_cells(feed, plans), arms(plans)
+    cells, comparisons = _planned_cells(feed, plans), plans.select(*_COMPARISON)
+    rates = cells.groupBy(*_SAMPLE).agg(pooled_rate(F.col("users")).alias("ctr"))
     resampled = poisson_bootstrap(cells, seed, _SAMPLE, replicates)
-    differences = replicate_differences(resampled.join(sides, _SAMPLE), ["plan_id"])
+    differences = replicate_differences(resampled.join(arms(comparisons), _SAMPLE), ["plan_id"])
     return (
-        plans.select("plan_id")
-        .join(observed_difference(cells.join(sides, _SAMPLE), ["plan_id"]), "plan_id", "left")
+        with_both_sides(comparisons, rates, PLAN_PERIOD)
+        .select("plan_id", "ctr_a", "ctr_b", rate_difference())
         .join(differences.groupBy("plan_id").agg(*interval_ends()), "plan_id", "left")
     )
 

@@ -64,7 +64,7 @@ def compare_ranks(comparisons: DataFrame, values: DataFrame, on: Sequence[str] =
     The comparisons' columns identify them and must not be null.
     """
     keys = comparisons.columns
-    tests = mann_whitney_test(values.join(arms(comparisons), [*on, "exp_group"]), keys)
+    tests = mann_whitney_test(lookup(values, arms(comparisons), [*on, "exp_group"]), keys)
     return comparisons.join(tests, keys, "left").fillna(0, ["n_a", "n_b"])
 
 

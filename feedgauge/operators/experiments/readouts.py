@@ -140,7 +140,8 @@ def preperiod_adjusted_tests(
         .select("exp_group", "likes", "earlier")
     )
     comparisons = pair_table(feed.sparkSession, pairs)
-    samples = units.join(arms(comparisons), "exp_group")
+    # Two rows for each pair that the caller listed.
+    samples = units.join(F.broadcast(arms(comparisons)), "exp_group")
     slope = F.when(F.min(earlier) < F.max(earlier), F.regr_slope(likes, earlier)).otherwise(0.0)
     fits = samples.groupBy(*PAIR).agg(slope.alias("theta"), F.avg(earlier).alias("centre"))
     adjusted = lookup(samples, fits, PAIR).withColumn(

@@ -61,7 +61,7 @@ def random_split_tests(
     Nothing separates the sides, so ``rejected_pct`` is the test's false-alarm rate on this data.
     Of ``m`` units with the same value, Binomial(m, 1/2) go to side a.
     """
-    cells = materialize(
+    cells = (
         units.dropna(subset=[value])
         .groupBy(F.col(value).cast("double").alias("value"))
         .agg(F.count("*").alias("users"))
@@ -127,9 +127,9 @@ def users_in_several_groups(feed: DataFrame) -> DataFrame:
 
 def sample_ratios(feed: DataFrame, plans: DataFrame) -> DataFrame:
     """Per plan, the sizes of its groups, their overlap, and a chi-square test of equal size."""
+    visits = unit_days(during_plans(feed, plans)).select("event_date", *UNIT)
     sizes = (
-        unit_days(during_plans(feed, plans))
-        .join(arms(plans), "exp_group")
+        lookup(visits, arms(plans), ["exp_group"])
         .where(in_plan_period())
         .groupBy("plan_id", "user_id")
         .agg(*[F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in SIDES])

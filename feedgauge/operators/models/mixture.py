@@ -3,37 +3,55 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import clamp
+from feedgauge.operators.experiments.units import pooled_rate
 from feedgauge.operators.models.trials import FITTED_DIGITS, trial_cells
 from feedgauge.sources.tables import parameter_table
 
 # Rates and shares stay this far from 0 and 1, so that their logarithms exist.
 _EDGE = 1e-10
+# Counts below 2**63 keep log-odds within ±45, so a group has at most 720 starts.
 _STARTS_PER_LOG_ODDS = 8
 # A start is given up once this many further steps like its last could not bring it level.
 _PATIENCE = 10
 
-_PARAMETERS = ("share_high", "ctr_low", "ctr_high")
-_CANDIDATE = {"exp_group": "int", "start": "bigint", **dict.fromkeys(_PARAMETERS, "double")}
-_RESULT = {
-    "exp_group": "int",
-    "users": "bigint",
-    **dict.fromkeys([*_PARAMETERS, "log_likelihood"], "double"),
-}
 
+class _Mixture(NamedTuple):
+    share_high: float
+    ctr_low: float
+    ctr_high: float
+
+    def in_order(self) -> _Mixture:
+        if self.ctr_low <= self.ctr_high:
+            return self
+        return _Mixture(1 - self.share_high, self.ctr_high, self.ctr_low)
+
+
+class _Start(NamedTuple):
+    exp_group: int
+    start: int
+
+
+class _Step(NamedTuple):
+    """How well a mixture fits its group's users, and the better one that follows from it."""
 
-class _Fit(NamedTuple):
     log_likelihood: float
-    parameters: tuple[float, float, float]
+    mixture: _Mixture
+    improved: _Mixture
     users: int
 
 
+_MIXTURE = dict.fromkeys(_Mixture._fields, "double")
+_CANDIDATE = {"exp_group": "int", "start": "bigint", **_MIXTURE}
+_RESULT = {"exp_group": "int", "users": "bigint", **_MIXTURE, "log_likelihood": "double"}
+
+
 def fit_two_rates(
     units: DataFrame, groups: Sequence[int], tolerance: float = 1e-3, max_steps: int = 200
 ) -> DataFrame:
@@ -43,57 +61,49 @@ def fit_two_rates(
     accounts hold many views, so many starts advance together in that same pass. They stop once none
     promises to beat the best mean log-likelihood by ``tolerance``.
     """
-    spark = units.sparkSession
     cells = trial_cells(units.where(F.col("exp_group").isin(*groups)))
-    candidates = {(row[0], row[1]): tuple(row[2:]) for row in _starts(cells).collect()}
-    responsibility, aggregates = _step()
-    earlier: dict[tuple[int, int], float] = {}
-    best: dict[int, _Fit] = {}
+    candidates, advance = _starting_points(cells), _stepper(cells)
+    earlier: dict[_Start, float] = {}
+    best: dict[int, _Step] = {}
     for _ in range(max_steps):
         if not candidates:
             break
-        table = parameter_table(spark, [key + p for key, p in candidates.items()], _CANDIDATE)
-        steps = (
-            cells.join(table, "exp_group")
-            .withColumns(responsibility)
-            .groupBy("exp_group", "start")
-            .agg(*aggregates)
-            .collect()
-        )
-        for step in steps:
-            fit = _Fit(step.log_likelihood, candidates[step.exp_group, step.start], step.users)
-            best[step.exp_group] = max(fit, best.get(step.exp_group, fit))
-        candidates = {}
-        for step in steps:
-            key = (step.exp_group, step.start)
-            gain = step.log_likelihood - earlier.get(key, -math.inf)
-            earlier[key] = step.log_likelihood
-            promise = step.log_likelihood + _PATIENCE * gain
-            if promise > best[step.exp_group].log_likelihood + tolerance:
-                candidates[key] = tuple(step[name] for name in _PARAMETERS)
-    rows = [(group, fit.users, *_ordered(*fit.parameters), fit[0]) for group, fit in best.items()]
-    return parameter_table(spark, rows, _RESULT)
-
-
-def _starts(cells: DataFrame) -> DataFrame:
-    """One start per threshold on the log-odds of the users' own rates: at most a few hundred."""
+        steps, candidates = advance(candidates), {}
+        for start, step in steps.items():
+            best[start.exp_group] = max(step, best.get(start.exp_group, step))
+        for start, step in steps.items():
+            gain = step.log_likelihood - earlier.get(start, -math.inf)
+            earlier[start] = step.log_likelihood
+            behind = best[start.exp_group].log_likelihood - step.log_likelihood
+            if _PATIENCE * gain > behind + tolerance:
+                candidates[start] = step.improved
+    rows = [
+        (group, step.users, *step.mixture.in_order(), step.log_likelihood)
+        for group, step in best.items()
+    ]
+    return parameter_table(units.sparkSession, rows, _RESULT)
+
+
+def _starting_points(cells: DataFrame) -> dict[_Start, _Mixture]:
+    """One mixture per threshold on the log-odds of the users' own rates: those below and above."""
     log_odds = F.ln((F.col("likes") + 0.5) / (F.col("views") - F.col("likes") + 0.5))
-    in_order = Window.partitionBy("exp_group").orderBy("start")
-    low, high = in_order, in_order.rowsBetween(1, Window.unboundedFollowing)
+    low = Window.partitionBy("exp_group").orderBy("start")
+    high = low.rowsBetween(1, Window.unboundedFollowing)
     high_users = F.coalesce(F.sum("users").over(high), F.lit(0))
     weighted = [F.sum(F.col("users") * F.col(name)).alias(name) for name in ("likes", "views")]
     ctr_low = F.sum("likes").over(low) / F.sum("views").over(low)
     ctr_high = F.coalesce(F.sum("likes").over(high) / F.sum("views").over(high), ctr_low)
     share_high = high_users / (high_users + F.sum("users").over(low))
-    return (
+    starts = (
         cells.groupBy("exp_group", F.floor(log_odds * _STARTS_PER_LOG_ODDS).alias("start"))
         .agg(F.sum("users").alias("users"), *weighted)
-        .select("exp_group", "start", *map(_parameter, (share_high, ctr_low, ctr_high)))
+        .select(*_Start._fields, *map(_parameter, (share_high, ctr_low, ctr_high)))
     )
+    return {_Start(*row[:2]): _Mixture(*row[2:]) for row in starts.collect()}
 
 
-def _step() -> tuple[dict[str, Column], list[Column]]:
-    """The expectation step's columns, and the aggregates that score a candidate and improve it."""
+def _stepper(cells: DataFrame) -> Callable[[Mapping[_Start, _Mixture]], dict[_Start, _Step]]:
+    """A function that scores and improves any number of mixtures in one pass over the cells."""
     likes, views, users = F.col("likes"), F.col("views"), F.col("users")
 
     def log_joint(share: Column, rate: Column) -> Column:
@@ -101,30 +111,26 @@ def _step() -> tuple[dict[str, Column], list[Column]]:
 
     as_low = log_joint(1 - F.col("share_high"), F.col("ctr_low"))
     as_high = log_joint(F.col("share_high"), F.col("ctr_high"))
-    responsibility = {
+    expectation = {
         "low": users / (1 + F.exp(as_high - as_low)),
         "high": users / (1 + F.exp(as_low - as_high)),
-        "fit": F.greatest(as_low, as_high) + F.log1p(F.exp(-F.abs(as_high - as_low))),
+        "fit": users * (F.greatest(as_low, as_high) + F.log1p(F.exp(-F.abs(as_high - as_low)))),
     }
-    rates = [
-        _parameter(F.try_divide(F.sum(F.col(kind) * likes), F.sum(F.col(kind) * views))).alias(
-            f"ctr_{kind}"
-        )
-        for kind in ("low", "high")
-    ]
-    return responsibility, [
-        F.sum(users).alias("users"),
-        F.round(F.sum(users * F.col("fit")) / F.sum(users), FITTED_DIGITS).alias("log_likelihood"),
-        _parameter(F.sum("high") / F.sum(users)).alias("share_high"),
-        *rates,
-    ]
+    improved = [F.sum("high") / F.sum(users), pooled_rate(F.col("low")), pooled_rate(F.col("high"))]
+    figures = [F.sum(users), F.round(F.sum("fit") / F.sum(users), FITTED_DIGITS)]
+    figures += map(_parameter, improved)
 
+    def advance(mixtures: Mapping[_Start, _Mixture]) -> dict[_Start, _Step]:
+        rows = [(*start, *mixture) for start, mixture in mixtures.items()]
+        table = F.broadcast(parameter_table(cells.sparkSession, rows, _CANDIDATE))
+        scored = cells.join(table, "exp_group").withColumns(expectation).groupBy(*_Start._fields)
+        return {
+            _Start(group, start): _Step(fit, mixtures[group, start], _Mixture(*better), count)
+            for group, start, count, fit, *better in scored.agg(*figures).collect()
+        }
 
-def _parameter(value: Column) -> Column:
-    return clamp(F.round(value, FITTED_DIGITS), _EDGE, 1 - _EDGE)
+    return advance
 
 
-def _ordered(share_high: float, ctr_low: float, ctr_high: float) -> tuple[float, float, float]:
-    if ctr_low > ctr_high:
-        return 1 - share_high, ctr_high, ctr_low
-    return share_high, ctr_low, ctr_high
+def _parameter(value: Column) -> Column:
+    return clamp(F.round(value, FITTED_DIGITS), _EDGE, 1 - _EDGE)

@@ -45,7 +45,7 @@ def episodes(series: DataFrame, baselines: DataFrame) -> DataFrame:
 def silences(feed: DataFrame, messages: DataFrame, baselines: DataFrame) -> DataFrame:
     """Runs of half hours in which a watched system has no events in a source.
 
-    An outage leaves no row for a limit check to judge. Runs are the gaps between a system's active
+    An outage leaves no row for a limit check to catch. Runs are the gaps between a system's active
     half hours and the two that enclose the source's whole span, so no calendar is generated and a
     stray timestamp from another century costs nothing.
     """

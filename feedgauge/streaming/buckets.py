@@ -44,8 +44,8 @@ MESSAGE_BUCKETS: Schema = {
 def is_late(grace: timedelta = GRACE) -> Column:
     """Whether a row was loaded after its half hour had closed; null if it has no time.
 
-    A watermark would judge a row by what else happened to arrive before it. This judges it by its
-    own two timestamps, so the verdict is the same however the stream is cut.
+    A watermark depends on what else happened to arrive earlier. This looks only at the row's own
+    two timestamps, so the answer is the same however the stream is cut.
     """
     closes = (bucket_number("time") + 1) * BUCKET_SECONDS + int(grace.total_seconds())
     overdue = epoch_seconds("loaded_at") - closes
