@@ -76,6 +76,7 @@ TARGET = _option("--target", "folder of the table to write")
 OUTBOX = _option("--outbox", "folder of the outbox table")
 CHARTS = _option("--charts", "folder of the chart data table")
 AS_OF = _option("--as-of", "run date (default: today, UTC)", type=date.fromisoformat, default=None)
+DAYS = _days("--days", "days to write (default: all)", default=None)
 CHANNEL = _option("--channel", "where messages go", default=DEFAULT_CHANNEL)
 LANGUAGE = _option("--language", "language of the report", choices=LABELS, default="ru")
 SEED = _option("--seed", "seed of the random draws", type=int, default=0)
@@ -85,10 +86,10 @@ def _run_date(args: Namespace) -> date:
     return args.as_of or datetime.now(UTC).date()
 
 
-@_command("store-by-day", DATA, TARGET)
+@_command("store-by-day", DATA, TARGET, DAYS)
 def _store_by_day(data: Dataset, args: Namespace) -> DataFrame:
     """Copy both event tables into folders by day."""
-    return ingest.store_by_day(data, args.target)
+    return ingest.store_by_day(data, args.target, args.days)
 
 
 @_command(
@@ -117,7 +118,7 @@ def _summary(data: Dataset, args: Namespace) -> DataFrame:
     return summary.load_day(data, _run_date(args), args.target, args.append, args.sql_name)
 
 
-@_command("backfill", DATA, TARGET, _days("--days", "days to rebuild (default: all)", default=None))
+@_command("backfill", DATA, TARGET, DAYS)
 def _backfill(data: Dataset, args: Namespace) -> DataFrame:
     """Rebuild days of the summary table."""
     return summary.backfill(data, args.target, args.days)
@@ -265,7 +266,7 @@ def _sql(data: Dataset, args: Namespace) -> DataFrame:
     return run_template(data.spark, args.file.read_text(), args.database, args.parameters)
 
 
-@_command("query", _option("name", "%(choices)s", choices=all_queries(), metavar="NAME"), DATA)
+@_command("query", _option("name", "see below", choices=all_queries(), metavar="NAME"), DATA)
 def _query(data: Dataset, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     return all_queries()[args.name](data.spark, data.folder)
@@ -281,6 +282,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         command.set_defaults(handler=handler)
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

@@ -10,6 +10,7 @@ from feedgauge.operators import dumps
 from feedgauge.operators.joins import fits_broadcast
 from feedgauge.operators.quality import day_inventory
 from feedgauge.operators.shapes import by_source
+from feedgauge.periods import Period, during
 from feedgauge.session import materialize
 from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
@@ -25,11 +26,12 @@ class ReconciliationError(RuntimeError):
     """What was stored does not add up to what was read."""
 
 
-def store_by_day(data: Dataset, folder: str) -> DataFrame:
+def store_by_day(data: Dataset, folder: str, days: Period | None = None) -> DataFrame:
     """Copy both event tables into day folders, check those days and return their inventory.
 
     ``folder`` then serves as a ``Dataset`` from which jobs read only the days they need. Rows
-    without a time go under a null day. Days are replaced whole, so a rerun doubles nothing.
+    without a time go under a null day. Days are replaced whole, so a rerun doubles nothing. After
+    the first run, ``days`` limits the copy to those that can still get late events.
     """
     copy = Dataset(data.spark, folder)
     sources = [
@@ -38,7 +40,7 @@ def store_by_day(data: Dataset, folder: str) -> DataFrame:
     ]
     inventories = []
     for name, schema, events in sources:
-        events = events.withColumn("event_date", event_day())
+        events = during(events, days).withColumn("event_date", event_day())
         table = Table(data.spark, copy.path(name), {**schema, "event_date": "date"}).create()
         table.replace(events)
         expected = _row_counts(events, "event_date")

@@ -86,25 +86,29 @@ def period_change(series: DataFrame) -> DataFrame:
 def segment_cube(feed: DataFrame) -> DataFrame:
     """:func:`daily_kpis` for every combination of gender, age band and system; null means all.
 
-    ``cube`` with a distinct count would shuffle eight copies of every user-day. Here a user-day's
-    profiles are brought together once and multiplied in place, and only segment totals move again.
     Rows without a system count only where the system is left open.
+
+    ``cube`` with a distinct count would shuffle eight copies of every user-day. But only users with
+    several profiles in a day can be counted twice. All others are added up per profile first, and
+    just those totals are multiplied.
     """
     cells = []
     for kept in product((True, False), repeat=len(DIMENSIONS)):
         named = dict(zip(DIMENSIONS, kept))
         cell = F.struct(*[F.when(F.lit(keep), F.col(d)).alias(d) for d, keep in named.items()])
         cells.append(F.when(F.col("os").isNotNull(), cell) if named["os"] else cell)
+    has_several_profiles = F.count("*").over(Window.partitionBy(*USER_DAY)) > 1
+    once_each = F.when(F.isnull("switcher"), F.sum("dau")).otherwise(1)
     return (
         feed_user_days(feed)
-        .repartition(*USER_DAY)
-        .select(*USER_DAY, "views", "likes", F.explode(F.array(*cells)).alias("cell"))
-        .where(F.col("cell").isNotNull())
-        .select(*USER_DAY, "views", "likes", "cell.*")
-        .groupBy(*USER_DAY, *DIMENSIONS)
-        .agg(*totals("views", "likes"))
-        .groupBy(_day(), *DIMENSIONS)
+        .withColumn("switcher", F.when(has_several_profiles, F.col("user_id")))
+        .groupBy(_day(), "switcher", *DIMENSIONS)
         .agg(F.count("user_id").alias("dau"), *totals("views", "likes"))
+        .withColumn("cell", F.explode(F.array_compact(F.array(*cells))))
+        .groupBy("day", "switcher", *[F.col("cell")[name].alias(name) for name in DIMENSIONS])
+        .agg(once_each.alias("dau"), *totals("views", "likes"))
+        .groupBy("day", *DIMENSIONS)
+        .agg(*totals("dau", "views", "likes"))
         .select("*", click_through_rate())
     )
 

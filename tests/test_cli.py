@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from feedgauge.cli import main
-from tests.support import sample_data
+from tests.support import QUERIES, sample_data
 
 WEEK, WEEK_BEFORE = "2024-09-27..2024-10-03", "2024-09-20..2024-09-26"
 
@@ -61,6 +61,13 @@ def test_results_can_be_saved_but_never_over_something_else(spark, run, tmp_path
         run("query weekly_kpis --save @result")
 
 
+def test_the_help_describes_every_query(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    printed = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in printed for name, query in QUERIES.items())
+
+
 def test_a_reversed_period_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("backfill --target @summary --days 2024-09-21..2024-09-20")

@@ -130,6 +130,14 @@ class TestStoredByDay:
         assert_matches_sql(QUERIES[name](spark, stored.folder), STATEMENTS[name], messy_data)
 
 
+def test_a_later_run_can_copy_just_some_days(dataset, tmp_path):
+    events, folder = [action(1, "2024-09-16"), action(1, "2024-09-17")], str(tmp_path / "by-day")
+    ingest.store_by_day(dataset(feed_actions=events), folder)
+    data = dataset(feed_actions=events)
+    ingest.store_by_day(data, folder, Period.before(date(2024, 9, 18)))
+    assert_same_rows(Dataset(data.spark, folder).feed().drop("event_date"), [*events, events[1]])
+
+
 def test_quality_counts_each_defect_of_each_copy(dataset):
     noon, one = "2024-09-16 12:00:00", "2024-09-16 13:00:00"
     data = dataset(
