@@ -17,6 +17,7 @@ from feedgauge.operators.monitoring.series import (
     feed_counts,
     message_counts,
     metric_series,
+    per_bucket,
     with_bucket,
 )
 from feedgauge.operators.shapes import by_metric, by_source
@@ -84,21 +85,23 @@ def spike_contributors(
     A first pass finds the spikes from half-hourly totals. If they are few enough to broadcast, the
     second counts per user only inside them, which spares a shuffle of every user's every half hour.
     """
-    keys = ["bucket", "os"]
     spikes = materialize(
         breaches(metric_series(feed, messages), baselines)
         .where((F.col("direction") == HIGH) & (F.col("metric") != "ctr"))
         .select("check_id", "bucket", *SERIES, F.col("value").alias("spike_rows"))
     )
     are_few = fits_broadcast(spikes)
+    # Every event is looked up, and a single number is by far the cheapest key for that.
+    spiking = spikes.select(bucket_number().alias("spike"))
 
     def counts_per_user(
         events: DataFrame, counts: Sequence[Column], metrics: Sequence[str]
     ) -> DataFrame:
-        events = with_bucket(events).where(F.col("user_id").isNotNull())
         if are_few:
-            events = events.join(F.broadcast(spikes), keys, "left_semi")
-        return by_metric(events.groupBy(*keys, "user_id").agg(*counts), [*keys, "user_id"], metrics)
+            in_spike = bucket_number("time") == F.col("spike")
+            events = events.join(F.broadcast(spiking), in_spike, "left_semi")
+        per_user = per_bucket(events.where(F.col("user_id").isNotNull()), "user_id").agg(*counts)
+        return by_metric(per_user, ["bucket", "os", "user_id"], metrics)
 
     # Spark keeps only each task's best rows of a spike before it shuffles them to be ranked.
     busiest_first = Window.partitionBy("bucket", *SERIES).orderBy(F.desc("value"), "user_id")
