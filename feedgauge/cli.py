@@ -42,6 +42,9 @@ STREAMS = {
     "daily-kpis": keep_daily_kpis,
     "daily-summary": keep_daily_summary,
     "alerts": lambda data, folder, pace: raise_alerts(data, data.baselines(), folder, pace),
+    "alerts-recheck": lambda data, folder, pace: raise_alerts(
+        data, data.baselines(), folder, pace, recheck=True
+    ),
     "readouts": lambda data, folder, pace: keep_readouts(data, data.plans(), folder, pace),
 }
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Each count and the exact text of the feed action behind it.
 COUNTED_ACTIONS = {"views": "view", "likes": "like"}
 
+# Doubles that are cast to this add up, and cancel, without any further rounding.
+EXACT_SUM = "decimal(38,18)"
+
 
 def is_action(count: str) -> Column:
     """Whether a feed row adds to ``views`` or to ``likes``."""
@@ -36,7 +39,7 @@ def stable_total(value: Column) -> Column:
 
     The terms are added as decimals with 18 places, so it suits rates and their squares.
     """
-    return total(value.cast("decimal(38,18)")).cast("double")
+    return total(value.cast(EXACT_SUM)).cast("double")
 
 
 def click_through_rate() -> Column:

@@ -13,8 +13,9 @@ from feedgauge.operators.shapes import by_source
 from feedgauge.periods import Period, during
 from feedgauge.session import materialize
 from feedgauge.sources import schemas
-from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
+from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, REWRITTEN_MARK, Dataset
 from feedgauge.sources.schemas import Schema
+from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table, scratch_table
 
 LINE_KEY: Schema = {"line_id": "bigint", "file_name": "string"}
@@ -29,7 +30,7 @@ class ReconciliationError(RuntimeError):
 def store_by_day(data: Dataset, folder: str, days: Period | None = None) -> DataFrame:
     """Copy both event tables into day folders, check those days and return their inventory.
 
-    ``folder`` then serves as a ``Dataset`` from which jobs read only the days they need. Rows
+    ``folder`` then serves as a ``Dataset`` from which batch jobs read only the days they need. Rows
     without a time go under a null day. Days are replaced whole, so a rerun doubles nothing. After
     the first run, ``days`` limits the copy to those that can still get late events.
     """
@@ -42,6 +43,8 @@ def store_by_day(data: Dataset, folder: str, days: Period | None = None) -> Data
     for name, schema, events in sources:
         events = during(events, days).withColumn("event_date", event_day())
         table = Table(data.spark, copy.path(name), {**schema, "event_date": "date"}).create()
+        if not (mark := StoragePath(data.spark, table.path) / REWRITTEN_MARK).exists():
+            mark.touch()
         table.replace(events)
         expected = _row_counts(events, "event_date")
         inventory = materialize(day_inventory(table.read(table.partitions_of(expected))))

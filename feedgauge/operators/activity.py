@@ -69,10 +69,14 @@ def correspondent_days(contacts: DataFrame) -> DataFrame:
     )
 
 
+def has_sent() -> Column:
+    """Whether a row of :func:`correspondent_days` is of a known user who sent something."""
+    return F.col("user_id").isNotNull() & (F.col("messages_sent") > 0)
+
+
 def sender_days(contacts: DataFrame) -> DataFrame:
     """The :func:`correspondent_days` of the known users who sent something that day."""
-    has_sent = F.col("user_id").isNotNull() & (F.col("messages_sent") > 0)
-    return correspondent_days(contacts).where(has_sent)
+    return correspondent_days(contacts).where(has_sent())
 
 
 def combined_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -90,11 +94,21 @@ def summarize_segments(
     only for users who also sent one. :func:`message_loss` measures all three. ``users_sent`` and
     ``users_received`` add up each user's distinct contacts, so they count pairs, not people.
     """
+    return segment_totals(feed_days, sender_days(contacts), dimensions)
+
+
+def segment_totals(
+    feed_days: DataFrame,
+    senders: DataFrame,
+    dimensions: Sequence[str] = DIMENSIONS,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`summarize_segments` from ready :func:`sender_days`, apart for each ``by`` key."""
     return (
-        feed_days.join(sender_days(contacts), USER_DAY, "left")
-        .select("event_date", each_dimension(dimensions), *SUMMARY_TOTALS)
+        feed_days.join(senders, [*by, *USER_DAY], "left")
+        .select(*by, "event_date", each_dimension(dimensions), *SUMMARY_TOTALS)
         .where(F.col("dimension_value").isNotNull())
-        .groupBy(*SUMMARY_KEY)
+        .groupBy(*by, *SUMMARY_KEY)
         .agg(*totals(*SUMMARY_TOTALS))
     )
 

@@ -95,9 +95,12 @@ def during_plans(events: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def add_up_plan_periods(
-    days: DataFrame, plans: DataFrame, group_columns: Sequence[str] = tuple(PAIR)
+    days: DataFrame,
+    plans: DataFrame,
+    group_columns: Sequence[str] = tuple(PAIR),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Unit metrics from ``unit_days``, for each period and group that a plan names.
+    """Unit metrics from ``unit_days``, for each ``by`` key, period and group that a plan names.
 
     Plans that share a period and a group share its units, so asking twice costs nothing.
     """
@@ -105,7 +108,7 @@ def add_up_plan_periods(
     return (
         lookup(days, wanted.distinct(), ["exp_group"])
         .where(in_plan_period())
-        .groupBy(*PLAN_PERIOD, *UNIT)
+        .groupBy(*by, *PLAN_PERIOD, *UNIT)
         .agg(*totals("likes", "views"))
         .select("*", click_through_rate())
     )

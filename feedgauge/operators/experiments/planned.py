@@ -16,7 +16,6 @@ from feedgauge.operators.experiments.bootstrap import (
 from feedgauge.operators.experiments.comparisons import (
     PAIR,
     PLAN_PERIOD,
-    add_up_plan_periods,
     arms,
     during_plans,
     for_each,
@@ -63,12 +62,6 @@ def mean_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:
     return tests.select("plan_id", "metric", *WELCH_RESULT)
 
 
-def rate_tests_from_days(days: DataFrame, plans: DataFrame) -> DataFrame:
-    """The Welch test on click-through rate for each plan, from a stored table of ``unit_days``."""
-    units = add_up_plan_periods(days, plans)
-    return compare_means(plans.select(*_COMPARISON), units, on=PLAN_PERIOD, value="ctr")
-
-
 def rank_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:
     """Mann-Whitney tests on the raw and the smoothed click-through rate."""
     values = rate_values(_planned_cells(feed, plans), _SAMPLE)

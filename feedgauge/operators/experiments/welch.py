@@ -17,6 +17,10 @@ from feedgauge.operators.experiments.comparisons import SIDES, on_side, with_bot
 SIGNIFICANCE = 0.05
 WELCH_RESULT = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
 
+# What rounding can leave of a sum of squares: this share of it, and this much for each decimal term.
+_SQUARES_NOISE = 1e-14
+_TERM_NOISE = 2e-18
+
 
 def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
     """Aggregates ``n``, ``mean`` and ``var`` over the non-null values of units, or of cells.
@@ -34,14 +38,19 @@ def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
 
 
 def mean_and_variance(n: Column, summed: Column, squares: Column) -> tuple[Column, Column]:
-    """The mean and sample variance of ``n`` values, from their sum and their sum of squares."""
+    """The mean and sample variance of ``n`` values, from their sum and their sum of squares.
+
+    A spread that is within the rounding error of those sums counts as none.
+    """
     mean = F.try_divide(summed, n)
-    return mean, F.greatest(F.try_divide(squares - summed * mean, n - 1), F.lit(0.0))
+    spread = squares - summed * mean
+    is_real = spread > _SQUARES_NOISE * squares + _TERM_NOISE * n
+    return mean, F.when(is_real, F.try_divide(spread, n - 1)).otherwise(0.0)
 
 
 def moments_from_sums(side: str) -> dict[str, Column]:
     """A side's mean and variance from its columns ``n``, ``sum`` and ``squares``."""
-    sums = [F.col(f"{name}_{side}") for name in ("n", "sum", "squares")]
+    sums = [F.col(f"{name}_{side}").cast("double") for name in ("n", "sum", "squares")]
     mean, variance = mean_and_variance(*sums)
     return {f"mean_{side}": mean, f"var_{side}": variance}
 

@@ -14,6 +14,9 @@ from feedgauge.sources.storage import StoragePath
 FEED_TABLE = "feed_actions"
 MESSAGE_TABLE = "message_actions"
 
+# An empty file by this name marks a table whose stored rows get written again under new file names.
+REWRITTEN_MARK = "_days_are_rewritten"
+
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A Parquet file or folder with the declared columns, or a ``SchemaError``.
@@ -33,8 +36,10 @@ def stream_table(
     """The Parquet files that arrive in a folder, oldest first, as a stream.
 
     Files that are already there must have the declared columns. A single file is a stream with one
-    arrival.
+    arrival. A folder whose days get rewritten is refused, since each rewrite would count again.
     """
+    if StoragePath(spark, path).last_match(REWRITTEN_MARK):
+        raise ValueError(f"The days of {path} get rewritten; stream the folder where files arrive")
     try:
         read_table(spark, path, schema)
     except AnalysisException as error:

@@ -9,25 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import (
-    BUCKET,
-    DAY_SECONDS,
-    calendar_day,
-    epoch_seconds,
-    event_day,
-    moment,
-)
+from feedgauge.functions.clock import BUCKET, calendar_day, moment
 from feedgauge.functions.metrics import action_counts, monitored_rate, totals
 from feedgauge.operators.monitoring.limits import alert_channel, breaches
-from feedgauge.operators.monitoring.series import FEED_METRICS, MESSAGE_METRICS, with_bucket
+from feedgauge.operators.monitoring.series import FEED_METRICS, MESSAGE_METRICS, per_bucket
 from feedgauge.operators.shapes import SOURCES, by_metric, by_source, is_feed
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset
-from feedgauge.sources.deliveries import DeliveryTarget, supersede
+from feedgauge.sources.deliveries import DeliveryTarget, accumulate
 from feedgauge.sources.schemas import BASELINES, Schema, conform
 from feedgauge.sources.tables import Table, parameter_table
-from feedgauge.streaming.buckets import BUCKET_KEY, GRACE, is_late
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_updates, wait_for
+from feedgauge.streaming.buckets import BUCKET_KEY, GRACE, is_late, last_arrival, with_day
+from feedgauge.streaming.runner import CATCH_UP, Pace, delivery_name
 
 ALERTS: Schema = {
     "check_id": "bigint",
@@ -38,15 +31,22 @@ ALERTS: Schema = {
     "value": "double",
     "event_date": "date",
 }
-_COUNT_KEY: Schema = {"source": "string", **BUCKET_KEY, "arrival": "timestamp"}
+_COUNT_KEY: Schema = {"source": "string", **BUCKET_KEY}
+_COUNTED = ("user_rows", "views", "likes")
 _COUNTS: Schema = {
     **_COUNT_KEY,
-    **dict.fromkeys(["user_rows", "views", "likes"], "bigint"),
+    **dict.fromkeys(_COUNTED, "bigint"),
     "last_loaded_at": "timestamp_ntz",
     "event_date": "date",
 }
-_PROGRESS: Schema = {"source": "string", "open_from": "timestamp_ntz"}
-_KEEP_STATE = "7 days"
+_PROGRESS: Schema = {
+    "source": "string",
+    **dict.fromkeys(["unchecked_from", "open_from"], "timestamp_ntz"),
+}
+
+
+class OutOfOrderError(RuntimeError):
+    """A file holds punctual rows for a half hour that files loaded later have already closed."""
 
 
 def raise_alerts(
@@ -56,6 +56,7 @@ def raise_alerts(
     pace: Pace = CATCH_UP,
     grace: timedelta = GRACE,
     input_ended: bool = False,
+    recheck: bool = False,
 ) -> DataFrame:
     """Add an alert to ``<folder>/outbox`` for each check and closed half hour outside its limits.
 
@@ -63,6 +64,10 @@ def raise_alerts(
     device's own can run fast: a half hour closes when its source delivers a row loaded more than
     ``grace`` after its end, and rows that come later are ignored. With ``input_ended`` the half
     hours that are still open are checked too. Returns the outbox.
+
+    A delayed file with punctual rows for closed half hours stops the job with an ``OutOfOrderError``
+    before anything is stored. Run it again with ``recheck`` to count those rows and check their
+    half hours anew; alerts that were posted on the incomplete counts stay.
     """
     spark = data.spark
     checker = _Checker(
@@ -71,70 +76,87 @@ def raise_alerts(
         progress=Table(spark, f"{folder}/progress", _PROGRESS, "source").create(),
         outbox=Table(spark, f"{folder}/outbox", ALERTS, small_partitions=True).create(),
         open_for=BUCKET + grace,
+        recheck=recheck,
     )
-    streams = (data.feed_stream(pace.files_per_batch), data.message_stream(pace.files_per_batch))
-    counts = _running_counts(*[_arrivals(events, grace) for events in streams])
-    target = DeliveryTarget(checker.counts, supersede(list(_COUNT_KEY)), checker.advance)
-    wait_for(pace.start(merge_updates(counts, target), f"{folder}/checkpoint"))
+    events = by_source(
+        data.feed_stream(pace.files_per_batch).drop("exp_group", "gender", "age"),
+        data.message_stream(pace.files_per_batch).drop("receiver_id"),
+    )
+    target = DeliveryTarget(checker.counts, checker.add_up, on_change=checker.advance)
+
+    def take(batch: DataFrame, number: int) -> None:
+        target.merge(delivery_name(number), _punctual_counts(batch, grace))
+
+    pace.run(events, take, folder)
     if input_ended:
         checker.close_all()
     return checker.outbox.read().drop("event_date")
 
 
-def _arrivals(events: DataFrame, grace: timedelta) -> DataFrame:
-    """Events with their half hour, and a watermark on the day of their ``arrival``.
+def _punctual_counts(events: DataFrame, grace: timedelta) -> DataFrame:
+    """Counts per source, half hour and system.
 
     Late and undated rows must not count but do move the clock, so they are filed under their load
-    time and no system. A watermark needs a zoned timestamp, and drops any that is not after 1970.
+    time and no system.
     """
     punctual = ~is_late(grace)
-    loaded = epoch_seconds("loaded_at")
     filed = {
         "time": F.when(punctual, F.col("time")).otherwise(F.col("loaded_at")),
         "os": F.when(punctual, F.col("os")),
-        "arrival": F.timestamp_seconds(F.greatest(loaded - loaded % DAY_SECONDS, F.lit(1))),
     }
-    needed = events.drop("exp_group", "gender", "age", "receiver_id")
-    return with_bucket(needed.withColumns(filed)).withWatermark("arrival", _KEEP_STATE)
-
-
-def _running_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Counts per half hour, system and day of arrival. The last lets the watermark evict state."""
-    return (
-        by_source(feed, messages)
-        .groupBy(*_COUNT_KEY)
-        .agg(
-            F.count("user_id").alias("user_rows"),
-            *action_counts(),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-        .withColumn("event_date", event_day("bucket"))
-    )
+    figures = [F.count("user_id").alias("user_rows"), *action_counts(), last_arrival("loaded_at")]
+    return with_day(per_bucket(events.withColumns(filed), "source").agg(*figures))
 
 
 @dataclass(frozen=True)
 class _Checker:
-    """Checks half hours as they close. ``progress`` holds where each source's open ones begin."""
+    """Checks half hours as they close.
+
+    ``progress`` holds where each source's open half hours begin, and where its unchecked ones do.
+    The two differ only while a recheck is under way.
+    """
 
     baselines: DataFrame
     counts: Table
     progress: Table
     outbox: Table
     open_for: timedelta
+    recheck: bool
+
+    def add_up(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        """Add a batch to the counts, after making sure that all its half hours will be checked."""
+        open_from = self._marks("open_from")
+        behind = delivered.where(F.col("os").isNotNull() & _starts_before(open_from))
+        if oldest := dict(behind.groupBy("source").agg(F.min("bucket")).collect()):
+            if not self.recheck:
+                places = ", ".join(f"{source} at {bucket}" for source, bucket in oldest.items())
+                raise OutOfOrderError(f"Files came out of load order ({places}); use recheck")
+            self._store_marks(oldest, open_from)
+        figures = [*totals(*_COUNTED), last_arrival("last_loaded_at")]
+        return accumulate(["event_date", *_COUNT_KEY], *figures)(stored, delivered)
 
     def advance(self, changed: DataFrame) -> None:
         """Check what the newest arrivals have closed, and only then store the new progress."""
-        before = dict(self.progress.read().collect())
+        before = self._marks("open_from")
         clocks = changed.groupBy("source").agg(F.max("last_loaded_at")).collect()
         after = {
             source: max(clock - self.open_for, before.get(source, datetime.min))
             for source, clock in clocks
         }
-        self._post(before, _starts_before(after))
-        self.progress.replace(parameter_table(changed.sparkSession, list(after.items()), _PROGRESS))
+        self._post(self._marks("unchecked_from"), _starts_before(after))
+        self._store_marks(after, after)
 
     def close_all(self) -> None:
-        self._post(dict(self.progress.read().collect()), F.lit(True))
+        self._post(self._marks("unchecked_from"), F.lit(True))
+
+    def _marks(self, kind: str) -> dict[str, datetime]:
+        return dict(self.progress.read().select("source", kind).collect())
+
+    def _store_marks(
+        self, unchecked_from: Mapping[str, datetime], open_from: Mapping[str, datetime]
+    ) -> None:
+        rows = [(source, start, open_from[source]) for source, start in unchecked_from.items()]
+        self.progress.replace(parameter_table(self.progress.spark, rows, _PROGRESS))
 
     def _post(self, checked: Mapping[str, datetime], is_closed: Column) -> None:
         """The outbox takes each check and half hour once, so this is safe to repeat."""
@@ -142,16 +164,12 @@ class _Checker:
         oldest_open = min(checked.get(source, datetime.min) for source in SOURCES)
         closed = (
             unchecked.where(is_closed & (F.col("event_date") >= calendar_day(oldest_open.date())))
-            .groupBy("source", *BUCKET_KEY)
-            .agg(*totals("user_rows", "views", "likes"))
             .withColumns({name: F.col("user_rows") for name in ("active_users", "messages")})
             .select("*", monitored_rate())
         )
         values = by_metric(closed, ["source", *BUCKET_KEY], [*FEED_METRICS, *MESSAGE_METRICS])
         series = values.where(is_feed() == F.col("metric").isin(*FEED_METRICS))
-        alerts = breaches(series, self.baselines).withColumns(
-            {"channel": alert_channel(), "event_date": event_day("bucket")}
-        )
+        alerts = with_day(breaches(series, self.baselines)).withColumn("channel", alert_channel())
         self.outbox.append_missing(materialize(alerts.select(*ALERTS)), ["check_id", "bucket"])
 
 

@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedgauge.functions.clock import (
     BUCKET,
@@ -15,12 +14,13 @@ from feedgauge.functions.clock import (
     epoch_seconds,
     event_day,
 )
-from feedgauge.operators.monitoring.series import feed_buckets, per_bucket
+from feedgauge.functions.metrics import monitored_rate, totals
+from feedgauge.operators.monitoring.series import FEED_COUNTS, feed_buckets, per_bucket
 from feedgauge.sources.dataset import Dataset
-from feedgauge.sources.deliveries import DeliveryTarget, supersede
-from feedgauge.sources.schemas import Schema
-from feedgauge.sources.tables import Table
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_updates, wait_for
+from feedgauge.sources.deliveries import DeliveryTarget, accumulate
+from feedgauge.sources.schemas import MESSAGES, Schema
+from feedgauge.sources.tables import Table, scratch_table
+from feedgauge.streaming.runner import CATCH_UP, Pace, delivery_name
 
 # A half hour closes this long after its end.
 GRACE = timedelta(hours=1)
@@ -39,6 +39,7 @@ MESSAGE_BUCKETS: Schema = {
     "last_loaded_at": "timestamp_ntz",
     "event_date": "date",
 }
+SET_ASIDE: Schema = {**MESSAGES, "reason": "string", "batch": "bigint"}
 
 
 def is_late(grace: timedelta = GRACE) -> Column:
@@ -52,12 +53,30 @@ def is_late(grace: timedelta = GRACE) -> Column:
     return (overdue > 0) | ((overdue == 0) & (F.extract(F.lit("SECOND"), "loaded_at") % 1 > 0))
 
 
+def with_day(buckets: DataFrame) -> DataFrame:
+    """Add the ``event_date`` under which a half hour is stored."""
+    return buckets.withColumn("event_date", event_day("bucket"))
+
+
+def last_arrival(column: str) -> Column:
+    return F.max(column).alias("last_loaded_at")
+
+
 def keep_feed_buckets(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``<folder>/buckets`` at one row of feed metrics per half hour and system."""
-    table = _bucket_table(data.spark, folder, FEED_BUCKETS).create()
-    buckets = feed_buckets(data.feed_stream(pace.files_per_batch))
-    wait_for(pace.start(_upsert(buckets, table), f"{folder}/checkpoint"))
-    return table.read().drop("event_date")
+    feed = data.feed_stream(pace.files_per_batch).select("user_id", "time", "action", "os")
+    add_up = accumulate(
+        ["event_date", *BUCKET_KEY],
+        *totals(*FEED_COUNTS),
+        then=lambda buckets: buckets.select("*", monitored_rate()),
+    )
+    target = DeliveryTarget(_bucket_table(data.spark, folder, FEED_BUCKETS).create(), add_up)
+
+    def take(batch: DataFrame, number: int) -> None:
+        target.merge(delivery_name(number), with_day(feed_buckets(batch)))
+
+    pace.run(feed, take, folder)
+    return target.table.read().drop("event_date")
 
 
 def keep_message_buckets(
@@ -73,25 +92,21 @@ def keep_message_buckets(
     ``<folder>/set_aside``, so ``messages`` is final once its half hour has closed. With
     ``input_ended`` the last half hours count as closed too.
     """
-    table = _bucket_table(data.spark, folder, MESSAGE_BUCKETS).create()
-    messages = data.message_stream(pace.files_per_batch).withColumn("late", is_late(grace))
-    late = F.col("late")
-    buckets = per_bucket(messages).agg(
-        F.count_if(~late & F.col("user_id").isNotNull()).alias("messages"),
-        F.count_if(late).alias("late_rows"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    set_aside = (
-        messages.where(late | late.isNull())
-        .withColumn("reason", F.when(late, "late").otherwise("no_time"))
-        .drop("late")
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/set_aside")
-    )
-    wait_for(
-        pace.start(_upsert(buckets, table), f"{folder}/checkpoint/buckets"),
-        pace.start(set_aside, f"{folder}/checkpoint/set_aside"),
+    messages = data.message_stream(pace.files_per_batch)
+    set_aside = Table(data.spark, f"{folder}/set_aside", SET_ASIDE, "batch").create()
+    figures = [*totals("messages", "late_rows"), last_arrival("last_loaded_at")]
+    target = DeliveryTarget(
+        _bucket_table(data.spark, folder, MESSAGE_BUCKETS).create(),
+        accumulate(["event_date", *BUCKET_KEY], *figures),
     )
+
+    def take(batch: DataFrame, number: int) -> None:
+        with scratch_table(_count_or_set_aside(batch, grace)) as reduced:
+            aside = reduced.where(F.col("aside").isNotNull()).select("aside.*")
+            set_aside.replace(aside.withColumn("batch", F.lit(number).cast("long")))
+            target.merge(delivery_name(number), with_day(reduced.where(F.col("late").isNotNull())))
+
+    pace.run(messages, take, folder)
     return closed_message_buckets(data.spark, folder, grace, input_ended)
 
 
@@ -110,7 +125,19 @@ def _bucket_table(spark: SparkSession, folder: str, schema: Schema) -> Table:
     return Table(spark, f"{folder}/buckets", schema, small_partitions=True)
 
 
-def _upsert(buckets: DataFrame, table: Table) -> DataStreamWriter:
-    """Write only the half hours that a micro-batch changed over their stored rows."""
-    target = DeliveryTarget(table, supersede(list(BUCKET_KEY)))
-    return merge_updates(buckets.withColumn("event_date", event_day("bucket")), target)
+def _count_or_set_aside(messages: DataFrame, grace: timedelta) -> DataFrame:
+    """Counts per half hour in which each row to set ``aside`` is a group of its own, kept whole.
+
+    So one pass over the batch serves both outputs. ``late`` is null for rows without a time.
+    """
+    late = F.col("late")
+    reason = F.when(late, "late").when(late.isNull(), "no_time")
+    whole_row = F.struct(*MESSAGES, reason.alias("reason"), F.monotonically_increasing_id())
+    marked = messages.withColumn("late", is_late(grace)).withColumns(
+        {"aside": F.when(reason.isNotNull(), whole_row), "time": F.coalesce("time", "loaded_at")}
+    )
+    return per_bucket(marked, "late", "aside").agg(
+        F.count_if(~late & F.col("user_id").isNotNull()).alias("messages"),
+        F.count_if(late).alias("late_rows"),
+        last_arrival("loaded_at"),
+    )

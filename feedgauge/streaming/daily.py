@@ -5,85 +5,109 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_counts, click_through_rate, totals
+from feedgauge.functions.metrics import action_counts, click_through_rate, total, totals
 from feedgauge.functions.segments import DIMENSIONS, profile
 from feedgauge.jobs.summary import summary_table
-from feedgauge.operators.activity import USER_DAY, summarize_segments
+from feedgauge.operators.activity import USER_DAY, correspondent_days, has_sent, segment_totals
 from feedgauge.operators.shapes import by_source, is_feed
 from feedgauge.periods import dated
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.deliveries import DeliveryTarget, accumulate
-from feedgauge.sources.schemas import Schema
-from feedgauge.sources.tables import Table
-from feedgauge.streaming.runner import CATCH_UP, Pace, merge_events, wait_for
+from feedgauge.sources.ledger import Ledger
+from feedgauge.sources.schemas import SUMMARY_KEY, SUMMARY_TOTALS, Schema
+from feedgauge.sources.tables import Table, scratch_table
+from feedgauge.streaming.runner import CATCH_UP, Pace, delivery_name
+
+_FEED_COUNTS = ["views", "likes"]
+_MESSAGE_COUNTS = [name for name in SUMMARY_TOTALS if name not in _FEED_COUNTS]
 
 DAILY_KPIS: Schema = {
     "day": "date",
-    **dict.fromkeys(["dau", "views", "likes"], "bigint"),
+    **dict.fromkeys(["dau", *_FEED_COUNTS], "bigint"),
     "ctr": "double",
 }
-_USER_DAYS: Schema = {
-    "event_date": "date",
-    **dict.fromkeys(["user_id", "views", "likes"], "bigint"),
-}
-_ACTIVITY_KEY: Schema = {
-    "source": "string",
-    "event_date": "date",
-    "user_id": "bigint",
-    "receiver_id": "bigint",
-    **dict.fromkeys(DIMENSIONS, "string"),
-}
-_ACTIVITY_COUNTS: Schema = dict.fromkeys(["views", "likes", "messages"], "bigint")
+_USER_DAY: Schema = {"event_date": "date", "user_id": "bigint"}
+_CONTACT: Schema = {**_USER_DAY, "receiver_id": "bigint"}
+_ACTIVITY_KEY: Schema = {"source": "string", **_USER_DAY, **dict.fromkeys(DIMENSIONS, "string")}
 
 
 def keep_daily_kpis(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``<folder>/kpis`` at one row per day, with exact active users, and return it."""
-    kpis = Table(data.spark, f"{folder}/kpis", DAILY_KPIS, "day", small_partitions=True).create()
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        return dated(batch).groupBy(*USER_DAY).agg(*action_counts())
-
-    def publish(user_days: DataFrame) -> None:
-        days = user_days.groupBy(F.col("event_date").alias("day")).agg(
-            F.count("user_id").alias("dau"), *totals("views", "likes")
-        )
-        kpis.replace(days.select("*", click_through_rate()))
-
-    target = DeliveryTarget(
-        Table(data.spark, f"{folder}/user_days", _USER_DAYS).create(),
-        accumulate(USER_DAY, *totals("views", "likes")),
-        publish,
-    )
+    """Keep ``<folder>/kpis`` at one row per day, with exact active users, and return it.
+
+    A batch adds its views and likes, and those of its users who are new to their day.
+    """
     feed = data.feed_stream(pace.files_per_batch).select("user_id", "time", "action")
-    wait_for(pace.start(merge_events(feed, reduce, target), f"{folder}/checkpoint"))
-    return kpis.read()
+    user_days = Ledger(data.spark, f"{folder}/user_days", _USER_DAY, _FEED_COUNTS)
+    kpis = DeliveryTarget(
+        Table(data.spark, f"{folder}/kpis", DAILY_KPIS, "day", small_partitions=True).create(),
+        accumulate(["day"], *totals("dau", *_FEED_COUNTS), then=_with_rate),
+    )
+
+    def take(batch: DataFrame, number: int) -> None:
+        with user_days.add(number, dated(batch).groupBy(*USER_DAY).agg(*action_counts())) as entry:
+            newcomers = entry.new_rows(user_days.before(number, entry.days), USER_DAY)
+            change = (
+                entry.added.drop("user_id")
+                .unionByName(newcomers.select(*USER_DAY), allowMissingColumns=True)
+                .groupBy(F.col("event_date").alias("day"))
+                .agg(F.count("user_id").alias("dau"), *totals(*_FEED_COUNTS))
+            )
+            kpis.merge(delivery_name(number), _with_rate(change))
+
+    pace.run(feed, take, folder)
+    return kpis.table.read()
 
 
 def keep_daily_summary(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the nine-column summary in ``<folder>/summary`` current, and return it.
 
     One new feed row or first message can bring in all of a user's earlier messages of that day. So
-    the streams are not joined: both add to stored totals per profile and per pair of contacts, and
-    the summary of each touched day is formed from those.
+    the streams are not joined: both add to stored totals per user, and the summary moves by what the
+    batch's users contribute now less what they contributed before.
     """
-    summary = summary_table(data.spark, f"{folder}/summary")
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        keys = ["source", *USER_DAY, "receiver_id", *profile()]
-        counts = [*action_counts(), F.count_if(~is_feed()).alias("messages")]
-        return dated(batch).groupBy(*keys).agg(*counts)
-
-    def publish(days: DataFrame) -> None:
-        summary.replace(summarize_segments(days.where(is_feed()), days.where(~is_feed())))
-
-    target = DeliveryTarget(
-        Table(data.spark, f"{folder}/activity", {**_ACTIVITY_KEY, **_ACTIVITY_COUNTS}).create(),
-        accumulate(list(_ACTIVITY_KEY), *totals(*_ACTIVITY_COUNTS)),
-        publish,
-    )
     events = by_source(
         data.feed_stream(pace.files_per_batch).drop("exp_group", "loaded_at"),
         data.message_stream(pace.files_per_batch).drop("os", "loaded_at"),
     )
-    wait_for(pace.start(merge_events(events, reduce, target), f"{folder}/checkpoint"))
-    return summary.read()
+    contacts = Ledger(data.spark, f"{folder}/contacts", _CONTACT, ["messages"])
+    activity = Ledger(data.spark, f"{folder}/activity", _ACTIVITY_KEY, list(SUMMARY_TOTALS))
+    summary = DeliveryTarget(
+        summary_table(data.spark, f"{folder}/summary"),
+        accumulate(list(SUMMARY_KEY), *totals(*SUMMARY_TOTALS)),
+    )
+
+    def take(batch: DataFrame, number: int) -> None:
+        by_key = dated(batch).groupBy("source", *_CONTACT, *profile())
+        with (
+            scratch_table(by_key.agg(*action_counts(), F.count("*").alias("messages"))) as reduced,
+            contacts.add(number, reduced.where(~is_feed())) as pairs,
+        ):
+            new_pairs = pairs.new_rows(contacts.before(number, pairs.days), list(_CONTACT))
+            profiles = reduced.where(is_feed()).drop("source")
+            rows = by_source(profiles, _correspondents_change(pairs.added, new_pairs))
+            with activity.add(number, rows) as entry:
+                versions = entry.both_versions(activity.before(number, entry.days), USER_DAY)
+                summary.merge(delivery_name(number), _summary_change(versions))
+
+    pace.run(events, take, folder)
+    return summary.table.read()
+
+
+def _with_rate(days: DataFrame) -> DataFrame:
+    return days.select("*", click_through_rate())
+
+
+def _correspondents_change(pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Every pair adds its messages at both ends, but only a pair new to the day adds a contact."""
+    sent = correspondent_days(pairs).drop("users_sent", "users_received")
+    met = correspondent_days(new_pairs).drop("messages_sent", "messages_received")
+    both = sent.unionByName(met, allowMissingColumns=True)
+    return both.groupBy(*USER_DAY).agg(*totals(*_MESSAGE_COUNTS))
+
+
+def _summary_change(versions: DataFrame) -> DataFrame:
+    summed = versions.groupBy("sign", *_ACTIVITY_KEY).agg(*totals(*SUMMARY_TOTALS))
+    feed_days = summed.where(is_feed()).drop(*_MESSAGE_COUNTS)
+    senders = summed.where(has_sent()).select("sign", *USER_DAY, *_MESSAGE_COUNTS)
+    signed = [total(F.col("sign") * F.col(name)).alias(name) for name in SUMMARY_TOTALS]
+    return segment_totals(feed_days, senders, by=["sign"]).groupBy(*SUMMARY_KEY).agg(*signed)

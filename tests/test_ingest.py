@@ -123,12 +123,16 @@ class TestStoredByDay:
             "group_ctr_summary",
             "message_guardrail_tests",
             "sql_template_extract",
-            "stream_daily_summary",
         ],
     )
     def test_queries_give_the_same_results_on_the_copies(self, spark, messy_data, stored, name):
         assert_matches_sql(QUERIES[name](spark, stored.folder), STATEMENTS[name], messy_data)
 
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+    def test_streams_refuse_the_copies_since_a_rerun_would_count_twice(self, spark, stored, name):
+        with pytest.raises(ValueError, match="get rewritten"):
+            QUERIES[name](spark, stored.folder)
+
 
 def test_a_later_run_can_copy_just_some_days(dataset, tmp_path):
     events, folder = [action(1, "2024-09-16"), action(1, "2024-09-17")], str(tmp_path / "by-day")

@@ -11,7 +11,7 @@ from feedgauge import Dataset
 from feedgauge.functions.metrics import totals
 from feedgauge.session import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
 from feedgauge.sources import schemas
-from feedgauge.sources.deliveries import DeliveryTarget, accumulate, supersede
+from feedgauge.sources.deliveries import DeliveryTarget, accumulate
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table
@@ -124,12 +124,12 @@ def test_an_interrupted_delivery_counts_once(table, frame, owner, method, after,
 
 
 def test_a_merge_leaves_plain_parquet_and_no_staged_copy(spark, table, frame, tmp_path):
-    target = DeliveryTarget(table, supersede(["event_date", "os"]))
+    target = DeliveryTarget(table, accumulate(["event_date", "os"], *totals("views")))
     target.merge("one", frame([(MONDAY, "a", 1), (MONDAY, None, 2)], COLUMNS))
     target.merge("two", frame([(MONDAY, None, 7)], COLUMNS))
     target.merge("empty", frame([], COLUMNS))
     stored = spark.read.parquet(table.path).select(*SCHEMA)
-    assert_same_rows(stored, [(MONDAY, "a", 1), (MONDAY, None, 7)])
+    assert_same_rows(stored, [(MONDAY, "a", 1), (MONDAY, None, 9)])
     assert not list((tmp_path / "table" / "_deliveries").rglob("*.parquet"))
 
 

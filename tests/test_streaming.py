@@ -4,10 +4,13 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.plans import streams
+from feedgauge.sources import ledger
 from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table
 from feedgauge.streaming.alerts import raise_alerts
@@ -92,6 +95,70 @@ def test_the_result_survives_any_cut_and_two_crashes(dataset, folder, name):
         job(data, folder, False)
     dataset(feed_actions=feed[3], message_actions=messages[3])
     assert_matches_sql(job(data, folder, True), statement, data.folder)
+    assert not Path(folder, "checkpoint", "state").exists()
+
+
+@pytest.mark.parametrize("name", ["daily_kpis", "daily_summary", "readouts"])
+def test_a_small_batch_writes_few_rows_however_many_users_are_stored(dataset, folder, name):
+    """The small batch is also stopped once, after its first append and before it is published."""
+    job, statement = JOBS[name]
+    data = dataset(
+        feed_actions=[action(user, NOON, group=user % 2) for user in range(5000)],
+        message_actions=[message(user, 0, NOON) for user in range(5000)],
+        experiment_plans=[(1, NOON.date(), NOON.date(), 0, 1, 0)],
+    )
+    job(data, folder, False)
+    stored = set(Path(folder).rglob("*.parquet"))
+    feed = [action(0, NOON, "like"), action(2, NOON, os="Android"), action(-1, NOON)]
+    dataset(feed_actions=feed, message_actions=[message(-1, 0, NOON), message(1, 0, NOON)])
+    with stopped_at(Table, "append", after=True):
+        job(data, folder, False)
+    dataset(experiment_plans=[(2, NOON.date(), NOON.date(), 1, 0, 0)])
+    assert_matches_sql(job(data, folder, False), statement, data.folder)
+    written = set(Path(folder).rglob("*.parquet")) - stored
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 20
+
+
+def test_a_ledger_compacts_a_busy_day_and_survives_a_stop_in_doing_so(spark, frame, folder, monkeypatch):
+    monkeypatch.setattr(ledger, "COMPACTION_DEBT", 2)
+    day, key = NOON.date(), {"event_date": "date", "user_id": "bigint"}
+
+    def add(number: int) -> ledger.Ledger:
+        book = ledger.Ledger(spark, folder, key, ["views"])
+        rows = [(day, None, 10**number), (day, 7, 1)]
+        with book.add(number, frame(rows, "event_date date, user_id bigint, views bigint")):
+            return book
+
+    for number in range(3):
+        add(number)
+    with stopped_at(Table, "replace", after=True):
+        add(3)
+    compacted = [(day, None, 111), (day, 7, 3)]
+    assert_same_rows(add(3).before(3), compacted)
+    assert_same_rows(add(3).before(4), [*compacted, (day, None, 1000), (day, 7, 1)])
+
+
+def test_rates_that_end_up_constant_give_no_test(dataset, folder):
+    def arrive(likes: int, views: int):
+        rows = [actions(u, NOON, likes * u, (views + u % 2) * u, group=u % 2) for u in range(1, 8)]
+        data = dataset(feed_actions=[row for own in rows for row in own])
+        return keep_readouts(data, data.plans(), folder)
+
+    dataset(experiment_plans=[(1, NOON.date(), NOON.date(), 0, 1, 0)])
+    arrive(1, 2)
+    assert_same_rows(arrive(0, 5), [(1, 3, 4, 1 / 7, 1 / 9, None, None, None)])
+
+
+def test_a_delayed_file_stops_the_alerts_until_its_half_hours_are_rechecked(dataset, folder):
+    old, new = at("2024-09-16 12:00"), at("2024-10-06 12:00")
+    dataset(metric_baselines=[(1, "iOS", "views", 2.0, 1.0, None)])
+    dataset(feed_actions=actions(1, NOON, 0, 3) + actions(1, new, 0, 2))
+    data = dataset(feed_actions=actions(2, old, 0, 50) + actions(2, NOON, 0, 3))
+    with pytest.raises(Exception, match=r"out of load order \(feed at 2024-09-16 12:00:00\)"):
+        raise_alerts(data, data.baselines(), folder, FILE_BY_FILE)
+    rechecked = raise_alerts(data, data.baselines(), folder, FILE_BY_FILE, recheck=True)
+    assert_same_rows(rechecked.select("bucket", "value"), [(old, 50.0), (NOON, 6.0)])
+    assert_same_rows(rechecked, raise_alerts(data, data.baselines(), f"{folder}-in-one-batch"))
 
 
 def test_a_late_row_rewrites_only_its_own_day(dataset, folder):
@@ -109,10 +176,10 @@ def test_messages_are_final_once_their_half_hour_has_closed(spark, dataset, fold
     punctual = [message(1, 2, NOON), message(None, 2, NOON), just_in_time]
     assert keep_message_buckets(dataset(message_actions=punctual), folder).isEmpty()
     late, undated = message(None, 2, NOON, loaded_at="2024-10-01 13:31"), message(1, 2, None)
-    closed = keep_message_buckets(dataset(message_actions=[late, undated]), folder)
-    assert_same_rows(closed, [(NOON, "iOS", 2, 1)])
-    set_aside = spark.read.parquet(f"{folder}/set_aside")
-    assert_same_rows(set_aside, [(*late, "late"), (*undated, "no_time")])
+    closed = keep_message_buckets(dataset(message_actions=[late, undated] * 2), folder)
+    assert_same_rows(closed, [(NOON, "iOS", 2, 2)])
+    set_aside = spark.read.parquet(f"{folder}/set_aside").drop("batch")
+    assert_same_rows(set_aside, [(*late, "late"), (*undated, "no_time")] * 2)
 
 
 def test_a_half_hour_alerts_only_after_it_has_closed(dataset, folder):
