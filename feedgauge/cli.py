@@ -121,6 +121,12 @@ def _summary(data: Dataset, args: Namespace) -> DataFrame:
     return summary.load_day(data, _run_date(args), args.target, args.append, args.sql_name)
 
 
+@_command("import-summary", DATA, TARGET)
+def _import_summary(data: Dataset, args: Namespace) -> DataFrame:
+    """Start the summary table from the summary history."""
+    return summary.import_history(data.summary_history(), args.target)
+
+
 @_command("backfill", DATA, TARGET, DAYS)
 def _backfill(data: Dataset, args: Namespace) -> DataFrame:
     """Rebuild days of the summary table."""

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.operators import activity
 from feedgauge.periods import Period, during
 from feedgauge.session import materialize
-from feedgauge.sources.dataset import Dataset
-from feedgauge.sources.schemas import SUMMARY, Schema
-from feedgauge.sources.tables import Table
+from feedgauge.sources.dataset import Dataset, read_table
+from feedgauge.sources.schemas import SUMMARY, Schema, conform
+from feedgauge.sources.storage import StoragePath
+from feedgauge.sources.tables import Table, check_every_file
 
 REMOVED_ROWS: Schema = {**SUMMARY, "copies": "bigint"}
 
 
 def summary_table(spark: SparkSession, path: str, schema: Schema = SUMMARY) -> Table:
-    """The summary table at ``path``: created if it is absent, checked if it is not."""
-    return Table(spark, path, schema, small_partitions=True).create()
+    """The summary table at ``path``: created if it is absent, checked whole if it is not."""
+    return Table(spark, path, schema, small_partitions=True).create().verify()
 
 
 def load_day(
@@ -26,20 +27,37 @@ def load_day(
 ) -> DataFrame:
     """Summarize the day before ``as_of`` into ``target`` and return the whole table.
 
-    The day's old rows are replaced, so a retry doubles nothing. With ``append`` they stay, and
-    every run adds the day once more. ``sql_name`` also registers the table in the catalog.
+    The day's old rows are replaced, by nothing if it has no feed rows, so a retry doubles nothing.
+    With ``append`` they stay, every run adds the day once more, and the target may also be a plain
+    Parquet file or folder. ``sql_name`` registers a table by day in the catalog.
     """
-    rows = _summarize(data, Period.before(as_of))
+    day = Period.before(as_of)
+    rows, location = _summarize(data, day), StoragePath(data.spark, target)
+    if append and not sql_name:
+        if location.holds_plain_files():
+            check_every_file(data.spark, target, SUMMARY)
+        location.enclose_file()
+        if location.holds_plain_files():
+            conform(rows, SUMMARY, "The day's rows").hint("rebalance").write.parquet(target, "append")
+            return read_table(data.spark, target, SUMMARY)
+
     table = summary_table(data.spark, target)
     if append:
         table.append(rows)
     else:
-        table.replace(rows)
+        table.replace_partition(day.start, rows)
     if sql_name:
         table.register(sql_name)
     return table.read()
 
 
+def import_history(history: DataFrame, target: str) -> DataFrame:
+    """Store an earlier summary by day, repeats included, so that all jobs can maintain it."""
+    table = summary_table(history.sparkSession, target)
+    table.replace(history)
+    return table.read()
+
+
 def backfill(data: Dataset, target: str, days: Period | None = None) -> DataFrame:
     """Rebuild every day that has feed rows, or those among ``days``, and return the whole table."""
     rows = _summarize(data, days)

@@ -82,8 +82,9 @@ SELECT * FROM ({SEGMENT_SUMMARY_SQL}) WHERE event_date = DATE '{Period.before(RU
 
 def daily_summary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append yesterday's totals to a copy of the existing summary table, keeping all its rows."""
-    data = Dataset(spark, data_dir)
-    return summary.load_day(data, RUN_DATE, _copy_of_history(data), append=True)
+    data, target = Dataset(spark, data_dir), fresh_folder(spark, "summary")
+    data.summary_history().write.parquet(target)
+    return summary.load_day(data, RUN_DATE, target, append=True)
 
 
 DAILY_SUMMARY_APPEND_SQL = f"FROM summary_history UNION ALL BY NAME ({DAILY_SUMMARY_JOB_SQL})"
@@ -91,8 +92,9 @@ DAILY_SUMMARY_APPEND_SQL = f"FROM summary_history UNION ALL BY NAME ({DAILY_SUMM
 
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every day that has events in a copy of the existing summary table."""
-    data = Dataset(spark, data_dir)
-    return summary.backfill(data, _copy_of_history(data))
+    data, target = Dataset(spark, data_dir), fresh_folder(spark, "summary")
+    summary.import_history(data.summary_history(), target)
+    return summary.backfill(data, target)
 
 
 SUMMARY_BACKFILL_SQL = f"""
@@ -157,9 +159,3 @@ LEFT JOIN counted receiver
     ON receiver.event_date = m.time::DATE AND receiver.user_id = m.receiver_id
 WHERE m.time IS NOT NULL GROUP BY m.time::DATE
 """
-
-
-def _copy_of_history(data: Dataset) -> str:
-    target = fresh_folder(data.spark, "summary")
-    summary.summary_table(data.spark, target).append(data.summary_history())
-    return target

@@ -30,6 +30,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def holds_plain_files(self) -> bool:
+        """Whether this is one file, or a folder with Parquet files directly in it."""
+        return self.is_file() or self.last_match("*.parquet") is not None
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the entry that sorts last among those matching a glob, if there is one."""
         matches = self._files.globStatus((self / pattern)._path)
@@ -47,6 +51,17 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def enclose_file(self) -> None:
+        """If this is a single file, make it a folder that holds the file. Readers see no change.
+
+        That takes two moves, and a call that was stopped between them is completed by the next.
+        """
+        halfway = StoragePath(self._spark, f"{self._location}.becoming-a-folder")
+        if self.is_file():
+            self.move_to(halfway / "original.parquet")
+        if halfway.exists() and not self.exists():
+            halfway.move_to(self)
+
     @contextmanager
     def staging_folder(self) -> Iterator[str]:
         """Make a subfolder with a new name, yield the name, and remove it after success.

@@ -7,12 +7,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.session import shared_folder
+from feedgauge.session import materialize, shared_folder
 from feedgauge.sources.schemas import Schema, SchemaError, conform, ddl
 from feedgauge.sources.storage import StoragePath
 
@@ -42,6 +44,23 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(str(shared / name))
 
 
+def check_every_file(spark: SparkSession, path: str, schema: Schema) -> None:
+    """Raise a ``SchemaError`` unless each file under ``path`` has the columns in their types.
+
+    Spark reads a column that one file lacks as nulls, so files with only nulls in it are looked at.
+    """
+    try:
+        stored = spark.read.parquet(path, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaError(f"The files of {path} disagree on the type of a column") from error
+    conform(stored, schema, path)
+    files = stored.groupBy("_metadata.file_path").agg(F.array(*map(F.count, schema)).alias("filled"))
+    for file, _ in files.where(F.array_contains("filled", 0)).toLocalIterator():
+        conform(spark.read.parquet(unquote(file)), schema, file)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with one subfolder per value of ``partition``, usually a day.
@@ -58,9 +77,9 @@ class Table:
     small_partitions: bool = False
 
     def create(self) -> Table:
-        """Create the table if it is absent; otherwise check its layout, columns and types."""
+        """Create the table if it is absent; otherwise check its layout and newest partition."""
         folder = StoragePath(self.spark, self.path)
-        if folder.is_file() or folder.last_match("*.parquet"):
+        if folder.holds_plain_files():
             raise SchemaError(f"{self.path} is not divided into folders by {self.partition}")
         folder.make_folder()
         if newest := folder.last_match("*=*"):
@@ -68,8 +87,14 @@ class Table:
             form = _PARTITION_FORMS[self.schema[self.partition]]
             if name != self.partition or not re.fullmatch(f"{form}|{_NULL_PARTITION}", value):
                 raise SchemaError(f"{self.path} holds {newest}, not folders by {self.partition}")
-            in_files = {column: kind for column, kind in self.schema.items() if column != name}
-            conform(self.spark.read.parquet(str(folder / newest)), in_files, self.path)
+            stored = self.spark.read.parquet(str(folder / newest))
+            conform(stored, self._stored_columns(), self.path)
+        return self
+
+    def verify(self) -> Table:
+        """Check the columns and types of every stored file. This reads the whole table."""
+        if StoragePath(self.spark, self.path).last_match("*=*"):
+            check_every_file(self.spark, self.path, self._stored_columns())
         return self
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
@@ -103,17 +128,29 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
+    def replace_partition(self, value: Any, rows: DataFrame) -> None:
+        """Make ``rows``, all of which belong to one partition, its whole content, even if none."""
+        folder = StoragePath(self.spark, self.path) / self._folder(value)
+        if folder.exists() and (rows := materialize(rows)).isEmpty():
+            nothing = parameter_table(self.spark, [], self._stored_columns())
+            nothing.write.parquet(str(folder), mode="overwrite")
+        else:
+            self.replace(rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files. Repeating the call adds them again."""
         self._writer(rows).parquet(self.path, mode="append")
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], partitions: Sequence[Any] | None = None
+    ) -> DataFrame:
         """Add the rows whose ``key`` is not stored yet, and return the partitions they belong to.
 
         A retry therefore completes the write. Key columns must not be null and must determine the
-        partition. ``rows`` are read twice, so pass a checkpoint or a :func:`scratch_table`.
+        partition. Unless their ``partitions`` are given, ``rows`` are read twice, so pass a
+        checkpoint or a :func:`scratch_table`.
         """
-        partitions = self.partitions_of(rows)
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions:
             self.append(rows.join(self.read(partitions), list(key), "left_anti"))
         return self.read(partitions)
@@ -127,6 +164,9 @@ class Table:
         )
         self.spark.catalog.recoverPartitions(name)
 
+    def _stored_columns(self) -> Schema:
+        return {name: kind for name, kind in self.schema.items() if name != self.partition}
+
     def _folder(self, value: Any) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"
 

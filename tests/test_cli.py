@@ -24,6 +24,7 @@ def run(spark, tmp_path, capsys):
         ("store-by-day --target @days", "row_count"),
         ("load-dumps --target @events --quarantine @bad", "ok"),
         ("summary --target @summary --as-of 2024-10-04", "2024-10-03"),
+        ("import-summary --target @summary", "dimension_value"),
         ("backfill --target @summary --days 2024-09-20", "2024-09-20"),
         ("refresh --target @summary", "revision"),
         ("repair --target @summary --removed @removed", "versions"),

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import shutil
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from feedgauge.jobs.user_days import merge_delivery
 from feedgauge.operators import activity
 from feedgauge.sources.jdbc import Database
 from feedgauge.sources.schemas import SUMMARY, SchemaError
+from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table, parameter_table
 from tests.support import action, assert_same_rows, at, data_files, message, stopped_at
 
@@ -60,7 +63,7 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def old_table(data, target) -> str:
-    summary.summary_table(data.spark, target).append(data.summary_history())
+    summary.import_history(data.summary_history(), target)
     return target
 
 
@@ -102,6 +105,31 @@ def test_append_keeps_every_earlier_file(data, old_table):
     assert before < data_files(old_table)
 
 
+def test_reloading_a_day_without_feed_rows_clears_it(data, old_table):
+    for _ in range(2):
+        assert_same_rows(summary.load_day(data, date(2023, 12, 2), old_table), [STALE])
+
+
+@pytest.mark.parametrize("likes", ["likes AS loves", "CAST(likes AS INT) AS likes"])
+def test_a_malformed_old_day_is_refused(data, old_table, likes):
+    others = [name for name in SUMMARY if name not in ("event_date", "likes")]
+    malformed = data.summary_history().selectExpr(*others, likes)
+    malformed.write.parquet(f"{old_table}/event_date=2023-12-15")
+    before = data_files(old_table)
+    with pytest.raises(SchemaError, match="likes is missing|disagree on the type"):
+        summary.load_day(data, RUN_DATE, old_table, append=True)
+    assert data_files(old_table) == before
+
+
+def test_append_takes_a_plain_copy_of_the_history_file(data, target):
+    shutil.copy(next(Path(data.path("summary_history")).iterdir()), target)
+    with stopped_at(StoragePath, "move_to", call=2):
+        summary.load_day(data, RUN_DATE, target, append=True)
+    for loads in (1, 2):
+        stored = summary.load_day(data, RUN_DATE, target, append=True)
+        assert_same_rows(stored, [OTHER_DAY, OTHER_DAY, STALE, *TOTALS * loads])
+
+
 def test_backfill_replaces_only_the_chosen_days(data, old_table):
     for _ in range(2):
         stored = summary.backfill(data, old_table, Period(date(2023, 1, 1), DAY))
