@@ -13,6 +13,9 @@ COUNTED_ACTIONS = {"views": "view", "likes": "like"}
 # Doubles that are cast to this add up, and cancel, without any further rounding.
 EXACT_SUM = "decimal(38,18)"
 
+# The relative rounding error allowed for in a value that is derived from a fitted mean or slope.
+DERIVED_NOISE = 1e-10
+
 
 def is_action(count: str) -> Column:
     """Whether a feed row adds to ``views`` or to ``likes``."""
@@ -42,6 +45,11 @@ def stable_total(value: Column) -> Column:
     return total(value.cast(EXACT_SUM)).cast("double")
 
 
+def rounding_noise(*operands: Column) -> Column:
+    """``noise``: how far rounding can have moved a value that is a sum or difference of these."""
+    return (DERIVED_NOISE * sum(map(F.abs, operands))).alias("noise")
+
+
 def click_through_rate() -> Column:
     """``ctr``: likes per view, null without views. Lost view events can push it above 1."""
     return F.try_divide("likes", "views").alias("ctr")

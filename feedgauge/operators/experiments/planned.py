@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import total
 from feedgauge.operators.activity import USER_DAY
 from feedgauge.operators.experiments.bootstrap import (
     BOOTSTRAP_REPLICATES,
@@ -19,7 +18,6 @@ from feedgauge.operators.experiments.comparisons import (
     arms,
     during_plans,
     for_each,
-    in_plan_period,
     planned_units,
     rate_difference,
     with_both_sides,
@@ -29,14 +27,13 @@ from feedgauge.operators.experiments.ranks import RANK_RESULT, compare_ranks
 from feedgauge.operators.experiments.units import (
     RATE_METRICS,
     UNIT,
-    linearized_likes,
+    linearized_metric,
     pooled_rate,
     rate_values,
     to_cells,
 )
-from feedgauge.operators.experiments.welch import WELCH_RESULT, compare_means
+from feedgauge.operators.experiments.welch import WELCH_RESULT, compare_means, metric_values
 from feedgauge.operators.joins import lookup
-from feedgauge.operators.shapes import by_metric
 from feedgauge.periods import dated
 from feedgauge.session import materialize
 
@@ -53,10 +50,8 @@ def mean_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:
     rate_per_sample = (
         arms(plans).select(*control, "exp_group").distinct().join(rates, control, "left")
     )
-    linearized = lookup(units, rate_per_sample, _SAMPLE).withColumn(
-        "linearized_likes", linearized_likes(F.col("k"))
-    )
-    values = by_metric(linearized, [*control, "exp_group"], metrics)
+    linearized = lookup(units, rate_per_sample, _SAMPLE).withColumns(linearized_metric(F.col("k")))
+    values = metric_values(linearized, [*control, "exp_group"], metrics)
     comparisons = for_each(plans.select(*_COMPARISON, "control_group"), "metric", metrics)
     tests = compare_means(comparisons, values, on=[*control, "metric"])
     return tests.select("plan_id", "metric", *WELCH_RESULT)
@@ -94,13 +89,18 @@ def pooled_rate_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:
 
 def message_guardrails(feed: DataFrame, messages: DataFrame, plans: DataFrame) -> DataFrame:
     """Welch tests on the messages that members sent: did a feed change move the messenger too?"""
-    sent = dated(during_plans(messages, plans)).groupBy(*USER_DAY).count()
-    values = (
-        planned_units(feed, plans)
-        .join(sent, "user_id", "left")
-        .groupBy(*PLAN_PERIOD, *UNIT)
-        .agg(total(F.when(in_plan_period(), F.col("count"))).alias("value"))
+    # One row per sender, with at most one entry per day of the plans.
+    sent = (
+        dated(during_plans(messages, plans))
+        .groupBy(*USER_DAY)
+        .count()
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("event_date", "count")).alias("days"))
     )
+    in_period = F.filter("days", lambda day: day.event_date.between(*map(F.col, PLAN_PERIOD)))
+    count = F.aggregate(in_period["count"], F.lit(0).cast("long"), lambda a, b: a + b)
+    members = planned_units(feed, plans).join(sent, "user_id", "left")
+    values = members.withColumn("value", F.zeroifnull(count))
     tests = compare_means(plans.select(*_COMPARISON), values, on=PLAN_PERIOD)
     return tests.select("plan_id", *WELCH_RESULT)
 

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_counts, click_through_rate, is_action, totals
+from feedgauge.functions.metrics import (
+    action_counts,
+    click_through_rate,
+    is_action,
+    rounding_noise,
+    totals,
+)
 from feedgauge.functions.segments import each_dimension, profile
 from feedgauge.operators.experiments.comparisons import (
     PAIR,
@@ -24,14 +30,18 @@ from feedgauge.operators.experiments.units import (
     active_only,
     control_rate,
     enrolled,
-    linearized_likes,
+    linearized_metric,
     unit_days,
     unit_metrics,
     unit_metrics_by_period,
 )
-from feedgauge.operators.experiments.welch import WELCH_RESULT, compare_means, welch_test
+from feedgauge.operators.experiments.welch import (
+    WELCH_RESULT,
+    compare_means,
+    metric_values,
+    welch_test,
+)
 from feedgauge.operators.joins import lookup
-from feedgauge.operators.shapes import by_metric
 from feedgauge.periods import Period, dated, during
 from feedgauge.session import materialize
 
@@ -39,7 +49,7 @@ from feedgauge.session import materialize
 def metric_tests(units: DataFrame, pairs: Sequence[Pair], metrics: Sequence[str]) -> DataFrame:
     """One Welch test per pair of groups and per-unit metric."""
     comparisons = for_each(pair_table(units.sparkSession, pairs), "metric", metrics)
-    return compare_means(comparisons, by_metric(units, ["exp_group"], metrics), on=["metric"])
+    return compare_means(comparisons, metric_values(units, ["exp_group"], metrics), on=["metric"])
 
 
 def linearized_tests(
@@ -60,7 +70,7 @@ def linearized_tests(
     units = both.where(F.col("period") == "during")
     before = enrolled(both.where(F.col("period") == "before"), pre_groups)
     k = control_rate(units, control)
-    linearized = units.withColumn("linearized_likes", linearized_likes(k))
+    linearized = units.withColumns(linearized_metric(k))
     return metric_tests(linearized, pairs, ["ctr", "linearized_likes"]).select(
         *PAIR,
         "metric",
@@ -144,8 +154,11 @@ def preperiod_adjusted_tests(
     samples = units.join(F.broadcast(arms(comparisons)), "exp_group")
     slope = F.when(F.min(earlier) < F.max(earlier), F.regr_slope(likes, earlier)).otherwise(0.0)
     fits = samples.groupBy(*PAIR).agg(slope.alias("theta"), F.avg(earlier).alias("centre"))
-    adjusted = lookup(samples, fits, PAIR).withColumn(
-        "value", likes - F.col("theta") * (earlier - F.col("centre"))
+    theta, centre = F.col("theta"), F.col("centre")
+    adjusted = lookup(samples, fits, PAIR).select(
+        "*",
+        (likes - theta * (earlier - centre)).alias("value"),
+        rounding_noise(likes, theta * earlier, theta * centre),
     )
     tests = welch_test(adjusted, [*PAIR, "theta"])
     return comparisons.join(tests, PAIR, "left").fillna(0, ["theta", "n_a", "n_b"])

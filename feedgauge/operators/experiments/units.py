@@ -7,7 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_counts, click_through_rate, shrunk_rate, totals
+from feedgauge.functions.metrics import (
+    action_counts,
+    click_through_rate,
+    rounding_noise,
+    shrunk_rate,
+    totals,
+)
 from feedgauge.operators.joins import lookup
 from feedgauge.operators.shapes import by_metric, counts_by_period
 from feedgauge.periods import Period, dated, during
@@ -119,6 +125,12 @@ def linearized_likes(rate: Column) -> Column:
     return F.col("likes") - rate * F.col("views")
 
 
+def linearized_metric(rate: Column) -> dict[str, Column]:
+    """The columns that a test on :func:`linearized_likes` needs: the value and its noise."""
+    noise = rounding_noise(F.col("likes"), rate * F.col("views"))
+    return {"linearized_likes": linearized_likes(rate), "linearized_likes_noise": noise}
+
+
 def with_linearized_likes(units: DataFrame, control: int) -> DataFrame:
     """Add likes linearized at the control group's mean rate, and at its pooled rate."""
     units = materialize(units)

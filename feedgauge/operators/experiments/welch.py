@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import stable_total, total
 from feedgauge.functions.special import student_two_sided
 from feedgauge.operators.experiments.comparisons import SIDES, on_side, with_both_sides
+from feedgauge.operators.shapes import by_metric
 
 SIGNIFICANCE = 0.05
 WELCH_RESULT = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
@@ -26,6 +27,7 @@ def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
     """Aggregates ``n``, ``mean`` and ``var`` over the non-null values of units, or of cells.
 
     Equal values get a variance of exactly 0; rounding noise there would look like a huge effect.
+    Where rows carry their :func:`rounding_noise`, values that differ by no more count as equal.
     """
     if "users" in rows.columns:
         users = F.when(value.isNotNull(), F.col("users"))
@@ -33,7 +35,8 @@ def moments(rows: DataFrame, value: Column, suffix: str = "") -> list[Column]:
         mean, variance = mean_and_variance(n, summed, stable_total(users * value**2))
     else:
         n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
-    variance = F.when(F.min(value) < F.max(value), variance).otherwise(0.0)
+    noise = F.col("noise") if "noise" in rows.columns else F.lit(0)
+    variance = F.when(F.min(value + noise) < F.max(value - noise), variance).otherwise(0.0)
     return [n.alias(f"n{suffix}"), mean.alias(f"mean{suffix}"), variance.alias(f"var{suffix}")]
 
 
@@ -98,6 +101,14 @@ def compare_means(
     return compare_moments(comparisons, group_moments(values, on, value), on)
 
 
+def metric_values(units: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """``by_metric`` for tests. A metric's ``noise`` is taken from a column ``<metric>_noise``."""
+    noisy = {name: f"{name}_noise" for name in metrics if f"{name}_noise" in units.columns}
+    own = [F.when(F.col("metric") == name, F.col(column)) for name, column in noisy.items()]
+    values = by_metric(units, [*keys, *noisy.values()], metrics)
+    return values.withColumn("noise", F.coalesce(*own, F.lit(0.0))).drop(*noisy.values())
+
+
 def rejected_percent(significance: float = SIGNIFICANCE) -> Column:
     """Aggregates the percentage of all tests, undefined ones too, with a lower ``p_value``."""
     return 100.0 * F.count_if(F.col("p_value") < significance) / F.count("*")

@@ -51,6 +51,7 @@ PLAN_WELCH_TESTS_SQL = sql.welch_tests(
             LATERAL (VALUES ('ctr', ctr), ('likes', likes), ('linearized_likes', likes - k * views))
                 AS metrics(metric, value)""",
     keys="plan_id, metric",
+    size=sql.LINEARIZED_SIZE,
 )
 
 

@@ -209,6 +209,7 @@ _LINEARIZED_TESTS = sql.welch_tests(
         LATERAL (VALUES ('ctr', ctr), ('linearized_likes', likes - k * views)) AS m(metric, value)
         WHERE exp_group = side_group""",
     keys="group_a, group_b, metric",
+    size=sql.LINEARIZED_SIZE,
 )
 LINEARIZED_EXPERIMENT_JOB_SQL = f"""
 SELECT group_a, group_b, metric, {_CONTROL_MEAN} AS k,
@@ -281,15 +282,17 @@ def preperiod_adjusted_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 _ADJUSTED_LIKES = f"""
     SELECT group_a, group_b, side,
         if(min(x) OVER pair < max(x) OVER pair, regr_slope(likes, x) OVER pair, 0) AS theta,
-        likes - theta * (x - avg(x) OVER pair) AS value
+        likes - theta * (x - avg(x) OVER pair) AS value,
+        likes + abs(theta) * (x + avg(x) OVER pair) AS size
     FROM {_PAIRS}, {_SIDES}, (
         SELECT *, coalesce(earlier, 0) AS x FROM {_UNITS} LEFT JOIN (
             SELECT user_id, {sql.LIKES} AS earlier FROM feed_actions
             WHERE {sql.within(HISTORY_WEEK)} GROUP BY user_id) USING (user_id))
     WHERE exp_group = side_group WINDOW pair AS (PARTITION BY group_a, group_b)"""
+_ADJUSTED_TESTS = sql.welch_tests(f"FROM {_PAIRS}", _ADJUSTED_LIKES, "group_a, group_b", "size")
 PREPERIOD_ADJUSTED_TESTS_SQL = f"""
 SELECT group_a, group_b, coalesce(theta, 0) AS theta, n_a, n_b, mean_a, mean_b, t, dof, p_value
-FROM ({sql.welch_tests(f"FROM {_PAIRS}", _ADJUSTED_LIKES, "group_a, group_b")})
+FROM ({_ADJUSTED_TESTS})
 LEFT JOIN (SELECT group_a, group_b, max(theta) AS theta FROM ({_ADJUSTED_LIKES}) GROUP BY ALL)
     USING (group_a, group_b)
 """

@@ -5,6 +5,7 @@ They favour the most literal wording over speed, since their purpose is to check
 
 from __future__ import annotations
 
+from feedgauge.functions.metrics import DERIVED_NOISE
 from feedgauge.periods import Period
 
 VIEWS = "count(*) FILTER (action = 'view')"
@@ -12,6 +13,7 @@ LIKES = "count(*) FILTER (action = 'like')"
 COUNTS = f"{VIEWS} AS views, {LIKES} AS likes"
 COUNTS_AND_CTR = f"{COUNTS}, {LIKES} / nullif({VIEWS}, 0) AS ctr"
 MONITORED_CTR = f"CASE WHEN {VIEWS} > 0 THEN {LIKES} / {VIEWS} WHEN {LIKES} > 0 THEN 'inf' END"
+LINEARIZED_SIZE = "if(metric = 'linearized_likes', likes + k * views, 0)"
 BUCKET = "time_bucket(INTERVAL 30 MINUTE, time)"
 
 LABELLED_FEED = """(
@@ -61,15 +63,18 @@ def normal_two_sided(z: str) -> str:
         [exp(step / 8 - pow({z} + exp(step / 8), 2) / 2) FOR step IN range(-320, 33)]) END"""
 
 
-def welch_tests(comparisons: str, samples: str, keys: str) -> str:
+def welch_tests(comparisons: str, samples: str, keys: str, size: str = "0") -> str:
     """A Welch test per row of ``comparisons``, on ``samples`` with the keys, a side and a value.
 
+    A derived value's operands have the ``size``; differences within its rounding error are none.
     DuckDB has no t distribution, so its tail is integrated over the angle atan(t / sqrt(dof)).
     """
+    noise = f"{DERIVED_NOISE} * ({size})"
     sides = ", ".join(
         f"""count(value) FILTER (side = '{side}') AS n_{side},
             avg(value) FILTER (side = '{side}') AS mean_{side},
-            CASE WHEN count(DISTINCT value) FILTER (side = '{side}') > 1
+            CASE WHEN min(value + {noise}) FILTER (side = '{side}')
+                    < max(value - {noise}) FILTER (side = '{side}')
                 THEN var_samp(value) FILTER (side = '{side}') / n_{side}
                 ELSE 0 END AS error_{side}"""
         for side in "ab"
