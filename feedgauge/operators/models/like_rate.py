@@ -44,11 +44,14 @@ def predict_rates(feed: DataFrame, history: Period, training: Period, holdout: P
     units = lookup(units, _segment_rates(units, usual_now), _SEGMENT)
 
     fit = beta_binomial_log_likelihood(F.col("prior"), F.col("strength"))
-    candidates = for_each(for_each(units, "alike", _STRENGTHS), "steady", _STRENGTHS)
+    # Units with equal figures fit equally well, so only the distinct figures try each candidate.
+    cells = units.groupBy("segment_ctr", "past_views", "past_likes", "views", "likes").count()
+    mean_fit = F.sum(F.col("count") * fit) / F.sum("count")
+    candidates = for_each(for_each(cells, "alike", _STRENGTHS), "steady", _STRENGTHS)
     best = (
         _with_prior(candidates, usual_before)
         .groupBy("alike", "steady")
-        .agg(F.round(F.avg(fit), FITTED_DIGITS).alias("fit"))
+        .agg(F.round(mean_fit, FITTED_DIGITS).alias("fit"))
         .agg(F.max(F.struct("fit", "alike", "steady")))
         .first()[0]
     )

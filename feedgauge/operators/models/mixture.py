@@ -53,13 +53,14 @@ _RESULT = {"exp_group": "int", "users": "bigint", **_MIXTURE, "log_likelihood":
 
 
 def fit_two_rates(
-    units: DataFrame, groups: Sequence[int], tolerance: float = 1e-3, max_steps: int = 200
+    units: DataFrame, groups: Sequence[int], tolerance: float = 1e-3, max_steps: int = 10_000
 ) -> DataFrame:
     """For each of ``groups``, the two rates and the high kind's share that best explain its likes.
 
     Each step is one aggregate over the cells. The likelihood has local peaks, especially when a few
     accounts hold many views, so many starts advance together in that same pass. They stop once none
-    promises to beat the best mean log-likelihood by ``tolerance``.
+    promises to beat the best mean log-likelihood by ``tolerance``. A fit that has not stopped
+    after ``max_steps`` raises an error instead of being returned.
     """
     cells = trial_cells(units.where(F.col("exp_group").isin(*groups)))
     candidates, advance = _starting_points(cells), _stepper(cells)
@@ -77,6 +78,8 @@ def fit_two_rates(
             behind = best[start.exp_group].log_likelihood - step.log_likelihood
             if _PATIENCE * gain > behind + tolerance:
                 candidates[start] = step.improved
+    if candidates:
+        raise RuntimeError(f"The mixture fit has not settled after {max_steps} steps")
     rows = [
         (group, step.users, *step.mixture.in_order(), step.log_likelihood)
         for group, step in best.items()

@@ -31,8 +31,9 @@ from feedgauge.sources.tables import parameter_table
 
 POWER_REPLICATES = 20_000
 CURVE_REPLICATES = 2_000
-LARGEST_ARM = 10**10
 
+# Members are counted in doubles, which hold whole numbers exactly up to here.
+_COUNTABLE = 2**53
 _SIZES_PER_STEP = 9
 _DESIGN = {"treatment": "int", "arm_size": "bigint", "active_only": "boolean"}
 _ARM_SUMS = {f"{name}_{side}": "double" for side in SIDES for name in SUMS}
@@ -126,22 +127,24 @@ def required_arm_size(
     power: float = TARGET_POWER,
     replicates: int = CURVE_REPLICATES,
     precision: float = 0.025,
-    largest: int = LARGEST_ARM,
 ) -> DataFrame:
     """Per scenario, the smallest arm size found to reach ``power``, to a relative ``precision``.
 
     The search starts around the size that a normal approximation suggests, and each step estimates
     a ladder of sizes in one job. ``too_small`` is the next size down that was tried and fell short.
-    ``arm_size`` is null if even ``largest`` falls short.
+    The search climbs as far as it must. ``arm_size`` is null only where there is no effect to find,
+    and a size too large to count raises an ``OverflowError``.
     """
     target = 100 * power
-    guess = min(_approximate_arm_size(pools, uplift, power), largest)
+    guess = _approximate_arm_size(pools, uplift, power)
+    has_active = not pools.views.where(F.col("views") >= ACTIVE_VIEWS).isEmpty()
+    searched = [ALL_USERS, ACTIVE_USERS] if has_active else [ALL_USERS]
     estimates: dict[str, dict[int, float]] = {ALL_USERS: {}, ACTIVE_USERS: {}}
-    sizes = _ladder(guess / 2, guess * 2, largest) if guess < largest else {largest}
+    sizes = _ladder(guess / 2, guess * 2) if guess < math.inf else set()
     while sizes:
         for row in estimate_power(pools, list(sizes), [uplift], seed, replicates).collect():
             estimates[row.scenario][row.arm_size] = row.power_pct
-        wanted = [_next_sizes(known, target, precision, largest) for known in estimates.values()]
+        wanted = [_next_sizes(estimates[scenario], target, precision) for scenario in searched]
         sizes = set().union(*wanted) - set(estimates[ALL_USERS])
 
     rows = []
@@ -194,9 +197,11 @@ def _approximate_arm_size(pools: Pools, uplift: Uplift, power: float) -> float:
     return 2 * variance * (detectable_errors(power) / effect) ** 2 if effect else math.inf
 
 
-def _ladder(low: float, high: float, largest: int) -> set[int]:
+def _ladder(low: float, high: float) -> set[int]:
+    if high > _COUNTABLE:
+        raise OverflowError(f"Arms of {high:.3g} members are too large to count")
     steps = np.geomspace(max(low, 2), max(high, 2), _SIZES_PER_STEP)
-    return {min(round(size), largest) for size in steps}
+    return set(map(round, steps))
 
 
 def _bracket(known: Mapping[int, float], target: float) -> tuple[int | None, int | None]:
@@ -205,12 +210,10 @@ def _bracket(known: Mapping[int, float], target: float) -> tuple[int | None, int
     return max((size for size in known if size < (enough or math.inf)), default=None), enough
 
 
-def _next_sizes(
-    known: Mapping[int, float], target: float, precision: float, largest: int
-) -> set[int]:
+def _next_sizes(known: Mapping[int, float], target: float, precision: float) -> set[int]:
     short, enough = _bracket(known, target)
     if enough is None:
-        return _ladder(short, short * 4, largest)
+        return _ladder(short, short * 4)
     if short is None:
-        return _ladder(enough / 4, enough, largest)
-    return _ladder(short, enough, largest) if enough > short * (1 + precision) else set()
+        return _ladder(enough / 4, enough)
+    return _ladder(short, enough) if enough > short * (1 + precision) else set()

@@ -63,6 +63,11 @@ class TestMixture:
             own = members[members.exp_group == fit.exp_group]
             self.assert_is_best(fit, own.likes.to_numpy(), own.views.to_numpy())
 
+    def test_an_unfinished_fit_is_an_error(self, frame):
+        units = frame([(1, likes, 20) for likes in (1, 2, 3, 9, 11)], UNIT_COLUMNS)
+        with pytest.raises(RuntimeError, match="has not settled"):
+            fit_two_rates(units, [1], max_steps=1)
+
     def test_planted_and_degenerate_groups(self, frame):
         stream = np.random.default_rng(2)
         views = stream.integers(1, 80, 3000)
@@ -151,6 +156,14 @@ class TestSubgroups:
         leaves = discover_subgroups(events, Period(self.DAY, self.DAY), (1, 2), seed=1, min_z=3.5)
         return {leaf.subgroup: leaf.verdict for leaf in leaves.collect()}
 
+    def test_the_standing_settings_find_the_split_by_system(self, spark):
+        leaves = models.effect_subgroup_discovery(spark, sample_data("sf0.1")).collect()
+        verdicts = {(leaf.subgroup.split(" and ")[0], leaf.verdict) for leaf in leaves}
+        assert {pair for pair in verdicts if pair[1] != "unclear"} == {
+            ("os = iOS", "helped"),
+            ("os != iOS", "hurt"),
+        }
+
     def test_it_recovers_a_planted_interaction(self, dataset):
         def effect(age, os):
             return -0.15 if os != "iOS" else 0.2 if age <= 30 else 0.0

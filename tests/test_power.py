@@ -228,4 +228,16 @@ class TestArmSizeSearch:
 
     def test_an_effect_that_reaches_nobody_needs_no_finite_size(self, pools_of):
         found = estimate.required_arm_size(pools_of({10: 3, 20: 1}), seed=1, replicates=200)
-        assert_same_rows(found.select("arm_size", "too_small"), [(None, estimate.LARGEST_ARM)] * 2)
+        assert_same_rows(found.select("arm_size", "too_small"), [(None, None)] * 2)
+
+    def test_it_climbs_past_ten_billion_users(self, pools_of):
+        slight = Uplift(p_effect=1e-4, p_extra=0.0)
+        found = estimate.required_arm_size(pools_of({100: 1}, {0.5: 1}), seed=1, uplift=slight)
+        # Likes have a variance of 25, and one more view in 10,000 users adds half a like.
+        needed = 2 * 25 * (2.801585 / 0.5e-4) ** 2
+        assert needed > 1e11
+        assert [row.arm_size for row in found.collect()] == pytest.approx([needed] * 2, rel=0.1)
+
+    def test_a_size_that_cannot_be_counted_is_an_error(self, pools_of):
+        with pytest.raises(OverflowError):
+            estimate.required_arm_size(pools_of(), seed=1, uplift=Uplift(p_effect=1e-9))
