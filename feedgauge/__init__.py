@@ -2,6 +2,6 @@
 
 from feedgauge.periods import Period
 from feedgauge.session import get_session
-from feedgauge.sources.dataset import Dataset
+from feedgauge.sources.dataset import CatalogDataset, Dataset
 
-__all__ = ["Dataset", "Period", "get_session"]
+__all__ = ["CatalogDataset", "Dataset", "Period", "get_session"]

@@ -10,7 +10,7 @@ from feedgauge.operators import dumps
 from feedgauge.operators.joins import fits_broadcast
 from feedgauge.operators.quality import day_inventory
 from feedgauge.operators.shapes import by_source
-from feedgauge.periods import Period, during
+from feedgauge.periods import Period
 from feedgauge.session import materialize
 from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, REWRITTEN_MARK, Dataset
@@ -20,7 +20,10 @@ from feedgauge.sources.tables import Table, scratch_table
 
 LINE_KEY: Schema = {"line_id": "bigint", "file_name": "string"}
 LOADED_EVENTS: Schema = {**LINE_KEY, **schemas.FEED_FIELDS, "event_date": "date"}
-QUARANTINE: Schema = {**schemas.DUMP_LINES, "reason": "string", "status": "string"}
+QUARANTINE: Schema = {**schemas.DUMP_LINES, "reason": "string", "status": "string", "shelf": "int"}
+
+# The quarantine is divided by a hash of the file's name, so a load reads only its own files' shelves.
+_SHELVES = 2**16
 
 
 class ReconciliationError(RuntimeError):
@@ -32,17 +35,21 @@ def store_by_day(data: Dataset, folder: str, days: Period | None = None) -> Data
 
     ``folder`` then serves as a ``Dataset`` from which batch jobs read only the days they need. Rows
     without a time go under a null day. Days are replaced whole, so a rerun doubles nothing. After
-    the first run, ``days`` limits the copy to those that can still get late events.
+    the first run, ``days`` limits the copy to the null day and those that can still get late
+    events. Rows also get a ``load_date``, since Parquet cannot skip on timestamps without a zone.
     """
     copy = Dataset(data.spark, folder)
     sources = [
         (FEED_TABLE, schemas.FEED, data.feed()),
         (MESSAGE_TABLE, schemas.MESSAGES, data.messages()),
     ]
+    dates = {"load_date": event_day("loaded_at"), "event_date": event_day()}
+    is_copied = days.holds() | F.isnull("time") if days else F.lit(True)
     inventories = []
     for name, schema, events in sources:
-        events = during(events, days).withColumn("event_date", event_day())
-        table = Table(data.spark, copy.path(name), {**schema, "event_date": "date"}).create()
+        events = events.where(is_copied).withColumns(dates)
+        columns = {**schema, **dict.fromkeys(dates, "date")}
+        table = Table(data.spark, copy.path(name), columns).create()
         if not (mark := StoragePath(data.spark, table.path) / REWRITTEN_MARK).exists():
             mark.touch()
         table.replace(events)
@@ -62,16 +69,23 @@ def load_dumps(lines: DataFrame, events_path: str, quarantine_path: str) -> Data
     """
     spark, status, key = lines.sparkSession, F.col("status"), list(LINE_KEY)
     events = Table(spark, events_path, LOADED_EVENTS).create()
-    quarantine = Table(spark, quarantine_path, QUARANTINE, "status").create()
+    quarantine = Table(spark, quarantine_path, QUARANTINE, "shelf", small_partitions=True).create()
     parsed = dumps.parse_lines(lines).withColumns(
-        {"event_date": event_day(), "line": F.when(status != dumps.OK, F.col("line"))}
+        {
+            "event_date": event_day(),
+            "line": F.when(status != dumps.OK, F.col("line")),
+            "shelf": F.when(F.isnotnull("reason"), F.pmod(F.hash("file_name"), _SHELVES)),
+        }
     )
-    with scratch_table(parsed) as typed:
-        good = events.append_missing(typed.where(status == dumps.OK), key)
-        bad = quarantine.append_missing(typed.where(F.col("reason").isNotNull()), key)
-
-    files = _row_counts(lines, "file_name")
-    headers = lines.where(dumps.is_header()).withColumn("status", F.lit(dumps.HEADER))
+    with scratch_table(parsed, by="status") as typed:
+        tally = materialize(typed.groupBy("file_name", "status", "event_date", "shelf").count())
+        good, bad = (
+            table.append_missing(typed.where(own), key, table.partitions_of(tally.where(own)))
+            for table, own in ((events, status == dumps.OK), (quarantine, status.isin(*dumps.BAD)))
+        )
+        headers = materialize(typed.where(status == dumps.HEADER).select(*key, "status"))
+
+    files = materialize(tally.groupBy("file_name").agg(F.sum("count").alias("row_count")))
     stored = good.withColumn("status", F.lit(dumps.OK)).unionByName(bad, allowMissingColumns=True)
     loaded = (
         stored.join(F.broadcast(files) if fits_broadcast(files) else files, "file_name", "semi")

@@ -42,26 +42,27 @@ def refresh_arrivals(data: Dataset, target: str, through: datetime | None = None
 
     ``through`` hides later arrivals. Each row's ``revision`` is the number of the run that wrote
     it. The marks are stored last: after a stop before that, the next run rebuilds the same days.
+    On the copy that ``store_by_day`` makes, earlier load days are skipped without being read.
     """
-    sources = {"feed": data.feed(), "messages": data.messages()}
+    sources = {"feed": data.feed, "messages": data.messages}
     table = summary_table(data.spark, target, REVISED_SUMMARY)
     progress = Table(data.spark, f"{target}/_progress/marks", MARKS, "revision")
     last_run = progress.read_newest().collect()
     revision = 1 + max((row.revision for row in last_run), default=0)
     marks = {row.source: Mark(row.loaded_at, row.row_count) for row in last_run}
 
-    if through:
-        if any(mark.loaded_at > through for mark in marks.values()):
-            raise ValueError(f"{target} already holds arrivals after {through}")
-        is_visible = F.col("loaded_at") <= moment(through)
-        sources = {name: events.where(is_visible) for name, events in sources.items()}
+    if through and any(mark.loaded_at > through for mark in marks.values()):
+        raise ValueError(f"{target} already holds arrivals after {through}")
+    is_visible = F.col("loaded_at") <= moment(through) if through else F.lit(True)
 
     touched: set[date] = set()
-    for name, events in sources.items():
-        days, marks[name] = _arrivals_after(events, marks.get(name, Mark()))
+    for name, read in sources.items():
+        mark = marks.get(name, Mark())
+        days, marks[name] = _arrivals_after(read(mark.loaded_at).where(is_visible), mark)
         touched |= days
     if touched:
-        rows = segment_summary(*[on_days(events, touched) for events in sources.values()])
+        events = [on_days(read().where(is_visible), touched) for read in sources.values()]
+        rows = segment_summary(*events)
         table.replace(rows.withColumn("revision", F.lit(revision)))
     this_run = [(revision, name, *mark) for name, mark in marks.items()]
     progress.replace(parameter_table(data.spark, this_run, MARKS))
@@ -69,10 +70,10 @@ def refresh_arrivals(data: Dataset, target: str, through: datetime | None = None
 
 
 def _arrivals_after(events: DataFrame, mark: Mark) -> tuple[set[date], Mark]:
-    """The days of the events that came after ``mark``, and the new mark. Fetches a row per day."""
+    """From the events loaded since ``mark``, the days with news and the new mark, in a row a day."""
     loaded_at, reached = F.col("loaded_at"), moment(mark.loaded_at)
     days = (
-        dated(events.where(loaded_at >= reached))
+        dated(events)
         .groupBy("event_date", "loaded_at")
         .agg(F.count("*").alias("rows"))
         .groupBy("event_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.sources.schemas import FEED_FIELDS
 
 OK, HEADER, BAD_SHAPE, BAD_VALUE = "ok", "header", "bad_shape", "bad_value"
+BAD = (BAD_SHAPE, BAD_VALUE)
 
 NULL_FIELD = r"\N"
 _INTEGER = r"\A-?[0-9]+\z"

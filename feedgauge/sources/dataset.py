@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedgauge.functions.clock import calendar_day, moment
 from feedgauge.sources import schemas
 from feedgauge.sources.schemas import Schema
 from feedgauge.sources.storage import StoragePath
@@ -19,15 +22,24 @@ REWRITTEN_MARK = "_days_are_rewritten"
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A Parquet file or folder with the declared columns, or a ``SchemaError``.
+    """A Parquet file or folder with the declared columns, or a ``SchemaError``."""
+    return declared(spark.read.parquet(path), schema, path)
+
+
+def declared(
+    stored: DataFrame, schema: Schema, origin: str, loaded_from: datetime | None = None
+) -> DataFrame:
+    """The declared columns of a stored table, and only its rows ``loaded_from`` then on, if given.
 
     An event table that is stored by day keeps its ``event_date``, which lets period filters skip
-    the other days' folders.
+    the other days' folders. Its ``load_date`` lets Parquet skip what was loaded earlier.
     """
-    stored = spark.read.parquet(path)
     if ("event_date", "date") in stored.dtypes:
         schema = {**schema, "event_date": "date"}
-    return schemas.conform(stored, schema, path)
+    if loaded_from and ("load_date", "date") in stored.dtypes:
+        stored = stored.where(F.col("load_date") >= calendar_day(loaded_from.date()))
+    rows = schemas.conform(stored, schema, origin)
+    return rows.where(F.col("loaded_at") >= moment(loaded_from)) if loaded_from else rows
 
 
 def stream_table(
@@ -65,13 +77,13 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def feed(self) -> DataFrame:
+    def feed(self, loaded_from: datetime | None = None) -> DataFrame:
         """One row per action on a post."""
-        return read_table(self.spark, self.path(FEED_TABLE), schemas.FEED)
+        return self._read(FEED_TABLE, schemas.FEED, loaded_from)
 
-    def messages(self) -> DataFrame:
+    def messages(self, loaded_from: datetime | None = None) -> DataFrame:
         """One row per message."""
-        return read_table(self.spark, self.path(MESSAGE_TABLE), schemas.MESSAGES)
+        return self._read(MESSAGE_TABLE, schemas.MESSAGES, loaded_from)
 
     def feed_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.path(FEED_TABLE), schemas.FEED, files_per_batch)
@@ -81,16 +93,34 @@ class Dataset:
 
     def dump_lines(self) -> DataFrame:
         """One row per line of the tab-separated feed dumps that wait to be loaded."""
-        return read_table(self.spark, self.path("feed_export"), schemas.DUMP_LINES)
+        return self._read("feed_export", schemas.DUMP_LINES)
 
     def baselines(self) -> DataFrame:
         """One row per monitoring check: a series with its expected mean and spread."""
-        return read_table(self.spark, self.path("metric_baselines"), schemas.BASELINES)
+        return self._read("metric_baselines", schemas.BASELINES)
 
     def plans(self) -> DataFrame:
         """One row per requested comparison of two experiment groups over a period."""
-        return read_table(self.spark, self.path("experiment_plans"), schemas.PLANS)
+        return self._read("experiment_plans", schemas.PLANS)
 
     def summary_history(self) -> DataFrame:
         """The daily segment summary as earlier loads left it, repeated loads included."""
-        return read_table(self.spark, self.path("summary_history"), schemas.SUMMARY)
+        return self._read("summary_history", schemas.SUMMARY)
+
+    def _read(self, table: str, schema: Schema, loaded_from: datetime | None = None) -> DataFrame:
+        path = self.path(table)
+        return declared(self.spark.read.parquet(path), schema, path, loaded_from)
+
+
+class CatalogDataset(Dataset):
+    """The same tables as tables or views of a database in Spark's catalog, for the batch jobs."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+
+    def path(self, table: str) -> str:
+        raise ValueError(f"{self.folder} is a database; this job needs a folder of files")
+
+    def _read(self, table: str, schema: Schema, loaded_from: datetime | None = None) -> DataFrame:
+        name = f"{self.folder}.{table}"
+        return declared(self.spark.table(name), schema, name, loaded_from)

@@ -31,16 +31,17 @@ def parameter_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema)
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, by: str | None = None) -> Iterator[DataFrame]:
     """``rows`` as a Parquet table in the shared folder that lasts as long as the ``with`` block.
 
     Unlike a checkpoint it can be read by column and is gone at a known moment, which suits large
-    intermediate results and those of a stream that runs for months.
+    intermediate results and those of a stream that runs for months. Divided ``by`` a column with a
+    few values, each value can be read alone.
     """
     spark = rows.sparkSession
     shared = StoragePath(spark, shared_folder(spark))
     with shared.staging_folder() as name:
-        rows.write.parquet(str(shared / name), mode="append")
+        rows.write.parquet(str(shared / name), mode="append", partitionBy=by)
         yield spark.read.schema(rows.schema).parquet(str(shared / name))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from feedgauge import Dataset, Period
 from feedgauge.jobs import ingest
+from feedgauge.jobs.late_events import refresh_arrivals
 from feedgauge.operators.quality import arrival_quality
 from feedgauge.periods import during
 from feedgauge.sources.tables import Table
@@ -20,6 +21,7 @@ from tests.support import (
     at,
     data_files,
     message,
+    rows_read,
     stopped_at,
 )
 
@@ -51,7 +53,7 @@ def test_good_lines_become_events_and_bad_ones_are_quarantined(spark, dataset, f
         [(2, "a.tsv", *EVENT, day), (3, "a.tsv", *EVENT, day), (6, "b.tsv", *UNDATED_EVENT, None)],
     )
     assert_same_rows(
-        spark.read.parquet(folders[1]),
+        spark.read.parquet(folders[1]).drop("shelf"),
         [
             (*LINES[3], "unreadable time, age", "bad_value"),
             (*LINES[4], "2 fields instead of 7", "bad_shape"),
@@ -82,6 +84,15 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, setting, tmp_p
     assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+def test_a_dump_is_read_once_and_earlier_quarantine_not_at_all(spark, frame, folders):
+    columns = "line_id bigint, file_name string, line string"
+    ingest.load_dumps(frame([(n, "old.tsv", "noise") for n in range(1000)], columns), *folders)
+    passes = spark.sparkContext.accumulator(0)
+    lines = frame(LINES, columns).coalesce(1).mapInArrow(lambda rows: passes.add(1) or rows, columns)
+    assert 0 < rows_read(spark, lambda: ingest.load_dumps(lines, *folders).collect()) < 50
+    assert passes.value == 1
+
+
 def test_a_load_that_does_not_add_up_fails(dataset, folders, monkeypatch):
     monkeypatch.setattr(Table, "append", lambda table, rows: None)
     with pytest.raises(ingest.ReconciliationError):
@@ -137,9 +148,19 @@ class TestStoredByDay:
 def test_a_later_run_can_copy_just_some_days(dataset, tmp_path):
     events, folder = [action(1, "2024-09-16"), action(1, "2024-09-17")], str(tmp_path / "by-day")
     ingest.store_by_day(dataset(feed_actions=events), folder)
-    data = dataset(feed_actions=events)
+    undated = action(2, None)
+    data = dataset(feed_actions=[*events, undated])
     ingest.store_by_day(data, folder, Period.before(date(2024, 9, 18)))
-    assert_same_rows(Dataset(data.spark, folder).feed().drop("event_date"), [*events, events[1]])
+    copied = Dataset(data.spark, folder).feed().drop("event_date")
+    assert_same_rows(copied, [*events, events[1], undated])
+
+
+def test_a_refresh_on_the_copy_skips_old_load_days(spark, dataset, tmp_path):
+    events = [*[action(user, "2024-09-16") for user in range(1000)], action(1, "2024-09-20")]
+    copy, target = Dataset(spark, str(tmp_path / "by-day")), str(tmp_path / "summary")
+    ingest.store_by_day(dataset(feed_actions=events), copy.folder)
+    refresh_arrivals(copy, target)
+    assert 0 < rows_read(spark, lambda: refresh_arrivals(copy, target)) < 50
 
 
 def test_quality_counts_each_defect_of_each_copy(dataset):

@@ -231,7 +231,7 @@ class TestArmSizeSearch:
         assert_same_rows(found.select("arm_size", "too_small"), [(None, None)] * 2)
 
     def test_it_climbs_past_ten_billion_users(self, pools_of):
-        slight = Uplift(p_effect=1e-4, p_extra=0.0)
+        slight = Uplift(chance=1e-4, double_chance=0.0)
         found = estimate.required_arm_size(pools_of({100: 1}, {0.5: 1}), seed=1, uplift=slight)
         # Likes have a variance of 25, and one more view in 10,000 users adds half a like.
         needed = 2 * 25 * (2.801585 / 0.5e-4) ** 2
@@ -240,4 +240,4 @@ class TestArmSizeSearch:
 
     def test_a_size_that_cannot_be_counted_is_an_error(self, pools_of):
         with pytest.raises(OverflowError):
-            estimate.required_arm_size(pools_of(), seed=1, uplift=Uplift(p_effect=1e-9))
+            estimate.required_arm_size(pools_of(), seed=1, uplift=Uplift(chance=1e-9))
