@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import database, experiments, ingest, monitor, reports, summary, user_days
 from feedgauge.jobs.late_events import refresh_arrivals
+from feedgauge.jobs.morning import run_morning
 from feedgauge.operators.kpis import ENGLISH_LABELS, RUSSIAN_LABELS
+from feedgauge.operators.monitoring.limits import ENGLISH_DIGEST, RUSSIAN_DIGEST
 from feedgauge.operators.power.estimate import POWER_REPLICATES
 from feedgauge.operators.power.members import Uplift
 from feedgauge.periods import Period
 from feedgauge.plans import all_queries
 from feedgauge.session import get_session
 from feedgauge.sources import schemas
-from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, Dataset
+from feedgauge.sources.dataset import FEED_TABLE, MESSAGE_TABLE, CatalogDataset, Dataset
 from feedgauge.sources.jdbc import Database
 from feedgauge.sources.outbox import DEFAULT_CHANNEL
-from feedgauge.sources.templates import expose_events, run_template
+from feedgauge.sources.templates import expose_table, run_template
 from feedgauge.sources.text_files import read_lines
 from feedgauge.streaming.alerts import raise_alerts
 from feedgauge.streaming.buckets import keep_feed_buckets, keep_message_buckets
@@ -36,6 +38,8 @@ Handler = Callable[[Dataset, Namespace], DataFrame]
 Option = tuple[str, dict[str, Any]]
 
 LABELS = {"ru": RUSSIAN_LABELS, "en": ENGLISH_LABELS}
+WORDINGS = {"ru": RUSSIAN_DIGEST, "en": ENGLISH_DIGEST}
+CATALOG_PREFIX = "catalog:"
 STREAMS = {
     "feed-buckets": keep_feed_buckets,
     "message-buckets": keep_message_buckets,
@@ -66,6 +70,11 @@ def _days(name: str, description: str, **details: Any) -> Option:
     return _option(name, description, type=period, metavar="FIRST..LAST", **details)
 
 
+def _wording(default: str) -> Option:
+    description = f"text of a digest: ru, en or your own with {{names}} (default: {default})"
+    return _option("--wording", description, type=lambda w: WORDINGS.get(w, w), default=default)
+
+
 def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
     def register(handler: Handler) -> Handler:
         _COMMANDS[name] = (handler, options)
@@ -74,7 +83,7 @@ def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
     return register
 
 
-DATA = _option("--data", "folder that holds the input tables")
+DATA = _option("--data", f"folder that holds the input tables, or {CATALOG_PREFIX}DATABASE")
 TARGET = _option("--target", "folder of the table to write")
 OUTBOX = _option("--outbox", "folder of the outbox table")
 CHARTS = _option("--charts", "folder of the chart data table")
@@ -82,6 +91,7 @@ AS_OF = _option("--as-of", "run date (default: today, UTC)", type=date.fromisofo
 DAYS = _days("--days", "days to write (default: all)", default=None)
 CHANNEL = _option("--channel", "where messages go", default=DEFAULT_CHANNEL)
 LANGUAGE = _option("--language", "language of the report", choices=LABELS, default="ru")
+ESTIMATE = _option("--estimate", "estimate active users, to shuffle less", action="store_true")
 SEED = _option("--seed", "seed of the random draws", type=int, default=0)
 
 
@@ -166,11 +176,12 @@ def _merge_delivery(data: Dataset, args: Namespace) -> DataFrame:
     return user_days.merge_delivery(args.name, data.feed(), data.messages(), args.target)
 
 
-@_command("report", DATA, OUTBOX, CHARTS, AS_OF, CHANNEL, LANGUAGE)
+@_command("report", DATA, OUTBOX, CHARTS, AS_OF, CHANNEL, LANGUAGE, ESTIMATE)
 def _report(data: Dataset, args: Namespace) -> DataFrame:
     """Post yesterday's report and store the week's chart data."""
+    labels = LABELS[args.language]
     return reports.post_daily_report(
-        data, _run_date(args), args.outbox, args.charts, args.channel, LABELS[args.language]
+        data, _run_date(args), args.outbox, args.charts, args.channel, labels, args.estimate
     )
 
 
@@ -188,15 +199,31 @@ def _catch_up(data: Dataset, args: Namespace) -> DataFrame:
     CHARTS,
     AS_OF,
     CHANNEL,
+    _wording("en"),
     _option("--fitted", "use the baselines that fit-baselines stored here", default=None),
     _option("--window-end", "last half hour to check", type=datetime.fromisoformat, default=None),
 )
 def _monitor(data: Dataset, args: Namespace) -> DataFrame:
     """Check the half-hourly metrics and post one digest per check."""
     checks = monitor.latest_baselines(data.spark, args.fitted) if args.fitted else data.baselines()
-    return monitor.run_monitor(
-        data, _run_date(args), checks, args.outbox, args.charts, args.window_end, args.channel
-    )
+    details = (args.window_end, args.channel, args.wording)
+    return monitor.run_monitor(data, _run_date(args), checks, args.outbox, args.charts, *details)
+
+
+@_command(
+    "morning",
+    _option("--database", "database that holds the event tables and the baselines"),
+    OUTBOX,
+    AS_OF,
+    CHANNEL,
+    LANGUAGE,
+    ESTIMATE,
+    _wording("ru"),
+)
+def _morning(data: Dataset, args: Namespace) -> DataFrame:
+    """Post the report and all digests from a database's named tables."""
+    details = (args.wording, args.estimate, args.channel, LABELS[args.language])
+    return run_morning(data.spark, args.database, _run_date(args), args.outbox, *details)
 
 
 @_command("fit-baselines", DATA, TARGET, _days("--history", "days to learn from"))
@@ -271,7 +298,7 @@ def _stream(data: Dataset, args: Namespace) -> DataFrame:
 def _sql(data: Dataset, args: Namespace) -> DataFrame:
     """Run an SQL template against the event tables."""
     for table, schema in ((FEED_TABLE, schemas.FEED), (MESSAGE_TABLE, schemas.MESSAGES)):
-        expose_events(data.spark, args.database, table, data.path(table), schema)
+        expose_table(data.spark, args.database, table, data.path(table), schema)
     return run_template(data.spark, args.file.read_text(), args.database, args.parameters)
 
 
@@ -300,7 +327,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(arguments)
     spark = spark or get_session()
-    result = args.handler(Dataset(spark, getattr(args, "data", "")), args)
+    location = getattr(args, "data", "")
+    kind = CatalogDataset if location.startswith(CATALOG_PREFIX) else Dataset
+    result = args.handler(kind(spark, location.removeprefix(CATALOG_PREFIX)), args)
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.parquet(args.save)

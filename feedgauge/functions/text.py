@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +32,15 @@ def decimal_text(value: Column, pattern: str) -> Column:
 def sorted_list_text(values: Column) -> Column:
     """An array's elements in ascending order, separated by commas."""
     return F.array_join(F.sort_array(values).cast("array<string>"), ", ")
+
+
+def filled_in(wording: str, values: Mapping[str, Column]) -> Column:
+    """``wording`` with each ``{name}`` replaced by that value. Write literal braces twice."""
+    parts = []
+    for literal, name, _, _ in Formatter().parse(wording):
+        parts.append(F.lit(literal))
+        if name is not None:
+            if name not in values:
+                raise ValueError(f"The wording has {{{name}}}; it may use {', '.join(values)}")
+            parts.append(values[name].cast("string"))
+    return F.concat_ws("", *parts)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.audience import users_per_arm
 from feedgauge.operators.experiments import bootstrap, readouts
 from feedgauge.operators.experiments.comparisons import Pair, with_sides
 from feedgauge.operators.experiments.distributions import histograms
@@ -15,10 +14,10 @@ from feedgauge.operators.experiments.ranks import mann_whitney_test
 from feedgauge.operators.experiments.units import rate_values, to_cells, unit_metrics
 from feedgauge.operators.experiments.welch import welch_test
 from feedgauge.operators.power.estimate import POWER_REPLICATES, estimate_power
-from feedgauge.operators.power.history import history_pools
+from feedgauge.operators.power.history import pools_and_audience
 from feedgauge.operators.power.members import PLANNED_UPLIFT, Uplift
 from feedgauge.operators.shapes import side_by_side
-from feedgauge.periods import Period, during
+from feedgauge.periods import Period
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset
 from feedgauge.sources.schemas import Schema
@@ -51,7 +50,7 @@ def ctr_readout(
     which has no group.
     """
     cells = materialize(to_cells(unit_metrics(data.feed(), period, pair)))
-    rates = materialize(rate_values(cells))
+    rates = materialize(rate_values(cells, listed_keys=True))
     resampled = materialize(bootstrap.poisson_bootstrap(cells, seed, replicates=replicates))
     differences = materialize(bootstrap.replicate_differences(with_sides(resampled, pair)))
 
@@ -104,10 +103,9 @@ def power_estimate(
     Members behave like the users of ``history``. Unless ``arm_size`` says otherwise, the two arms
     share the users of ``audience``, a period as long as the planned experiment.
     """
-    feed = data.feed()
+    pools, users = pools_and_audience(data.feed(), history, audience)
     if arm_size is None:
-        arm_size = int(users_per_arm(during(feed, audience)).first().per_arm)
-    pools = history_pools(feed, history)
+        arm_size = users.first()[0] // 2
     return estimate_power(pools, [arm_size], [uplift], seed, replicates).select(
         "scenario",
         "arm_size",
@@ -126,4 +124,5 @@ def _all_histograms(rates: DataFrame, resampled: DataFrame, differences: DataFra
     ):
         once_each = {"metric": F.lit(metric), "value": F.col(column), "users": F.lit(1)}
         values = values.unionByName(rows.withColumns(once_each), allowMissingColumns=True)
-    return histograms(values.select(*rates.columns)).withColumnRenamed("users", "count")
+    shapes = histograms(values.select(*rates.columns), listed_keys=True)
+    return shapes.withColumnRenamed("users", "count")

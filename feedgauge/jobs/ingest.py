@@ -50,9 +50,13 @@ def store_by_day(data: Dataset, folder: str, days: Period | None = None) -> Data
         events = events.where(is_copied).withColumns(dates)
         columns = {**schema, **dict.fromkeys(dates, "date")}
         table = Table(data.spark, copy.path(name), columns).create()
-        if not (mark := StoragePath(data.spark, table.path) / REWRITTEN_MARK).exists():
-            mark.touch()
+        location = StoragePath(data.spark, table.path)
+        if not (location / REWRITTEN_MARK).exists():
+            (location / REWRITTEN_MARK).touch()
         table.replace(events)
+        if not location.last_match("*=*"):
+            # Readers learn the columns from a file, so even a table without events needs one.
+            table.write_empty(None)
         expected = _row_counts(events, "event_date")
         inventory = materialize(day_inventory(table.read(table.partitions_of(expected))))
         _reconcile(expected, inventory, table.path)

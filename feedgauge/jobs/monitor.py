@@ -17,8 +17,6 @@ from feedgauge.sources.outbox import DEFAULT_CHANNEL, Outbox
 from feedgauge.sources.schemas import BASELINES, Schema, conform
 from feedgauge.sources.tables import Table
 
-DIGEST_KIND = "metric_digest"
-
 CONTROL_CHART: Schema = {
     "as_of": "date",
     "check_id": "bigint",
@@ -39,12 +37,13 @@ def run_monitor(
     chart_path: str,
     window_end: datetime | None = None,
     channel: str = DEFAULT_CHANNEL,
+    wording: str = limits.ENGLISH_DIGEST,
 ) -> DataFrame:
     """Check the past week against the baselines, post a digest per check and return the digests.
 
     Each check's series and limits are stored as chart data first. ``window_end`` picks the last
-    half hour to check, and ``channel`` serves the checks that name none. A retry posts nothing
-    twice.
+    half hour to check, ``channel`` serves the checks that name none, and ``wording`` gives the
+    digests' text. A retry posts nothing twice.
     """
     baselines = conform(baselines, BASELINES, "Baselines")
     events = [in_monitor_window(e, as_of, window_end) for e in (data.feed(), data.messages())]
@@ -52,13 +51,8 @@ def run_monitor(
     chart = Table(data.spark, chart_path, CONTROL_CHART, "as_of").create()
     chart.replace(bands.withColumn("as_of", F.lit(as_of)))
 
-    digests = materialize(limits.check_digests(bands, baselines, channel))
-    envelope = {
-        "as_of": F.lit(as_of),
-        "kind": F.lit(DIGEST_KIND),
-        "subject": F.col("check_id").cast("string"),
-    }
-    Outbox(data.spark, outbox_path).post(digests.withColumns(envelope))
+    digests = materialize(limits.check_digests(bands, baselines, channel, wording))
+    Outbox(data.spark, outbox_path).post(limits.as_messages(digests, as_of))
     return digests
 
 

@@ -21,12 +21,15 @@ _EDGE_TOLERANCE = 1e-9
 
 
 def histograms(
-    values: DataFrame, by: Sequence[str] = ("exp_group",), bins: int = DEFAULT_BINS
+    values: DataFrame,
+    by: Sequence[str] = ("exp_group",),
+    bins: int = DEFAULT_BINS,
+    listed_keys: bool = False,
 ) -> DataFrame:
     """All bins, empty ones too, for each ``metric`` and ``by`` key with a finite ``value``.
 
     Histograms of the same metric share their edges, so they can be drawn over each other. The rows
-    are units or cells.
+    are units or cells. ``listed_keys`` says that the caller chose the metrics; see ``lookup``.
     """
     values = materialize(values).where(finite(F.col("value")).isNotNull())
     edges = values.groupBy("metric").agg(
@@ -37,7 +40,7 @@ def histograms(
     own_bin = F.least(F.coalesce(steps, F.lit(0)) + 1, F.lit(bins)).cast("int")
     keys = ["metric", *by, "low", "width"]
     return (
-        lookup(values, edges, ["metric"])
+        lookup(values, edges, ["metric"], listed_keys=listed_keys)
         .groupBy(*keys, own_bin.alias("bin"))
         .agg(F.sum(user_weight(values)).alias("users"))
         .groupBy(*keys)

@@ -92,26 +92,34 @@ def pooled_rate(weight: Column | int = 1) -> Column:
     return F.try_divide(F.sum(weight * F.col("likes")), F.sum(weight * F.col("views")))
 
 
-def with_group_rate(rows: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
+def with_group_rate(
+    rows: DataFrame, by: Sequence[str] = ("exp_group",), listed_keys: bool = False
+) -> DataFrame:
     """Add ``group_ctr``, the total likes over the total views of a unit's or cell's group."""
     rows = materialize(rows)
     rates = rows.groupBy(*by).agg(pooled_rate(user_weight(rows)).alias("group_ctr"))
-    return lookup(rows, rates, by)
+    return lookup(rows, rates, by, listed_keys=listed_keys)
 
 
 def with_smoothed_rate(
-    rows: DataFrame, by: Sequence[str] = ("exp_group",), strength: float = SMOOTHING_VIEWS
+    rows: DataFrame,
+    by: Sequence[str] = ("exp_group",),
+    strength: float = SMOOTHING_VIEWS,
+    listed_keys: bool = False,
 ) -> DataFrame:
     """Add ``smoothed_ctr``, which pulls users with few views toward :func:`with_group_rate`."""
     smoothed = shrunk_rate(F.col("group_ctr"), strength)
-    return with_group_rate(rows, by).withColumns(
+    return with_group_rate(rows, by, listed_keys).withColumns(
         {"ctr": click_through_rate(), "smoothed_ctr": smoothed}
     )
 
 
-def rate_values(cells: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
+def rate_values(
+    cells: DataFrame, by: Sequence[str] = ("exp_group",), listed_keys: bool = False
+) -> DataFrame:
     """Each cell's raw and smoothed rate, as ``metric`` and ``value`` with its ``users``."""
-    return by_metric(with_smoothed_rate(cells, by), [*by, "users"], RATE_METRICS)
+    smoothed = with_smoothed_rate(cells, by, listed_keys=listed_keys)
+    return by_metric(smoothed, [*by, "users"], RATE_METRICS)
 
 
 def control_rate(units: DataFrame, control: int, pooled: bool = False) -> Column:

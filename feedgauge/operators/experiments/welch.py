@@ -59,7 +59,7 @@ def moments_from_sums(side: str) -> dict[str, Column]:
 
 
 def with_welch_statistics(sides: DataFrame) -> DataFrame:
-    """Add ``t`` (a minus b), ``dof`` and ``p_value`` to rows that hold both sides' moments.
+    """Add ``standard_error``, ``t`` (a minus b), ``dof`` and ``p_value`` to both sides' moments.
 
     They are null if a side has under two values or both sides are constant.
     """
@@ -69,9 +69,9 @@ def with_welch_statistics(sides: DataFrame) -> DataFrame:
     testable = (n_a > 1) & (n_b > 1) & (error > 0)
     t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(error)
     dof = 1 / ((error_a / error) ** 2 / (n_a - 1) + (error_b / error) ** 2 / (n_b - 1))
-    return sides.withColumns({"t": F.when(testable, t), "dof": F.when(testable, dof)}).withColumn(
-        "p_value", student_two_sided(F.col("t"), F.col("dof"))
-    )
+    figures = {"standard_error": F.sqrt(error), "t": t, "dof": dof}
+    tested = sides.withColumns({name: F.when(testable, value) for name, value in figures.items()})
+    return tested.withColumn("p_value", student_two_sided(F.col("t"), F.col("dof")))
 
 
 def welch_test(samples: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:

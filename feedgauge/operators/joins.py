@@ -20,14 +20,23 @@ _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    listed_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     The table is computed and measured first. If it :func:`fits_broadcast`, ``rows`` are not
     shuffled at all. Otherwise hot keys are salted. Adaptive execution is no substitute: it learns
     sizes only by shuffling, and does not split a join that directly follows an aggregate.
+
+    With ``listed_keys`` the caller's own arguments name every key, such as the two groups of a pair.
+    The table then cannot grow with the data, and is broadcast without being measured.
     """
+    if listed_keys:
+        return rows.join(F.broadcast(table), list(on), how)
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)

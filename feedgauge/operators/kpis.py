@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -136,21 +137,28 @@ def messaging_kpis(messages: DataFrame) -> DataFrame:
 
 
 def report_messages(
-    kpis: DataFrame, channel: str, labels: ReportLabels = RUSSIAN_LABELS
+    kpis: DataFrame,
+    channel: str,
+    labels: ReportLabels = RUSSIAN_LABELS,
+    figures: Sequence[str] = (),
 ) -> DataFrame:
-    """One five-line outbox message per row of :func:`daily_kpis`, dated the morning after."""
-    figures = [
+    """One five-line outbox message per row of :func:`daily_kpis`, dated the morning after.
+
+    The named ``figures`` stay beside the text as columns.
+    """
+    stated = [
         (labels.dau, F.col("dau").cast("string")),
         (labels.views, F.col("views").cast("string")),
         (labels.likes, F.col("likes").cast("string")),
         (labels.ctr, decimal_text(round_scaled(monitored_rate(), 2), "0.0#")),
     ]
     heading = F.concat(F.lit(f"{labels.heading} "), F.col("day").cast("string"), F.lit(":"))
-    lines = [F.concat(F.lit(f"{label} - "), figure) for label, figure in figures]
+    lines = [F.concat(F.lit(f"{label} - "), figure) for label, figure in stated]
     return kpis.select(
         F.lit(channel).alias("channel"),
         F.date_add("day", 1).alias("as_of"),
         F.lit(REPORT_KIND).alias("kind"),
         F.lit("feed").alias("subject"),
         F.concat_ws("\n", heading, *lines).alias("text"),
+        *figures,
     )

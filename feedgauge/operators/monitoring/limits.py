@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.text import decimal_text, sorted_list_text
+from feedgauge.functions.text import decimal_text, filled_in, sorted_list_text
 from feedgauge.operators.monitoring.series import SERIES
 from feedgauge.sources.outbox import DEFAULT_CHANNEL
 
@@ -16,8 +18,16 @@ INNER_SDS = 1.96
 OUTLIER, NORMAL = "outlier", "ok"
 HIGH, LOW = "high", "low"
 
-# A digest's text, from the metric, the system, the latest value, the outliers and their times.
-DIGEST_TEXT = "Latest %1$s on %2$s: %3$s\nOutliers: %4$d [%5$s]"
+DIGEST_KIND = "digest"
+
+# The standing wordings of a digest. A caller's own may use the same five names.
+ENGLISH_DIGEST = (
+    "Latest {metric} on {os}: {latest_value}\nOutliers: {outliers} [{ascending_outlier_starts}]"
+)
+RUSSIAN_DIGEST = (
+    "Отчет на текущий момент ({os}): \n{metric}: {latest_value}, Выбросы : {outliers},"
+    " Дата/время выбросов: {ascending_outlier_starts}"
+)
 
 
 def limit(sds: float) -> Column:
@@ -71,7 +81,7 @@ def check_digests(
     bands: DataFrame,
     baselines: DataFrame,
     default_channel: str = DEFAULT_CHANNEL,
-    wording: str = DIGEST_TEXT,
+    wording: str = ENGLISH_DIGEST,
 ) -> DataFrame:
     """One row per check, even without data: its latest value, its outliers and a ``text``.
 
@@ -86,7 +96,8 @@ def check_digests(
     latest = F.when(F.isnull("latest_bucket"), "no data").otherwise(
         decimal_text(F.col("latest_value"), "0.####")
     )
-    text = F.format_string(wording, "metric", "os", latest, "outliers", "outlier_times")
+    values = {name: F.col(name) for name in (*SERIES, "outliers")}
+    values |= {"latest_value": latest, "ascending_outlier_starts": F.col("outlier_times")}
     return (
         baselines.join(findings, "check_id", "left")
         .select(
@@ -98,5 +109,11 @@ def check_digests(
             F.size(times).cast("long").alias("outliers"),
             sorted_list_text(times).alias("outlier_times"),
         )
-        .withColumn("text", text)
+        .withColumn("text", filled_in(wording, values))
     )
+
+
+def as_messages(digests: DataFrame, as_of: date) -> DataFrame:
+    """:func:`check_digests` with the columns by which the outbox knows a message."""
+    subject = F.col("check_id").cast("string")
+    return digests.withColumns({"as_of": F.lit(as_of), "kind": F.lit(DIGEST_KIND), "subject": subject})

@@ -9,7 +9,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import action_counts, clamp, click_through_rate
+from feedgauge.functions.metrics import action_counts, clamp, click_through_rate, totals
 from feedgauge.operators.activity import USER_DAY
 from feedgauge.operators.experiments.units import ACTIVE_VIEWS
 from feedgauge.operators.experiments.welch import SIGNIFICANCE
@@ -59,22 +59,33 @@ def daily_rate_distribution(feed: DataFrame, period: Period) -> DataFrame:
 
 def history_pools(feed: DataFrame, period: Period) -> Pools:
     """Both pools from one scan. Rates are capped at 1, since they serve as probabilities."""
-    daily_rate = F.when(F.col("views") > 0, clamp(F.col("ctr"), 0.0, 1.0))
-    # Each user has one views total and at most one rate per day of the period.
-    entries = F.array_prepend(F.collect_list(daily_rate), F.sum("views").cast("double"))
-    both = materialize(
-        _user_days(feed, period)
+    return pools_and_audience(feed, period, period)[0]
+
+
+def pools_and_audience(
+    feed: DataFrame, history: Period, audience: Period
+) -> tuple[Pools, DataFrame]:
+    """:func:`history_pools`, and from the same scan one row with the ``users`` of ``audience``."""
+    in_history, in_audience = history.holds_day(), audience.holds_day()
+    daily_rate = F.when(in_history & (F.col("views") > 0), clamp(F.col("ctr"), 0.0, 1.0))
+    # A user's entries: a mark if in the audience, a views total, and at most one rate per day.
+    marks = F.array(F.max(F.when(in_audience, 1.0)), F.sum(F.when(in_history, F.col("views"))))
+    tally = materialize(
+        _user_days(feed, Period.covering(history, audience))
+        .where(in_history | in_audience)
         .groupBy("user_id")
-        .agg(entries.alias("entries"))
+        .agg(F.concat(marks, F.collect_list(daily_rate)).alias("entries"))
         .select(F.posexplode("entries").alias("position", "value"))
-        .groupBy((F.col("position") > 0).alias("is_rate"), "value")
+        .dropna()
+        .groupBy(F.least("position", F.lit(2)).alias("kind"), "value")
         .agg(F.count("*").alias("users"))
     )
-    is_rate, value = F.col("is_rate"), F.col("value")
-    return Pools(
-        views=both.where(~is_rate).select(value.cast("long").alias("views"), "users"),
-        rates=both.where(is_rate).select(value.alias("ctr"), "users"),
+    members, views, rates = (tally.where(F.col("kind") == kind) for kind in range(3))
+    pools = Pools(
+        views=views.select(F.col("value").cast("long").alias("views"), "users"),
+        rates=rates.select(F.col("value").alias("ctr"), "users"),
     )
+    return pools, members.agg(*totals("users"))
 
 
 def detectable_errors(power: float = TARGET_POWER, significance: float = SIGNIFICANCE) -> float:

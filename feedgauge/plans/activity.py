@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import summary
 from feedgauge.jobs.late_events import refresh_arrivals
-from feedgauge.operators import activity
+from feedgauge.operators import activity, journeys
 from feedgauge.periods import Period
 from feedgauge.plans import sql
 from feedgauge.plans.settings import RUN_DATE
@@ -159,3 +159,25 @@ LEFT JOIN counted receiver
     ON receiver.event_date = m.time::DATE AND receiver.user_id = m.receiver_id
 WHERE m.time IS NOT NULL GROUP BY m.time::DATE
 """
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits to the feed and the messenger, with their times and counts."""
+    data = Dataset(spark, data_dir)
+    return journeys.sessions(data.feed(), data.messages())
+
+
+USER_SESSIONS_SQL = f"""
+WITH events AS (
+    SELECT *, time > lag(time) OVER (PARTITION BY user_id ORDER BY time) + INTERVAL 30 MINUTE
+        AS follows_pause
+    FROM (SELECT user_id, time, action, false AS is_message FROM feed_actions
+          UNION ALL SELECT user_id, time, NULL, true FROM message_actions)
+    WHERE user_id IS NOT NULL AND time IS NOT NULL
+)
+SELECT user_id, session_number, min(time) AS started, max(time) AS ended, count(*) AS events,
+    {sql.COUNTS}, count(*) FILTER (is_message) AS messages_sent
+FROM (SELECT *, 1 + count(*) FILTER (follows_pause) OVER (PARTITION BY user_id ORDER BY time)
+        AS session_number FROM events)
+GROUP BY user_id, session_number
+"""

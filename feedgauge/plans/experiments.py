@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.jobs import experiments as jobs
 from feedgauge.operators.experiments import readouts, units, validity
 from feedgauge.operators.experiments.bootstrap import poisson_bootstrap, replicate_differences
+from feedgauge.operators.experiments.capping import capped_tests
 from feedgauge.operators.experiments.comparisons import with_sides
 from feedgauge.operators.experiments.distributions import histograms, quantiles
 from feedgauge.operators.experiments.ranks import with_midranks
@@ -298,6 +299,37 @@ LEFT JOIN (SELECT group_a, group_b, max(theta) AS theta FROM ({_ADJUSTED_LIKES})
 """
 
 
+def capped_user_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both changes tested on counts as they are and capped, with the effect each could detect."""
+    return capped_tests(experiment_user_metrics(spark, data_dir), PAIRS, CONTROL_GROUP)
+
+
+_CAPS = f"""(
+    SELECT list_sort(list(views))[ceil(0.99 * count(*))::BIGINT] AS views_cap,
+        list_sort(list(likes))[ceil(0.99 * count(*))::BIGINT] AS likes_cap
+    FROM {_UNITS})"""
+_CAPPED_TESTS = sql.welch_tests(
+    comparisons=f"""FROM {_PAIRS}, (VALUES (false), (true)) AS ways(capped),
+        (VALUES ('views'), ('likes'), ('linearized_likes')) AS metrics(metric)""",
+    samples=f"""FROM {_PAIRS}, {_SIDES}, (
+            SELECT exp_group, capped, {_CONTROL_MEAN} AS k,
+                if(capped, least(views, views_cap), views) AS views,
+                if(capped, least(likes, likes_cap), likes) AS likes
+            FROM {_UNITS}, {_CAPS}, (VALUES (false), (true)) AS ways(capped)),
+        LATERAL (VALUES ('views', views), ('likes', likes), ('linearized_likes', likes - k * views))
+            AS m(metric, value)
+        WHERE exp_group = side_group""",
+    keys="group_a, group_b, metric, capped",
+    size=sql.LINEARIZED_SIZE,
+    with_error=True,
+)
+CAPPED_USER_TESTS_SQL = f"""
+SELECT group_a, group_b, metric, capped, views_cap, likes_cap, n_a, n_b, mean_a, mean_b, t, dof,
+    p_value, 2.801585 * sqrt(error) AS detectable_effect
+FROM ({_CAPPED_TESTS}), {_CAPS}
+"""
+
+
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """2,000 Poisson-weighted replicates of each group's pooled click-through rate."""
     return poisson_bootstrap(units.to_cells(experiment_user_metrics(spark, data_dir)), SEED)

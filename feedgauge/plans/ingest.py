@@ -13,7 +13,7 @@ from feedgauge.plans.settings import HISTORY_WEEK, UNTREATED_GROUPS
 from feedgauge.session import fresh_folder
 from feedgauge.sources import schemas
 from feedgauge.sources.dataset import FEED_TABLE, Dataset
-from feedgauge.sources.templates import expose_events, run_template
+from feedgauge.sources.templates import expose_table, run_template
 
 UNIT_COUNTS_TEMPLATE = """
 SELECT user_id, exp_group,
@@ -29,7 +29,7 @@ def sql_template_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes and views per user of the untreated groups, through an analyst's SQL template."""
     feed_path = Dataset(spark, data_dir).path(FEED_TABLE)
     database = f"events_{zlib.crc32(feed_path.encode())}"
-    expose_events(spark, database, FEED_TABLE, feed_path, schemas.FEED)
+    expose_table(spark, database, FEED_TABLE, feed_path, schemas.FEED)
     parameters = {
         "start": HISTORY_WEEK.start,
         "end": HISTORY_WEEK.end,

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import reports
-from feedgauge.operators import audience, kpis
+from feedgauge.jobs.morning import FIGURES, run_morning
+from feedgauge.operators import audience, journeys, kpis
+from feedgauge.operators.attribution import rate_change_by_segment
+from feedgauge.operators.monitoring.limits import RUSSIAN_DIGEST
 from feedgauge.periods import Period, during
 from feedgauge.plans import sql
 from feedgauge.plans.settings import RUN_DATE
 from feedgauge.session import fresh_folder
-from feedgauge.sources.dataset import Dataset
+from feedgauge.sources import schemas
+from feedgauge.sources.dataset import BASELINE_TABLE, FEED_TABLE, MESSAGE_TABLE, Dataset
+from feedgauge.sources.templates import expose_table
 
 LAST_WEEK = Period.before(RUN_DATE, audience.WEEK_DAYS)
 MISSED_RUN_DATES = Period(date(2024, 9, 16), date(2024, 10, 8))
@@ -173,3 +179,70 @@ def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly active users per system, answered from stored daily sketches alone."""
     data, target = Dataset(spark, data_dir), fresh_folder(spark, "sketches")
     return audience.rolling_users_from_sketches(reports.store_audience_sketches(data, target))
+
+
+def catalog_morning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with estimated users and all digests in Russian, from a database's named tables."""
+    data, database = Dataset(spark, data_dir), f"morning_{zlib.crc32(str(data_dir).encode())}"
+    for table, schema in (
+        (FEED_TABLE, schemas.FEED),
+        (MESSAGE_TABLE, schemas.MESSAGES),
+        (BASELINE_TABLE, schemas.BASELINES),
+    ):
+        expose_table(spark, database, table, data.path(table), schema)
+    outbox = fresh_folder(spark, "outbox")
+    posted = run_morning(spark, database, RUN_DATE, outbox, RUSSIAN_DIGEST, approximate=True)
+    return posted.select("kind", *FIGURES, "text")
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users of the feed and the messenger come back, and are gone."""
+    data = Dataset(spark, data_dir)
+    return journeys.retention(data.feed(), data.messages())
+
+
+RETENTION_COHORTS_SQL = """
+WITH visits AS (
+    SELECT DISTINCT source, user_id,
+        min(time::DATE) OVER (PARTITION BY source, user_id) AS cohort_day,
+        (time::DATE - cohort_day)::INTEGER AS days_since
+    FROM (SELECT 'feed' AS source, user_id, time FROM feed_actions
+          UNION ALL SELECT 'messages', user_id, time FROM message_actions)
+    WHERE user_id IS NOT NULL AND time IS NOT NULL
+)
+SELECT source, cohort_day, cell.days_since, count(DISTINCT user_id) AS cohort_users,
+    count(*) FILTER (visits.days_since = cell.days_since) AS active_users,
+    count(DISTINCT user_id) FILTER (visits.days_since >= cell.days_since) AS remaining_users,
+    active_users / cohort_users AS retention
+FROM (SELECT DISTINCT source, cohort_day, days_since FROM visits) AS cell
+JOIN visits USING (source, cohort_day)
+GROUP BY source, cohort_day, cell.days_since
+"""
+
+
+def ctr_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments caused each day's move in click-through rate, by behaviour or by share."""
+    return rate_change_by_segment(Dataset(spark, data_dir).feed())
+
+
+CTR_CHANGE_ATTRIBUTION_SQL = f"""
+WITH segments AS (
+    SELECT time::DATE + lag AS day, dimension, dimension_value,
+        count(*) FILTER (lag = 0 AND action = 'view') AS views,
+        count(*) FILTER (lag = 0 AND action = 'like') AS likes,
+        count(*) FILTER (lag = 1 AND action = 'view') AS old_views,
+        count(*) FILTER (lag = 1 AND action = 'like') AS old_likes
+    FROM {sql.LABELLED_FEED}, {sql.EACH_DIMENSION}, (VALUES (0), (1)) AS lags(lag)
+    WHERE action IN ('view', 'like') GROUP BY ALL
+), compared AS (
+    SELECT *, sum(views) OVER whole AS all_views, sum(old_views) OVER whole AS all_old_views,
+        sum(old_likes) OVER whole / all_old_views AS c
+    FROM segments WINDOW whole AS (PARTITION BY day, dimension)
+)
+SELECT day, dimension, dimension_value,
+    views / all_views - old_views / all_old_views AS share_change,
+    (likes - c * views) / all_views - (old_likes - c * old_views) / all_old_views AS contribution,
+    if(old_views > 0, share_change * (old_likes / old_views - c), 0) AS mix_effect,
+    contribution - mix_effect AS rate_effect
+FROM compared WHERE all_views > 0 AND all_old_views > 0
+"""

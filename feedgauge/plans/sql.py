@@ -63,10 +63,13 @@ def normal_two_sided(z: str) -> str:
         [exp(step / 8 - pow({z} + exp(step / 8), 2) / 2) FOR step IN range(-320, 33)]) END"""
 
 
-def welch_tests(comparisons: str, samples: str, keys: str, size: str = "0") -> str:
+def welch_tests(
+    comparisons: str, samples: str, keys: str, size: str = "0", with_error: bool = False
+) -> str:
     """A Welch test per row of ``comparisons``, on ``samples`` with the keys, a side and a value.
 
     A derived value's operands have the ``size``; differences within its rounding error are none.
+    ``with_error`` adds ``error``, the squared standard error.
     DuckDB has no t distribution, so its tail is integrated over the angle atan(t / sqrt(dof)).
     """
     noise = f"{DERIVED_NOISE} * ({size})"
@@ -80,7 +83,7 @@ def welch_tests(comparisons: str, samples: str, keys: str, size: str = "0") -> s
         for side in "ab"
     )
     return f"""
-    SELECT {keys}, n_a, n_b, mean_a, mean_b, t, dof,
+    SELECT {keys}, {"error," if with_error else ""} n_a, n_b, mean_a, mean_b, t, dof,
         2 * exp(lgamma((dof + 1) / 2) - lgamma(dof / 2)) / sqrt(pi()) * arc / 8 * list_sum(
             [pow(sin(arc / (1 + exp(step / 8))), dof - 1) / (2 + 2 * cosh(step / 8))
              FOR step IN range(-320, 321)]) AS p_value

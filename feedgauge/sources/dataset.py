@@ -16,6 +16,7 @@ from feedgauge.sources.storage import StoragePath
 
 FEED_TABLE = "feed_actions"
 MESSAGE_TABLE = "message_actions"
+BASELINE_TABLE = "metric_baselines"
 
 # An empty file by this name marks a table whose stored rows get written again under new file names.
 REWRITTEN_MARK = "_days_are_rewritten"
@@ -97,7 +98,7 @@ class Dataset:
 
     def baselines(self) -> DataFrame:
         """One row per monitoring check: a series with its expected mean and spread."""
-        return self._read("metric_baselines", schemas.BASELINES)
+        return self._read(BASELINE_TABLE, schemas.BASELINES)
 
     def plans(self) -> DataFrame:
         """One row per requested comparison of two experiment groups over a period."""

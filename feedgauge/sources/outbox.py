@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.periods import Period
@@ -17,14 +19,19 @@ MESSAGE: Schema = {**MESSAGE_KEY, "text": "string"}
 
 
 class Outbox:
-    """Messages are only ever added: one that is stored may already have been sent."""
+    """Messages are only ever added: one that is stored may already have been sent.
+
+    ``figures`` are further columns to write and read. Messages posted without them have nulls there.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, MESSAGE, "as_of", small_partitions=True)
+    def __init__(self, spark: SparkSession, path: str, figures: Schema | None = None):
+        self._required = Table(spark, path, MESSAGE, "as_of", small_partitions=True)
+        self._table = replace(self._required, schema={**MESSAGE, **(figures or {})})
 
     def post(self, messages: DataFrame) -> None:
         """Add the messages that are not there yet."""
-        self._table.create().append_missing(materialize(messages), list(MESSAGE_KEY))
+        self._required.create()
+        self._table.append_missing(materialize(messages), list(MESSAGE_KEY))
 
     def read(self, run_dates: Period | None = None) -> DataFrame:
         """All messages, or those of some run dates."""

@@ -133,11 +133,15 @@ class Table:
         """Make ``rows``, all of which belong to one partition, its whole content, even if none."""
         folder = StoragePath(self.spark, self.path) / self._folder(value)
         if folder.exists() and (rows := materialize(rows)).isEmpty():
-            nothing = parameter_table(self.spark, [], self._stored_columns())
-            nothing.write.parquet(str(folder), mode="overwrite")
+            self.write_empty(value)
         else:
             self.replace(rows)
 
+    def write_empty(self, value: Any) -> None:
+        """Overwrite one partition with a file that has the table's columns and no rows."""
+        nothing = parameter_table(self.spark, [], self._stored_columns())
+        nothing.write.parquet(f"{self.path}/{self._folder(value)}", mode="overwrite")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files. Repeating the call adds them again."""
         self._writer(rows).parquet(self.path, mode="append")

@@ -17,17 +17,16 @@ class TemplateError(ValueError):
     """The SQL text cannot be filled in."""
 
 
-def expose_events(
-    spark: SparkSession, database: str, table: str, path: str, schema: Schema
-) -> None:
-    """Make the event table at ``path`` available to SQL as ``database.table``.
+def expose_table(spark: SparkSession, database: str, table: str, path: str, schema: Schema) -> None:
+    """Make the table at ``path`` available to SQL as ``database.table``.
 
     The name refers to the files where they are: nothing is copied, and days that are added later
-    show up by themselves. The table always has an ``event_date``; filter on that, since it skips
-    other days' folders where events are stored by day.
+    show up by themselves. An event table always has an ``event_date``; filter on that, since it
+    skips other days' folders where events are stored by day.
     """
     stored = read_table(spark, path, schema).columns
-    day = [] if "event_date" in stored else ["CAST(time AS DATE) AS event_date"]
+    lacks_day = "time" in stored and "event_date" not in stored
+    day = ["CAST(time AS DATE) AS event_date"] if lacks_day else []
     columns = ", ".join([*map(_quoted, stored), *day])
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_catalog_name(database)} LOCATION :location",

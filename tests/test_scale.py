@@ -13,7 +13,9 @@ from tests.support import QUERIES
 # Queries in which several steps need the same reduced events, so that a second scan can slip in.
 BRANCHING = [
     "aa_pair_tests",
+    "capped_user_tests",
     "cross_group_messages",
+    "ctr_change_attribution",
     "ctr_experiment_job",
     "ctr_midranks",
     "like_rate_model",
@@ -24,13 +26,16 @@ BRANCHING = [
     "plan_bootstrap_intervals",
     "plan_mann_whitney_tests",
     "plan_welch_tests",
+    "power_estimate_job",
     "preperiod_adjusted_tests",
     "resample_users",
+    "retention_cohorts",
     "segment_kpi_cube",
     "silent_buckets",
     "summary_message_loss",
     "traffic_forecast",
     "user_day_activity",
+    "user_sessions",
     "views_distribution",
 ]
 
