@@ -11,19 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import total
 from feedgauge.llm import runs
 from feedgauge.llm.batches import Columns, per_text, portions, share
-from feedgauge.llm.frames import settle, with_fields
+from feedgauge.llm.frames import join_aggregate, settle, with_fields
 from feedgauge.llm.text import Terms
 
 _MATCH_FIELDS = ("item_id", "distance", "start", "end")
@@ -48,21 +48,26 @@ def flag_contamination(
     does a null text on either side. Repeated items count once. A match gives the ``item_id``, the
     least ``distance``, and the ``start`` and ``end``, in characters, of the first such passage.
 
-    The items are measured, and sent to the tasks in blocks of about ``block_bytes``. Every document
-    is searched for every block, and none is shuffled.
+    The items are measured, and sent to the tasks in blocks of about ``block_bytes``. One block is
+    searched for as the documents stream by. With more, each has a pass of its own and is then freed.
     """
     if not 0 <= error_rate < 1 or min_terms < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_terms at least 1")
     items = settle(items.select("item_id", "text").dropna(subset="text").distinct())
-    size = items.agg(total(F.octet_length("text") + 8)).first()[0]
-    blocks = max(1, math.ceil(size / block_bytes))
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = share(docs.sparkSession, _PieceIndex(rows, error_rate, min_terms))
-        found.append(per_text(partial(_matches, index=index), _MATCHES, text_col)["matches"])
-    matched = with_fields(docs, F.struct(F.array_sort(F.concat(*found)).alias("matches")))
-    return matched.withColumn("contaminated", F.size("matches") > 0)
+    blocks = math.ceil(items.agg(total(F.octet_length("text") + 8)).first()[0] / block_bytes)
+
+    def index_of(block: DataFrame) -> Broadcast[_PieceIndex]:
+        return share(docs.sparkSession, _PieceIndex(block.toArrow(), error_rate, min_terms))
+
+    if blocks <= 1:
+        matched = with_fields(docs, _search(text_col, index_of(items)))
+    else:
+        block = F.pmod(F.xxhash64("item_id", "text"), blocks)
+        indexes = (index_of(items.where(block == number)) for number in range(blocks))
+        matched = _search_in_passes(docs, text_col, indexes)
+    return matched.withColumns(
+        {"matches": F.array_sort("matches"), "contaminated": F.size("matches") > 0}
+    )
 
 
 def drop_contaminated(
@@ -149,6 +154,26 @@ class _PieceIndex:
         return hashes.view(np.int64) & len(self._filter) - 1
 
 
+def _search(text_col: str, index: Broadcast[_PieceIndex]) -> Column:
+    return per_text(partial(_matches, index=index), _MATCHES, text_col)
+
+
+def _search_in_passes(
+    docs: DataFrame, text_col: str, indexes: Iterable[Broadcast[_PieceIndex]]
+) -> DataFrame:
+    """``docs`` with the ``matches`` of all indexes, of which only one is held at a time."""
+    digest = F.sha2(text_col, 256).alias("digest")
+    passes = []
+    for index in indexes:
+        found = F.explode(_search(text_col, index)["matches"]).alias("match")
+        passes.append(settle(docs.select(digest, found).distinct()))
+        index.destroy()
+    by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("match").alias("all"))
+    wrapped = docs.drop("matches").select(digest, F.struct("*").alias("document"))
+    matches = F.coalesce("all", F.array()).alias("matches")
+    return join_aggregate(wrapped, by_text, ["digest"], "left").select("document.*", matches)
+
+
 def _matches(texts: pa.Array, index: Broadcast[_PieceIndex]) -> Columns:
     terms = Terms.of(texts)
     docs, items, origins = index.value.hits(terms).T
