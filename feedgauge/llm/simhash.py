@@ -104,9 +104,9 @@ def drop_near_duplicates(
     )
     return (
         docs.select(*key, F.struct("*").alias("document"))
-        .join(keepers, ROW_KEY, "left_semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("row")))
         .where("copy = 1")
+        .join(keepers, ROW_KEY)
         .select("document.*")
     )
 

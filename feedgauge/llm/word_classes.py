@@ -112,7 +112,7 @@ class WordClasses:
         patch = F.col("position").cast("long") * 256 + F.col("word_class")
         rest = (
             partly.select("row", F.inline("pending"))
-            .join(self.table.hint("shuffle_hash"), "word")
+            .join(self.table, "word")
             .repartition("row")
             .groupBy("row")
             .agg(
