@@ -8,8 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.sources.tables import parameter_table
-
 
 def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     """One ``id`` and ``label`` per document. Null ids, labels other than 0 and 1, and ids that are
@@ -59,7 +57,7 @@ def balanced_sample(
     fitting = takewhile(lambda used: used <= max_bytes, accumulate(row.size for row in queue))
     chosen = {row.text_hash: row.label for row, _ in zip(queue, fitting)}
 
-    wanted = parameter_table(docs.sparkSession, [(key,) for key in chosen], {"text_hash": "bigint"})
+    wanted = docs.sparkSession.createDataFrame(pa.table({"text_hash": pa.array([*chosen], pa.int64())}))
     hashed = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     found = hashed.join(F.broadcast(wanted), "text_hash", "left_semi").distinct().toArrow()
     row_of = {key: row for row, key in enumerate(found["text_hash"].to_pylist())}
