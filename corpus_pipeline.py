@@ -7,6 +7,8 @@ repeated ids, null texts and empty tables pass through as each stage's operator
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from feedgauge.llm.decontamination import drop_contaminated
 from feedgauge.llm.packing import pack_documents
 from feedgauge.llm.simhash import drop_near_duplicates
 from feedgauge.llm.substrings import remove_repeated_passages
-from feedgauge.session import fresh_folder
+from feedgauge.session import fresh_folder, get_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the output of each stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data, arguments.output)
