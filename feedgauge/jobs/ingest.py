@@ -22,7 +22,7 @@ LINE_KEY: Schema = {"line_id": "bigint", "file_name": "string"}
 LOADED_EVENTS: Schema = {**LINE_KEY, **schemas.FEED_FIELDS, "event_date": "date"}
 QUARANTINE: Schema = {**schemas.DUMP_LINES, "reason": "string", "status": "string", "shelf": "int"}
 
-# The quarantine is divided by a hash of the file's name, so a load reads only its own files' shelves.
+# The quarantine is divided by a hash of the file's name, so that a load reads only its own shelves.
 _SHELVES = 2**16
 
 

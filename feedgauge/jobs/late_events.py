@@ -70,7 +70,7 @@ def refresh_arrivals(data: Dataset, target: str, through: datetime | None = None
 
 
 def _arrivals_after(events: DataFrame, mark: Mark) -> tuple[set[date], Mark]:
-    """From the events loaded since ``mark``, the days with news and the new mark, in a row a day."""
+    """The days with news among the events loaded from ``mark`` on, and the new mark."""
     loaded_at, reached = F.col("loaded_at"), moment(mark.loaded_at)
     days = (
         dated(events)

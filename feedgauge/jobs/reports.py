@@ -32,7 +32,8 @@ def post_daily_report(
     """Post yesterday's figures, store the week's chart data, and return the run's report.
 
     The chart is stored first, so it is there when the message is picked up. A day without events
-    gets no report, and a retry posts no second one. With ``approximate`` active users are estimated.
+    gets no report, and a retry posts no second one. With ``approximate`` active users are
+    estimated.
     """
     feed = during(data.feed(), Period.before(as_of, audience.WEEK_DAYS))
     week = materialize(kpis.daily_kpis(feed, approximate))

@@ -10,7 +10,7 @@ from feedgauge.operators import activity
 from feedgauge.periods import Period, during
 from feedgauge.session import materialize
 from feedgauge.sources.dataset import Dataset, read_table
-from feedgauge.sources.schemas import SUMMARY, Schema, conform
+from feedgauge.sources.schemas import SUMMARY, Schema
 from feedgauge.sources.storage import StoragePath
 from feedgauge.sources.tables import Table, check_every_file
 
@@ -38,7 +38,7 @@ def load_day(
             check_every_file(data.spark, target, SUMMARY)
         location.enclose_file()
         if location.holds_plain_files():
-            conform(rows, SUMMARY, "The day's rows").hint("rebalance").write.parquet(target, "append")
+            rows.hint("rebalance").write.parquet(target, mode="append")
             return read_table(data.spark, target, SUMMARY)
 
     table = summary_table(data.spark, target)

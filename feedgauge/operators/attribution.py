@@ -32,7 +32,8 @@ def rate_change_by_segment(feed: DataFrame) -> DataFrame:
         "day", F.date_add("event_date", F.col("lag"))
     )
     segments = sides.select("*", each_dimension()).groupBy("day", "dimension", "dimension_value")
-    days = sides.groupBy("day").agg(*_counts("all_")).where("all_views_now > 0 AND all_views_then > 0")
+    days = sides.groupBy("day").agg(*_counts("all_"))
+    days = days.where("all_views_now > 0 AND all_views_then > 0")
 
     usual = F.col("all_likes_then") / F.col("all_views_then")
     shares, surpluses = {}, {}

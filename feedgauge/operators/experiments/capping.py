@@ -61,8 +61,11 @@ def capped_tests(
     found = count_caps(units, percent)
     caps = {name: F.lit(found.get(name)).cast("long") for name in _COUNTS}
     lowered = {name: F.least(name, F.when(F.col("capped"), cap)) for name, cap in caps.items()}
-    tested = for_each(units.where(F.col("exp_group").isin(groups_of(pairs))), "capped", [False, True])
-    tested = tested.withColumns(lowered).withColumns(linearized_metric(control_rate(units, control)))
+    tested = (
+        for_each(units.where(F.col("exp_group").isin(groups_of(pairs))), "capped", [False, True])
+        .withColumns(lowered)
+        .withColumns(linearized_metric(control_rate(units, control)))
+    )
 
     on = ["metric", "capped"]
     groups = group_moments(metric_values(tested, ["exp_group", "capped"], _METRICS), on)

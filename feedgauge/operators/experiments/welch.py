@@ -18,7 +18,7 @@ from feedgauge.operators.shapes import by_metric
 SIGNIFICANCE = 0.05
 WELCH_RESULT = ["n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
 
-# What rounding can leave of a sum of squares: this share of it, and this much for each decimal term.
+# What rounding can leave of a sum of squares: this share of it, and this much per decimal term.
 _SQUARES_NOISE = 1e-14
 _TERM_NOISE = 2e-18
 

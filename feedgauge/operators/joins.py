@@ -32,8 +32,8 @@ def lookup(
     shuffled at all. Otherwise hot keys are salted. Adaptive execution is no substitute: it learns
     sizes only by shuffling, and does not split a join that directly follows an aggregate.
 
-    With ``listed_keys`` the caller's own arguments name every key, such as the two groups of a pair.
-    The table then cannot grow with the data, and is broadcast without being measured.
+    With ``listed_keys`` the caller's own arguments name every key, such as the two groups of a
+    pair. The table then cannot grow with the data, and is broadcast without being measured.
     """
     if listed_keys:
         return rows.join(F.broadcast(table), list(on), how)

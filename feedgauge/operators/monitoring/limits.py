@@ -115,5 +115,9 @@ def check_digests(
 
 def as_messages(digests: DataFrame, as_of: date) -> DataFrame:
     """:func:`check_digests` with the columns by which the outbox knows a message."""
-    subject = F.col("check_id").cast("string")
-    return digests.withColumns({"as_of": F.lit(as_of), "kind": F.lit(DIGEST_KIND), "subject": subject})
+    envelope = {
+        "as_of": F.lit(as_of),
+        "kind": F.lit(DIGEST_KIND),
+        "subject": F.col("check_id").cast("string"),
+    }
+    return digests.withColumns(envelope)

@@ -182,7 +182,7 @@ def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_morning_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report with estimated users and all digests in Russian, from a database's named tables."""
+    """The report with estimated users and all digests in Russian, from named tables."""
     data, database = Dataset(spark, data_dir), f"morning_{zlib.crc32(str(data_dir).encode())}"
     for table, schema in (
         (FEED_TABLE, schemas.FEED),

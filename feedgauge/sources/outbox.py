@@ -21,7 +21,8 @@ MESSAGE: Schema = {**MESSAGE_KEY, "text": "string"}
 class Outbox:
     """Messages are only ever added: one that is stored may already have been sent.
 
-    ``figures`` are further columns to write and read. Messages posted without them have nulls there.
+    ``figures`` are further columns to write and read. Messages posted without them have nulls
+    there.
     """
 
     def __init__(self, spark: SparkSession, path: str, figures: Schema | None = None):

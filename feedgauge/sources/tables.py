@@ -57,7 +57,8 @@ def check_every_file(spark: SparkSession, path: str, schema: Schema) -> None:
             raise
         raise SchemaError(f"The files of {path} disagree on the type of a column") from error
     conform(stored, schema, path)
-    files = stored.groupBy("_metadata.file_path").agg(F.array(*map(F.count, schema)).alias("filled"))
+    filled = F.array(*map(F.count, schema)).alias("filled")
+    files = stored.groupBy("_metadata.file_path").agg(filled)
     for file, _ in files.where(F.array_contains("filled", 0)).toLocalIterator():
         conform(spark.read.parquet(unquote(file)), schema, file)
 

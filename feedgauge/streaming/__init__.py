@@ -1,9 +1,9 @@
 """Tables that Structured Streaming keeps current as event files arrive.
 
 A row counts however late it comes, so no watermark could ever evict its total from Spark's state
-store. Totals therefore live in tables divided by day, and a micro-batch touches only the days it has
-events for. Half-hourly totals are few, and are added up in place. Per-user totals are appended to a
-ledger, and the published figures move by the difference that the batch makes to its own users.
+store. Totals therefore live in tables divided by day, and a micro-batch touches only the days it
+has events for. Half-hourly totals are few, and are added up in place. Per-user totals are appended
+to a ledger, and the published figures move by the difference that the batch makes to its own users.
 
 A job keeps its tables and its checkpoint in one folder. They belong together: move or discard the
 folder as a whole.

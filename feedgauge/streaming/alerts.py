@@ -65,9 +65,9 @@ def raise_alerts(
     ``grace`` after its end, and rows that come later are ignored. With ``input_ended`` the half
     hours that are still open are checked too. Returns the outbox.
 
-    A delayed file with punctual rows for closed half hours stops the job with an ``OutOfOrderError``
-    before anything is stored. Run it again with ``recheck`` to count those rows and check their
-    half hours anew; alerts that were posted on the incomplete counts stay.
+    A delayed file with punctual rows for closed half hours stops the job with an
+    ``OutOfOrderError`` before anything is stored. Run it again with ``recheck`` to count those rows
+    and check their half hours anew; alerts that were posted on the incomplete counts stay.
     """
     spark = data.spark
     checker = _Checker(

@@ -62,8 +62,8 @@ def keep_daily_summary(data: Dataset, folder: str, pace: Pace = CATCH_UP) -> Dat
     """Keep the nine-column summary in ``<folder>/summary`` current, and return it.
 
     One new feed row or first message can bring in all of a user's earlier messages of that day. So
-    the streams are not joined: both add to stored totals per user, and the summary moves by what the
-    batch's users contribute now less what they contributed before.
+    the streams are not joined: both add to stored totals per user, and the summary moves by what
+    the batch's users contribute now less what they contributed before.
     """
     events = by_source(
         data.feed_stream(pace.files_per_batch).drop("exp_group", "loaded_at"),

@@ -88,7 +88,8 @@ def test_a_dump_is_read_once_and_earlier_quarantine_not_at_all(spark, frame, fol
     columns = "line_id bigint, file_name string, line string"
     ingest.load_dumps(frame([(n, "old.tsv", "noise") for n in range(1000)], columns), *folders)
     passes = spark.sparkContext.accumulator(0)
-    lines = frame(LINES, columns).coalesce(1).mapInArrow(lambda rows: passes.add(1) or rows, columns)
+    lines = frame(LINES, columns).coalesce(1)
+    lines = lines.mapInArrow(lambda rows: passes.add(1) or rows, columns)
     assert 0 < rows_read(spark, lambda: ingest.load_dumps(lines, *folders).collect()) < 50
     assert passes.value == 1
 

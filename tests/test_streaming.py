@@ -119,7 +119,7 @@ def test_a_small_batch_writes_few_rows_however_many_users_are_stored(dataset, fo
     assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 20
 
 
-def test_a_ledger_compacts_a_busy_day_and_survives_a_stop_in_doing_so(spark, frame, folder, monkeypatch):
+def test_a_ledger_survives_a_stop_while_it_compacts_a_day(spark, frame, folder, monkeypatch):
     monkeypatch.setattr(ledger, "COMPACTION_DEBT", 2)
     day, key = NOON.date(), {"event_date": "date", "user_id": "bigint"}
 
