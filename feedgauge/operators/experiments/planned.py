@@ -26,7 +26,6 @@ from feedgauge.operators.experiments.delta import DELTA_RESULT, compare_pooled_r
 from feedgauge.operators.experiments.ranks import RANK_RESULT, compare_ranks
 from feedgauge.operators.experiments.units import (
     RATE_METRICS,
-    UNIT,
     linearized_metric,
     pooled_rate,
     rate_values,
