@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate twice, decontaminate and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with
-the labelled corpus and the benchmark. All but the last return the columns they were given. Null and
-repeated ids, null texts and empty tables pass through as each stage's operator describes.
+the labelled corpus and the benchmark. All but the last return the columns they were given, whatever
+their names. Every text is processed whole, and no documents in give no rows out.
 """
 
 from __future__ import annotations
@@ -21,17 +21,26 @@ from feedgauge.session import fresh_folder, get_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality model rejects. Without any labels it rejects nothing."""
+    """Drop what the quality model rejects, judging each row by its text alone.
+
+    A null text is judged as an empty one, a tie stays, and without any labels nothing is rejected.
+    """
     return queries.quality_model(spark, sf_dir).keep_good(docs, queries.GOOD_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of close fingerprints."""
+    """Keep the document with the least id of each group of close fingerprints.
+
+    One row stays even if ids are null or repeated. Null and blank texts together are one group.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and recount ``n_chars``. A document that loses all its words goes."""
+    """Cut out every occurrence of a repeated passage, and recount ``n_chars`` where one was cut.
+
+    A document that loses all its words goes, as repeated rows do. Null, empty and short texts stay.
+    """
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("document"))
     cleaned = remove_repeated_passages(wrapped, queries.WINDOW_WORDS)
     columns = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -44,12 +53,18 @@ def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item."""
+    """Drop every document that holds a benchmark item, judging each row by its text alone.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ids and their checksum."""
+    """One row per training sequence, with its token ids and their checksum.
+
+    Every row is packed, repeated ones too. A null or empty text is just the end token.
+    """
     packed = pack_documents(
         docs, queries.tokenizer_file(), queries.END_OF_TEXT_ID, queries.SEQUENCE_TOKENS
     )
@@ -68,8 +83,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the sequences.
 
-    Each stage is written as Parquet under ``output_dir``, by default a new folder on shared storage,
-    and the next reads it from there. So no stage is computed twice, whichever executors are lost.
+    Each stage is written as Parquet under ``output_dir``, by default a new folder on shared
+    storage, and the next reads it from there. So no stage is computed twice, whichever executors
+    are lost.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
