@@ -71,7 +71,7 @@ class ClassNgrams:
         return cls(transitions, tokens, types)
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        """Each encoded row's id with its ``score``, the text's log10 probability, and ``perplexity``.
+        """Each encoded row's id, ``score`` (the text's log10 probability) and ``perplexity``.
 
         ``n_tokens`` includes the end, so it is 1 for a null or blank text; ``n_known`` counts the
         tokens seen in training. ``base_score`` is the log10 probability under an add-one unigram

@@ -124,7 +124,7 @@ class ConvNet:
     def _start_from_cues(
         self, texts: Sequence[np.ndarray], labels: np.ndarray, generator: np.random.Generator
     ) -> None:
-        """Put into the first dimension each term's chance of marking label 1, and aim a filter at it.
+        """Start one dimension at each term's chance of marking label 1, and aim a filter at it.
 
         From a random start, max pooling rarely picks the one telling term among thousands, and the
         net learns its texts by heart instead.

@@ -43,13 +43,15 @@ def flag_contamination(
 ) -> DataFrame:
     """``docs`` with ``matches``, one per item found in the text, and ``contaminated`` if any is.
 
-    ``items`` have an ``item_id`` and a ``text``. An item's budget is ``error_rate`` times its terms,
-    rounded down. One with fewer than ``min_terms`` would occur by chance and matches nothing; nor
-    does a null text on either side. Repeated items count once. A match gives the ``item_id``, the
-    least ``distance``, and the ``start`` and ``end``, in characters, of the first such passage.
+    ``items`` have an ``item_id`` and a ``text``. An item's budget is ``error_rate`` times its
+    terms, rounded down. One with fewer than ``min_terms`` would occur by chance and matches
+    nothing; nor does a null text on either side. Repeated items count once. A match gives the
+    ``item_id``, the least ``distance``, and the ``start`` and ``end``, in characters, of the first
+    such passage.
 
     The items are measured, and sent to the tasks in blocks of about ``block_bytes``. One block is
-    searched for as the documents stream by. With more, each has a pass of its own and is then freed.
+    searched for as the documents stream by. With more, each has a pass of its own and is then
+    freed.
     """
     if not 0 <= error_rate < 1 or min_terms < 1:
         raise ValueError("error_rate must be at least 0 and below 1, and min_terms at least 1")
@@ -144,10 +146,12 @@ class _PieceIndex:
         for width in self._widths:
             windows = hasher.windows(width)
             places = np.flatnonzero(self._filter[self._cells(windows)])
-            low, high = (np.searchsorted(self._hashes, windows[places], s) for s in ("left", "right"))
+            low = np.searchsorted(self._hashes, windows[places])
+            high = np.searchsorted(self._hashes, windows[places], "right")
             places, pieces = np.repeat(places, high - low), runs.ranges(low, high - low)
             texts = np.searchsorted(terms.bounds, places, "right") - 1
-            found.append(np.column_stack([texts, self._owners[pieces], places - self._offsets[pieces]]))
+            origins = places - self._offsets[pieces]
+            found.append(np.column_stack([texts, self._owners[pieces], origins]))
         return np.unique(np.concatenate(found), axis=0)
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
@@ -168,7 +172,8 @@ def _search_in_passes(
         found = F.explode(_search(text_col, index)["matches"]).alias("match")
         passes.append(settle(docs.select(digest, found).distinct()))
         index.destroy()
-    by_text = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list("match").alias("all"))
+    all_found = reduce(DataFrame.union, passes)
+    by_text = all_found.groupBy("digest").agg(F.collect_list("match").alias("all"))
     wrapped = docs.drop("matches").select(digest, F.struct("*").alias("document"))
     matches = F.coalesce("all", F.array()).alias("matches")
     return join_aggregate(wrapped, by_text, ["digest"], "left").select("document.*", matches)

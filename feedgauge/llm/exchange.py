@@ -1,8 +1,8 @@
 """Exchange clustering of words (Kneser and Ney, 1993; Martin, Liermann and Ney, 1998).
 
 The log-likelihood of a class bigram model is, up to a constant, the sum of ``n log n`` over the
-counts of class pairs, less twice that sum over the counts of classes. Each word in turn is taken out
-of its class and put where this is greatest, until no word moves.
+counts of class pairs, less twice that sum over the counts of classes. Each word in turn is taken
+out of its class and put where this is greatest, until no word moves.
 """
 
 from __future__ import annotations

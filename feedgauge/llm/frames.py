@@ -42,6 +42,10 @@ def join_aggregate(rows: DataFrame, totals: DataFrame, on: Sequence[str], how: s
     return rows.join(totals.withColumns({key: F.least(key, key) for key in on}), list(on), how)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and have Spark free the shuffles that made them."""
     settings = rows.sparkSession.conf

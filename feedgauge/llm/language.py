@@ -1,10 +1,11 @@
 """Language identification with a string kernel and kernel ridge regression.
 
-The blended-spectrum presence kernel of two texts is the number of distinct character n-grams, of all
-lengths up to a limit, that both contain, over the geometric mean of their own numbers. The Nyström
-method expresses every text through its kernel with a few *landmark* texts, and one ridge regression
-per language separates it from the rest. The kernel is a product of presence matrices, so the weights
-of the landmarks fold into weights of their n-grams, and a batch is scored with one matrix product.
+The blended-spectrum presence kernel of two texts is the number of distinct character n-grams, of
+all lengths up to a limit, that both contain, over the geometric mean of their own numbers. The
+Nyström method expresses every text through its kernel with a few *landmark* texts, and one ridge
+regression per language separates it from the rest. The kernel is a product of presence matrices, so
+the weights of the landmarks fold into weights of their n-grams, and a batch is scored with one
+matrix product.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ class LanguageModel:
         text_col: str = "text",
         lang_col: str = "lang",
     ) -> LanguageModel:
-        """Fit on a :func:`balanced_sample` within the two bounds, whose first rows are the landmarks.
+        """Fit on a :func:`balanced_sample` within the two bounds. Its first rows are landmarks.
 
         Rows with a null language or without a letter are not learned from. If that leaves none,
         the model calls every text ``und``.
@@ -160,14 +161,15 @@ def _letter_code(character: str) -> int:
 
 
 def _portion_spectra(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a portion, which has under 4,096 texts, and how many each text has."""
+    """The distinct n-grams of a portion, at most 2,048 texts, and how many each text has."""
     codes, bounds = characters(texts, _letter_code)
     lettered = runs.totals((codes != _GAP) & (codes < _MARK), bounds) > 0
     # Every text starts and ends with a gap, and gaps in a row become one.
     codes = np.insert(codes, np.repeat(bounds, 2)[1:-1], _GAP)
     marks = np.arange(len(texts) + 1, dtype=np.uint32) << _GRAM_BITS
     owners = np.repeat(marks[:-1], np.diff(bounds) + 2)
-    kept = (runs.changes(owners, codes) | (codes != _GAP)) & np.repeat(lettered, np.diff(bounds) + 2)
+    kept = runs.changes(owners, codes) | (codes != _GAP)
+    kept &= np.repeat(lettered, np.diff(bounds) + 2)
     codes, owners = codes[kept], owners[kept]
 
     found, hashes = [], np.zeros_like(codes)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
 from feedgauge.llm.batches import Columns, map_portions, share
-from feedgauge.llm.frames import settle
+from feedgauge.llm.frames import settle, shuffle_partitions
 from feedgauge.llm.tokens import Encoder
 from feedgauge.operators.joins import lookup
 
@@ -74,13 +74,13 @@ def bucket_by_length(
     shuffled by a hash, the same however the input is split, and ``batch`` counts up from 0 after
     every ``batch_tokens`` tokens. A bucket is numbered in shards, never in one task.
     """
-    shards = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(pieces)
     draw = F.pmod(F.xxhash64(id_col, "start", "doc_tokens"), 2**32)
     pieces = pieces.drop("sequence_id", "offset", "batch")
     drawn = settle(pieces).select(
         "length",
         draw.alias("draw"),
-        F.shiftright(draw * shards, 32).alias("shard"),
+        F.shiftright(draw * shards, 32).cast("int").alias("shard"),
         F.struct("*").alias("piece"),
     )
     # The table of shards has one row per length and shuffle partition.
@@ -93,7 +93,8 @@ def bucket_by_length(
         ]
     ]
     rank = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw", "piece")) - 1
-    return lookup(drawn, sizes.select("length", "shard", *earlier), ["length", "shard"]).select(
+    placed = lookup(drawn, sizes.select("length", "shard", *earlier), ["length", "shard"])
+    return placed.repartitionById(shards, "shard").select(
         "piece.*",
         (F.col("before") + rank).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),

@@ -2,8 +2,8 @@
 
 A text is reduced to a few statistics, transformed so that they are closer to normal. Each class is
 one Gaussian, whose covariance is shrunk toward the pooled one and then toward the diagonal of the
-overall spread. The score follows from the difference of the two log densities. The moments are Spark
-aggregates over all labelled rows, so there is no sample.
+overall spread. The score follows from the difference of the two log densities. The moments are
+Spark aggregates over all labelled rows, so there is no sample.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ _MIN_VARIANCE = 1e-4
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` per text: sizes as logarithms, shares as arcsines of their roots."""
+    """Each text's ``STATISTICS``: sizes as logarithms, shares as arcsines of their roots."""
     count = len(texts)
     kinds, bounds = characters(texts, _kind)
     cells = runs.owners(bounds) * len(_KINDS) + kinds
@@ -201,6 +201,7 @@ def _moments(labelled: DataFrame) -> np.ndarray:
         yield {"cell": np.arange(sums.size), "part": sums.ravel()}
 
     moments = np.zeros(shape)
-    for cell, value in map_batches(labelled, add_up, "cell int, part double").groupBy("cell").sum("part").collect():
+    parts = map_batches(labelled, add_up, "cell int, part double")
+    for cell, value in parts.groupBy("cell").sum("part").collect():
         moments.flat[cell] = value
     return moments

@@ -1,8 +1,9 @@
 """Ready-made corpus queries: each operator on its whole table, with the standing settings.
 
 A data folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
-``<name>.parquet``. Models learn from a fixed fold of the documents and mark the others ``held_out``,
-so that every run also measures them. A ``*_SQL`` constant states a result in DuckDB SQL.
+``<name>.parquet``. Models learn from a fixed fold of the documents and mark the others
+``held_out``, so that every run also measures them. A ``*_SQL`` constant states a result in DuckDB
+SQL.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def held_out(folds: int, fold: int) -> Column:
-    """Whether a document lies in a fold, by the CRC-32 of its id as text. A null id lies in none."""
+    """Whether a document is in a fold, by the CRC-32 of its id as text. A null id is in none."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % folds
     return remainder.eqNullSafe(fold).alias("held_out")
 
@@ -145,8 +146,8 @@ WITH split AS (
     SELECT *, count(*) OVER ahead = {WINDOW_WORDS} AS whole,
         string_agg(word, ' ') OVER ahead AS passage
     FROM words
-    WINDOW ahead AS (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {WINDOW_WORDS - 1} FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND {WINDOW_WORDS - 1} FOLLOWING)
 ), starts AS (
     SELECT doc_id, place, word, whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
     FROM windows

@@ -36,10 +36,10 @@ def balanced_sample(
 ) -> pa.Table:
     """Up to ``max_rows`` whole, distinct texts of up to ``max_bytes`` in all, with their labels.
 
-    ``labelled`` are :func:`text_summaries` with a ``label``; copies of a text take their most common
-    one. The labels take turns in the sample, and within a label texts are drawn by their hash, so the
-    sample does not depend on the input's order. A text that would fill over a tenth of the bytes is
-    passed over. Only the chosen texts leave their partitions.
+    ``labelled`` are :func:`text_summaries` with a ``label``; copies of a text take their most
+    common one. The labels take turns in the sample, and within a label texts are drawn by their
+    hash, so the sample does not depend on the input's order. A text that would fill over a tenth of
+    the bytes is passed over. Only the chosen texts leave their partitions.
     """
     votes = labelled.where(F.col("size") <= max_bytes // 10).dropna(subset="label")
     distinct = (
@@ -49,7 +49,9 @@ def balanced_sample(
         .agg(F.max(F.struct("count", "label"))["label"].alias("label"))
         .withColumn("draw", F.pmod("text_hash", F.lit(2**32)) / 2**32)
     )
-    classes = distinct.groupBy("label").agg(F.count("*").alias("texts"), F.min("draw").alias("first"))
+    classes = distinct.groupBy("label").agg(
+        F.count("*").alias("texts"), F.min("draw").alias("first")
+    )
     turn = (F.col("draw") - F.col("first")) * F.col("texts")
     # Labels beyond the most common ``max_rows`` could get no row anyway.
     common = F.broadcast(classes.orderBy(F.desc("texts"), "label").limit(max_rows))
@@ -57,7 +59,8 @@ def balanced_sample(
     fitting = takewhile(lambda used: used <= max_bytes, accumulate(row.size for row in queue))
     chosen = {row.text_hash: row.label for row, _ in zip(queue, fitting)}
 
-    wanted = docs.sparkSession.createDataFrame(pa.table({"text_hash": pa.array([*chosen], pa.int64())}))
+    keys = pa.table({"text_hash": pa.array([*chosen], pa.int64())})
+    wanted = docs.sparkSession.createDataFrame(keys)
     hashed = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     found = hashed.join(F.broadcast(wanted), "text_hash", "left_semi").distinct().toArrow()
     row_of = {key: row for row, key in enumerate(found["text_hash"].to_pylist())}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import golay, runs
 from feedgauge.llm.batches import Columns, map_batches, map_groups, per_text
 from feedgauge.llm.components import find_roots, unite, with_component_ids
-from feedgauge.llm.frames import ROW_KEY, row_key, settle
+from feedgauge.llm.frames import ROW_KEY, row_key, settle, shuffle_partitions
 from feedgauge.llm.text import Words
 from feedgauge.llm.tiles import TILE_KEY, tiles
 
@@ -78,7 +78,7 @@ def near_duplicate_groups(
         docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("node"))
     )
     groups = with_component_ids(members, close_fingerprints(members, max_distance))
-    return groups.select(F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id")
+    return groups.select("id", "node", "component_id").toDF(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -126,9 +126,10 @@ def close_fingerprints(
         keys_of = partial(map, partial(_keys, layout=layout))
         return map_batches(rows, keys_of, "node bigint, bucket bigint")
 
-    spread = nodes.repartition(members.rdd.getNumPartitions() or 1)
+    # Each fingerprint becomes dozens of rows, so it takes more tasks than its size suggests.
+    tiled = tiles(nodes.repartition(shuffle_partitions(nodes), "node"), place, part_size)
     verify = partial(_spanning_links, max_distance=max_distance)
-    return map_groups(tiles(spread, place, part_size), TILE_KEY, verify, "node bigint, other bigint")
+    return map_groups(tiled, TILE_KEY, verify, "node bigint, other bigint")
 
 
 def covers(layout: list[Table], max_distance: int) -> bool:

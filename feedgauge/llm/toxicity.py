@@ -58,7 +58,7 @@ class ToxicityModel:
         return cls(ConvNet.train(texts, np.array(sample["label"].to_pylist(), float), **shape))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with ``score``, from 0 to 1. A null or empty text scores as one without terms."""
+        """``docs`` with ``score``, from 0 to 1. A null text scores as one without terms."""
         net = share(docs.sparkSession, self.net)
 
         def scores(texts: pa.Array) -> Columns:
@@ -79,18 +79,19 @@ def language_thresholds(
 ) -> DataFrame:
     """Each ``lang``'s ``threshold``: the one with the best F1 on all its labelled ``scored`` rows.
 
-    Of equally good ones it is the nearest to ``default``. A language that is null, or has fewer than
-    ``min_examples`` of either label, gets no row.
+    Of equally good ones it is the nearest to ``default``. A language that is null, or has fewer
+    than ``min_examples`` of either label, gets no row.
     """
     step = F.floor(F.col("score") * _STEPS).alias("step")
     rows = scored.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), step).dropna()
+    entry = F.struct("step", F.struct("toxic", "texts"))
     histograms = (
         rows.join(binary_labels(labels, id_col, label_col), "id")
         .groupBy("lang", "step")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
         .groupBy("lang")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("step", F.struct("toxic", "texts")))).alias("at"),
+            F.map_from_entries(F.collect_list(entry)).alias("at"),
             F.sum("toxic").alias("all_toxic"),
             F.sum(F.col("texts") - F.col("toxic")).alias("all_clean"),
         )
@@ -113,7 +114,7 @@ def language_thresholds(
 def flag_by_language(
     scored: DataFrame, thresholds: DataFrame, default: float = 0.7, lang_col: str = "lang"
 ) -> DataFrame:
-    """``scored`` with its language's ``threshold``, else the ``default``, and if it is ``flagged``."""
+    """``scored`` with its language's ``threshold``, or else the ``default``, and ``flagged``."""
     rows = scored.drop("threshold", "flagged")
     wrapped = rows.select(F.col(lang_col).alias("lang"), F.struct("*").alias("row"))
     threshold = F.coalesce("threshold", F.lit(default))

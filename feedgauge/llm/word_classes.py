@@ -2,7 +2,8 @@
 
 Words have A-Z lower-cased. The most frequent ones, the *core*, are exchanged one by one on their
 table of pair counts, whose size is fixed. Every other word then takes one exchange step against the
-core's classes, all in parallel. All counts cover the whole corpus, and the vocabulary stays a table.
+core's classes, all in parallel. All counts cover the whole corpus, and the vocabulary stays a
+table.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ _PARTLY_ENCODED = (
 
 @dataclass(frozen=True)
 class WordClasses:
-    """``table`` has each training ``word``, its ``count`` and its ``word_class``, below ``size``."""
+    """``table`` has each training ``word``, its ``count`` and a ``word_class`` below ``size``."""
 
     table: DataFrame
     size: int
@@ -106,7 +107,8 @@ class WordClasses:
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         frequent = share(docs.sparkSession, self._most_frequent(broadcast_words))
         schema = f"id {texts.dtypes[0][1]}, {_PARTLY_ENCODED}"
-        partly = map_portions(texts, partial(_encode, frequent=frequent), schema, size=_PORTION_BYTES)
+        look_up = partial(_encode, frequent=frequent)
+        partly = map_portions(texts, look_up, schema, size=_PORTION_BYTES)
         partly = settle(partly.withColumn("row", F.monotonically_increasing_id()))
 
         patch = F.col("position").cast("long") * 256 + F.col("word_class")
@@ -141,7 +143,7 @@ class WordClasses:
 def count_cells(
     rows: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], cells: int
 ) -> np.ndarray:
-    """How often ``cells_of`` gives each number below ``cells``, over the only column of ``rows``."""
+    """How often ``cells_of`` gives each number below ``cells`` for the one column of ``rows``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(cells, np.int64)
@@ -179,12 +181,14 @@ def _neighbour_counts(
     words = Words.of(pc.ascii_lower(batch["text"]))
     symbols = _core_symbols(words, core)
     others = words.values.filter(symbols[symbols != END] == RARE).dictionary_encode()
-    at, first_cells = np.flatnonzero(symbols == RARE), others.indices.to_numpy() * np.int64(2 * size)
-    sides = [first_cells + assigned[symbols[at - 1]], first_cells + size + assigned[symbols[at + 1]]]
-    cells, counts = np.unique(np.concatenate(sides), return_counts=True)
+    places = np.flatnonzero(symbols == RARE)
+    sides = np.stack([assigned[symbols[places - 1]], size + assigned[symbols[places + 1]]])
+    first_cells = others.indices.to_numpy().astype(np.int64) * 2 * size
+    cells, counts = np.unique(first_cells + sides, return_counts=True)
     owners, neighbours = np.divmod(cells, 2 * size)
     packed = np.column_stack([neighbours, counts]).astype(np.uint32).ravel()
-    return {"word": others.dictionary, "cells": runs.to_binaries(packed, 2 * runs.equal_runs(owners))}
+    bounds = 2 * runs.equal_runs(owners)
+    return {"word": others.dictionary, "cells": runs.to_binaries(packed, bounds)}
 
 
 def _best_classes(
@@ -225,13 +229,13 @@ def _encode(batch: pa.RecordBatch, frequent: Broadcast[pa.Table]) -> Columns:
     pending = np.flatnonzero((listed < 0)[places])
     bounds = np.searchsorted(pending, words.bounds)
     positions = pending - words.bounds[runs.owners(bounds)]
-    lookups = pa.StructArray.from_arrays([words.values.take(pending), positions], ["word", "position"])
+    lookups = pa.record_batch({"word": words.values.take(pending), "position": positions})
     return {
         "id": batch["id"],
         "classes": runs.to_binaries(classes[places], words.bounds),
         "known": words.counts - np.diff(bounds),
         "log_counts": runs.totals(np.log10(counts + 1)[places], words.bounds),
-        "pending": runs.to_lists(lookups, bounds),
+        "pending": runs.to_lists(lookups.to_struct_array(), bounds),
     }
 
 

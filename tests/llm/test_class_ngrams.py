@@ -28,8 +28,8 @@ def sentences(seed: int, count: int) -> str:
 
 def likelihood(pairs: np.ndarray, assigned: np.ndarray) -> float:
     between = exchange.class_pairs(pairs, assigned, FIXED + 4)
-    sizes = between.sum(axis=1)
-    return sum(n * math.log(n) for n in between.flat if n) - 2 * sum(n * math.log(n) for n in sizes if n)
+    of_pairs = sum(n * math.log(n) for n in between.flat if n)
+    return of_pairs - 2 * sum(n * math.log(n) for n in between.sum(axis=1) if n)
 
 
 def test_no_single_move_improves_the_final_clustering():
@@ -61,7 +61,8 @@ def test_words_of_a_kind_share_a_class_inside_and_outside_the_core(documents, ti
 
 @pytest.mark.parametrize("order, broadcast_words", [(2, 0), (3, 25)])
 def test_scores_match_direct_counting(documents, order, broadcast_words):
-    training = [f"{sentences(seed, seed)} once{seed}" for seed in range(20)] + ["W" * 99] * 3 + ODD_TEXTS
+    training = [f"{sentences(seed, seed)} once{seed}" for seed in range(20)]
+    training += ["W" * 99] * 3 + ODD_TEXTS
     texts = [*training, "unseen DET0 words", "unseen DET0 words", sentences(50, 20_000)]
     ids = [None, None, *[number // 2 for number in range(len(texts) - 2)]]
     classes = WordClasses.fit(documents(training), classes=4, core_words=10)
@@ -91,7 +92,8 @@ def test_scores_match_direct_counting(documents, order, broadcast_words):
         base = sum(math.log10((counts[t] + 1) / (len(seen) + len(counts) + 1)) for t, _ in own)
         score = sum(math.log10(transition(g) * (counts[t] + 1) / masses[g[-1]]) for t, g in own)
         known = sum(token in counts for token, _ in own)
-        expected.append((doc_id, len(own), known, len(seen), base, score, 10 ** (-score / len(own))))
+        perplexity = 10 ** (-score / len(own))
+        expected.append((doc_id, len(own), known, len(seen), base, score, perplexity))
     docs = documents(texts, ids, classes=texts, score=texts)
     assert_same_rows(model.score(classes.encode(docs, broadcast_words)), expected)
     assert model.transitions.sum(axis=-1) == pytest.approx(1)

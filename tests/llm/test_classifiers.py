@@ -113,7 +113,8 @@ class TestToxicity:
         texts, generator = [], random.Random(first_seed)
         for seed in range(first_seed, first_seed + size):
             insult = generator.choice(self.INSULTS) if seed % 4 == 0 else "fine"
-            texts.append(f"{prose(seed, generator.randrange(99))} {insult} {prose(seed + 9000, 50)}")
+            opening = prose(seed, generator.randrange(99))
+            texts.append(f"{opening} {insult} {prose(seed + 9000, 50)}")
         return texts, [int(seed % 4 == 0) for seed in range(first_seed, first_seed + size)]
 
     def test_held_out_texts_and_one_insult_at_the_end_of_a_very_long_one(self, documents, labels):
@@ -137,8 +138,8 @@ class TestToxicity:
         shapes = [(30, 3), (2, 1, 3), (2, 3, 3), 4, 4, 1]
         table, narrow, wide, *rest = [generator.normal(0, 0.5, shape) for shape in shapes]
         net = ConvNet(table, [narrow, wide], *rest)
-        hashes, bounds = runs.scramble(np.arange(1, 13, dtype=np.uint64)), np.array([0, 5, 5, 6, 12])
-        truth = np.array([1, 0, 1, 0])
+        hashes = runs.scramble(np.arange(1, 13, dtype=np.uint64))
+        bounds, truth = np.array([0, 5, 5, 6, 12]), np.array([1, 0, 1, 0])
         dense, rows, row_slopes = net.gradients(hashes, bounds, truth)
         table_slopes = np.zeros_like(table)
         np.add.at(table_slopes, rows, row_slopes)
@@ -155,7 +156,8 @@ class TestToxicity:
         levels = {"timid": (0.1, 0.415), "eager": (0.825, 0.95), "fine": (0.1, 0.9), None: (0, 0.2)}
         rows = [(lang, scores[n % 2]) for lang, scores in levels.items() for n in range(10)]
         rows += [("scarce", 0.1), ("scarce", 0.2)]
-        scored = frame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, score double")
+        numbered = [(number, *row) for number, row in enumerate(rows)]
+        scored = frame(numbered, "doc_id bigint, lang string, score double")
         thresholds = language_thresholds(scored, labels([0, 1] * 21))
         assert_same_rows(thresholds, [("timid", 0.41), ("eager", 0.83), ("fine", 0.7)])
         flagged = in_id_order(flag_by_language(scored, thresholds), "flagged")
@@ -169,7 +171,8 @@ class TestLanguage:
     def corpus(self, first_seed: int, size: int) -> tuple[list[str], list[str]]:
         seeds = range(first_seed, first_seed + size)
         languages = [list(self.SYLLABLES)[seed % 3] for seed in seeds]
-        return [prose(s, 4 + s % 60, self.SYLLABLES[n]) for s, n in zip(seeds, languages)], languages
+        texts = [prose(s, 4 + s % 60, self.SYLLABLES[name]) for s, name in zip(seeds, languages)]
+        return texts, languages
 
     def test_held_out_odd_and_very_long_texts(self, documents):
         (texts, known), (fresh, truth) = self.corpus(0, 150), self.corpus(500, 90)
@@ -191,14 +194,15 @@ class TestLanguage:
             return {spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1)}
 
         def kernel(rows: list[str]) -> np.ndarray:
-            pairs = [[(grams(row), grams(text)) for text in texts] for row in rows]
-            return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for a, b in r] for r in pairs])
+            pairs = [(grams(row), grams(text)) for row in rows for text in texts]
+            return np.reshape([len(a & b) / math.sqrt(len(a) * len(b)) for a, b in pairs], (-1, 6))
 
         targets = np.repeat(np.eye(3), 2, axis=0)
         fits = kernel(probes) @ np.linalg.solve(kernel(texts) + 0.06 * np.eye(6), targets)
         shares = fits.max(axis=1) / np.maximum(fits, 0).sum(axis=1)
         model = LanguageModel.fit(documents(texts, lang=known), longest=3, ridge=0.01)
-        expected = zip([None, 1, 1], probes, ["xyz"[i] for i in fits.argmax(axis=1)], shares.tolist())
+        winners = ["xyz"[best] for best in fits.argmax(axis=1)]
+        expected = zip([None, 1, 1], probes, winners, shares.tolist())
         assert_same_rows(model.predict(documents(probes, [None, 1, 1])), expected, tolerance=1e-4)
 
     def test_nothing_to_learn_from_or_to_predict(self, documents):

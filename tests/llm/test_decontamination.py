@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from feedgauge.llm.decontamination import closest_passage, drop_contaminated, flag_contamination
@@ -24,14 +24,15 @@ def last_row(pattern, text, free_start: bool = True) -> list[int]:
     return row
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=90), st.lists(st.integers(0, 3), max_size=90))
+@given(st.lists(st.integers(0, 2), min_size=1), st.lists(st.integers(0, 3)))
+@example([0, 1, 2] * 30, [3, *[0, 1, 2, 2] * 25])
 def test_bit_parallel_distance_is_that_of_the_edit_table(pattern, text):
     row = last_row(pattern, text)
     assert closest_passage(pattern, text) == (min(row), row.index(min(row)))
 
 
 @pytest.mark.parametrize("error_rate, block_bytes", [(0.0, 2**20), (0.2, 2**20), (0.35, 150)])
-def test_all_matches_within_budget_are_found_and_no_others(documents, frame, error_rate, block_bytes):
+def test_exactly_the_matches_within_budget_are_found(documents, frame, error_rate, block_bytes):
     generator = random.Random(1)
     items = [generator.choices("abcd", k=generator.randint(5, 14)) for _ in range(15)]
     texts = [generator.choices("abcd", k=generator.randint(0, 50)) for _ in range(120)]
@@ -59,7 +60,8 @@ def test_reworded_leaks_are_caught_and_odd_rows_left_alone(documents, frame):
         "Quiz: which small river runs through the old town and where does it end",
         f"{prose(0, 100_000)} {item}",
     ]
-    clean = ["Which river flows through the old", "town, and where does it end?", "Yes.", *ODD_TEXTS]
+    clean = ["Which river flows through the old", "town, and where does it end?", "Yes."]
+    clean += ODD_TEXTS
     benchmark = frame([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "Yes.")], ITEMS)
     texts = leaks + clean
     docs = documents(texts, [None, *[7] * (len(texts) - 1)], matches=texts, contaminated=texts)

@@ -57,7 +57,8 @@ def test_links_are_counted_once_in_a_crowd_of_near_and_exact_copies(table):
 def test_recall_of_pairs_just_above_the_threshold(table, common_direction):
     generator = np.random.default_rng(1)
     first = unit(generator.normal(size=(1500, 64)) + common_direction)
-    above, below = at_cosine(first[:1000], 0.9001, generator), at_cosine(first[1000:], 0.8999, generator)
+    above = at_cosine(first[:1000], 0.9001, generator)
+    below = at_cosine(first[1000:], 0.8999, generator)
     vectors = np.vstack([first, above, below]).astype(np.float32)
     true_links = close_pairs(vectors.astype(np.float64)).sum(axis=1)
     found = near_duplicate_vectors(table(vectors, kind=pa.float32()), leaf_size=64)

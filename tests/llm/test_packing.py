@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, rows_of
 FRAGMENTS = [*"aB'sÉ .,!\n\t\x0b\x1c\xa0\u2003\u0301Σİ語🙂1", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_ids_of_whole_texts(name, by_word):
     definition = Path(os.path.dirname(tokenizer_file()), name).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition, remembered_words=50), Tokenizer.from_str(definition)
@@ -47,7 +49,8 @@ def test_pieces_are_binary_digits_and_put_together_give_the_documents(documents)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         by_document[piece.doc_id].append(piece)
     for number, text in enumerate(texts):
-        ids, own = tokenizer.encode(text or "", add_special_tokens=False).ids + [1], by_document[number]
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        own = by_document[number]
         lengths = [64] * (len(ids) // 64) + [n for n in (32, 16, 8, 4, 2, 1) if len(ids) & n]
         assert np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist() == ids
         assert [piece.length for piece in own] == [len(piece.ids) // 4 for piece in own] == lengths

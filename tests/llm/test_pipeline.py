@@ -45,7 +45,8 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, dat
         assert kept.dtypes == docs.dtypes
         assert {row.doc_id for row in kept.collect()} == remaining
 
-    texts = {**dict(enumerate(CLEAN)), 42: f"{prose(100, 99)}\n{prose(101, 99)}", 43: prose(102, 200)}
+    texts = dict(enumerate(CLEAN))
+    texts |= {42: f"{prose(100, 99)}\n{prose(101, 99)}", 43: prose(102, 200)}
     assert rows_of(kept) == rows_of((i, text, len(text)) for i, text in texts.items())
     assert {row.doc_id for row in packed.collect()} == remaining
 

@@ -21,7 +21,7 @@ def folder() -> str:
 
 @pytest.fixture(autouse=True)
 def tasks_carry_all_their_code(monkeypatch):
-    """Only this package travels with the tasks, so they must not refer to the rest of the library."""
+    """Only this package travels with the tasks, so they must refer to no other of ours."""
     modules, reduce = set(), cloudpickle.Pickler.reducer_override
 
     def recording(pickler, value):
@@ -87,7 +87,8 @@ def test_copies_share_a_fingerprint_and_a_group(spark, folder):
 
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, folder):
-    rows = queries.benchmark_contamination(spark, folder).toPandas().merge(table(folder, "documents"))
+    found = queries.benchmark_contamination(spark, folder).toPandas()
+    rows = found.merge(table(folder, "documents"))
     items = table(folder, "benchmark").text.str.upper()
     quoted = [sum(item in text for item in items) for text in rows.text.str.upper()]
     assert list(rows.n_items) == quoted and 0 < rows.contaminated.sum() == rows.item_id.count()

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, rows_of
 def plain_fingerprint(text: str | None, width: int = 4) -> int:
     words = lower_words_of(text)
     starts = range(max(len(words) - width + 1, 1)) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + width]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
@@ -39,9 +40,10 @@ def test_words_within_two_bits_share_a_codeword():
 
 
 def test_keys_grow_longer_with_the_corpus_and_always_cover_the_distance():
-    assert simhash.cheapest_layout(4, 10**6) == simhash.LAYOUTS[2]
+    assert simhash.cheapest_layout(4, 10**8) == simhash.LAYOUTS[2]
     assert simhash.cheapest_layout(4, 10**10) == simhash.LAYOUTS[3]
     assert simhash.cheapest_layout(5, 10**10) == simhash.LAYOUTS[1]
+    assert simhash.cheapest_layout(8, 10) == simhash.LAYOUTS[0]
     with pytest.raises(ValueError):
         simhash.cheapest_layout(9, 10)
 
@@ -102,7 +104,7 @@ def test_null_and_repeated_ids(documents):
     texts = [one, one, one, two, two, three, four]
     docs = documents(texts, [5, 5, None, None, None, 9, 9], row=texts, copy=texts)
     groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
-    assert_same_rows(groups, [(5, 5), (5, 5), (None, 5), (None, None), (None, None), (9, 9), (9, 9)])
+    assert_same_rows(groups, [(None, 5), *[(5, 5), (None, None), (9, 9)] * 2])
     expected = [(5, one), (None, two), (9, three), (9, four)]
     assert_same_rows(simhash.drop_near_duplicates(docs), [(i, t, t, t) for i, t in expected])
 

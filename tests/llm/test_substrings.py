@@ -45,7 +45,7 @@ def test_copies_overlapping_passages_and_periodic_texts(documents, tiny_batches)
     passage = prose(0, 120).split()
     cuts = [(0, 120), (0, 35), (1, 35), (20, 70), (60, 120), (86, 120)]
     texts = [f"{prose(a + b, 40)}\n{'  '.join(passage[a:b])}\t{prose(-b, a)}" for a, b in cuts]
-    texts += [prose(7, 200)] * 3 + [prose(7, 150), prose(7, 200).upper(), prose(8, 34), prose(8, 34)]
+    texts += [prose(7, 200)] * 3 + [prose(7, 150), prose(7, 200).upper()] + [prose(8, 34)] * 2
     texts += ["a " * 35, "b " * 36, "c d " * 18, "e f " * 18 + "e", "g h i " * 100 + prose(9, 9)]
     texts += [f"{prose(10, 36)} once {prose(10, 36)} twice", *ODD_TEXTS]
     assert_matches_plain_removal(documents, texts, 35)

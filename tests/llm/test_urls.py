@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 
 PAGES = "page_id bigint, url string"
 RULES = "host string, path string, verdict string"
+LONG_HOST, LONG_PATH = "a." * 9000 + "net", "/fr" + "/b" * 9000
 
 # Addresses made up for the test, with their host, path and winning rule.
 CASES = [
@@ -24,7 +25,7 @@ CASES = [
     ("http://example.com:80/en/", "example.com:80", "/en/", None),
     ("x://net/es/\nhttp://example.com/", "net", "/es/\nhttp://example.com/", "net/es/"),
     ("http://É.example.net/fr", "É.example.net", "/fr", None),
-    ("http://" + "a." * 9000 + "net/fr" + "/b" * 9000, "a." * 9000 + "net", "/fr" + "/b" * 9000, "net/fr/"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/fr/"),
     ("file:///es/", "", "/es/", None),
     ("example.com/en/", "", "", None),
     ("", "", "", None),
@@ -54,13 +55,14 @@ def test_colliding_prefixes_and_many_rules_without_broadcasts(frame, no_broadcas
     for number, (host, path) in enumerate(places):
         fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
         best = max(fitting, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2]), default=None)
-        expected.append((number, host, path, best and best[0] + best[1], best[2] if best else "block"))
+        decision = (best[0] + best[1], best[2]) if best else (None, "block")
+        expected.append((number, host, path, *decision))
     pages = frame([(i, f"http://{host}{path}") for i, (host, path) in enumerate(places)], PAGES)
     assert_same_rows(judge_urls(pages, frame(rules, RULES), "block", prefix_bytes=1), expected)
 
 
 def test_ties_nulls_repeats_and_clashing_columns(frame):
-    rules = [("A.test", "/", "allow"), ("a.test", "/", "block"), ("a.test", "/", "block"), (None, "/", "block")]
+    rules = [("A.test", "/", "allow"), *[("a.test", "/", "block")] * 2, (None, "/", "block")]
     pages = [(i, "http://a.test/", "x", "y") for i in (1, 1, None)]
     judged = judge_urls(frame(pages, f"{PAGES}, host string, rule string"), frame(rules, RULES))
     assert_same_rows(judged, [(i, "a.test", "/", "a.test/", "block") for i in (1, 1, None)])
