@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import os
+import re
+import string
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedgauge.llm import runs
 from feedgauge.llm.batches import portions
 from feedgauge.llm.text import Words, places_in
 
-# A tokenizer that lets spacing or a neighbouring word change any id shows it on this text.
-_PROBE = " It's  a\tTest,\n\nof the (new) 12 3 word-parts .\r\n é \x0b\x0c Да 語 'll it's "
+# A tokenizer that lets case, spacing or a neighbouring word change any id shows it on this text.
+_PROBE = " It's  a\tTest,\n\nof THE (new) 12 3 word-parts.\r\n é \x0b\x0c Да 語 'll a; b: it's! so? "
+
+# Marks that are split off the end of a word if they follow a letter, so that fewer words differ.
+_MARKS = ".,;:!?"
+
+# An added token like this would be cut apart, or be passed over as a plain word.
+_SPLIT_OR_PLAIN = rf"[\s{_MARKS}]|\A[A-Za-z]+\Z"
 
 _ID_LISTS = pa.list_(pa.uint32())
 
@@ -22,9 +31,9 @@ _ID_LISTS = pa.list_(pa.uint32())
 class Encoder:
     """A tokenizer's ids, without its truncation, padding and added special tokens.
 
-    A tokenizer that drops white space gives a word the same ids everywhere. For such a one the ids
-    of up to ``remembered_words`` words are kept, and only new words are encoded. Any other is given
-    whole texts. The ids are the same either way.
+    A tokenizer that lower-cases, drops white space and splits at punctuation gives a word the same
+    ids everywhere. For such a one the ids of up to ``remembered_words`` words are kept, and only
+    new words are encoded. Any other is given whole texts. The ids are the same either way.
     """
 
     def __init__(self, definition: str, remembered_words: int = 2**21):
@@ -35,41 +44,74 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's bounds. A null text has none."""
-        if not self.works_by_word:
-            ids, bounds = runs.from_lists(self._encode_each(texts.fill_null("")))
-            return ids.to_numpy(), bounds
-        words = Words.of(texts)
-        distinct, places = words.distinct()
-        ids, word_bounds = runs.from_lists(self._recall(distinct).take(places))
-        return ids.to_numpy(), word_bounds[words.bounds]
+        texts = texts.fill_null("")
+        return self._by_word(texts) if self.works_by_word else self._whole(texts)
 
     @cached_property
     def works_by_word(self) -> bool:
-        whole, *by_word = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
-        return whole == list(chain(*by_word))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(re.search(_SPLIT_OR_PLAIN, token.content) for token in added):
+            return False
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._whole(probe)[0], self._by_word(probe)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = runs.from_lists(self._encode_each(texts))
+        return ids.to_numpy(), bounds
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        distinct, places = words.distinct()
+        parts = _split_off_marks(distinct)
+        distinct_parts, part_places = parts.distinct()
+        ids, part_bounds = runs.from_lists(self._recall(distinct_parts).take(part_places))
+        by_word = runs.to_binaries(ids.to_numpy(), part_bounds[parts.bounds])
+        packed, word_bounds = runs.from_binaries(by_word.take(places))
+        return packed.view(np.uint32), word_bounds[words.bounds] // 4
+
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. A full memory starts afresh, and soon has the common words back."""
         if len(self._words) > self._capacity:
             self._words, self._ids = self._words[:0], self._ids[:0]
         places = places_in(self._words, distinct)
-        new = distinct.filter(places < 0).cast(pa.string())
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        plain = pc.ascii_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode_each)):
+            is_new = chosen & (places < 0)
+            new = distinct.filter(is_new)
+            places[is_new] = len(self._words) + np.arange(len(new))
+            ids = pa.concat_arrays([self._ids, encode(new)])
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return self._ids.take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Words of A-Z alone need only be lower-cased, and can go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        spellings = pc.ascii_lower(words).to_numpy(zero_copy_only=False)
+        return pa.array(([token.id for token in tokenize(word)] for word in spellings), _ID_LISTS)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], _ID_LISTS)]
         for rows in portions(texts):
-            strings = texts[rows].to_pylist()
+            strings = texts[rows].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             encoded.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(encoded)
+
+
+def _split_off_marks(words: pa.Array) -> Words:
+    """Each word as one part, or as two if it ends in a letter and a mark."""
+    data, bounds = runs.from_binaries(words)
+    last = bounds[1:] - 1
+    follows_letter = np.isin(data[last - 1], list(string.ascii_letters.encode()))
+    split = (last > bounds[:-1]) & follows_letter & np.isin(data[last], list(_MARKS.encode()))
+    cuts = np.insert(bounds, np.flatnonzero(split) + 1, last[split])
+    return Words(runs.to_binaries(data, cuts).cast(pa.string()), runs.bounds_of(1 + split))
