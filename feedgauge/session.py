@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 import weakref
@@ -39,8 +41,9 @@ def get_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster without it is refused,
-    because a folder on one machine would be invisible to the others and be lost with it.
+    A local session without that setting gets a new temporary folder, which goes when the process
+    ends. A cluster without it is refused, because a folder on one machine would be invisible to the
+    others and be lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -48,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = tempfile.mkdtemp(prefix="feedgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
