@@ -52,6 +52,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        # The setting is read when a DataFrame is made, not when it is run.
+        return materialize(rows.select("*"))
     finally:
         settings.set(_CLEANUP_SETTING, before)

@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
-from feedgauge.llm.batches import Columns, map_portions, per_text
-from feedgauge.llm.frames import ROW_KEY, join_aggregate, row_key, settle, with_fields
+from feedgauge.llm.batches import Columns, map_portions
+from feedgauge.llm.frames import ROW_KEY, join_aggregate, row_key, settle
 from feedgauge.llm.text import Words
 
 _SOURCE = "row bigint, row_check int, start int"
@@ -55,14 +55,14 @@ def remove_repeated_passages(
     texts = docs.select(*key, F.col(text_col).alias("text"))
     suspects = settle(_suspect_stretches(texts, window_words))
 
-    # The three joins below read the same columns, so Spark shuffles the documents only once.
+    # The three joins below pass on the same columns, so Spark shuffles the documents only once.
     rest = F.struct("*").withField(text_col, F.lit("")).alias("rest")
     keyed = docs.drop("n_words", "n_removed").select(*key, F.col(text_col).alias("text"), rest)
     cuts = _cuts_at_junctions(keyed.join(suspects, ROW_KEY, "left"), window_words)
     spans = _repeated_paths(keyed.join(cuts, ROW_KEY, "left"), window_words)
-    result = per_text(_without_spans, _RESULT, "text", "spans")
+    schema = f"{keyed.select('rest').schema.toNullable().toDDL()}, {_RESULT}"
     return (
-        with_fields(keyed.join(spans, ROW_KEY, "left"), result)
+        map_portions(keyed.join(spans, ROW_KEY, "left"), _without_spans, schema)
         .withColumn("document", F.col("rest").withField(text_col, F.col("text")))
         .select("document.*", "n_words", "n_removed")
     )
@@ -196,7 +196,8 @@ def _paths(batch: pa.RecordBatch, k: int) -> Columns:
     }
 
 
-def _without_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
+def _without_spans(batch: pa.RecordBatch) -> Columns:
+    texts = batch["text"]
     data, text_bounds = runs.from_binaries(texts.fill_null(""))
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     follows_gap = np.append(True, blank)
@@ -204,8 +205,9 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
     word_starts = np.flatnonzero(~blank & follows_gap[:-1])
     bounds = np.searchsorted(word_starts, text_bounds)
 
-    docs, starts, ends = _listed_spans(spans)
-    opened, closed = (np.bincount(bounds[docs] + at, minlength=bounds[-1] + 1) for at in (starts, ends))
+    docs, starts, ends = _listed_spans(batch["spans"])
+    opened = np.bincount(bounds[docs] + starts, minlength=bounds[-1] + 1)
+    closed = np.bincount(bounds[docs] + ends, minlength=bounds[-1] + 1)
     removed = np.cumsum(opened - closed)[:-1] > 0
 
     # A word's bytes reach to the next word of its text, or else to the text's end.
@@ -214,6 +216,7 @@ def _without_spans(texts: pa.Array, spans: pa.ListArray) -> Columns:
     kept = np.delete(data, runs.ranges(word_starts, lost))
     rest = runs.to_binaries(kept, text_bounds - runs.bounds_of(lost)[bounds])
     return {
+        "rest": batch["rest"],
         "text": pc.if_else(texts.is_valid(), rest, None),
         "n_words": np.diff(bounds),
         "n_removed": runs.totals(removed, bounds),
