@@ -143,7 +143,10 @@ def covers(layout: list[Table], max_distance: int) -> bool:
 
 
 def cheapest_layout(max_distance: int, fingerprints: int) -> list[Table]:
-    """The covering layout with the least work for that many fingerprints. All find every link."""
+    """The covering layout with the least work for that many fingerprints. All find every link.
+
+    Keys of one segment have only 4,096 values, so they serve only where nothing else covers.
+    """
 
     def work(table: Table) -> float:
         keys = golay.MEAN_KEYS ** table.count(FUZZY)
@@ -154,7 +157,7 @@ def cheapest_layout(max_distance: int, fingerprints: int) -> list[Table]:
     usable = [layout for layout in LAYOUTS if covers(layout, max_distance)]
     if max_distance < 0 or not usable:
         raise ValueError("max_distance must be from 0 to 8")
-    return min(usable, key=lambda layout: math.fsum(map(work, layout)))
+    return min(usable[1:] or usable, key=lambda layout: math.fsum(map(work, layout)))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> Columns:

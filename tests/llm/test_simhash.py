@@ -40,7 +40,7 @@ def test_words_within_two_bits_share_a_codeword():
 
 
 def test_keys_grow_longer_with_the_corpus_and_always_cover_the_distance():
-    assert simhash.cheapest_layout(4, 10**8) == simhash.LAYOUTS[2]
+    assert simhash.cheapest_layout(4, 10) == simhash.cheapest_layout(4, 10**8) == simhash.LAYOUTS[2]
     assert simhash.cheapest_layout(4, 10**10) == simhash.LAYOUTS[3]
     assert simhash.cheapest_layout(5, 10**10) == simhash.LAYOUTS[1]
     assert simhash.cheapest_layout(8, 10) == simhash.LAYOUTS[0]
