@@ -3,10 +3,15 @@
 Equal vectors enter the forest once. Within a leaf, cosines are computed in double precision. Two
 vectors may share many leaves, but only the least of them counts their link. So a leaf can report
 link counts and a spanning forest, and no pair is ever written out.
+
+A large group of near copies would crowd a leaf of every tree. But vectors within half the allowed
+angle of one centre are all linked to each other. Such a *clique* is counted instead of compared,
+and its members go into the forest only to meet the other vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import pairwise
@@ -23,9 +28,11 @@ from feedgauge.llm.forest import Forest
 from feedgauge.llm.frames import join_aggregate, settle
 from feedgauge.llm.tiles import TILE_KEY, tiles
 
-# Vectors that are collected to see how close typical ones are, which sets the depth of the trees.
-_SAMPLE_SIZE = 256
-_ROWS_AT_ONCE = 1024
+# Vectors that are collected to set the depth of the trees and to find the centres of cliques.
+SAMPLE_SIZE = 1024
+
+# A group gets a clique if it would fill this many leaves and has this many vectors in the sample.
+_CLIQUE_LEAVES = _CLIQUE_SAMPLED = 3
 
 
 def near_duplicate_vectors(
@@ -53,12 +60,18 @@ def near_duplicate_vectors(
 
     copies = rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"))
     nodes = settle(copies.withColumn("node", F.monotonically_increasing_id()))
-    forest = Forest.plan(
-        nodes.count() / leaf_size, _typical_cosine(nodes), min_cosine, recall, spill, seed
-    )
+    count = nodes.count()
+    sample = _sample(nodes, count)
+    crowd = max(_CLIQUE_LEAVES * leaf_size * SAMPLE_SIZE / max(count, SAMPLE_SIZE), _CLIQUE_SAMPLED)
+    centres = [centre for units in sample for centre in _centres(units, min_cosine, crowd)]
+    nodes = _with_cliques(nodes, centres, min_cosine)
+
+    typical = _typical_cosine(sample)
+    forest = Forest.plan(count / leaf_size, typical, min_cosine, recall, spill, seed)
     placed = tiles(nodes, partial(_in_leaves, forest=forest), leaf_size)
     compare = partial(_compare_in_tiles, min_cosine=min_cosine)
-    found = settle(map_groups(placed, TILE_KEY, compare, "node bigint, other bigint, links bigint"))
+    in_leaves = map_groups(placed, TILE_KEY, compare, "node bigint, other bigint, links bigint")
+    found = settle(in_leaves.union(_within_cliques(nodes)))
 
     members = settle(rows.join(nodes, "vector").select("id", "node", "copies"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -80,20 +93,65 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of one vector length, none larger than the sample."""
     dimensions = batch["vector"].value_lengths().to_numpy()
     for dimension in np.unique(dimensions):
         alike = batch.filter(dimensions == dimension)
-        yield from (alike.slice(at, _ROWS_AT_ONCE) for at in range(0, len(alike), _ROWS_AT_ONCE))
+        yield from (alike.slice(at, SAMPLE_SIZE) for at in range(0, len(alike), SAMPLE_SIZE))
+
+
+def _sample(nodes: DataFrame, count: int) -> list[np.ndarray]:
+    """Up to ``SAMPLE_SIZE`` unit vectors, chosen by hash, as one matrix per length."""
+    draw = F.xxhash64("vector")
+    thinned = nodes.select("vector").where(F.pmod(draw, max(1, count // SAMPLE_SIZE // 2)) == 0)
+    batches = thinned.orderBy(draw).limit(SAMPLE_SIZE).toArrow().combine_chunks().to_batches()
+    return [_units(alike["vector"]) for batch in batches for alike in _by_dimension(batch)]
+
+
+def _typical_cosine(sample: list[np.ndarray]) -> float:
+    cosines = [(units @ units.T)[np.triu_indices(len(units), 1)] for units in sample]
+    return float(np.median(np.concatenate([[0.0], *cosines])))
+
+
+def _centres(units: np.ndarray, min_cosine: float, crowd: float) -> Iterator[np.ndarray]:
+    """The mean directions of the largest neighbourhoods, down to those of ``crowd`` vectors."""
+    close = units @ units.T >= min_cosine
+    while (group := close[close.sum(axis=1).argmax()].copy()).sum() >= crowd:
+        direction = units[group].sum(axis=0)
+        yield direction / np.linalg.norm(direction)
+        close[:, group] = False
+
+
+def _with_cliques(nodes: DataFrame, centres: list[np.ndarray], min_cosine: float) -> DataFrame:
+    """Add ``clique``, the number of a centre that lies within half the allowed angle, or null."""
+    if not centres:
+        return nodes.withColumn("clique", F.lit(None).cast("int"))
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for alike in (part for batch in batches for part in _by_dimension(batch)):
+            units, cliques = _units(alike["vector"]), np.full(len(alike), -1)
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    cliques[units @ centre >= half_angle_cosine] = number
+            yield _columns(alike) | {"clique": pa.array(cliques, mask=cliques < 0)}
+
+    return settle(map_batches(nodes, assign, f"{nodes.schema.toNullable().toDDL()}, clique int"))
+
+
+def _within_cliques(nodes: DataFrame) -> DataFrame:
+    """Each member's ``links`` inside its clique, and an ``other`` that all members reach."""
+    members = nodes.dropna(subset="clique")
+    # There are fewer cliques than vectors in the sample.
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("all")
+    )
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(cliques), "clique").select("node", "other", links)
 
 
-def _typical_cosine(nodes: DataFrame) -> float:
-    sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(_SAMPLE_SIZE).toArrow()
-    cosines = [np.zeros(1)]
-    for batch in sample.combine_chunks().to_batches():
-        for alike in _by_dimension(batch):
-            units = _units(alike["vector"])
-            cosines.append((units @ units.T)[np.triu_indices(len(units), 1)])
-    return float(np.median(np.concatenate(cosines)))
+def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.schema.names, batch.columns))
 
 
 def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
@@ -104,7 +162,7 @@ def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
         for alike in (part for batch in batches for part in _by_dimension(batch)):
             units = _units(alike["vector"]).astype(np.float32)
             leaves = runs.to_lists(*forest.leaves(units, planes(units.shape[1])))
-            yield {name: alike[name] for name in alike.schema.names} | {"leaves": leaves}
+            yield _columns(alike) | {"leaves": leaves}
 
     lesser = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
     return (
@@ -128,9 +186,11 @@ def _compare_in_tiles(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: flo
 
 
 def _own_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """The close pairs of rows that no other tile and no lesser leaf answers for."""
+    """The close pairs of rows that no clique, other tile or lesser leaf answers for."""
     units = _units(tile["vector"])
     close = np.triu(units @ units.T >= min_cosine, 1)
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    close &= (cliques[:, None] != cliques) | (cliques < 0)
     if tile["low_part"][0] != tile["high_part"][0]:
         parts = tile["part"].to_numpy()
         close &= parts[:, None] != parts

@@ -3,13 +3,17 @@
 A crowded bucket is cut into parts, and each pair of parts, a part with itself included, is a
 *tile*. Two members of a bucket from different parts share one tile; two from the same part share
 the tile of that part with itself. An ordinary bucket is a single tile.
+
+Members may belong to a *clique*, within which nothing needs comparing. The largest clique of a
+crowded bucket gets parts of its own, which face only the other parts. So its tiles grow with its
+size and not with the square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import lookup
@@ -23,23 +27,38 @@ _SAMPLED_PER_PART = 32
 def tiles(nodes: DataFrame, place: Callable[[DataFrame], DataFrame], part_size: int) -> DataFrame:
     """The rows of ``place(nodes)``, once for each tile, with ``TILE_KEY`` and their own ``part``.
 
-    ``place`` gives every ``node`` one row per ``bucket`` that it falls into. The estimate of a
-    bucket's size decides only how the work is divided, never which members meet.
+    ``place`` gives every ``node`` one row per ``bucket`` that it falls into, with its ``clique`` if
+    ``nodes`` have that column. The estimate of a bucket's size decides only how the work is
+    divided.
     """
     step = max(1, part_size // _SAMPLED_PER_PART)
-    sample = nodes.where(F.pmod(F.hash("node"), step) == 0)
+    clique = F.col("clique") if "clique" in nodes.columns else F.lit(None).cast("int")
+
+    def parts_for(sampled: Column) -> Column:
+        return F.ceil(sampled * step / part_size).cast("int")
+
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
     crowded = (
-        place(sample)
+        place(nodes.where(F.pmod(F.hash("node"), step) == 0))
+        .groupBy("bucket", clique.alias("clique"))
+        .count()
         .groupBy("bucket")
-        .agg(F.ceil(F.count("*") * step / part_size).cast("int").alias("parts"))
-        .where("parts > 2")
+        .agg(
+            largest["clique"].alias("main_clique"),
+            parts_for(F.zeroifnull(largest["count"])).alias("clique_parts"),
+            parts_for(F.sum("count") - F.zeroifnull(largest["count"])).alias("parts"),
+        )
+        .where("parts + clique_parts > 2")
     )
-    parts = F.coalesce("parts", F.lit(1))
+    parts, draw = F.greatest("parts", F.lit(1)), F.xxhash64("node")
+    inside = clique == F.col("main_clique")
+    part = F.when(inside, parts + F.pmod(draw, "clique_parts")).otherwise(F.pmod(draw, parts))
+    faced = F.when(inside, parts).otherwise(parts + F.zeroifnull("clique_parts"))
     return (
         lookup(place(nodes), crowded, ["bucket"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", part.cast("int"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
         .withColumn("low_part", F.least("part", "facing"))
         .withColumn("high_part", F.greatest("part", "facing"))
-        .drop("parts", "facing")
+        .drop("main_clique", "clique_parts", "parts", "facing")
     )

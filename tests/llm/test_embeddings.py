@@ -40,11 +40,13 @@ def close_pairs(vectors: np.ndarray) -> np.ndarray:
     return close
 
 
-def test_links_are_counted_once_in_a_crowd_of_near_and_exact_copies(table):
+@pytest.mark.parametrize("closeness", [0.95, 0.995], ids=["loose", "with a clique"])
+def test_links_are_counted_once_in_a_crowd_of_near_and_exact_copies(table, closeness):
     generator = np.random.default_rng(0)
     spread = unit(generator.normal(size=(200, 32)))
-    crowd = at_cosine(np.repeat(spread[:1], 150, axis=0), 0.95, generator)
-    vectors = np.vstack([spread, crowd, crowd[:20], crowd[:5], 3 * spread[5:9]])
+    crowd = at_cosine(np.repeat(spread[:1], 150, axis=0), closeness, generator)
+    fringe = at_cosine(np.repeat(spread[:1], 30, axis=0), 0.905, generator)
+    vectors = np.vstack([spread, crowd, fringe, crowd[:20], crowd[:5], 3 * spread[5:9]])
     close = close_pairs(vectors)
     ids = generator.permutation(len(vectors)).tolist()
     components = least_reachable(ids, lambda a, b: close[a, b])
@@ -85,5 +87,10 @@ def test_odd_vectors_and_ids(table):
     assert_same_rows(found, expected)
 
 
+def test_a_pair_exactly_at_the_threshold_is_linked(table):
+    found = near_duplicate_vectors(table([[4.0, 3.0], [5.0, 0.0]]), min_cosine=0.8)
+    assert_same_rows(found, [(0, 1, 0, True), (1, 1, 0, False)])
+
+
 def test_no_vectors(table):
     assert rows_of(near_duplicate_vectors(table([]))) == []

@@ -77,6 +77,14 @@ def test_tiles_are_small_and_hold_every_pair_of_a_crowded_bucket(spark, no_broad
     assert len({pair for group in groups for pair in combinations(sorted(group), 2)}) == 7140
 
 
+def test_a_clique_meets_the_rest_of_its_bucket_without_being_multiplied(spark):
+    nodes = spark.range(1000).selectExpr("id AS node", "if(id < 5, NULL, 1) AS clique")
+    tiled = tiles(nodes, lambda rows: rows.withColumn("bucket", F.lit(7)), part_size=20)
+    groups = [row[-1] for row in tiled.groupBy(*TILE_KEY).agg(F.collect_list("node")).collect()]
+    assert all(set(range(5)) <= set(group) and len(group) <= 50 for group in groups)
+    assert sorted(node for group in groups for node in group if node >= 5) == list(range(5, 1000))
+
+
 def test_components_of_chains_stars_and_random_links(frame):
     generator = random.Random(2)
     chain = generator.sample(range(300), 300)
