@@ -12,6 +12,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
 from feedgauge.llm.batches import Columns, map_batches, per_text
-from feedgauge.llm.frames import with_fields
+from feedgauge.llm.frames import settle, with_fields
 from feedgauge.llm.samples import binary_labels
 from feedgauge.llm.text import Words, characters
+from feedgauge.operators.joins import fits_broadcast
 
 STATISTICS = (
     "words",
@@ -132,8 +134,12 @@ class QualityModel:
         """
         if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
             raise ValueError("Needed: 0 <= pooling <= 1 and 0 < shrinkage <= 1")
-        points = docs.select(F.col(id_col).alias("id"), _statistics_column(text_col))
-        moments = _moments(points.join(binary_labels(labels, id_col, label_col), "id"))
+        known = settle(binary_labels(labels, id_col, label_col))
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        if fits_broadcast(known):
+            # A few labels pick out their texts, so that the others need not be measured.
+            texts = texts.join(F.broadcast(known), "id", "left_semi")
+        moments = _moments(texts.select("id", _statistics_column("text")).join(known, "id"))
         rows, sums, products = moments[:, 0, 0], moments[:, 0, 1:], moments[:, 1:, 1:]
         prior = math.log((rows[1] + 1) / (rows[0] + 1))
         if not rows.all():
@@ -148,17 +154,12 @@ class QualityModel:
         shrunk = (1 - shrinkage) * blended + shrinkage * np.diag(overall + _MIN_VARIANCE)
         return cls(*map(Gaussian.of, means, shrunk), prior)
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        points = text_statistics(texts)
-        log_odds = self.good.log_density(points) - self.bad.log_density(points) + self.prior
-        return np.exp(-np.logaddexp(0, -log_odds))
-
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with ``score``, the probability of label 1. All statistics of a null or empty
         text are zero, and it is scored on those.
         """
-        scores = per_text(lambda t: {"score": self.probabilities(t)}, "score double", text_col)
-        return with_fields(docs, scores)
+        scores = partial(_scores, bad=self.bad, good=self.good, prior=self.prior)
+        return with_fields(docs, per_text(scores, "score double", text_col))
 
     def keep_good(
         self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text"
@@ -168,6 +169,12 @@ class QualityModel:
         return self.score(wrapped).where(F.col("score") >= threshold).select("document.*")
 
 
+def _scores(texts: pa.Array, bad: Gaussian, good: Gaussian, prior: float) -> Columns:
+    points = text_statistics(texts)
+    log_odds = good.log_density(points) - bad.log_density(points) + prior
+    return {"score": np.exp(-np.logaddexp(0, -log_odds))}
+
+
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
     if character.isspace():

@@ -54,12 +54,12 @@ def test_a_sample_is_bounded_balanced_and_independent_of_order(documents):
 @pytest.mark.parametrize("known, expected", [([], 0.5), ([1, 1], 0.75), ([0, 1, 0, 1], None)])
 def test_odd_rows_and_scarce_labels_get_defined_scores(documents, labels, model, known, expected):
     fitted = model.fit(documents(ODD_TEXTS[::-1]), labels(known))
-    texts = ODD_TEXTS * 2
-    scored = fitted.score(documents(texts, [None, 1] * len(ODD_TEXTS), Score=texts, point=texts))
+    texts = [*ODD_TEXTS, prose(0, 100_000), "x" * 10**6] * 2
+    scored = fitted.score(documents(texts, [None, 1] * 10, Score=texts, point=texts))
     assert scored.columns == ["doc_id", "text", "point", "score"]
     scores = [row.score for row in scored.collect()]
     assert len(scores) == len(texts) and all(0 <= score <= 1 for score in scores)
-    assert scores[0] == pytest.approx(scores[1]) and scores[:8] == pytest.approx(scores[8:])
+    assert scores[0] == pytest.approx(scores[1]) and scores[:10] == pytest.approx(scores[10:])
     assert expected is None or scores == pytest.approx([expected] * len(texts))
     assert rows_of(fitted.score(documents([]))) == []
 
