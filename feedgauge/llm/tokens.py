@@ -17,7 +17,7 @@ from feedgauge.llm.batches import portions
 from feedgauge.llm.text import Words, places_in
 
 # A tokenizer that lets case, spacing or a neighbouring word change any id shows it on this text.
-_PROBE = " It's  a\tTest,\n\nof THE (new) 12 3 word-parts.\r\n é \x0b\x0c Да 語 'll a; b: it's! so? "
+_PROBE = " It's  a\tTest,\n\nof THE (new) 12 3 word-parts.\r\n é\x0bo\x0cДа 語 'll a; b: it's! so? "
 
 # Marks that are split off the end of a word if they follow a letter, so that fewer words differ.
 _MARKS = ".,;:!?"
