@@ -19,6 +19,7 @@ from feedgauge.sources.schemas import Schema, SchemaError, conform, ddl
 from feedgauge.sources.storage import StoragePath
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILE = "[!_.]*"
 _PARTITION_FORMS = {"date": r"\d{4}-\d\d-\d\d", "int": r"-?\d+", "bigint": r"-?\d+", "string": ".+"}
 
 
@@ -89,13 +90,15 @@ class Table:
             form = _PARTITION_FORMS[self.schema[self.partition]]
             if name != self.partition or not re.fullmatch(f"{form}|{_NULL_PARTITION}", value):
                 raise SchemaError(f"{self.path} holds {newest}, not folders by {self.partition}")
-            stored = self.spark.read.parquet(str(folder / newest))
-            conform(stored, self._stored_columns(), self.path)
+            # A stop while the partition was being emptied leaves it without a file.
+            if (folder / newest).last_match(_DATA_FILE):
+                stored = self.spark.read.parquet(str(folder / newest))
+                conform(stored, self._stored_columns(), self.path)
         return self
 
     def verify(self) -> Table:
         """Check the columns and types of every stored file. This reads the whole table."""
-        if StoragePath(self.spark, self.path).last_match("*=*"):
+        if StoragePath(self.spark, self.path).last_match(f"*=*/{_DATA_FILE}"):
             check_every_file(self.spark, self.path, self._stored_columns())
         return self
 

@@ -110,6 +110,11 @@ def test_reloading_a_day_without_feed_rows_clears_it(data, old_table):
         assert_same_rows(summary.load_day(data, date(2023, 12, 2), old_table), [STALE])
 
 
+def test_a_day_that_was_left_without_a_file_can_be_loaded(data, target):
+    Path(target, f"event_date={DAY}", "_temporary").mkdir(parents=True)
+    assert_same_rows(summary.load_day(data, RUN_DATE, target), TOTALS)
+
+
 @pytest.mark.parametrize("likes", ["likes AS loves", "CAST(likes AS INT) AS likes"])
 def test_a_malformed_old_day_is_refused(data, old_table, likes):
     others = [name for name in SUMMARY if name not in ("event_date", "likes")]
