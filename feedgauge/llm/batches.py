@@ -46,6 +46,7 @@ def per_text(compute: Callable[..., Columns], schema: str, *inputs: Column | str
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*arrays: pa.Array) -> pa.Array:
+        _release_memory()
         results = (compute(*[array[rows] for array in arrays]) for rows in portions(arrays[0]))
         return pa.concat_batches([_batch(r, arrow_schema) for r in results]).to_struct_array()
 
@@ -59,7 +60,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
+        yield from (_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -76,6 +79,7 @@ def map_portions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             yield from (compute(batch[part]) for part in portions(batch[by], size))
+            _release_memory()
 
     return map_batches(rows, run, schema)
 
@@ -117,5 +121,11 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)

@@ -11,7 +11,11 @@ from feedgauge.session import materialize
 
 ROW_KEY = ["row", "row_check"]
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the JVM's heap, on both sides of the pipe.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "14m",
+}
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:
@@ -49,10 +53,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and have Spark free the shuffles that made them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, "true")
+    before = {name: settings.get(name) for name in _SETTLING}
     try:
-        # The setting is read when a DataFrame is made, not when it is run.
+        for name, value in _SETTLING.items():
+            settings.set(name, value)
+        # Whether shuffles are freed is read when a DataFrame is made, not when it is run.
         return materialize(rows.select("*"))
     finally:
-        settings.set(_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            settings.set(name, value)

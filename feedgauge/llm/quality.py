@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
-from feedgauge.llm.batches import Columns, map_batches, per_text
+from feedgauge.llm.batches import Columns, per_text
 from feedgauge.llm.frames import settle, with_fields
 from feedgauge.llm.samples import binary_labels
 from feedgauge.llm.text import Words, characters
@@ -196,19 +195,10 @@ def _statistics_column(text_col: str) -> Column:
 
 def _moments(labelled: DataFrame) -> np.ndarray:
     """Per label, the sum of the outer products of ``(1, *point)``: its count, sums and squares."""
-    shape = (2, 1 + len(STATISTICS), 1 + len(STATISTICS))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            points = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            for label in (0, 1):
-                own = np.insert(points[batch["label"].to_numpy() == label], 0, 1, axis=1)
-                sums[label] += own.T @ own
-        yield {"cell": np.arange(sums.size), "part": sums.ravel()}
-
-    moments = np.zeros(shape)
-    parts = map_batches(labelled, add_up, "cell int, part double")
-    for cell, value in parts.groupBy("cell").sum("part").collect():
-        moments.flat[cell] = value
+    terms = [F.lit(1.0), *[F.col("point")[place] for place in range(len(STATISTICS))]]
+    rows, columns = np.triu_indices(len(terms))
+    products = [F.sum(terms[row] * terms[column]) for row, column in zip(rows, columns)]
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, *sums in labelled.groupBy("label").agg(*products).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = sums
     return moments
