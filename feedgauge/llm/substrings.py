@@ -1,19 +1,22 @@
 """Removing repeated passages by compacting the corpus's de Bruijn graph.
 
-Every window of ``k`` words is an edge, and a document is a walk along its windows. An edge is a
-*junction* if its occurrences disagree on the word before it or on the word after it, the edge of a
-document counting as a word. Between junctions the graph does not branch, so every walk that enters
-such a path follows it to the end. The steps:
+Every window of ``k`` words is an edge, and a document is a walk along its windows. Where the graph
+does not branch, every walk that enters a path follows it to the end, so the path can stand for all
+its edges. The steps:
 
 1. Sieve. Consecutive edges with the same minimizer form a *stretch*. Equal edges have equal
-   minimizers, so only a minimizer whose stretches differ, or loop, can hold a junction.
-2. Branch. The edges of those stretches are grouped to find the junctions.
-3. Compact. Junctions are joined back to their source coordinates, which cuts each walk into whole
-   non-branching paths, in one join however long the paths are.
-4. Verify. A path is repeated if the words at its coordinates have the same SHA-256 as another's.
-
-Steps 1 to 3 use 64-bit hashes, and only decide where to cut. Each grouping is combined inside tasks
-first and each join can be split, so a passage in a third of all documents overloads no task.
+   minimizers, so the graph can branch only in the stretches of a minimizer whose stretches differ,
+   with the word on either side, or loop. A join marks these *suspect* stretches, and what lies
+   between two of them is one non-branching path, however long.
+2. Compact. One of each kind of suspect stretch is expanded into its edges, and every repeated edge
+   is joined to its *source*: its coordinates in the most common stretch that has it. Consecutive
+   edges whose sources are consecutive too, so that the two walks do not branch, become one path. A
+   passage that many near copies leave at different words is thus not ground into single edges. A
+   walk that goes in circles is compacted against itself, however many times it goes around.
+3. Verify. A path is repeated if the words at its coordinates have the same SHA-256 as another's.
+
+Steps 1 and 2 use 64-bit hashes, and only propose paths. Each grouping by content is combined inside
+tasks first and each join can be split, so a passage in a third of all documents overloads no task.
 """
 
 from __future__ import annotations
@@ -23,8 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
@@ -32,10 +34,10 @@ from feedgauge.llm.batches import Columns, map_portions
 from feedgauge.llm.frames import ROW_KEY, join_aggregate, row_key, settle
 from feedgauge.llm.text import Words
 
-_SOURCE = "row bigint, row_check int, start int"
-_STRETCHES = f"{_SOURCE}, end int, minimizer bigint, context bigint, loops boolean"
-_EDGES = f"{_SOURCE}, edge bigint, before bigint, after bigint"
-_PATHS = f"{_SOURCE}, end int, digest bigint, digest_rest bigint"
+_PLACE = "row bigint, row_check int, start int"
+_STRETCHES = f"{_PLACE}, end int, minimizer bigint, context bigint, loops boolean"
+_EDGES = f"{_PLACE}, edge bigint, copies bigint"
+_PATHS = f"{_PLACE}, end int, digest bigint, digest_rest bigint"
 _RESULT = "text string, n_words bigint, n_removed bigint"
 
 
@@ -53,13 +55,14 @@ def remove_repeated_passages(
         raise ValueError("A window needs at least one word")
     key = row_key(id_col, text_col)
     texts = docs.select(*key, F.col(text_col).alias("text"))
-    suspects = settle(_suspect_stretches(texts, window_words))
+    suspects = settle(_with_leaders(settle(_suspect_stretches(texts, window_words))))
 
     # The three joins below pass on the same columns, so Spark shuffles the documents only once.
     rest = F.struct("*").withField(text_col, F.lit("")).alias("rest")
     keyed = docs.drop("n_words", "n_removed").select(*key, F.col(text_col).alias("text"), rest)
-    cuts = _cuts_at_junctions(keyed.join(suspects, ROW_KEY, "left"), window_words)
-    spans = _repeated_paths(keyed.join(cuts, ROW_KEY, "left"), window_words)
+    marked = keyed.join(suspects, ROW_KEY, "left")
+    shared = _shared_paths(marked, window_words)
+    spans = _repeated_paths(marked.join(shared, ROW_KEY, "left"), window_words)
     schema = f"{keyed.select('rest').schema.toNullable().toDDL()}, {_RESULT}"
     return (
         map_portions(keyed.join(spans, ROW_KEY, "left"), _without_spans, schema)
@@ -68,40 +71,59 @@ def remove_repeated_passages(
     )
 
 
-def _varies(column: str) -> Column:
-    return F.min(column) != F.max(column)
-
-
 def _spans_by_row(found: DataFrame) -> DataFrame:
     return found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _suspect_stretches(docs: DataFrame, k: int) -> DataFrame:
-    """Per document, the ``spans`` of edges among which there may be junctions."""
+    """The stretches in which the graph may branch."""
     stretches = map_portions(docs, partial(_stretches, k=k), _STRETCHES)
-    mixed = (
-        stretches.groupBy("minimizer")
-        .agg((_varies("context") | F.max("loops")).alias("mixed"))
-        .where("mixed")
-    )
-    return _spans_by_row(join_aggregate(stretches, mixed, ["minimizer"], "left_semi"))
+    is_mixed = (F.min("context") != F.max("context")) | F.max("loops")
+    mixed = stretches.groupBy("minimizer").agg(is_mixed.alias("mixed")).where("mixed")
+    return join_aggregate(stretches, mixed, ["minimizer"], "left_semi").drop("minimizer", "loops")
 
 
-def _cuts_at_junctions(docs: DataFrame, k: int) -> DataFrame:
-    """Per document, the ``cuts``: the positions of the edges at which a new path begins."""
-    edges = map_portions(docs, partial(_edges, k=k), _EDGES)
-    junctions = (
-        edges.groupBy("edge")
-        .agg(_varies("before").alias("merges"), _varies("after").alias("forks"))
-        .where("merges OR forks")
+def _with_leaders(stretches: DataFrame) -> DataFrame:
+    """Per document, its ``suspects`` as spans of edges, and the ``leaders``, first of a kind."""
+    place, leader = F.struct(*ROW_KEY, "start"), F.struct("start", "end", "copies")
+    kinds = stretches.groupBy("context").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies")
     )
-    start = F.col("start")
-    sides = F.array(F.when(F.col("merges"), start), F.when(F.col("forks"), start + 1))
     return (
-        join_aggregate(edges, junctions, ["edge"], "inner")
-        .select(*ROW_KEY, F.explode(sides).alias("cut"))
+        join_aggregate(stretches, kinds, ["context"], "inner")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set("cut").alias("cuts"))
+        .agg(
+            F.collect_set(F.struct("start", "end")).alias("suspects"),
+            F.collect_set(F.when(place == F.col("first"), leader)).alias("leaders"),
+        )
+    )
+
+
+def _shared_paths(docs: DataFrame, k: int) -> DataFrame:
+    """Per document, the ``spans`` of its leaders' edges that another walk follows as well."""
+    edges = map_portions(docs, partial(_edges, k=k), _EDGES)
+    place = F.struct("copies", *ROW_KEY, "start")
+    sources = edges.groupBy("edge").agg(F.max(place).alias("source"), F.count("*").alias("n"))
+    repeated = join_aggregate(edges, sources.where("n > 1"), ["edge"], "inner")
+    # A path also ends at every k-th edge of its source, which bounds the spans asked of that.
+    alongside = {
+        **{f"source_{name}": F.col("source")[name] for name in ROW_KEY},
+        "shift": F.col("source.start") - F.col("start"),
+        "block": F.floor(F.col("source.start") / k),
+    }
+    rank = F.dense_rank().over(Window.partitionBy(*ROW_KEY, *alongside).orderBy("start"))
+    paths = (
+        repeated.where(place != F.col("source"))
+        .withColumns(alongside)
+        .withColumn("path", F.col("start") - rank)
+        .groupBy(*ROW_KEY, *alongside, "path")
+        .agg(F.min("start").alias("head"), (F.max("start") + 1).alias("tail"))
+    )
+    return _spans_by_row(
+        paths.selectExpr(
+            "stack(2, row, row_check, head, tail, source_row, source_row_check, head + shift,"
+            " tail + shift) AS (row, row_check, start, end)"
+        )
     )
 
 
@@ -118,21 +140,25 @@ class _Walks:
 
     def __init__(self, texts: pa.Array, k: int):
         words = Words.of(texts)
-        self.words = np.insert(words.hashes(), words.bounds, 0)
-        self.hasher = runs.SliceHasher(self.words)
+        self.hasher = runs.SliceHasher(np.insert(words.hashes(), words.bounds, 0))
         self.origins = words.bounds[:-1] + np.arange(len(texts)) + 1
         self.edge_counts = np.maximum(words.counts - k + 1, 0)
 
 
-def _sources(batch: pa.RecordBatch, docs: np.ndarray, starts: np.ndarray) -> Columns:
+def _places(batch: pa.RecordBatch, docs: np.ndarray, starts: np.ndarray) -> Columns:
     return {name: batch[name].take(docs) for name in ROW_KEY} | {"start": starts}
 
 
-def _listed_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document, start and end of every span."""
-    pairs, bounds = runs.from_lists(spans)
-    starts, ends = pairs.flatten()
-    return runs.owners(bounds), starts.to_numpy(), ends.to_numpy()
+def _null_with(other: pa.Array, values: pa.Array) -> pa.Array:
+    """The ``values``, but null wherever ``other`` is."""
+    is_null = other.is_null().to_numpy(zero_copy_only=False)
+    return values.take(pa.array(np.arange(len(values)), mask=is_null))
+
+
+def _listed_spans(spans: pa.ListArray) -> np.ndarray:
+    """One row with the document of every span, and then one for each field of the spans."""
+    values, bounds = runs.from_lists(spans)
+    return np.stack([runs.owners(bounds), *values.flatten()])
 
 
 def _stretches(batch: pa.RecordBatch, k: int) -> Columns:
@@ -156,7 +182,7 @@ def _stretches(batch: pa.RecordBatch, k: int) -> Columns:
     returns[heads] = False
     first, lengths = edges[heads], np.diff(bounds)
     starts = first - walks.origins[docs[heads]]
-    return _sources(batch, docs[heads], starts) | {
+    return _places(batch, docs[heads], starts) | {
         "end": starts + lengths,
         "minimizer": minimizers[heads].view(np.int64),
         "context": walks.hasher(first - 1, first + lengths + k).view(np.int64),
@@ -164,32 +190,66 @@ def _stretches(batch: pa.RecordBatch, k: int) -> Columns:
     }
 
 
+class _LeaderEdges:
+    """The edges of a batch's leaders, in order of document and position.
+
+    An edge's ``period`` is how far back the same edge last stood in its document, or 0.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, k: int):
+        walks = _Walks(_null_with(batch["leaders"], batch["text"]), k)
+        listed = _listed_spans(batch["leaders"])
+        docs, starts, ends, copies = listed[:, np.lexsort([listed[1], listed[0]])]
+        self.docs, self.copies = np.repeat([docs, copies], ends - starts, axis=1)
+        self.starts = runs.ranges(starts, ends - starts)
+        first = walks.origins[self.docs] + self.starts
+        self.hashes = walks.hasher(first, first + k).view(np.int64)
+
+        order = np.argsort(self.hashes, kind="stable")
+        again = np.flatnonzero(~runs.changes(self.hashes[order], self.docs[order]))
+        self.periods = np.zeros_like(first)
+        self.periods[order[again]] = first[order[again]] - first[order[again - 1]]
+
+    def cycles(self) -> np.ndarray:
+        """The documents, starts and ends of the paths on which a walk retraces its own steps."""
+        along = self.starts - np.arange(len(self.starts))
+        bounds = runs.equal_runs(self.docs, self.periods, along)
+        heads, tails = np.stack([bounds[:-1], bounds[1:] - 1])[:, self.periods[bounds[:-1]] > 0]
+        later = np.stack([self.docs[heads], self.starts[heads], self.starts[tails] + 1])
+        return np.hstack([later, later - np.outer([0, 1, 1], self.periods[heads])])
+
+
 def _edges(batch: pa.RecordBatch, k: int) -> Columns:
-    batch = batch.select([*ROW_KEY, "text", "spans"]).drop_null()
-    walks = _Walks(batch["text"], k)
-    docs, starts, ends = _listed_spans(batch["spans"])
-    docs, starts = np.repeat(docs, ends - starts), runs.ranges(starts, ends - starts)
-    first = walks.origins[docs] + starts
-    return _sources(batch, docs, starts) | {
-        "edge": walks.hasher(first, first + k).view(np.int64),
-        "before": walks.words[first - 1].view(np.int64),
-        "after": walks.words[first + k].view(np.int64),
-    }
+    """Each document's distinct leader edges. Its cycles need no other document to be found."""
+    edges = _LeaderEdges(batch, k)
+    new = edges.periods == 0
+    details = {"edge": edges.hashes[new], "copies": edges.copies[new]}
+    return _places(batch, edges.docs[new], edges.starts[new]) | details
 
 
 def _paths(batch: pa.RecordBatch, k: int) -> Columns:
-    """The words between consecutive cuts, with the first 128 bits of their SHA-256."""
+    """Each distinct path's words, with the first 128 bits of their SHA-256.
+
+    The paths are the suspect stretches, what lies between them, the shared ``spans`` and the
+    cycles.
+    """
     words = Words.of(batch["text"])
-    cuts, cut_bounds = runs.from_lists(batch["cuts"])
-    walking = words.counts >= k
-    first_edges, walk_ends = words.bounds[:-1][walking], words.bounds[1:][walking] - k + 1
-    cuts = cuts.to_numpy() + words.bounds[runs.owners(cut_bounds)]
-    starts = np.union1d(first_edges, np.setdiff1d(cuts, walk_ends))
-    docs = np.searchsorted(words.bounds, starts, side="right") - 1
-    ends = np.minimum(np.append(starts, len(words.values))[1:] + k - 1, words.bounds[docs + 1])
+
+    def limits(listed: np.ndarray) -> np.ndarray:
+        return listed[1:] + words.bounds[listed[0]]
+
+    walking, walk_ends = words.counts >= k, words.bounds[1:] - k + 1
+    cuts = np.setdiff1d(limits(_listed_spans(batch["suspects"])), walk_ends[walking])
+    starts = np.union1d(words.bounds[:-1][walking], cuts)
+    own_end = walk_ends[np.searchsorted(words.bounds, starts, side="right") - 1]
+    pieces = np.stack([starts, np.minimum(np.append(starts, len(words.values))[1:], own_end)])
+    inside = np.hstack([_listed_spans(batch["spans"]), _LeaderEdges(batch, k).cycles()])
+    starts, ends = np.unique(np.hstack([pieces, limits(inside)]), axis=1)
+
+    docs, ends = np.searchsorted(words.bounds, starts, side="right") - 1, ends + k - 1
     digests = b"".join(hashlib.sha256(path).digest() for path in words.phrases(starts, ends))
     quarters = np.frombuffer(digests, "<i8")
-    return _sources(batch, docs, starts - words.bounds[docs]) | {
+    return _places(batch, docs, starts - words.bounds[docs]) | {
         "end": ends - words.bounds[docs],
         "digest": quarters[0::4],
         "digest_rest": quarters[1::4],
@@ -217,7 +277,7 @@ def _without_spans(batch: pa.RecordBatch) -> Columns:
     rest = runs.to_binaries(kept, text_bounds - runs.bounds_of(lost)[bounds])
     return {
         "rest": batch["rest"],
-        "text": pc.if_else(texts.is_valid(), rest, None),
+        "text": _null_with(texts, rest),
         "n_words": np.diff(bounds),
         "n_removed": runs.totals(removed, bounds),
     }

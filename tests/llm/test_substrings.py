@@ -54,7 +54,18 @@ def test_copies_overlapping_passages_and_periodic_texts(documents, tiny_batches)
 def test_a_very_long_text_and_a_passage_in_most_documents(documents, no_broadcasts):
     passage = prose(1, 60)
     texts = [f"{prose(seed, 30)} {passage} {prose(seed + 500, 30)}" for seed in range(2, 200)]
-    assert_matches_plain_removal(documents, [*texts, f"{prose(0, 100_000)} {passage}"], 35)
+    assert_matches_plain_removal(documents, [f"{prose(0, 100_000)} {passage}", *texts, None], 35)
+
+
+def test_a_large_group_of_near_copies(documents):
+    generator, original = random.Random(0), prose(0, 200).split()
+    texts = []
+    for _ in range(300):
+        edited = list(original)
+        for place in generator.sample(range(200), generator.randint(1, 4)):
+            edited[place] = generator.choice(["", "x", "y z", str(generator.random())])
+        texts.append(" ".join(edited))
+    assert_matches_plain_removal(documents, texts, 35)
 
 
 def test_null_and_repeated_ids(documents):

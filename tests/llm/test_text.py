@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from feedgauge.llm import runs
 from feedgauge.llm.batches import map_groups, portions
-from feedgauge.llm.text import Terms, Words
+from feedgauge.llm.text import Terms, Words, characters
 from tests.llm.support import words_of
 from tests.support import assert_same_rows
 
@@ -23,6 +23,14 @@ def test_words_are_runs_between_ascii_white_space(given_texts):
     assert joined == [" ".join(words_of(text)) for text in given_texts]
 
 
+@given(texts)
+def test_characters_and_bytes_of_a_portion_that_starts_inside_its_batch(given_texts):
+    portion = pa.array(["cut off", None, *given_texts], pa.string())[2:]
+    joined = "".join(text or "" for text in given_texts)
+    assert characters(portion, ord)[0].tolist() == list(map(ord, joined))
+    assert runs.from_binaries(portion.fill_null(""))[0].tobytes() == joined.encode()
+
+
 def test_terms_ignore_case_and_punctuation_and_end_with_their_text():
     given_texts = ["Don't ÉTÉ", "été,日本 x2", None, "ΟΔΟΣ οδος"]
     terms = Terms.of(pa.array(given_texts))
