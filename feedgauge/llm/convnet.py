@@ -129,10 +129,10 @@ class ConvNet:
         From a random start, max pooling rarely picks the one telling term among thousands, and the
         net learns its texts by heart instead.
         """
-        distinct = [np.unique(text, return_counts=True)[0] for text in texts]
-        terms, places = np.unique(np.concatenate(distinct), return_inverse=True)
-        positive = np.bincount(places, np.repeat(labels, [len(text) for text in distinct]))
-        negative = np.bincount(places) - positive
+        terms, positive = _text_counts([texts[text] for text in np.flatnonzero(labels)])
+        others, counts = _text_counts([texts[text] for text in np.flatnonzero(labels == 0)])
+        before = runs.bounds_of(counts)
+        negative = before[others.searchsorted(terms, "right")] - before[others.searchsorted(terms)]
         share = labels.mean()
         evidence = positive * math.log((1 - _CUE_ERROR * (1 - share)) / share)
         log_odds = math.log(_CUE_PRIOR) + evidence + negative * math.log(_CUE_ERROR)
@@ -145,6 +145,14 @@ class ConvNet:
         self.filters[0][0, 0, 0], self.thresholds[0], self.weights[0], self.bias[0] = 2, 2, 3, -3
 
 
+def _text_counts(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms in order, and how many of the texts hold each."""
+    held = np.concatenate([ordered[runs.changes(ordered)] for ordered in map(np.sort, texts)])
+    held.sort()
+    bounds = runs.equal_runs(held)
+    return held[bounds[:-1]], np.diff(bounds)
+
+
 class _Layout:
     """Texts as one row of embeddings, with enough zeros around each that no window spans two."""
 

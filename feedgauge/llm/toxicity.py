@@ -50,12 +50,8 @@ class ToxicityModel:
         """
         known = binary_labels(labels, id_col, label_col)
         labelled = text_summaries(docs, text_col, id=id_col).join(known, "id")
-        sample = balanced_sample(docs, text_col, labelled, max_rows, max_bytes)
-        texts = []
-        for rows in portions(sample["text"]):
-            terms = Terms.of(sample["text"][rows])
-            texts += np.split(terms.hashes, terms.bounds[1:-1])
-        return cls(ConvNet.train(texts, np.array(sample["label"].to_pylist(), float), **shape))
+        texts, truth = _as_terms(balanced_sample(docs, text_col, labelled, max_rows, max_bytes))
+        return cls(ConvNet.train(texts, truth, **shape))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with ``score``, from 0 to 1. A null text scores as one without terms."""
@@ -121,3 +117,12 @@ def flag_by_language(
     return lookup(wrapped, thresholds, ["lang"], "left").select(
         "row.*", threshold.alias("threshold"), (F.col("row.score") >= threshold).alias("flagged")
     )
+
+
+def _as_terms(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's term hashes and its label. The texts themselves are not held during training."""
+    texts = []
+    for rows in portions(sample["text"]):
+        terms = Terms.of(sample["text"][rows])
+        texts += np.split(terms.hashes, terms.bounds[1:-1])
+    return texts, np.array(sample["label"].to_pylist(), float)
