@@ -1,9 +1,12 @@
 """Near-duplicate vectors, found in the leaves of a random-projection forest.
 
 Equal vectors enter the forest once. Within a leaf, cosines are computed in double precision. Two
-vectors may share many leaves, but only the least of them counts their link. So a leaf can report
+vectors may share many leaves, but only the first of them counts their link. So a leaf can report
 link counts and a spanning forest, and no pair is ever written out.
 
+The forest holds each vector many times, and more often the larger the table is. It is searched one
+section at a time, and each section's shuffle is freed before the next is written.
+
 A large group of near copies would crowd a leaf of every tree. But vectors within half the allowed
 angle of one centre are all linked to each other. Such a *clique* is counted instead of compared,
 and its members go into the forest only to meet the other vectors.
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import runs
 from feedgauge.llm.batches import Columns, map_batches, map_groups
 from feedgauge.llm.components import unite, with_component_ids
-from feedgauge.llm.forest import Forest
+from feedgauge.llm.forest import Forest, Section
 from feedgauge.llm.frames import join_aggregate, settle
 from feedgauge.llm.tiles import TILE_KEY, tiles
 
@@ -34,6 +37,12 @@ SAMPLE_SIZE = 1024
 # A group gets a clique if it would fill this many leaves and has this many vectors in the sample.
 _CLIQUE_LEAVES = _CLIQUE_SAMPLED = 3
 
+# A section of the forest holds the table this many times over.
+_SECTION_COPIES = 2
+
+# Close pairs are gathered from tile to tile until there are this many, and settled together.
+_PAIRS_AT_ONCE = 2**16
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -42,6 +51,7 @@ def near_duplicate_vectors(
     leaf_size: int = 256,
     spill: float = 0.08,
     seed: int = 0,
+    section_rows: int = 2**18,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -51,6 +61,9 @@ def near_duplicate_vectors(
     and closer ones almost surely. A vector that is null, empty, zero or has a null or non-finite
     component links with nothing, nor do vectors of different lengths. Repeated rows link with each
     other. ``kept`` tells whether the id is the ``component_id``; null ids never name a component.
+
+    Twice the distinct vectors are shuffled at a time, or ``section_rows`` if that is more. The
+    result is the same however the forest is divided.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 <= spill <= 0.5):
         raise ValueError("Needed: 0 < min_cosine <= 1, 0 < recall < 1 and 0 <= spill <= 0.5")
@@ -68,12 +81,13 @@ def near_duplicate_vectors(
 
     typical = _typical_cosine(sample)
     forest = Forest.plan(count / leaf_size, typical, min_cosine, recall, spill, seed)
-    placed = tiles(nodes, partial(_in_leaves, forest=forest), leaf_size)
-    compare = partial(_compare_in_tiles, min_cosine=min_cosine)
-    in_leaves = map_groups(placed, TILE_KEY, compare, "node bigint, other bigint, links bigint")
-    found = settle(in_leaves.union(_within_cliques(nodes)))
+    sections = forest.sections(max(_SECTION_COPIES, section_rows / max(count, 1)))
+    parts = [settle(_search(nodes, forest, section, leaf_size, min_cosine)) for section in sections]
+    if centres:
+        parts.append(settle(_within_cliques(nodes)))
+    found = reduce(DataFrame.union, parts)
 
-    members = settle(rows.join(nodes, "vector").select("id", "node", "copies"))
+    members = settle(_members(rows.where(usable), nodes))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = join_aggregate(with_component_ids(members, found), degrees, ["node"], "left").select(
         "id", F.coalesce("links", F.lit(0)) + F.col("copies") - 1, "component_id"
@@ -85,6 +99,13 @@ def near_duplicate_vectors(
     )
 
 
+def _members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each row's ``id``, ``node`` and ``copies``, joined on 96 bits so that no vector moves."""
+    digest = {"digest": F.xxhash64("vector"), "digest_check": F.hash("vector")}
+    joined = rows.withColumns(digest).join(nodes.withColumns(digest), list(digest))
+    return joined.select("id", "node", "copies")
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of length one, scaled first so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -154,51 +175,68 @@ def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
-def _in_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """One row per node and leaf, its ``bucket``, with the node's ``lesser_leaves``."""
+def _search(
+    nodes: DataFrame, forest: Forest, section: Section, leaf_size: int, min_cosine: float
+) -> DataFrame:
+    """Each ``node`` with its number of ``links`` in the section, and an ``other`` it reaches."""
+    placed = tiles(nodes, partial(_in_leaves, forest=forest, section=section), leaf_size)
+    compare = partial(_compare_in_tiles, forest=forest, min_cosine=min_cosine)
+    return map_groups(placed, TILE_KEY, compare, "node bigint, other bigint, links bigint")
+
+
+def _in_leaves(nodes: DataFrame, forest: Forest, section: Section) -> DataFrame:
+    """One row per node and leaf of the section, its ``bucket``, with the leaf's ``tree``."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        planes = cache(forest.planes)
         for alike in (part for batch in batches for part in _by_dimension(batch)):
-            units = _units(alike["vector"]).astype(np.float32)
-            leaves = runs.to_lists(*forest.leaves(units, planes(units.shape[1])))
-            yield _columns(alike) | {"leaves": leaves}
-
-    lesser = F.filter("leaves", lambda leaf: leaf < F.col("bucket"))
-    return (
-        map_batches(nodes, descend, f"{nodes.schema.toNullable().toDDL()}, leaves array<bigint>")
-        .withColumn("bucket", F.explode("leaves"))
-        .select(*nodes.columns, "bucket", lesser.alias("lesser_leaves"))
+            units = _units(alike["vector"])
+            for tree in section.trees:
+                rows, leaves = forest.descend(units, tree)
+                own = leaves % section.shares == section.share
+                place = {"tree": np.full(own.sum(), tree), "bucket": leaves[own]}
+                yield _columns(alike.take(rows[own])) | place
+
+    schema = f"{nodes.schema.toNullable().toDDL()}, tree int, bucket bigint"
+    return map_batches(nodes, descend, schema)
+
+
+def _compare_in_tiles(
+    batch: pa.RecordBatch, bounds: np.ndarray, forest: Forest, min_cosine: float
+) -> Columns:
+    """Count the links that no earlier leaf answers for, and join their ends."""
+    nodes, copies, trees, leaves = (
+        batch[name].to_numpy() for name in ("node", "copies", "tree", "bucket")
     )
-
-
-def _compare_in_tiles(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> Columns:
-    """Each linked ``node`` with its number of ``links`` here and an ``other`` that it reaches."""
-    nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for start, end in pairwise(bounds.tolist()):
-        left, right = (start + side for side in _own_pairs(batch[start:end], min_cosine))
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        unite(roots, left, right)
+    dimensions, tile_numbers = batch["vector"].value_lengths().to_numpy(), runs.owners(bounds)
+    for dimension in np.unique(dimensions):
+        rows = np.flatnonzero(dimensions == dimension)
+        alike = batch.take(rows)
+        units = _units(alike["vector"])
+        for pairs in _close_pairs(alike, units, runs.equal_runs(tile_numbers[rows]), min_cosine):
+            ends = rows[pairs]
+            left, right = ends[:, forest.meet_first(units, pairs, trees[ends[0]], leaves[ends[0]])]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            unite(roots, left, right)
     linked = links > 0
     return {"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]}
 
 
-def _own_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """The close pairs of rows that no clique, other tile or lesser leaf answers for."""
-    units = _units(tile["vector"])
-    close = np.triu(units @ units.T >= min_cosine, 1)
-    cliques = tile["clique"].fill_null(-1).to_numpy()
-    close &= (cliques[:, None] != cliques) | (cliques < 0)
-    if tile["low_part"][0] != tile["high_part"][0]:
-        parts = tile["part"].to_numpy()
-        close &= parts[:, None] != parts
-    involved = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-    leaves, bounds = runs.from_lists(tile["lesser_leaves"].take(involved))
-    _, columns, sizes = np.unique(leaves.to_numpy(), return_inverse=True, return_counts=True)
-    member = np.zeros((len(involved), len(sizes)), bool)
-    member[runs.owners(bounds), columns] = True
-    shared = member[:, sizes > 1].astype(np.float32)
-    close[np.ix_(involved, involved)] &= shared @ shared.T == 0
-    return np.nonzero(close)
+def _close_pairs(
+    batch: pa.RecordBatch, units: np.ndarray, bounds: np.ndarray, min_cosine: float
+) -> Iterator[np.ndarray]:
+    """The close pairs of rows that no clique or other tile answers for, as columns, in portions."""
+    cliques, parts = batch["clique"].fill_null(-1).to_numpy(), batch["part"].to_numpy()
+    one_part = batch["low_part"].to_numpy() == batch["high_part"].to_numpy()
+    gathered, count = [], 0
+    for start, end in pairwise(bounds.tolist()):
+        tile = units[start:end]
+        gathered.append(start + np.argwhere(tile @ tile.T >= min_cosine))
+        count += len(gathered[-1])
+        if count >= _PAIRS_AT_ONCE or end == len(units):
+            left, right = pairs = np.concatenate(gathered).T
+            in_clique = (cliques[left] == cliques[right]) & (cliques[left] >= 0)
+            facing = one_part[left] | (parts[left] != parts[right])
+            yield pairs[:, (left < right) & facing & ~in_clique]
+            gathered, count = [], 0

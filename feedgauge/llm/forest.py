@@ -9,7 +9,7 @@ near copies therefore cannot attract the planes and be doubled at every level.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
@@ -23,6 +23,19 @@ _MIN_TREES = 8
 # If typical vectors are closer than this, deeper trees would cost more than they separate.
 _MAX_TYPICAL_COSINE = 0.5
 
+# Vectors and planes are rounded to these grids. A projection in up to 16,000 dimensions is then
+# exact in single precision, so a vector takes the same paths on every machine.
+_VECTOR_GRID, _PLANE_GRID = 2**-12, 2**-5
+
+
+@dataclass(frozen=True)
+class Section:
+    """The leaves of some ``trees`` whose hash leaves the remainder ``share`` by ``shares``."""
+
+    trees: range
+    share: int
+    shares: int
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -32,6 +45,7 @@ class Forest:
     depth: int
     spill: float
     seed: int
+    _planes: dict[int, np.ndarray] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def plan(
@@ -52,28 +66,67 @@ class Forest:
         trees = math.ceil(math.log(1 - recall) / math.log(parted))
         return cls(max(trees, _MIN_TREES), depth, spill, seed)
 
-    def planes(self, dimension: int) -> np.ndarray:
-        """Normals on which a unit vector's projection is standard normal."""
-        generator = np.random.default_rng([self.seed, dimension])
-        return generator.standard_normal((_PLANES, dimension), np.float32)
-
-    def leaves(self, units: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves of unit vectors in all trees, as hashes of their paths, and their bounds."""
+    def sections(self, copies: float) -> list[Section]:
+        """All leaves, in sections that hold a vector at most ``copies`` times on average."""
+        per_tree = (1 + self.spill) ** self.depth
+        together, shares = max(1, int(copies / per_tree)), math.ceil(per_tree / copies)
+        return [
+            Section(range(self.trees)[first : first + together], share, shares)
+            for first in range(0, self.trees, together)
+            for share in range(shares)
+        ]
+
+    def descend(self, units: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves that unit vectors reach in a tree: row numbers in order, and path hashes."""
+        count, dimension = units.shape
+        units, planes = _rounded(units, _VECTOR_GRID), self._normals(dimension)
         margin = _margin(self.spill)
-        found_rows, found_leaves = [], []
+        rows = np.arange(count)
+        nodes = runs.scramble(np.full(count, dimension << 32 | tree, np.uint64))
+        for _ in range(self.depth):
+            heights = np.einsum("ij,ij->i", units[rows], planes[nodes % _PLANES])
+            below, above = heights < margin, heights >= -margin
+            rows = np.concatenate([rows[below], rows[above]])
+            nodes = runs.scramble(np.concatenate([nodes[below] + 1, nodes[above] + 2]))
+        order = np.argsort(rows)
+        return rows[order], nodes[order].view(np.int64)
+
+    def meet_first(
+        self, units: np.ndarray, pairs: np.ndarray, trees: np.ndarray, leaves: np.ndarray
+    ) -> np.ndarray:
+        """Whether the leaf in which each pair met is the first it shares, by tree and then by hash.
+
+        A column of ``pairs`` names two rows of ``units``. They go down the trees again until they
+        meet, which close vectors soon do.
+        """
+        first = np.ones(len(trees), bool)
         for tree in range(self.trees):
-            rows = np.arange(len(units))
-            nodes = runs.scramble(np.full(len(units), units.shape[1] << 32 | tree, np.uint64))
-            for _ in range(self.depth):
-                heights = np.einsum("ij,ij->i", units[rows], planes[nodes % _PLANES])
-                below, above = heights < margin, heights >= -margin
-                rows = np.concatenate([rows[below], rows[above]])
-                nodes = runs.scramble(np.concatenate([nodes[below] + 1, nodes[above] + 2]))
-            found_rows.append(rows)
-            found_leaves.append(nodes.view(np.int64))
-        rows = np.concatenate(found_rows)
-        bounds = runs.bounds_of(np.bincount(rows, minlength=len(units)))
-        return np.concatenate(found_leaves)[np.argsort(rows, kind="stable")], bounds
+            pending = np.flatnonzero(first & (trees >= tree))
+            if not len(pending):
+                break
+            involved, places = np.unique(pairs[:, pending], return_inverse=True)
+            left, right = places.reshape(2, -1)
+            rows, reached = self.descend(units[involved], tree)
+            bounds = runs.equal_runs(rows)
+            counts = np.diff(bounds)[left]
+            tried, asking = reached[runs.ranges(bounds[left], counts)], np.repeat(pending, counts)
+            # Leaves are hashes, so their sum with a row number stands for the two together.
+            shared = np.isin(tried + np.repeat(right, counts), reached + rows)
+            earlier = (tree < trees[asking]) | (tried < leaves[asking])
+            first[asking[shared & earlier]] = False
+        return first
+
+    def _normals(self, dimension: int) -> np.ndarray:
+        """The planes, as normals on which a unit vector's projection is standard normal."""
+        if dimension not in self._planes:
+            generator = np.random.default_rng([self.seed, dimension])
+            drawn = generator.standard_normal((_PLANES, dimension), np.float32)
+            self._planes[dimension] = _rounded(drawn, _PLANE_GRID)
+        return self._planes[dimension]
+
+
+def _rounded(values: np.ndarray, grid: float) -> np.ndarray:
+    return (np.rint(values / grid) * grid).astype(np.float32)
 
 
 def _margin(spill: float) -> float:

@@ -69,13 +69,44 @@ def test_recall_of_pairs_just_above_the_threshold(table, common_direction):
     assert links.sum() >= 0.97 * true_links.sum() > 0
 
 
-def test_a_forest_for_a_billion_vectors_keeps_its_recall():
+def test_a_forest_for_a_billion_vectors_keeps_its_recall_and_counts_each_link_once():
     generator = np.random.default_rng(2)
     forest = Forest.plan(1e9 / 256, 0.0, 0.9, recall=0.99, spill=0.08, seed=0)
     first = unit(generator.normal(size=(200, 64)))
-    sides = [forest.leaves(v, forest.planes(64)) for v in (first, at_cosine(first, 0.9, generator))]
-    leaves = [map(set, np.split(values, bounds[1:-1])) for values, bounds in sides]
-    assert np.mean([bool(one & other) for one, other in zip(*leaves)]) >= 0.96
+    sides = [first, at_cosine(first, 0.9, generator)]
+    meetings = sorted(
+        (pair, tree, leaf)
+        for tree in range(forest.trees)
+        for pair, leaf in set.intersection(*(set(zip(*forest.descend(s, tree))) for s in sides))
+    )
+    pairs, trees, leaves = np.array(meetings).T
+    met, earliest = np.unique(pairs, return_index=True)
+    assert len(met) >= 0.96 * 200
+    counted = forest.meet_first(np.vstack(sides), np.array([pairs, pairs + 200]), trees, leaves)
+    assert np.flatnonzero(counted).tolist() == earliest.tolist()
+
+
+@pytest.mark.parametrize("vectors, copies", [(1e4, 5), (1e9, 2)])
+def test_sections_hold_every_leaf_once_and_few_copies_of_the_table(vectors, copies):
+    forest = Forest.plan(vectors / 256, 0.0, 0.9, recall=0.99, spill=0.08, seed=0)
+    units = unit(np.random.default_rng(3).normal(size=(1000, 64)))
+    leaves = [forest.descend(units, tree)[1] for tree in range(forest.trees)]
+    held = [
+        sum((leaves[tree] % section.shares == section.share).sum() for tree in section.trees)
+        for section in forest.sections(copies)
+    ]
+    assert sum(held) == sum(map(len, leaves))
+    assert max(held) <= 1.25 * copies * len(units)
+
+
+def test_the_result_is_the_same_with_every_tree_cut_into_sections(table):
+    generator = np.random.default_rng(4)
+    first = unit(generator.normal(size=(150, 16)))
+    vectors = table(np.vstack([first, at_cosine(first, 0.92, generator)]))
+    whole = rows_of(near_duplicate_vectors(vectors, leaf_size=128, spill=0.3))
+    assert sum(n_links for _, n_links, _, _ in whole) >= 290
+    divided = near_duplicate_vectors(vectors, leaf_size=128, spill=0.3, section_rows=1)
+    assert_same_rows(divided, whole)
 
 
 def test_odd_vectors_and_ids(table):
