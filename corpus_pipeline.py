@@ -8,6 +8,7 @@ their names. Every text is processed whole, and no documents in give no rows out
 from __future__ import annotations
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from feedgauge.llm.packing import pack_documents
 from feedgauge.llm.simhash import drop_near_duplicates
 from feedgauge.llm.substrings import remove_repeated_passages
 from feedgauge.session import fresh_folder, get_session
+from feedgauge.sources.storage import StoragePath
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,24 +82,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents`` and return the sequences.
 
     Each stage is written as Parquet under ``output_dir``, by default a new folder on shared
     storage, and the next reads it from there. So no stage is computed twice, whichever executors
-    are lost.
+    are lost. A used folder is refused, unless the call is to ``resume`` a stopped run on the same
+    input: the stages that it finished are then read back instead of computed.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
+    return spark.read.parquet(write_stages(spark, sf_dir, output_dir, resume))
+
+
+def write_stages(spark: SparkSession, sf_dir: str, output_dir: str, resume: bool = False) -> str:
+    """Write the stages as :func:`run` describes, and return the folder of the last one."""
+    output = StoragePath(spark, output_dir)
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
-    return docs
+        folder = _finished_or_unused(output, name) if resume else output / name
+        if not (resume and folder.exists()):
+            stage(spark, docs, sf_dir).write.parquet(str(folder))
+        docs = spark.read.parquet(str(folder))
+    return str(folder)
+
+
+def _finished_or_unused(output: StoragePath, name: str) -> StoragePath:
+    """A stage's folder. One that a stopped attempt left half written is passed over, untouched."""
+    folders = chain([output / name], (output / f"{name}-attempt-{n}" for n in count(2)))
+    return next(f for f in folders if not f.exists() or (f / "_SUCCESS").exists())
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the output of each stage")
+    parser.add_argument("--resume", action="store_true", help="continue a stopped run there")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data, arguments.output)
+    print(write_stages(get_session(), arguments.data, arguments.output, arguments.resume))
