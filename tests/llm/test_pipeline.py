@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose
@@ -51,6 +52,29 @@ def test_each_stage_removes_its_planted_case_and_clean_documents_stay(spark, dat
     assert {row.doc_id for row in packed.collect()} == remaining
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, data_dir, monkeypatch):
+    started, ids = [], ["bigint(raise_error('stopped')) AS doc_id", "doc_id"]
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.selectExpr(ids.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    output = f"{data_dir}/out"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output)
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, data_dir, output, resume=True)
+        assert rows_of(result) == [(0,), (1,), (2,)]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, data_dir, output)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, documents, data_dir, stage):
     texts = [CLEAN[0], *ODD_TEXTS, *ODD_TEXTS, prose(500, 60_000)]
