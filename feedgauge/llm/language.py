@@ -5,7 +5,7 @@ all lengths up to a limit, that both contain, over the geometric mean of their o
 Nyström method expresses every text through its kernel with a few *landmark* texts, and one ridge
 regression per language separates it from the rest. The kernel is a product of presence matrices, so
 the weights of the landmarks fold into weights of their n-grams, and a batch is scored with one
-matrix product.
+matrix product over the n-grams that it holds.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ UNDETERMINED = "und"
 _GRAM_BITS = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# The size of one dense block of a presence matrix.
+# The size of one dense block of the landmarks' presence matrix, and the texts in one product.
 _BLOCK_CELLS = 2**22
+_BATCH_TEXTS = 32
 
 _GAP = ord(" ")
 _MARK = 1 << 21
@@ -52,26 +53,40 @@ class Spectra:
         grams, counts = (np.concatenate(arrays) for arrays in zip(*parts))
         return cls(grams, runs.bounds_of(counts))
 
-    def blocks(self, columns: np.ndarray, width: int) -> Iterator[np.ndarray]:
-        """The presence matrix, some rows at a time, scaled so that products of rows are kernels.
+    @property
+    def scales(self) -> np.ndarray:
+        """What stands for presence in each text's row, so that products of rows are kernels."""
+        return (np.maximum(np.diff(self.bounds), 1) ** -0.5).astype(np.float32)
 
-        ``columns`` gives each n-gram's column, or ``width`` for one that no landmark has.
+    def blocks(self, columns: np.ndarray, width: int) -> Iterator[np.ndarray]:
+        """The transposed presence matrix, some texts at a time. ``columns`` numbers the n-grams."""
+        scales, texts = self.scales, max(1, _BLOCK_CELLS // width)
+        for top in range(0, len(scales), texts):
+            bounds = self.bounds[top : top + texts + 1]
+            owners = runs.owners(bounds)
+            block = np.zeros((width, len(bounds) - 1), np.float32)
+            block[columns[self.grams[bounds[0] : bounds[-1]]], owners] = scales[top + owners]
+            yield block
+
+    def times(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The presence matrix times ``weights``, in which ``columns`` gives each n-gram's row.
+
+        A batch of texts meets only the rows of its own n-grams, however many the model has.
         """
-        sizes = np.diff(self.bounds)
-        scales = (np.maximum(sizes, 1) ** -0.5).astype(np.float32)
-        height = max(1, _BLOCK_CELLS // (width + 1))
-        for top in range(0, len(sizes), height):
-            bounds = self.bounds[top : top + height + 1]
-            rows = runs.owners(bounds)
-            block = np.zeros((len(bounds) - 1, width + 1), np.float32)
-            block[rows, columns[self.grams[bounds[0] : bounds[-1]]]] = scales[top + rows]
-            yield block[:, :width]
+        products = []
+        for top in range(0, len(self.bounds) - 1, _BATCH_TEXTS):
+            bounds = self.bounds[top : top + _BATCH_TEXTS + 1]
+            held = pa.array(columns[self.grams[bounds[0] : bounds[-1]]]).dictionary_encode()
+            batch = np.zeros((len(bounds) - 1, len(held.dictionary)), np.float32)
+            batch[runs.owners(bounds), held.indices.to_numpy()] = 1
+            products.append(batch @ weights.take(held.dictionary.to_numpy(), axis=0))
+        return np.vstack(products) * self.scales[:, None]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per n-gram of the landmarks, found by ``columns``, and a column per
-    language. So it has at most 2**20 rows, whatever the data.
+    """``weights`` has a column per language and a row per n-gram of the landmarks, found by
+    ``columns``; all other n-grams share a row of zeros. So it has about 2**20 rows at most.
     """
 
     languages: list[str]
@@ -100,32 +115,26 @@ class LanguageModel:
         labelled = text_summaries(lettered, text_col, label=lang_col)
         sample = balanced_sample(docs, text_col, labelled, max_rows, max_bytes)
         if not sample.num_rows:
-            return cls([], longest, np.zeros(2**_GRAM_BITS, np.int32), np.zeros((0, 1), np.float32))
+            return cls([], longest, np.zeros(2**_GRAM_BITS, np.int32), np.zeros((1, 1), np.float32))
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
         anchors = Spectra.of(sample["text"][:landmarks], longest)
         known = np.unique(anchors.grams)
         columns = np.full(2**_GRAM_BITS, len(known), np.int32)
         columns[known] = np.arange(len(known))
-        spectra = Spectra.of(sample["text"], longest)
-        kernel = np.block(
-            [
-                [anchor @ block.T for block in spectra.blocks(columns, len(known))]
-                for anchor in anchors.blocks(columns, len(known))
-            ]
-        )
-        duals = _nystroem_ridge(kernel.T.astype(np.float64), np.eye(len(languages))[labels], ridge)
-
-        weights = np.zeros((len(known), len(languages)), np.float32)
-        for anchor in anchors.blocks(columns, len(known)):
-            own, duals = np.split(duals, [len(anchor)])
-            weights += anchor.T @ own.astype(np.float32)
+        spectra, width = Spectra.of(sample["text"], longest), len(known) + 1
+        kernel = np.hstack([spectra.times(columns, few) for few in anchors.blocks(columns, width)])
+        duals = _nystroem_ridge(kernel.astype(np.float64), np.eye(len(languages))[labels], ridge)
+
+        weights = np.zeros((width, len(languages)), np.float32)
+        for few in anchors.blocks(columns, width):
+            own, duals = np.split(duals, [few.shape[1]])
+            weights += few @ own.astype(np.float32)
         return cls(languages.tolist(), longest, columns, weights)
 
     def identify(self, texts: pa.Array) -> Columns:
         spectra = Spectra.of(texts, self.longest)
-        blocks = spectra.blocks(self.columns, len(self.weights))
-        fits = np.vstack([block @ self.weights for block in blocks]).astype(np.float64)
+        fits = spectra.times(self.columns, self.weights).astype(np.float64)
         votes = np.maximum(fits, 1e-9)
         decided = (np.diff(spectra.bounds) > 0) & bool(self.languages)
         names = pa.array([*self.languages, UNDETERMINED])

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedgauge.llm import runs
+from feedgauge.llm import language, runs
 from feedgauge.llm.convnet import ConvNet
 from feedgauge.llm.language import LanguageModel
 from feedgauge.llm.quality import STATISTICS, QualityModel, text_statistics
@@ -185,7 +185,8 @@ class TestLanguage:
         *sure, a, b, c, d = in_id_order(predicted, "score")
         assert 0.5 < min(sure) <= max(sure) <= 1 and a == b == c == d == 0
 
-    def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(self, documents):
+    def test_with_every_text_a_landmark_it_is_kernel_ridge_regression(self, documents, monkeypatch):
+        monkeypatch.setattr(language, "_BLOCK_CELLS", 100)
         texts, known = ["ab, ab", "abc", "cab b", "bca", "cc a", "Bb c"], list("xxyyzz")
         probes = ["ab c", "ccb", "a"]
 
