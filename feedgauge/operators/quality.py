@@ -16,6 +16,12 @@ KNOWN_SYSTEMS = ("Android", "iOS")
 LATE_AFTER = timedelta(hours=1)
 WAIT_MINUTES = (1, 5, 30, 60, 3 * 60, 12 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
 
+# Into at most this many parts, Spark by default writes a shuffle without holding rows in memory.
+_USUAL_TASKS = 200
+_SMALL_TASK_ROWS = 250_000
+_LARGEST_TASK_ROWS = 3_000_000
+_PROBES_PER_TASK = 100
+
 
 def arrival_quality(
     feed: DataFrame, messages: DataFrame, systems: Sequence[str] = KNOWN_SYSTEMS
@@ -84,7 +90,7 @@ def _count_defects(events: DataFrame, defects: dict[str, Column]) -> DataFrame:
     through that shuffle.
     """
     arrivals = events.withColumn("load_date", event_day("loaded_at"))
-    originals = arrivals.drop("loaded_at", "event_date").distinct().groupBy("load_date").count()
+    originals = _distinct(arrivals.drop("loaded_at", "event_date")).groupBy("load_date").count()
     counts = [F.count_if(test).alias(name) for name, test in defects.items()]
     repeats = (F.col("row_count") - F.col("count")).alias("repeated_rows")
     return (
@@ -93,3 +99,28 @@ def _count_defects(events: DataFrame, defects: dict[str, Column]) -> DataFrame:
         .join(originals, "load_date")
         .select("load_date", "row_count", repeats, *defects)
     )
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Exactly ``rows.distinct()``, with a bounded number of rows in the memory of each task.
+
+    Left alone, Spark drops repeats before the shuffle, for which a task holds all that it reads.
+    So rows are shuffled first, to more tasks the more there are. Only those with so many copies
+    that they would flood one task are still reduced where they are read.
+    """
+    size = rows.count()
+    tasks = max(min(size // _SMALL_TASK_ROWS + 1, _USUAL_TASKS), size // _LARGEST_TASK_ROWS + 1)
+    floods = _flood_hashes(rows, size / tasks) if tasks > 1 else []
+    flooding = F.xxhash64(*rows.columns).isin(floods)
+    spread = rows.where(~flooding).repartition(tasks, *rows.columns)
+    return spread.distinct().unionByName(rows.where(flooding).distinct())
+
+
+def _flood_hashes(rows: DataFrame, task_rows: float) -> list[int]:
+    """Hashes of the rows whose copies seem to fill half a task, so about two per task at most.
+
+    The estimate only decides where a row meets its copies; no result depends on it.
+    """
+    probes = rows.sample(fraction=_PROBES_PER_TASK / task_rows, seed=0)
+    copies = probes.groupBy(F.xxhash64(*rows.columns)).count()
+    return [row[0] for row in copies.where(F.col("count") > _PROBES_PER_TASK / 2).collect()]

@@ -142,6 +142,19 @@ def physical_plan(result: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files during some work."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def task_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
+    """What Spark measured of each task during some work."""
+    store, found = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, work):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        found += [tasks.apply(index).taskMetrics() for index in range(tasks.size())]
+    return [metrics.get() for metrics in found if metrics.isDefined()]
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -152,7 +165,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def data_files(folder: Path | str) -> set[str]:

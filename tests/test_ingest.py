@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge import Dataset, Period
 from feedgauge.jobs import ingest
@@ -23,6 +24,7 @@ from tests.support import (
     message,
     rows_read,
     stopped_at,
+    task_metrics,
 )
 
 # Dump lines made up for the test, some of them deliberately broken.
@@ -183,3 +185,44 @@ def test_quality_counts_each_defect_of_each_copy(dataset):
             ("messages", day, 1, 0, 0, 0, 0, 0, 0, 1, 0, 0),
         ],
     )
+
+
+class TestQualityOfManyRows:
+    @pytest.fixture
+    def tasks(self, spark, dataset):
+        """Reports on a feed that one task reads, checks the repeats, and returns task metrics."""
+        noon = "2024-09-16 12:00:00"
+        data = dataset(feed_actions=[action(1, noon)], message_actions=[message(1, 2, noon)])
+
+        def report(size: int, repeats: int, **columns) -> list:
+            numbered = spark.range(0, size, numPartitions=1).crossJoin(F.broadcast(data.feed()))
+            feed = numbered.withColumns(columns).drop("id")
+
+            def check() -> None:
+                found = arrival_quality(feed, data.messages())
+                assert_same_rows(
+                    found.select("source", "row_count", "repeated_rows"),
+                    [("feed", size, repeats), ("messages", 1, 0)],
+                )
+
+            return task_metrics(spark, check)
+
+        return report
+
+    def test_the_memory_of_a_task_does_not_follow_the_input(self, tasks):
+        peaks = []
+        for size in (400_000, 2_000_000):
+            measured = tasks(size, 1000, user_id=F.col("id") % (size - 1000))
+            peaks.append(max(task.peakExecutionMemory() for task in measured))
+        assert 0 < peaks[1] < 1.5 * peaks[0]
+
+    def test_a_flood_of_copies_is_counted_exactly_and_not_sent_to_one_task(self, tasks):
+        # The flood holds two events that differ only in which column is null, and so hash alike.
+        measured = tasks(
+            600_000,
+            500_000 - 2,
+            user_id=F.when(F.col("id") >= 500_000, F.col("id")),
+            gender=F.when(F.col("id") == 0, 1),
+            age=F.when(F.col("id") > 0, 1),
+        )
+        assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in measured) < 50_000
