@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests look up their stages, and past 1,000 Spark forgets even the newest skipped ones.
+        "spark.ui.retainedStages": "100000",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
