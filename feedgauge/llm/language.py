language_predictions: sort n-grams a few texts at a time

Symptom: Telling the language of a table spent about three quarters of its CPU in the Python workers that score the texts.
Evidence: On 0.51 GB the scoring stage took 75 task seconds, the two other scans 8 and 5. Its costliest line sorted all n-grams of a portion at once, after three copies of them had been made.
Fix: Hash the n-grams into one array and drop repeats from a few whole texts at a time, so that sorts stay in the processor's cache and the copies go. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 415 -> 269 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2622 -> 1366 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 204 -> 165 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -13,9 +13,11 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_CELLS = 2**22
 _BATCH_TEXTS = 32
 
+# The n-grams of this many characters are sorted within the processor's nearest cache.
+_SORT_CHARACTERS = 2**11
+
 _GAP = ord(" ")
 _MARK = 1 << 21
 
@@ -169,24 +174,48 @@ def _letter_code(character: str) -> int:
     return folded(character) if kind == "L" else ord(character) | _MARK if kind == "M" else _GAP
 
 
-def _portion_spectra(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a portion, at most 2,048 texts, and how many each text has."""
-    codes, bounds = characters(texts, _letter_code)
-    lettered = runs.totals((codes != _GAP) & (codes < _MARK), bounds) > 0
+def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the words and gaps, and each text's bounds. A text without a letter is empty."""
     # Every text starts and ends with a gap, and gaps in a row become one.
-    codes = np.insert(codes, np.repeat(bounds, 2)[1:-1], _GAP)
-    marks = np.arange(len(texts) + 1, dtype=np.uint32) << _GRAM_BITS
-    owners = np.repeat(marks[:-1], np.diff(bounds) + 2)
-    kept = runs.changes(owners, codes) | (codes != _GAP)
-    kept &= np.repeat(lettered, np.diff(bounds) + 2)
-    codes, owners = codes[kept], owners[kept]
+    nothing, gap = pa.array(["", " "], texts.type)
+    padded = pc.binary_join_element_wise(nothing, texts.fill_null(""), nothing, gap)
+    codes, bounds = characters(padded, _letter_code)
+    lettered = runs.totals((codes != _GAP) & (codes < _MARK), bounds) > 0
+    kept = runs.changes(codes) | (codes != _GAP)
+    kept[bounds[:-1]] = True
+    kept &= np.repeat(lettered, np.diff(bounds))
+    return codes[kept], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
+
 
-    found, hashes = [], np.zeros_like(codes)
-    for shift in range(longest):
+def _hashed_grams(codes: np.ndarray, bounds: np.ndarray, longest: int) -> np.ndarray:
+    """The n-grams that start at each character, with a row for each length.
+
+    One that would run past the end of its text repeats the single character, which adds nothing.
+    """
+    grams, hashes = np.empty((longest, len(codes)), np.uint32), np.zeros_like(codes)
+    for shift, row in enumerate(grams):
         hashes = hashes[: len(codes[shift:])]
-        hashes = ((hashes ^ hashes >> 15) + codes[shift:]) * _MULTIPLIER
-        keys = owners[shift:] | hashes >> 32 - _GRAM_BITS
-        found.append(keys[owners[shift:] == owners[: len(keys)]])
-    keys = np.sort(np.concatenate(found))
-    keys = keys[runs.changes(keys)]
+        hashes ^= hashes >> 15
+        hashes += codes[shift:]
+        hashes *= _MULTIPLIER
+        np.right_shift(hashes, 32 - _GRAM_BITS, out=row[: len(hashes)])
+        tails = np.minimum(np.diff(bounds), shift)
+        cut_off = runs.ranges(bounds[1:] - tails, tails)
+        row[cut_off] = grams[0, cut_off]
+    return grams
+
+
+def _portion_spectra(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a portion, at most 2,048 texts, and how many each text has."""
+    codes, bounds = _spaced_words(texts)
+    marks = np.arange(len(texts) + 1, dtype=np.uint32) << _GRAM_BITS
+    keys = _hashed_grams(codes, bounds, longest)
+    keys |= np.repeat(marks[:-1], np.diff(bounds))
+
+    # Repeats matter only within a text, so they are dropped from a few whole texts at a time.
+    distinct, groups = [], runs.equal_runs(bounds[:-1] // _SORT_CHARACTERS)
+    for start, end in pairwise(bounds[groups].tolist()):
+        ordered = np.sort(keys[:, start:end], axis=None)
+        distinct.append(ordered.compress(runs.changes(ordered)))
+    keys = np.concatenate(distinct)
     return keys & 2**_GRAM_BITS - 1, np.diff(np.searchsorted(keys, marks))

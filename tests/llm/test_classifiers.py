@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 
 from feedgauge.llm import language, runs
 from feedgauge.llm.convnet import ConvNet
-from feedgauge.llm.language import LanguageModel
+from feedgauge.llm.language import LanguageModel, Spectra
 from feedgauge.llm.quality import STATISTICS, QualityModel, text_statistics
 from feedgauge.llm.samples import balanced_sample, binary_labels, text_summaries
 from feedgauge.llm.toxicity import ToxicityModel, flag_by_language, language_thresholds
@@ -210,3 +211,36 @@ class TestLanguage:
         model = LanguageModel.fit(documents([], lang=[]))
         assert rows_of(model.predict(documents(["word"]))) == [(0, "word", "und", 0.0)]
         assert rows_of(model.predict(documents([]))) == []
+
+    @pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+    @pytest.mark.parametrize("longest", [1, 4, 7])
+    def test_each_text_has_its_own_n_grams_whatever_its_neighbours(self, kind, longest):
+        def grams(text: str | None) -> list[int]:
+            codes = [language._letter_code(character) for character in f" {text or ''} "]
+            if all(code == 32 or code >= language._MARK for code in codes):
+                return []
+            codes = [code for code, last in zip(codes, [0, *codes]) if not code == last == 32]
+            found = set()
+            for at in range(len(codes)):
+                value = 0
+                for code in codes[at : at + longest]:
+                    value = ((value ^ value >> 15) + code) * int(language._MULTIPLIER) % 2**32
+                    found.add(value >> 12)
+            return sorted(found)
+
+        mixed = ["a", "a", *ODD_TEXTS, prose(0, 2000), *self.corpus(0, 60)[0], "b", "12", None]
+        for texts in (mixed, ["a"], [None], ["", "?"]):
+            spectra = Spectra.of(pa.array(texts, kind), longest)
+            found = [own.tolist() for own in np.split(spectra.grams, spectra.bounds[1:-1])]
+            assert found == [grams(text) for text in texts]
+
+    def test_the_n_grams_of_a_portion_are_not_copied_to_be_sorted(self):
+        texts = pa.array([prose(seed, 400) for seed in range(100)])
+        tracemalloc.start()
+        try:
+            Spectra.of(texts, 4)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        all_grams = 4 * np.uint32().nbytes * texts.nbytes
+        assert peak < 2 * all_grams
