language_predictions: number a batch's n-grams by indexing

Symptom: Scoring texts, and fitting the model, spent more CPU on building each presence matrix than on multiplying it.
Evidence: The scoring stage took 75 task seconds on 0.51 GB, 8 of them in the JVM. After the sort, its costliest line was dictionary_encode, which hashes values that are already small row numbers.
Fix: Number the rows by NumPy indexing and fill the matrix through flat positions. The columns keep their order, so scores are the same to the last bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 415 -> 269 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2622 -> 1366 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 204 -> 165 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -81,10 +81,11 @@ class Spectra:
         products = []
         for top in range(0, len(self.bounds) - 1, _BATCH_TEXTS):
             bounds = self.bounds[top : top + _BATCH_TEXTS + 1]
-            held = pa.array(columns[self.grams[bounds[0] : bounds[-1]]]).dictionary_encode()
-            batch = np.zeros((len(bounds) - 1, len(held.dictionary)), np.float32)
-            batch[runs.owners(bounds), held.indices.to_numpy()] = 1
-            products.append(batch @ weights.take(held.dictionary.to_numpy(), axis=0))
+            grams = self.grams[bounds[0] : bounds[-1]]
+            held, places = _numbered(columns.take(grams), len(weights))
+            batch = np.zeros((len(bounds) - 1, len(held)), np.float32)
+            batch.ravel()[runs.owners(bounds) * len(held) + places] = 1
+            products.append(batch @ weights.take(held, axis=0))
         return np.vstack(products) * self.scales[:, None]
 
 
@@ -169,6 +170,21 @@ def _nystroem_ridge(kernel: np.ndarray, targets: np.ndarray, ridge: float) -> np
     return whitener @ np.linalg.solve(normal, features.T @ targets)
 
 
+def _numbered(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` in order of first appearance, and each one's place among them.
+
+    All are below ``size``, so they index an array, which is faster than ``dictionary_encode``.
+    """
+    index, positions = rows.astype(np.intp), np.arange(len(rows), dtype=np.int32)
+    # Only the entries of these rows are touched: set to their first position, then to their place.
+    by_row = np.empty(size, np.int32)
+    by_row[index] = len(rows)
+    np.minimum.at(by_row, index, positions)
+    distinct = rows.compress(by_row[index] == positions)
+    by_row[distinct] = np.arange(len(distinct))
+    return distinct, by_row[index]
+
+
 def _letter_code(character: str) -> int:
     kind = unicodedata.category(character)[0]
     return folded(character) if kind == "L" else ord(character) | _MARK if kind == "M" else _GAP

@@ -244,3 +244,23 @@ class TestLanguage:
             tracemalloc.stop()
         all_grams = 4 * np.uint32().nbytes * texts.nbytes
         assert peak < 2 * all_grams
+
+    @pytest.mark.parametrize("count, size", [(0, 1), (50, 1), (5000, 300), (300, 2**20)])
+    def test_rows_are_numbered_in_order_of_first_appearance(self, count, size):
+        rows = np.random.default_rng(0).integers(size, size=count, dtype=np.int32)
+        distinct, places = language._numbered(rows, size)
+        assert distinct.tolist() == list(dict.fromkeys(rows.tolist()))
+        assert distinct[places].tolist() == rows.tolist()
+
+    def test_products_over_batches_of_null_repeated_and_unknown_texts(self):
+        texts = [*[None] * 40, *ODD_TEXTS * 2, *self.corpus(0, 50)[0], *["ka lo"] * 70, ""]
+        spectra = Spectra.of(pa.array(texts), 4)
+        known = np.unique(spectra.grams)[::2]
+        columns = np.full(2**20, len(known), np.int32)
+        columns[known] = np.arange(len(known))
+        # Whole numbers add up exactly in any order.
+        weights = np.random.default_rng(0).integers(-9, 9, (len(known) + 1, 3)).astype(np.float32)
+        weights[-1] = 0
+        rows = np.split(columns[spectra.grams], spectra.bounds[1:-1])
+        expected = np.array([weights[own].sum(axis=0) for own in rows]) * spectra.scales[:, None]
+        assert np.array_equal(spectra.times(columns, weights), expected)
