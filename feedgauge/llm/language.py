language_predictions: look for a letter in a text's opening first

Symptom: The scan that chooses the training sample cost more JVM CPU than the one that fetches its texts.
Evidence: On 0.51 GB the two took 4 and 3 JVM CPU seconds. The first filters with rlike, which decodes a whole text into a Java string even if its first character matches.
Fix: Try the first 32 characters, and search the whole text only if they hold no letter. The same rows pass.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 415 -> 269 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2622 -> 1366 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 204 -> 165 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import runs
@@ -117,7 +117,7 @@ class LanguageModel:
         Rows with a null language or without a letter are not learned from. If that leaves none,
         the model calls every text ``und``.
         """
-        lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
+        lettered = docs.where(_has_letter(F.col(text_col)))
         labelled = text_summaries(lettered, text_col, label=lang_col)
         sample = balanced_sample(docs, text_col, labelled, max_rows, max_bytes)
         if not sample.num_rows:
@@ -160,6 +160,11 @@ class LanguageModel:
         return with_fields(docs, per_text(lambda t: model.value.identify(t), schema, text_col))
 
 
+def _has_letter(text: Column) -> Column:
+    """``rlike`` decodes all of its input first, so the opening is tried before the whole text."""
+    return text.substr(1, 32).rlike(r"\p{L}") | text.rlike(r"\p{L}")
+
+
 def _nystroem_ridge(kernel: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
     """The landmarks' weights. ``kernel`` is texts by landmarks, and the first texts are those."""
     values, vectors = np.linalg.eigh(kernel[: kernel.shape[1]])

@@ -17,7 +17,7 @@ from feedgauge.llm.quality import STATISTICS, QualityModel, text_statistics
 from feedgauge.llm.samples import balanced_sample, binary_labels, text_summaries
 from feedgauge.llm.toxicity import ToxicityModel, flag_by_language, language_thresholds
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -264,3 +264,11 @@ class TestLanguage:
         rows = np.split(columns[spectra.grams], spectra.bounds[1:-1])
         expected = np.array([weights[own].sum(axis=0) for own in rows]) * spectra.scales[:, None]
         assert np.array_equal(spectra.times(columns, weights), expected)
+
+    def test_letters_are_sought_in_the_opening_first_but_found_anywhere(self, spark, documents):
+        docs = documents([*ODD_TEXTS, "1 " * 500, *["." * gap + "語" for gap in (31, 32, 999)]])
+        both = docs.select(language._has_letter(docs.text), docs.text.rlike(r"\p{L}")).collect()
+        assert all(found == expected for found, expected in both)
+        numbers = spark.range(1).selectExpr("string(id) AS text")
+        plan = physical_plan(numbers.where(language._has_letter(numbers.text)))
+        assert plan.index("substr") < plan.index(" OR ")
